@@ -1,0 +1,211 @@
+"""The 18-layer residual network (He et al., 2016) for one grey channel in and 136 outputs.
+
+Activations have the layout (sample, row, column, channel). Each layer function returns its
+result together with a function that carries a gradient back through it.
+"""
+
+import math
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
+
+from stipple.constants import NUM_OUTPUTS
+from stipple.functions import raster
+
+Backward = Callable[[np.ndarray], np.ndarray]
+
+NORM_EPSILON, NORM_MOMENTUM = 1e-5, 0.1
+
+# A batch goes through in slices that are normalised on their own (Hoffer et al., 2017), which
+# keeps a task's activations under a gigabyte.
+_SLICE = 8
+
+
+class Unit(NamedTuple):
+    """A convolution and its batch normalisation, as views into a flat vector."""
+
+    stride: int
+    kernel: np.ndarray
+    scale: np.ndarray
+    shift: np.ndarray
+    mean: np.ndarray
+    variance: np.ndarray
+
+
+class Layers(NamedTuple):
+    """A flat vector seen as layers. A block has two units, and a third if its shortcut shrinks."""
+
+    stem: Unit
+    blocks: list[list[Unit]]
+    head: np.ndarray
+    bias: np.ndarray
+
+
+def _windows(x: np.ndarray, size: int, stride: int) -> tuple[np.ndarray, Backward]:
+    """Every zero-padded patch, in the layout (sample, row, column, down, across, channel)."""
+    pad, (_, height, width, _) = size // 2, x.shape
+    padded = np.pad(x, [(0, 0), (pad, pad), (pad, pad), (0, 0)])
+    shape, kind = padded.shape, padded.dtype
+
+    def view(array: np.ndarray) -> np.ndarray:
+        patches = sliding_window_view(array, (size, size), axis=(1, 2), writeable=True)
+        return np.moveaxis(patches[:, ::stride, ::stride], 3, -1)
+
+    def backward(slope: np.ndarray) -> np.ndarray:
+        total = np.zeros(shape, kind)
+        for down, across in np.ndindex(size, size):
+            view(total)[:, :, :, down, across] += slope[:, :, :, down, across]
+        return total[:, pad : pad + height, pad : pad + width]
+
+    return view(padded), backward
+
+
+def _unit(x: np.ndarray, unit: Unit, slopes: Unit | None) -> tuple[np.ndarray, Backward]:
+    """With ``slopes`` to add gradients to, this trains and so updates the running statistics."""
+    windows, unwindow = _windows(x, len(unit.kernel), unit.stride)
+    kernel, shape = unit.kernel.reshape(-1, len(unit.scale)), windows.shape
+    patches = windows.reshape(-1, len(kernel))
+    normal = patches @ kernel
+    mean = normal.mean(axis=0) if slopes else unit.mean
+    normal -= mean
+    variance = np.einsum("ij,ij->j", normal, normal) / len(normal) if slopes else unit.variance
+    inverse = 1 / np.sqrt(variance + NORM_EPSILON)
+    normal *= inverse
+    if slopes:
+        unit.mean[:] += NORM_MOMENTUM * (mean - unit.mean)
+        unit.variance[:] += NORM_MOMENTUM * (variance - unit.variance)
+
+    def backward(slope: np.ndarray) -> np.ndarray:
+        slope = slope.reshape(normal.shape)
+        by_shift, by_scale = slope.sum(axis=0), np.einsum("ij,ij->j", slope, normal)
+        slopes.shift[:] += by_shift
+        slopes.scale[:] += by_scale
+        slope = slope - normal * (by_scale / len(slope))
+        slope -= by_shift / len(slope)
+        slope *= unit.scale * inverse
+        slopes.kernel[:] += (patches.T @ slope).reshape(unit.kernel.shape)
+        return unwindow((slope @ kernel.T).reshape(shape))
+
+    return (normal * unit.scale + unit.shift).reshape(*shape[:3], -1), backward
+
+
+def _stem(x: np.ndarray, unit: Unit, slopes: Unit | None) -> tuple[np.ndarray, Backward]:
+    normal, through_unit = _unit(x, unit, slopes)
+    windows, unwindow = _windows(np.maximum(normal, 0), 3, 2)
+    pooled = windows.max(axis=(3, 4))
+
+    def backward(slope: np.ndarray) -> np.ndarray:
+        routed, unclaimed = np.empty(windows.shape, slope.dtype), pooled > 0
+        for down, across in np.ndindex(3, 3):
+            winner = unclaimed & (windows[:, :, :, down, across] == pooled)
+            routed[:, :, :, down, across] = slope * winner
+            unclaimed ^= winner
+        return through_unit(unwindow(routed))
+
+    return pooled, backward
+
+
+def _block(
+    x: np.ndarray, units: list[Unit], slopes: list[Unit] | None
+) -> tuple[np.ndarray, Backward]:
+    hidden, through_first = _unit(x, units[0], slopes and slopes[0])
+    change, through_second = _unit(np.maximum(hidden, 0), units[1], slopes and slopes[1])
+    shortcut, through_shortcut = x, np.asarray
+    if len(units) > 2:
+        shortcut, through_shortcut = _unit(x, units[2], slopes and slopes[2])
+    result = np.maximum(change + shortcut, 0)
+
+    def backward(slope: np.ndarray) -> np.ndarray:
+        slope = slope * (result > 0)
+        return through_first(through_second(slope) * (hidden > 0)) + through_shortcut(slope)
+
+    return result, backward
+
+
+@dataclass(frozen=True)
+class ResidualNetwork:
+    """A ``Network`` of four stages of two blocks; channels start at ``width`` and then double."""
+
+    width: int = 64
+
+    input_type = np.uint8
+    weights_in_registry = False
+
+    def _shapes(self) -> Iterator[list[tuple[int, int, int, int]]]:
+        """The (stride, size, channels in, channels out) of the stem's and each block's units."""
+        yield [(2, 7, 1, self.width)]
+        before = self.width
+        for after in (self.width << stage for stage in range(4) for _ in range(2)):
+            if after == before:
+                yield [(1, 3, before, after), (1, 3, after, after)]
+            else:
+                yield [(2, 3, before, after), (1, 3, after, after), (2, 1, before, after)]
+            before = after
+
+    def layers(self, vector: np.ndarray) -> Layers:
+        """View weights, or their gradient, layer by layer."""
+
+        def take(*shape: int) -> np.ndarray:
+            nonlocal vector
+            part, vector = np.split(vector, [math.prod(shape)])
+            return part.reshape(shape)
+
+        def unit(stride: int, size: int, before: int, after: int) -> Unit:
+            return Unit(stride, take(size, size, before, after), *take(4, after))
+
+        (stem,), *blocks = ([unit(*shape) for shape in shapes] for shapes in self._shapes())
+        return Layers(stem, blocks, take(8 * self.width, NUM_OUTPUTS), take(NUM_OUTPUTS))
+
+    def encode(self, frame: np.ndarray) -> np.ndarray:
+        return frame.ravel()
+
+    def initial_weights(self, mean_target: np.ndarray, seed: int) -> np.ndarray:
+        random, parts = np.random.default_rng(seed), []
+        for _, size, before, after in (shape for shapes in self._shapes() for shape in shapes):
+            deviation = math.sqrt(2 / (size * size * after))
+            parts.append(random.normal(0, deviation, size * size * before * after))
+            parts.append(np.repeat([1.0, 0.0, 0.0, 1.0], after))
+        head = np.zeros(8 * self.width * NUM_OUTPUTS)
+        return np.concatenate([*parts, head, mean_target], dtype=np.float32)
+
+    def _trunk(
+        self, layers: Layers, inputs: np.ndarray, slopes: Layers | None = None
+    ) -> tuple[np.ndarray, list[Backward]]:
+        side = math.isqrt(inputs.shape[1])
+        frames = raster.standardize(inputs).reshape(-1, side, side, 1)
+        x, backward = _stem(frames, layers.stem, slopes and slopes.stem)
+        way_back = [backward]
+        for number, units in enumerate(layers.blocks):
+            x, backward = _block(x, units, slopes and slopes.blocks[number])
+            way_back.append(backward)
+        return x, way_back
+
+    def predict(self, weights: np.ndarray, inputs: np.ndarray) -> np.ndarray:
+        layers = self.layers(weights)
+        pooled = [
+            self._trunk(layers, inputs[start : start + _SLICE])[0].mean(axis=(1, 2))
+            for start in range(0, len(inputs), _SLICE)
+        ]
+        return np.concatenate(pooled) @ layers.head + layers.bias
+
+    def loss_and_gradient(
+        self, weights: np.ndarray, inputs: np.ndarray, targets: np.ndarray
+    ) -> tuple[float, np.ndarray]:
+        """Also moves the running statistics inside ``weights``; their gradient is zero."""
+        loss, gradient = 0.0, np.zeros_like(weights)
+        layers, slopes = self.layers(weights), self.layers(gradient)
+        for start in range(0, len(inputs), _SLICE):
+            x, way_back = self._trunk(layers, inputs[start : start + _SLICE], slopes)
+            pooled = x.mean(axis=(1, 2))
+            errors = pooled @ layers.head + layers.bias - targets[start : start + _SLICE]
+            loss += float(np.sum(errors**2)) / targets.size
+            slope = errors.astype(weights.dtype) * (2 / targets.size)
+            slopes.head[:] += pooled.T @ slope
+            slopes.bias[:] += slope.sum(axis=0)
+            slope = (slope @ layers.head.T)[:, None, None] / (x.shape[1] * x.shape[2])
+            while way_back:
+                slope = way_back.pop()(slope)
+        return loss, gradient
