@@ -1,0 +1,86 @@
+"""Writing a trained residual network as an ONNX file, the form in which deep networks are served.
+
+The few protocol buffer messages needed are spelt out by field number, as in the public ONNX
+schema, so that exporting needs no further package.
+"""
+
+import numpy as np
+
+from stipple.constants import FRAME_SIZE, NUM_OUTPUTS
+from stipple.models.residual import NORM_EPSILON, Layers, Unit
+
+_IR_VERSION, _OPERATOR_SET = 8, 17
+_FLOAT_TENSOR, _INTEGER_LIST = 1, 7
+
+
+def _varint(number: int) -> bytes:
+    return bytes([number]) if number < 128 else bytes([number % 128 + 128]) + _varint(number >> 7)
+
+
+def _message(*fields: tuple[int, int | str | bytes]) -> bytes:
+    parts = []
+    for number, value in fields:
+        if isinstance(value, int):
+            parts += [_varint(number << 3), _varint(value)]
+        else:
+            content = value.encode() if isinstance(value, str) else value
+            parts += [_varint(number << 3 | 2), _varint(len(content)), content]
+    return b"".join(parts)
+
+
+def _batch_of(name: str, *sizes: int) -> bytes:
+    shape = _message((1, _message((2, "samples"))), *((1, _message((1, size))) for size in sizes))
+    return _message((1, name), (2, _message((1, _message((1, _FLOAT_TENSOR), (2, shape))))))
+
+
+class Graph:
+    """An ONNX graph from standardised frames, named ``INPUT``, to centred coordinates."""
+
+    INPUT = "frames"
+
+    def __init__(self) -> None:
+        self._fields: list[tuple[int, bytes]] = []
+
+    def add(self, operator: str, *inputs: str | np.ndarray, **attributes: list[int]) -> str:
+        """Apply an operator to earlier results and constants, and return its result's name."""
+        names = [item if isinstance(item, str) else self._constant(item) for item in inputs]
+        result = f"result{len(self._fields)}"
+        settings = (
+            (5, _message((1, name), *((8, value) for value in values), (20, _INTEGER_LIST)))
+            for name, values in attributes.items()
+        )
+        node = _message(*((1, name) for name in names), (2, result), (4, operator), *settings)
+        self._fields.append((1, node))
+        return result
+
+    def to_file(self, result: str) -> bytes:
+        """The content of the file whose output is ``result``."""
+        frames = _batch_of(self.INPUT, 1, FRAME_SIZE, FRAME_SIZE)
+        ends = ((2, "points"), (11, frames), (12, _batch_of(result, NUM_OUTPUTS)))
+        graph = _message(*self._fields, *ends)
+        return _message((1, _IR_VERSION), (7, graph), (8, _message((2, _OPERATOR_SET))))
+
+    def _constant(self, values: np.ndarray) -> str:
+        name, content = f"constant{len(self._fields)}", values.astype("<f4").tobytes()
+        sizes = ((1, size) for size in values.shape)
+        self._fields.append((5, _message(*sizes, (2, _FLOAT_TENSOR), (8, name), (9, content))))
+        return name
+
+
+def residual_file(layers: Layers) -> bytes:
+    """A residual network as an ONNX file, with each normalisation folded into its convolution."""
+    graph = Graph()
+
+    def convolve(source: str, unit: Unit) -> str:
+        gain = unit.scale / np.sqrt(unit.variance + NORM_EPSILON)
+        kernel, bias = (unit.kernel * gain).transpose(3, 2, 0, 1), unit.shift - unit.mean * gain
+        strides, pads = [unit.stride] * 2, [len(unit.kernel) // 2] * 4
+        return graph.add("Conv", source, kernel, bias, strides=strides, pads=pads)
+
+    x = graph.add("Relu", convolve(Graph.INPUT, layers.stem))
+    x = graph.add("MaxPool", x, kernel_shape=[3, 3], strides=[2, 2], pads=[1, 1, 1, 1])
+    for first, second, *shrink in layers.blocks:
+        change = convolve(graph.add("Relu", convolve(x, first)), second)
+        x = graph.add("Relu", graph.add("Add", change, convolve(x, *shrink) if shrink else x))
+    pooled = graph.add("Flatten", graph.add("GlobalAveragePool", x))
+    return graph.to_file(graph.add("Gemm", pooled, layers.head, layers.bias))
