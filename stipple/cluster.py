@@ -9,7 +9,9 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from importlib import resources
 from importlib.resources.abc import Traversable
+from urllib.parse import quote
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from stipple.sources import files
@@ -43,14 +45,14 @@ def job_folder(spark: SparkSession, job: str, out_dir: str | None = None) -> str
 
 
 def share_archive(spark: SparkSession, name: str, members: dict[str, bytes]) -> str:
-    """Put a zip archive into the shared folder and return its path."""
+    """Put a zip archive into the shared folder and return its URL."""
     buffer = io.BytesIO()
     with zipfile.ZipFile(buffer, "w") as archive:
         for member, content in members.items():
             archive.writestr(member, content)
-    path = files.qualified(spark, f"{job_folder(spark, 'code')}/{name}")
+    path = f"{job_folder(spark, 'code')}/{name}"
     files.write_bytes(spark, path, buffer.getvalue())
-    return path
+    return quote(files.qualified(spark, path), safe=":/@")
 
 
 def _python_files(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
@@ -116,8 +118,8 @@ def spread(frame: DataFrame, key: str, sized_like: DataFrame | None = None) -> D
 
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep a DataFrame for the actions of one block. Lost partitions are computed again."""
-    frame.persist()
+    """Keep a DataFrame on executor disks for one block. Lost partitions are computed again."""
+    frame.persist(StorageLevel.DISK_ONLY)
     try:
         yield frame
     finally:

@@ -1 +1,5 @@
-"""Column expressions, and in ``raster`` the pixel arithmetic that Spark has no expression for."""
+"""Column expressions, and in ``raster`` the pixel arithmetic that Spark has no expression for.
+
+Every column operation is a call into the JVM. Columns are immutable and belong to no session, so
+the large expressions that many jobs share are built once, by functions marked with ``@cache``.
+"""

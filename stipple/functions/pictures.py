@@ -1,9 +1,12 @@
 """Expressions on stored pictures and on their values as floats."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+@cache
 def is_readable() -> Column:
     """Whether ``height``, ``width`` and ``pixels`` hold a whole grey picture; never null."""
     height, width = F.col("height"), F.col("width")

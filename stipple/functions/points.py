@@ -9,6 +9,7 @@ A point lives in one of four spaces:
 """
 
 from collections.abc import Callable
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -98,6 +99,7 @@ def unflatten_points(
     return F.transform(numbers, lambda number: F.array(*move(point_at(coordinates, number))))
 
 
+@cache
 def point_numbers(num_points: int = NUM_POINTS) -> Column:
     """The constant array of point numbers, from 0."""
     return F.sequence(F.lit(0), F.lit(num_points - 1))

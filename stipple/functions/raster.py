@@ -16,6 +16,9 @@ LUMA = np.array([299, 587, 114], np.int32)
 
 _LEVELS = np.arange(256, dtype=np.float64)
 
+# Rotation works in strips whose intermediate arrays stay in the processor's cache.
+_PIXELS_PER_STRIP = 10_240
+
 
 def from_bytes(pixels: bytes, height: int, width: int) -> np.ndarray:
     """View row-major levels as a picture; one in colour gets a third axis of channels."""
@@ -158,32 +161,35 @@ def _blend(low: np.ndarray, high: np.ndarray, share: np.ndarray) -> np.ndarray:
     return high
 
 
+def _interpolate(bordered: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Bilinear levels at positions in a picture with a black border; uses up ``x`` and ``y``."""
+    (rows, stride), flat = bordered.shape, bordered.ravel()
+    column, row = np.floor(x.clip(0, stride - 2, out=x)), np.floor(y.clip(0, rows - 2, out=y))
+    x -= column
+    y -= row
+    corner = (row * stride + column).astype(np.intp)
+    north_west, north_east, south_west, south_east = (
+        flat[shift:].take(corner, mode="clip") for shift in (0, 1, stride, stride + 1)
+    )
+    return _blend(_blend(north_west, north_east, x), _blend(south_west, south_east, x), y)
+
+
 def rotate(picture: np.ndarray, degrees: float) -> np.ndarray:
     """Turn a picture anticlockwise about its middle pixel; bilinear, with black corners."""
     if not degrees:
         return picture
     height, width = picture.shape
-    bordered = np.zeros((height + 3, width + 3), np.uint8)
+    real = np.float32 if (height + 3) * (width + 3) < 1 << 24 else np.float64
+    bordered = np.zeros((height + 3, width + 3), real)
     bordered[1:-2, 1:-2] = picture
-    real = np.float32 if bordered.size < 1 << 24 else np.float64
-
-    cos, sin = np.cos(np.radians(degrees)), np.sin(np.radians(degrees))
-    dx, dy = np.arange(width) - width // 2, np.arange(height)[:, None] - height // 2
-    x = (dx * cos + width // 2 + 1).astype(real) - (dy * sin).astype(real)
-    y = (dx * sin + height // 2 + 1).astype(real) + (dy * cos).astype(real)
-    column = np.floor(x.clip(0, width + 1, out=x))
-    row = np.floor(y.clip(0, height + 1, out=y))
-    x -= column
-    y -= row
 
-    stride, flat = width + 3, bordered.ravel()
-    corner = (row * stride + column).astype(np.intp)
-    north_west, north_east, south_west, south_east = (
-        flat[shift:].take(corner, mode="wrap").astype(real) for shift in (0, 1, stride, stride + 1)
-    )
-    levels = _blend(_blend(north_west, north_east, x), _blend(south_west, south_east, x), y)
-    levels += 0.5
-    return levels.astype(np.uint8)
+    cos, sin = math.cos(math.radians(degrees)), math.sin(math.radians(degrees))
+    dx, dy = np.arange(width) - width // 2, np.arange(height, dtype=real)[:, None] - height // 2
+    x, y = (dx * cos + width // 2 + 1).astype(real), (dx * sin + height // 2 + 1).astype(real)
+    turned, rows = np.empty_like(picture), max(_PIXELS_PER_STRIP // width, 1)
+    for strip in (slice(top, top + rows) for top in range(0, height, rows)):
+        turned[strip] = _interpolate(bordered, x - dy[strip] * sin, y + dy[strip] * cos) + 0.5
+    return turned
 
 
 def to_unit(picture: np.ndarray) -> np.ndarray:

@@ -15,7 +15,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from stipple.constants import NUM_OUTPUTS
 from stipple.functions import raster
 
-Backward = Callable[[np.ndarray], np.ndarray]
+Backward = Callable[..., np.ndarray | None]
 
 NORM_EPSILON, NORM_MOMENTUM = 1e-5, 0.1
 
@@ -78,7 +78,7 @@ def _unit(x: np.ndarray, unit: Unit, slopes: Unit | None) -> tuple[np.ndarray, B
         unit.mean[:] += NORM_MOMENTUM * (mean - unit.mean)
         unit.variance[:] += NORM_MOMENTUM * (variance - unit.variance)
 
-    def backward(slope: np.ndarray) -> np.ndarray:
+    def backward(slope: np.ndarray, further: bool = True) -> np.ndarray | None:
         slope = slope.reshape(normal.shape)
         by_shift, by_scale = slope.sum(axis=0), np.einsum("ij,ij->j", slope, normal)
         slopes.shift[:] += by_shift
@@ -87,7 +87,7 @@ def _unit(x: np.ndarray, unit: Unit, slopes: Unit | None) -> tuple[np.ndarray, B
         slope -= by_shift / len(slope)
         slope *= unit.scale * inverse
         slopes.kernel[:] += (patches.T @ slope).reshape(unit.kernel.shape)
-        return unwindow((slope @ kernel.T).reshape(shape))
+        return unwindow((slope @ kernel.T).reshape(shape)) if further else None
 
     return (normal * unit.scale + unit.shift).reshape(*shape[:3], -1), backward
 
@@ -97,13 +97,13 @@ def _stem(x: np.ndarray, unit: Unit, slopes: Unit | None) -> tuple[np.ndarray, B
     windows, unwindow = _windows(np.maximum(normal, 0), 3, 2)
     pooled = windows.max(axis=(3, 4))
 
-    def backward(slope: np.ndarray) -> np.ndarray:
-        routed, unclaimed = np.empty(windows.shape, slope.dtype), pooled > 0
+    def backward(slope: np.ndarray) -> None:
+        routed, unclaimed = np.empty((3, 3, *pooled.shape), slope.dtype), pooled > 0
         for down, across in np.ndindex(3, 3):
             winner = unclaimed & (windows[:, :, :, down, across] == pooled)
-            routed[:, :, :, down, across] = slope * winner
+            np.multiply(slope, winner, out=routed[down, across])
             unclaimed ^= winner
-        return through_unit(unwindow(routed))
+        through_unit(unwindow(np.moveaxis(routed, (0, 1), (3, 4))), further=False)
 
     return pooled, backward
 

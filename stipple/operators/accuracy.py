@@ -5,6 +5,7 @@ A *scored* row has a ``raw_output`` beside an annotation's ``box`` and ``coordin
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from stipple.operators.annotations import valid_annotations
 from stipple.operators.batching import batches_in_order
 from stipple.operators.geometry import point_rows, target_point
 from stipple.operators.registry import VERSION_KEY
-from stipple.operators.skew import look_up
+from stipple.operators.skew import drop_copies, look_up
 
 OUTPUT_KEY = ("batch_id", "slot")
 PREVIEW_SIZE = 8
@@ -28,7 +29,7 @@ PREVIEW_SIZE = 8
 
 def distinct_outputs(model_outputs: DataFrame) -> DataFrame:
     """Each logged output once, however often it was delivered; works on streams too."""
-    return model_outputs.dropDuplicates(list(OUTPUT_KEY))
+    return drop_copies(model_outputs, OUTPUT_KEY)
 
 
 def complete_outputs(model_outputs: DataFrame) -> DataFrame:
@@ -42,28 +43,30 @@ def scored_outputs(model_outputs: DataFrame, annotations: DataFrame) -> DataFram
     return look_up(complete_outputs(model_outputs), valid, "annotation_id", OUTPUT_KEY)
 
 
+@cache
 def predicted_point() -> Point:
     """A point row's predicted point, in centred space."""
     return points.point_at(F.col("raw_output"), F.col("point_no"))
 
 
+@cache
 def _squared_error() -> Column:
     return points.squared_distance(predicted_point(), target_point())
 
 
-def _distance() -> Column:
-    return F.sqrt(_squared_error()) * FRAME_SIZE
+@cache
+def _pair_columns() -> tuple[Column, ...]:
+    return (
+        *points.to_frame_pixels(predicted_point()).named("pred"),
+        *points.to_frame_pixels(target_point()).named("true"),
+        (F.sqrt(_squared_error()) * FRAME_SIZE).alias("distance"),
+    )
 
 
 def pair_points(scored: DataFrame) -> DataFrame:
     """One row per scored row and point, with both positions and their distance in frame pixels."""
-    return point_rows(scored).select(
-        *scored.drop("raw_output", "coordinates", "box").columns,
-        "point_no",
-        *points.to_frame_pixels(predicted_point()).named("pred"),
-        *points.to_frame_pixels(target_point()).named("true"),
-        _distance().alias("distance"),
-    )
+    paired = point_rows(scored).select("*", *_pair_columns())
+    return paired.drop("raw_output", "coordinates", "box", "turn")
 
 
 def source_points(scored: DataFrame) -> DataFrame:
@@ -73,10 +76,11 @@ def source_points(scored: DataFrame) -> DataFrame:
     return turned_back.select("*", *points.to_source_pixels(upright, F.col("box")).named("source"))
 
 
-def error_sums(scored: DataFrame, group: Sequence[Column | str]) -> DataFrame:
+def error_sums(scored: DataFrame, group: Sequence[str], *further: Column) -> DataFrame:
     """Per group, ``n_samples`` and the sums of ``squared_error`` and ``distance`` of their points.
 
-    Rows that lack an output or an annotation are counted in ``n_skipped`` instead.
+    Rows that lack an output or an annotation are counted in ``n_skipped`` instead. ``further``
+    aggregates see every row once per point.
     """
     once, counts = F.col("point_no") == 0, F.col("_error").isNotNull()
     return (
@@ -88,6 +92,7 @@ def error_sums(scored: DataFrame, group: Sequence[Column | str]) -> DataFrame:
             F.count_if(once & ~counts).alias("n_skipped"),
             F.sum("_error").alias("squared_error"),
             (F.sum(F.sqrt("_error")) * FRAME_SIZE).alias("distance"),
+            *further,
         )
     )
 
@@ -161,17 +166,25 @@ def error_quantiles(scored: DataFrame) -> DataFrame:
     )
 
 
-def errors_by_folder(scored: DataFrame) -> DataFrame:
-    """Each model version's error per picture folder, also as a ratio to its overall error."""
-    totals = [F.sum(name).alias(name) for name in ("n_samples", "squared_error")]
-    folders = (
+def _added_up() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("n_samples", "squared_error")]
+
+
+def folder_error_sums(scored: DataFrame) -> DataFrame:
+    """Samples, different pictures and squared error of each model version and picture folder."""
+    return (
         error_sums(scored, [*VERSION_KEY, "image_path"])
         .groupBy(*VERSION_KEY, folder_of(F.col("image_path")).alias("folder"))
-        .agg(*totals, F.count("*").alias("n_pictures"))
+        .agg(*_added_up(), F.count("*").alias("n_pictures"))
     )
-    overall = folders.groupBy(*VERSION_KEY).agg(*totals).select(*VERSION_KEY, mse().alias("whole"))
-    ratio = F.try_divide(mse(), "whole").alias("mse_ratio")
-    return folders.join(overall, list(VERSION_KEY)).select(
+
+
+def errors_by_folder(folder_sums: DataFrame) -> DataFrame:
+    """The error of each of ``folder_error_sums``, also as a ratio to its version's overall one."""
+    versions = folder_sums.groupBy(*VERSION_KEY).agg(*_added_up())
+    overall = versions.select(*VERSION_KEY, mse().alias("overall"))
+    ratio = F.try_divide(mse(), "overall").alias("mse_ratio")
+    return folder_sums.join(overall, list(VERSION_KEY)).select(
         *VERSION_KEY, "folder", "n_samples", "n_pictures", mse(), ratio
     )
 

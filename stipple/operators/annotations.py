@@ -4,6 +4,8 @@ Checked annotations carry two columns that the other operators work with: ``box`
 four integers, and ``coordinates``, the points as x0, y0, x1, y1 and so on.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,24 +26,37 @@ ANNOTATION_COLUMNS = ("image_path", "crops", "landmarks")
 _ID_LANES = 4096
 
 
-def with_geometry(annotations: DataFrame) -> DataFrame:
-    """Add ``box`` and ``coordinates``, the working forms of ``crops`` and ``landmarks``."""
-    return annotations.withColumns(
-        {"box": boxes.typed_box(F.col("crops")), "coordinates": flatten_points(F.col("landmarks"))}
-    )
+def _computed_once(*columns: Column) -> Column:
+    """Columns behind a generator, where filters stop instead of repeating their expressions."""
+    return F.inline(F.array(F.struct(*columns)))
 
 
-def check_annotations(annotations: DataFrame) -> DataFrame:
-    """Add the geometry and ``reason``: a row's first fault, or null if it is valid."""
+@cache
+def _geometry() -> tuple[Column, Column]:
+    box, coordinates = boxes.typed_box(F.col("crops")), flatten_points(F.col("landmarks"))
+    return box.alias("box"), coordinates.alias("coordinates")
+
+
+@cache
+def _row_fault() -> Column:
     box, landmarks = F.col("box"), F.col("landmarks")
     all_pairs = F.forall(landmarks, lambda point: F.array_size(point).eqNullSafe(2))
-    reason = (
+    return (
         F.when(boxes.lacks_field(box), "bad_box_field")
         .when(boxes.is_empty(box), "empty_box")
         .when(~F.array_size(landmarks).eqNullSafe(NUM_POINTS), "point_count")
         .when(~(all_pairs & all_finite(F.col("coordinates"))), "bad_point")
     )
-    return with_geometry(annotations).withColumn("reason", reason)
+
+
+def with_geometry(annotations: DataFrame) -> DataFrame:
+    """Add ``box`` and ``coordinates``, the working forms of ``crops`` and ``landmarks``."""
+    return annotations.select("*", *_geometry())
+
+
+def check_annotations(annotations: DataFrame) -> DataFrame:
+    """Add the geometry and ``reason``: a row's first fault, or null if it is valid."""
+    return annotations.select("*", _computed_once(*_geometry())).withColumn("reason", _row_fault())
 
 
 def valid_annotations(annotations: DataFrame) -> DataFrame:
@@ -68,18 +83,20 @@ def _insist_on_no(fault: Column, *place: str) -> Column:
     return F.assert_true(fault.isNull(), message).isNull()
 
 
-def check_elements(annotation_files: DataFrame, root: str = PICTURE_ROOT) -> DataFrame:
-    """Read XML files and judge every element; works on streams too.
-
-    Adds the annotation columns and ``reason``, the first fault or null, to ``read_elements``.
-    """
-    xml_box, box = boxes.first_box(F.col("boxes")), F.col("box")
-    parsed = F.struct(
+@cache
+def _element_values() -> Column:
+    xml_box = boxes.first_box(F.col("boxes"))
+    return _computed_once(
         xml_box["attributes"].alias("crops"),
         boxes.typed_box(xml_box["attributes"]).alias("box"),
         boxes.box_points(xml_box).alias("landmarks"),
     )
-    reason = (
+
+
+@cache
+def _element_fault() -> Column:
+    box = F.col("box")
+    return (
         F.when(F.col("element_no") == 0, F.when(~F.col("well_formed"), "malformed"))
         .when(F.col("image_file").isNull(), "no_file")
         .when(F.array_size("boxes") == 0, "no_box")
@@ -87,12 +104,15 @@ def check_elements(annotation_files: DataFrame, root: str = PICTURE_ROOT) -> Dat
         .when(F.array_size("landmarks") < NUM_POINTS, "few_points")
         .when(~all_finite(flatten_points(F.col("landmarks"))), "bad_point")
     )
-    # Filters stop at a generator. Pushed further down, they would parse every number again.
-    return (
-        read_elements(annotation_files)
-        .select("*", F.inline(F.array(parsed)))
-        .withColumns({"image_path": resolve_path(F.col("image_file"), root), "reason": reason})
-    )
+
+
+def check_elements(annotation_files: DataFrame, root: str = PICTURE_ROOT) -> DataFrame:
+    """Read XML files and check every element; works on streams too.
+
+    Adds the annotation columns and ``reason``, the first fault or null, to ``read_elements``.
+    """
+    verdict = {"image_path": resolve_path(F.col("image_file"), root), "reason": _element_fault()}
+    return read_elements(annotation_files).select("*", _element_values()).withColumns(verdict)
 
 
 def _is_accepted() -> Column:

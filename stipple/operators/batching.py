@@ -5,6 +5,7 @@
 
 import math
 from collections.abc import Iterator, Sequence
+from functools import cache
 from itertools import groupby
 from operator import itemgetter
 
@@ -85,17 +86,30 @@ def _epoch_of(rows: DataFrame) -> Column:
     return F.col("epoch") if "epoch" in rows.columns else F.lit(1)
 
 
-def draw_augmentation(rows: DataFrame, key: Sequence[str], seed: int = SEED) -> DataFrame:
-    """Add the ``DRAW_COLUMNS`` of each row's ``epoch``, or of epoch 1 without that column."""
+@cache
+def _draws_from_digits() -> dict[str, Column]:
     digits, factors = F.col("_digits"), (1 - MAX_JITTER, 1 + MAX_JITTER)
-    drawn = {
+    return {
         "angle": draws.uniform(digits, 0, -MAX_ANGLE, MAX_ANGLE),
         "brightness": draws.uniform(digits, 1, *factors),
         "contrast": draws.uniform(digits, 2, *factors),
         "brightness_first": draws.uniform(digits, 3) < 0.5,
     }
+
+
+def draw_augmentation(rows: DataFrame, key: Sequence[str], seed: int = SEED) -> DataFrame:
+    """Add the ``DRAW_COLUMNS`` of each row's ``epoch``, or of epoch 1 without that column."""
     digest = draws.digest("augment", _epoch_of(rows), *key, seed=seed)
-    return rows.withColumn("_digits", digest).withColumns(drawn).drop("_digits")
+    return rows.withColumn("_digits", digest).withColumns(_draws_from_digits()).drop("_digits")
+
+
+def _with_lot(rows: DataFrame, key: Sequence[str], seed: int) -> DataFrame:
+    return rows.withColumn("_lot", draws.digest("shuffle", _epoch_of(rows), *key, seed=seed))
+
+
+def first_batch(rows: DataFrame, key: Sequence[str], size: int, seed: int = SEED) -> DataFrame:
+    """The rows that ``shuffle_rows`` would put first, found without sorting the others."""
+    return _with_lot(rows, key, seed).orderBy("_lot", *key).limit(size).drop("_lot")
 
 
 def shuffle_rows(
@@ -105,7 +119,7 @@ def shuffle_rows(
     # Digests are uniform, so their leading digits cut any group into even blocks.
     digits_per_block = 1 + math.ceil(math.log(task_count(rows), 16))
     return accumulate(
-        rows.withColumn("_lot", draws.digest("shuffle", _epoch_of(rows), *key, seed=seed)),
+        _with_lot(rows, key, seed),
         group,
         ["_lot", *key],
         F.substring("_lot", 1, min(digits_per_block, 5)),

@@ -1,6 +1,7 @@
 """Annotated points as rows, and statistics of where they lie. No pixels are needed."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,9 +18,13 @@ def for_angles(rows: DataFrame, angles: Sequence[float]) -> DataFrame:
     return rows.withColumn("angle", F.explode(F.lit(list(angles))))
 
 
+@cache
+def _turn(has_angle: bool) -> Column:
+    return points.turn_of(F.col("angle") if has_angle else F.lit(0))
+
+
 def _with_turn(rows: DataFrame) -> DataFrame:
-    angle = F.col("angle") if "angle" in rows.columns else F.lit(0)
-    return rows.withColumn("turn", points.turn_of(angle))
+    return rows.withColumn("turn", _turn("angle" in rows.columns))
 
 
 def point_rows(annotations: DataFrame) -> DataFrame:
@@ -27,25 +32,30 @@ def point_rows(annotations: DataFrame) -> DataFrame:
     return _with_turn(annotations).select("*", points.explode_points())
 
 
+@cache
 def unit_point() -> Point:
     """A point row's annotated point, relative to its box."""
     return points.normalize(points.point_at(F.col("coordinates"), F.col("point_no")), F.col("box"))
 
 
+@cache
 def target_point() -> Point:
     """What a model should return for a point row: the centred point, turned by any ``angle``."""
     return points.rotate(points.center(unit_point()), F.col("turn"))
 
 
-def with_target(annotations: DataFrame, element_type: str = "float") -> DataFrame:
-    """Replace ``coordinates`` by ``target``: all of a row's target points as one flat array."""
-
+@cache
+def _whole_target(has_angle: bool) -> Column:
     def move(point: Point) -> Point:
         centred = points.center(points.normalize(point, F.col("box")))
-        return points.rotate(centred, F.col("turn")) if "angle" in annotations.columns else centred
+        return points.rotate(centred, F.col("turn")) if has_angle else centred
 
-    moved = points.unflatten_points(F.col("coordinates"), move)
-    target = points.flatten_points(moved).cast(f"array<{element_type}>")
+    return points.flatten_points(points.unflatten_points(F.col("coordinates"), move))
+
+
+def with_target(annotations: DataFrame, element_type: str = "float") -> DataFrame:
+    """Replace ``coordinates`` by ``target``: all of a row's target points as one flat array."""
+    target = _whole_target("angle" in annotations.columns).cast(f"array<{element_type}>")
     return _with_turn(annotations).withColumn("target", target).drop("coordinates", "turn")
 
 

@@ -14,14 +14,15 @@ from stipple.functions.text import fixed_point
 from stipple.functions.times import elapsed_seconds
 from stipple.operators import ordered
 from stipple.operators.ordered import accumulate, counter_blocks
+from stipple.operators.skew import drop_copies
 
 CURVE_KEY = ("run_id", "epoch", "phase")
 METRIC_KEY = ("run_id", "metric_key")
 
 
 def distinct_steps(step_log: DataFrame) -> DataFrame:
-    """Each logged step once, however often it was delivered; works on streams too."""
-    return step_log.dropDuplicates([*CURVE_KEY, "step"])
+    """Each step's loss once, however often it was delivered; works on streams too."""
+    return drop_copies(step_log.drop("logged_at"), [*CURVE_KEY, "step"])
 
 
 def finished_runs(training_runs: DataFrame) -> DataFrame:
@@ -32,7 +33,7 @@ def finished_runs(training_runs: DataFrame) -> DataFrame:
 def running_loss(step_log: DataFrame) -> DataFrame:
     """Each step with the mean loss of its run, epoch and phase up to there."""
     so_far = {"n_steps": ordered.running_count(), "total": ordered.running_sum(F.col("loss"))}
-    steps = distinct_steps(step_log.drop("logged_at"))
+    steps = distinct_steps(step_log)
     mean = (F.col("total") / F.col("n_steps")).alias("running_loss")
     return accumulate(steps, CURVE_KEY, ["step"], counter_blocks("step"), so_far).select(
         *CURVE_KEY, "step", "loss", "n_steps", mean
@@ -107,7 +108,7 @@ def anomalous_steps(step_log: DataFrame) -> DataFrame:
         "n_anomalies": ordered.running_count(F.isnan(loss)),
         "last_sound": ordered.running_max(F.when(is_finite(loss), F.struct(*order, loss))),
     }
-    steps = distinct_steps(step_log.where(F.col("phase") == TRAIN))
+    steps = step_log.where(F.col("phase") == TRAIN).drop("phase").distinct()
     blocks = F.shiftleft(F.col("epoch").cast("long"), 24) + counter_blocks("step")
     return (
         accumulate(steps, ["run_id"], order, blocks, so_far)

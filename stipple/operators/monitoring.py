@@ -13,8 +13,10 @@ from stipple.constants import INPUT_TOKENS, OUTPUT_TOKENS
 from stipple.functions import times
 from stipple.functions.numbers import or_zero
 from stipple.functions.quantiles import tail_quantiles
+from stipple.functions.text import fixed_point
 from stipple.operators.ordered import accumulate, range_blocks, running_count
 from stipple.operators.registry import VERSION_KEY
+from stipple.operators.skew import drop_copies
 
 SUCCESS, FAILED = "success", "failed"
 
@@ -28,6 +30,7 @@ METRICS = (
     ("inference_throughput_images_per_second_count", "", "throughput_count"),
     ("inference_throughput_images_per_second_sum", "", "throughput_sum"),
 )
+_LABEL_NAMES = {"inference_requests_total": "status", "inference_tokens_total": "type"}
 
 
 def request_status(succeeded: Column) -> Column:
@@ -69,7 +72,7 @@ def request_outcomes(request_log: DataFrame, keep: Sequence[str] = ()) -> DataFr
     )
     # A stream should remember only ids. A batch must group by text to keep its hash aggregate.
     identity = ["request_id"] if request_log.isStreaming else ["request_id", *keep]
-    return with_outcome(narrow.dropDuplicates(identity))
+    return with_outcome(drop_copies(narrow, identity))
 
 
 def request_totals() -> list[Column]:
@@ -116,6 +119,23 @@ def service_metrics(outcomes: DataFrame, group: Sequence[str] = ()) -> DataFrame
     return metric_totals(outcomes, group).select(*group, F.inline(F.array(*series)))
 
 
+def exposition_lines(metrics: DataFrame) -> DataFrame:
+    """Add ``line``: a row of per-instance ``service_metrics`` in the Prometheus text format."""
+    instance = F.replace(
+        F.regexp_replace("instance_name", r'([\\"])', r"\\$1"), F.lit("\n"), F.lit(r"\n")
+    )
+    label_name = F.create_map(*(F.lit(text) for pair in _LABEL_NAMES.items() for text in pair))
+    label = F.concat(F.lit(","), label_name[F.col("metric")], F.lit('="'), "label", F.lit('"'))
+    parts = ("metric", instance, F.coalesce(label, F.lit("")), "metric_value")
+    return metrics.withColumn("line", F.format_string('%s{instance="%s"%s} %s', *parts))
+
+
+def request_report_lines(outcomes: DataFrame) -> DataFrame:
+    """The line that a scoring process prints after each request that has a throughput."""
+    line = F.format_string("Throughput: %s images/sec", fixed_point("throughput", 2))
+    return outcomes.where(F.col("throughput").isNotNull()).select("request_id", line.alias("line"))
+
+
 def hourly_requests(request_log: DataFrame) -> DataFrame:
     """Traffic, worst latency and throughput per model version and hour; works on streams too."""
     hour_start = times.hour_start(times.hour_number("ended_at")).alias("hour_start")

@@ -71,13 +71,12 @@ def range_blocks(sample_from: DataFrame, *order: Column | str) -> Column:
     # A binary search for the number of cuts at or below the key, in a constant array.
     cut_array = F.from_json(F.lit(json.dumps(cuts)), ArrayType(keys.schema["key"].dataType))
     strides = F.lit([1 << bit for bit in reversed(range(max(len(cuts), 1).bit_length()))])
-    return F.aggregate(
-        strides,
-        F.lit(0),
-        lambda passed, stride: F.when(
-            F.get(cut_array, passed + stride - 1) <= key, passed + stride
-        ).otherwise(passed),
-    )
+
+    def advance(passed: Column, stride: Column) -> Column:
+        further = passed + stride
+        return F.when(F.get(cut_array, further - 1) <= key, further).otherwise(passed)
+
+    return or_zero(F.aggregate(strides, F.lit(0), advance))
 
 
 def accumulate(
@@ -118,9 +117,10 @@ def accumulate(
 
     rows = rows.withColumn("_block", blocks)
     carry = rows.groupBy(*block_key).agg(*per_block).select(*block_key, *carried)
+    # An inner join infers the same filters on both sides, so they can share an earlier shuffle.
     return (
         rows.withColumns(local)
-        .join(carry, block_key, "left")
+        .join(carry, block_key)
         .withColumns(combined)
         .drop("_block", *(f"_before_{name}" for name in measures))
     )

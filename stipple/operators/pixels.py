@@ -7,12 +7,12 @@ once and only come back if they are asked for.
 
 import time
 from collections.abc import Callable, Iterator, Sequence
-from functools import partial
+from functools import cache, partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -54,13 +54,35 @@ SIZE = Output("height int, width int", lambda picture: picture.shape[:2])
 PIXELS = Output("pixels binary", lambda picture: picture.tobytes())
 PIXEL_SUM = Output("pixel_sum bigint", raster.level_sum)
 MEAN_LEVEL = Output("mean_level double", raster.mean_level)
-UNIT_VALUES = Output("values array<float>", lambda picture: raster.to_unit(picture).ravel())
-VALUES = Output("values array<float>", lambda picture: raster.standardize(picture).ravel())
+# Standardised values as packed little-endian 32-bit floats. Parquet writes them several times
+# faster than an array, and ``numpy.frombuffer`` reads them without a copy.
+TENSOR = Output("tensor binary", lambda picture: raster.standardize(picture).tobytes())
 
 # Where a box lies once ``_rows_of_box`` has dropped the picture rows above it.
 _TRIMMED_BOX = ("box.left", "least(box.top, 0)", "box.width", "box.height")
 
 
+class _Chain:
+    """Applies steps row after row, reusing the leading steps that a row shares with the last one.
+
+    A face that is exploded into several epochs or angles is thus cut out and resized only once.
+    """
+
+    def __init__(self, steps: Sequence[Step]):
+        load = Step(lambda _, *stored: raster.from_bytes(*stored), ("pixels", "height", "width"))
+        self._steps = [load, *steps]
+        self._trail: list[tuple[list, np.ndarray]] = []
+
+    def __call__(self, row: dict[str, object]) -> np.ndarray:
+        picture = None
+        for number, step in enumerate(self._steps):
+            arguments = [row[sql] for sql in step.inputs]
+            if number == len(self._trail) or self._trail[number][0] != arguments:
+                self._trail[number:] = [(arguments, step.apply(picture, *arguments))]
+            picture = self._trail[number][1]
+        return picture
+
+
 def map_pictures(
     pictures: DataFrame, steps: Sequence[Step], outputs: Sequence[Output], timed: bool = False
 ) -> DataFrame:
@@ -78,13 +100,12 @@ def map_pictures(
         added.add("elapsed_seconds", "double")
     arrow_types = to_arrow_schema(added).types
     inputs = [*PICTURE_COLUMNS, *(sql for part in (*steps, *outputs) for sql in part.inputs)]
+    chain = _Chain(steps)
 
     def results_of(row: dict[str, object]) -> list:
         if row["pixels"] is None:
             return [None] * n_results
-        picture, results = raster.from_bytes(row["pixels"], row["height"], row["width"]), []
-        for step in steps:
-            picture = step.apply(picture, *(row[sql] for sql in step.inputs))
+        picture, results = chain(row), []
         for output, schema in zip(outputs, declared):
             value = output.compute(picture, *(row[sql] for sql in output.inputs))
             results.extend(value if len(schema) > 1 else [value])
@@ -109,12 +130,12 @@ def map_pictures(
     return pictures.select(*kept.names, *arguments).mapInArrow(run, schema)
 
 
-def _rows_of_box(pictures: DataFrame) -> DataFrame:
-    """Drop the picture rows that a row's ``box`` does not touch, before they reach Python."""
+@cache
+def _rows_of_box() -> dict[str, Column]:
+    """The picture without the rows that its ``box`` does not touch, which Python need not see."""
     first, count = visible_span(F.col("box.top"), F.col("box.height"), F.col("height"))
     width, count = F.col("width"), count.cast("int")
-    band = F.substring("pixels", first * width + 1, count * width)
-    return pictures.withColumns({"pixels": band, "height": count})
+    return {"pixels": F.substring("pixels", first * width + 1, count * width), "height": count}
 
 
 def map_faces(
@@ -126,13 +147,13 @@ def map_faces(
 ) -> DataFrame:
     """``map_pictures`` on each row's ``box``, cut out and resized to the model's frame."""
     face = Step(partial(raster.resize_box, size=size), _TRIMMED_BOX)
-    return map_pictures(_rows_of_box(pictures), [face, *steps], outputs, timed)
+    return map_pictures(pictures.withColumns(_rows_of_box()), [face, *steps], outputs, timed)
 
 
 def crop_images(pictures: DataFrame, *extra: Output) -> DataFrame:
     """Cut out each row's ``box``, with black beyond the picture's edges."""
     crop = Step(raster.crop, _TRIMMED_BOX)
-    return map_pictures(_rows_of_box(pictures), [crop], [SIZE, PIXELS, *extra])
+    return map_pictures(pictures.withColumns(_rows_of_box()), [crop], [SIZE, PIXELS, *extra])
 
 
 def resize_images(pictures: DataFrame, *extra: Output, size: int = FRAME_SIZE) -> DataFrame:
@@ -152,7 +173,9 @@ def rotate_images(pictures: DataFrame, *extra: Output) -> DataFrame:
 
 def to_tensor(pictures: DataFrame, standardize: bool = True) -> DataFrame:
     """Replace ``pixels`` by flat float ``values``: from -1 to 1 if standardised, else 0 to 1."""
-    return map_pictures(pictures, [], [SIZE, VALUES if standardize else UNIT_VALUES])
+    scale = raster.standardize if standardize else raster.to_unit
+    values = Output("values array<float>", lambda picture: scale(picture).ravel())
+    return map_pictures(pictures, (), [SIZE, values])
 
 
 def read_images(picture_files: DataFrame, *extra: Output) -> DataFrame:

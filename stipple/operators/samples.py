@@ -33,15 +33,26 @@ def readable_pictures(images: DataFrame) -> DataFrame:
     return images.where(is_readable()).select("image_path", *pixels.PICTURE_COLUMNS)
 
 
-def with_pictures(
+def usable_annotations(
     annotations: DataFrame, images: DataFrame, key: Sequence[str] = STORED_KEY
+) -> DataFrame:
+    """The annotations that have a readable picture, found without moving any pixels."""
+    return look_up(annotations, readable_pictures(images).select("image_path"), "image_path", key)
+
+
+def with_pictures(
+    annotations: DataFrame,
+    images: DataFrame,
+    key: Sequence[str] = STORED_KEY,
+    census: DataFrame | None = None,
 ) -> DataFrame:
     """Give each annotation its picture, leaving out those without a readable one.
 
-    The rows come out evenly spread for pixel work, however many share one picture.
+    The rows come out evenly spread for pixel work, however many share one picture; ``census`` is
+    as in ``salted_join``.
     """
-    tasks = task_count(annotations, images)
-    return salted_join(annotations, readable_pictures(images), "image_path", key, tasks=tasks)
+    pictures, tasks = readable_pictures(images), task_count(annotations, images)
+    return salted_join(annotations, pictures, "image_path", key, tasks=tasks, census=census)
 
 
 def measure_pictures(images: DataFrame, *outputs: Output) -> DataFrame:
@@ -130,7 +141,7 @@ def skipped_annotations(annotations: DataFrame, images: DataFrame, samples: Data
 
 def prepare_samples(
     pictured: DataFrame,
-    outputs: Sequence[Output] = (pixels.VALUES,),
+    outputs: Sequence[Output] = (pixels.TENSOR,),
     augment: bool = False,
     key: Sequence[str] = STORED_KEY,
     seed: int = SEED,
@@ -152,7 +163,7 @@ def stack_batches(pictured: DataFrame, key: Sequence[str] = STORED_KEY) -> DataF
     ``pixels`` has the layout (sample, channel, row, column). It keeps the levels, which take a
     quarter of the space of the floats that ``raster.standardize`` makes of them.
     """
-    in_order = pictured.repartition(task_count(pictured), "step")
+    in_order = pictured.repartitionById(task_count(pictured), "step")
     in_order = in_order.sortWithinPartitions("step", "slot").withColumn("_key", F.struct(*key))
     samples = prepare_samples(in_order, [pixels.SIZE, pixels.PIXELS])
     schema = StructType.fromDDL(_BATCH_SCHEMA)

@@ -19,7 +19,7 @@ from stipple.operators.geometry import with_target
 from stipple.operators.pixels import Output, Step
 from stipple.operators.registry import VERSION_KEY
 from stipple.operators.samples import with_pictures
-from stipple.operators.skew import look_up
+from stipple.operators.skew import drop_copies, look_up
 from stipple.operators.vectors import broadcast_model
 from stipple.sources.picture_files import decode_pictures
 from stipple.sources.tables import literal_rows
@@ -55,7 +55,7 @@ def score_samples(
 
 def distinct_uploads(uploads: DataFrame) -> DataFrame:
     """Each upload once, however often it was delivered; works on streams too."""
-    return uploads.select("upload_id", "filename", "file_bytes").dropDuplicates(["upload_id"])
+    return drop_copies(uploads.select("upload_id", "filename", "file_bytes"), ["upload_id"])
 
 
 def score_uploads(uploads: DataFrame, model: Scorer | None) -> DataFrame:
@@ -97,8 +97,10 @@ def score_requests(
     else:
         wanted = requests.select("annotation_id").distinct()
         valid = valid_annotations(annotations).join(wanted, "annotation_id", "left_semi")
-        scored = score_samples(with_pictures(valid, images), model, timed=True)
-        errors = accuracy.error_sums(scored, ["annotation_id", "elapsed_seconds"])
+        scored = score_samples(with_pictures(valid, images, census=annotations), model, timed=True)
+        # A measured time differs when a task is retried, so it must not be a shuffle key.
+        elapsed = F.max("elapsed_seconds").alias("elapsed_seconds")
+        errors = accuracy.error_sums(scored, ["annotation_id"], elapsed)
         answered = look_up(slots, errors, "annotation_id", ["request_id", "slot"], "left")
         problem = F.format_string(
             "slot %s has no valid annotation with a readable picture", "first_bad_slot"
@@ -126,8 +128,8 @@ def score_requests(
     return monitoring.with_outcome(outcomes)
 
 
-def render_overlays(pictured: DataFrame, model: Scorer) -> DataFrame:
-    """Each face as an RGB picture, with predicted points in red under true points in green."""
+def render_overlays(pictured: DataFrame, model: Scorer, steps: Sequence[Step] = ()) -> DataFrame:
+    """Each face after ``steps`` in RGB, with predicted points in red under true points in green."""
     shared = broadcast_model(pictured.sparkSession, model, model.nbytes)
 
     def draw(frame: np.ndarray, target: list[float]) -> tuple:
@@ -148,7 +150,7 @@ def render_overlays(pictured: DataFrame, model: Scorer) -> DataFrame:
         draw,
         ("target",),
     )
-    drawn = pixels.map_faces(with_target(pictured, "double"), (), [overlay, pixels.MEAN_LEVEL])
+    drawn = pixels.map_faces(with_target(pictured, "double"), steps, [overlay, pixels.MEAN_LEVEL])
     return drawn.drop("box", "target")
 
 

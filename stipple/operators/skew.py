@@ -1,11 +1,13 @@
-"""Many-to-one joins in which one key may hold a large share of the rows.
+"""Joins and deduplication for keys that may hold a large share of the rows.
 
 Adaptive execution splits a skewed join only once a partition is large in bytes. A picture that
 many annotations share makes its task slow long before that, so hot keys are salted here by count.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,17 +40,19 @@ def salted_join(
     row_key: Sequence[str],
     how: str = "inner",
     tasks: int | None = None,
+    census: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``lookup`` (inner or left), shuffling each side once.
 
     The rows of a hot key are dealt into shares by ``row_key``, and only that key's lookup row is
     copied, once per share. ``tasks`` fixes the number of partitions, for callers that follow the
-    join with heavy work on few bytes.
+    join with heavy work on few bytes. Keys are counted in ``census``, if that is given as a
+    superset of ``rows`` that is cheaper to scan.
     """
-    hot, is_hot = F.broadcast(_hot_keys(rows, key)), F.col(key).eqNullSafe(F.col("_hot"))
-    shares = F.coalesce("_shares", F.lit(1).cast("long"))
-    one_share = F.pmod(F.xxhash64(*row_key), shares)
-    every_share = F.explode(F.sequence(F.lit(0).cast("long"), shares - 1))
+    hot = F.broadcast(_hot_keys(rows if census is None else census, key))
+    is_hot = F.col(key).eqNullSafe(F.col("_hot"))
+    one_share = F.pmod(F.xxhash64(*row_key), F.expr("coalesce(_shares, 1)"))
+    every_share = F.expr("explode(sequence(0L, coalesce(_shares, 1) - 1))")
     rows, lookup = (
         side.join(hot, is_hot, "left").withColumn("_share", share).drop("_hot", "_shares")
         for side, share in ((rows, one_share), (lookup, every_share))
@@ -65,3 +69,22 @@ def look_up(
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, how)
     return salted_join(rows, lookup, key, row_key, how)
+
+
+def drop_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per key, of rows that are copies if their keys are equal; works on streams too.
+
+    In a batch, Spark merges copies before its shuffle. In a stream it does not, so every task
+    first thins out its own, and a row that is sent over and over cannot flood one partition.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(key)).append_column("row", [np.arange(len(batch))])
+            firsts = numbered.group_by(key, use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].to_numpy())
+
+    key = list(key)
+    if rows.isStreaming:
+        rows = rows.mapInArrow(thin_out, rows.schema)
+    return rows.dropDuplicates(key)

@@ -15,7 +15,7 @@ MAX_BROADCAST_BYTES = 1 << 30
 
 PIECE_SCHEMA = "source int, piece int, content binary"
 _PIECE_TYPES = pa.schema({"source": pa.int32(), "piece": pa.int32(), "content": pa.binary()})
-_PIECE_LENGTH = 1 << 17
+_PIECE_LENGTH = 1 << 15
 _FAN_IN = 64
 _MAX_COLLECTED_BYTES = 32 << 20
 
@@ -40,7 +40,7 @@ def as_matrix(column: pa.Array | pa.ChunkedArray, kind: type[np.generic]) -> np.
 
 
 def to_pieces(vector: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """A task's vector as rows of ``PIECE_SCHEMA`` that hold a megabyte at most."""
+    """A task's vector as rows of ``PIECE_SCHEMA`` that hold 256 KB at most."""
     source = TaskContext.get().partitionId()
     for piece, start in enumerate(range(0, len(vector), _PIECE_LENGTH)):
         content = vector[start : start + _PIECE_LENGTH].tobytes()
@@ -65,7 +65,9 @@ def sum_vectors(pieces: DataFrame, sources: int, like: np.ndarray) -> np.ndarray
         branches = pieces.withColumn("branch", F.col("source") % sources)
         pieces = branches.groupBy("branch", "piece").applyInArrow(add, PIECE_SCHEMA)
 
+    is_large = like.nbytes > _MAX_COLLECTED_BYTES
+    rows = pieces.toLocalIterator(prefetchPartitions=True) if is_large else sorted(pieces.collect())
     total = np.zeros(like.size, kind)
-    for _, piece, content in sorted(pieces.collect()):
+    for _, piece, content in rows:
         total[piece * _PIECE_LENGTH :][:_PIECE_LENGTH] += np.frombuffer(content, kind)
     return total.reshape(like.shape)

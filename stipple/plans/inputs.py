@@ -27,7 +27,8 @@ def pictures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pictured_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid annotations that have a readable picture, each with that picture."""
-    return with_pictures(annotations(spark, data_dir), read_table(spark, data_dir, "face_images"))
+    stored, images = (read_table(spark, data_dir, t) for t in ("face_annotations", "face_images"))
+    return with_pictures(valid_annotations(stored), images, census=stored)
 
 
 def registered_model(spark: SparkSession, data_dir: str, name: str, version: int) -> Model:

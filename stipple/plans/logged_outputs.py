@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stipple.cluster import job_folder
 from stipple.functions import points
 from stipple.operators import accuracy
 from stipple.operators.accuracy import OUTPUT_KEY
+from stipple.sources.outputs import OutputTable
 from stipple.sources.tables import read_table
 
 
@@ -57,9 +59,12 @@ def point_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return accuracy.point_errors(_scored(spark, data_dir))
 
 
-def errors_by_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+def errors_by_folder(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Break each model version's error down by the folder that the pictures came from."""
-    return accuracy.errors_by_folder(_scored(spark, data_dir))
+    # The sums are needed twice and are tiny beside the log, so they are written in between.
+    table = OutputTable(spark, f"{job_folder(spark, 'errors_by_folder', out_dir)}/folder_sums")
+    sums = table.replace(accuracy.folder_error_sums(_scored(spark, data_dir)))
+    return accuracy.errors_by_folder(sums)
 
 
 def worst_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

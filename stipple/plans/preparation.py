@@ -33,7 +33,7 @@ def prepare_plain_samples(
 ) -> DataFrame:
     """Write unaugmented ``samples`` for evaluation, and the ``skipped`` annotations with reasons.
 
-    In place of a sample's values it returns their mean square, overall and in the top left.
+    In place of a sample's ``tensor`` it returns its mean square, overall and in the top left.
     """
 
     def mean_squares(frame: np.ndarray) -> tuple[float, float]:
@@ -42,7 +42,7 @@ def prepare_plain_samples(
 
     figures = Output("mean_square double, corner_mean_square double", mean_squares)
     prepared = samples.prepare_samples(
-        inputs.pictured_annotations(spark, data_dir), [pixels.VALUES, _N_VALUES, figures]
+        inputs.pictured_annotations(spark, data_dir), [pixels.TENSOR, _N_VALUES, figures]
     )
     folder = job_folder(spark, "prepare_plain_samples", out_dir)
     return _store_samples(prepared, data_dir, folder).select(
@@ -55,7 +55,7 @@ def prepare_augmented_samples(
 ) -> DataFrame:
     """Write one epoch of augmented ``samples`` with their draws, and the ``skipped`` ones."""
     pictured = inputs.pictured_annotations(spark, data_dir).withColumn("epoch", F.lit(epoch))
-    outputs = [pixels.VALUES, _N_VALUES, pixels.MEAN_LEVEL]
+    outputs = [pixels.TENSOR, _N_VALUES, pixels.MEAN_LEVEL]
     prepared = samples.prepare_samples(pictured, outputs, augment=True, seed=seed)
     folder = job_folder(spark, "prepare_augmented_samples", out_dir)
     return _store_samples(prepared, data_dir, folder).select(
@@ -70,11 +70,10 @@ def batch_shapes(
     folder = job_folder(spark, "batch_shapes", out_dir)
     images = read_table(spark, data_dir, "face_images")
     # Batches are numbered before pictures are attached, so numbering never moves pixels.
-    paths = samples.readable_pictures(images).select("image_path")
-    usable = look_up(inputs.annotations(spark, data_dir), paths, "image_path", STORED_KEY)
+    usable = samples.usable_annotations(inputs.annotations(spark, data_dir), images)
     usable = OutputTable(spark, f"{folder}/usable").replace(usable)
     numbered = batching.assign_batches(usable, STORED_KEY, BATCH_SIZES[TRAIN], seed=seed)
-    stacked = samples.stack_batches(samples.with_pictures(numbered, images))
+    stacked = samples.stack_batches(samples.with_pictures(numbered, images, census=usable))
     first_target = F.col("targets")[0]
     return (
         OutputTable(spark, f"{folder}/batches")
@@ -136,9 +135,9 @@ def preprocess_deliveries(
     sources = sources.select("*", *(f"source.{name}" for name in carried)).drop("source")
     batched = batching.assign_batches(sources, key, batching.batch_size_of_split(), ["split"], seed)
     outputs = [pixels.SIZE, pixels.PIXELS, pixels.MEAN_LEVEL]
-    prepared = samples.prepare_samples(
-        samples.with_pictures(batched, pictures, key), outputs, augment=True, key=key, seed=seed
-    ).withColumnsRenamed({"image_path": "sample_path", "own_path": "image_path"})
+    pictured = samples.with_pictures(batched, pictures, key, census=sources)
+    prepared = samples.prepare_samples(pictured, outputs, augment=True, key=key, seed=seed)
+    prepared = prepared.withColumnsRenamed({"image_path": "sample_path", "own_path": "image_path"})
     written = OutputTable(spark, f"{folder}/samples").replace(prepared, partition_by=["split"])
     _report_splits(written, folder)
     return written.unionByName(chosen.where(~has_source).select(*own), allowMissingColumns=True)

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stipple.cluster import job_folder, spread
-from stipple.constants import MAX_ANGLE, SERVED_NAME, SERVED_VERSION
+from stipple.constants import BATCH_SIZES, MAX_ANGLE, SEED, SERVED_NAME, SERVED_VERSION, VALID
 from stipple.functions import points
 from stipple.functions.numbers import or_zero
 from stipple.models.base import Scorer
 from stipple.models.exported import exported_network
-from stipple.operators import accuracy, monitoring, pixels, scoring
+from stipple.operators import accuracy, batching, monitoring, pixels, samples, scoring
+from stipple.operators.annotations import STORED_KEY
 from stipple.operators.geometry import for_angles
 from stipple.plans import inputs
 from stipple.sources import files
@@ -175,3 +176,35 @@ def render_overlays(
     table = OutputTable(spark, f"{job_folder(spark, 'render_overlays', out_dir)}/overlays")
     counts = ("n_true_marks", "n_pred_marks", "n_green", "n_red")
     return table.replace(overlays).select("annotation_id", "image_path", *counts, "mean_level")
+
+
+def preview_validation_batch(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    name: str = SERVED_NAME,
+    version: int = SERVED_VERSION,
+    draw: int = 1,
+    seed: int = SEED,
+) -> DataFrame:
+    """Spot-check a model on one random, augmented batch of validation samples.
+
+    Writes the batch's ``overlays`` and returns each sample's error. Another ``draw`` gives another
+    batch. It is drawn before pictures are attached, so no pixels are shuffled.
+    """
+    model = inputs.best_model(spark, data_dir, name, version)
+    folder = job_folder(spark, "preview_validation_batch", out_dir)
+    images = read_table(spark, data_dir, "face_images")
+    split = batching.split_rows(inputs.annotations(spark, data_dir), STORED_KEY, seed=seed)
+    held_out = split.where(F.col("split") == VALID).withColumn("epoch", F.lit(draw))
+    usable = samples.usable_annotations(held_out, images)
+    drawn = batching.first_batch(usable, STORED_KEY, BATCH_SIZES[VALID], seed)
+    pictured = samples.readable_pictures(images).join(F.broadcast(drawn), "image_path")
+    batch = OutputTable(spark, f"{folder}/batch").replace(
+        batching.draw_augmentation(pictured, STORED_KEY, seed)
+    )
+    overlays = scoring.render_overlays(batch, model, pixels.AUGMENT)
+    OutputTable(spark, f"{folder}/overlays").replace(overlays)
+    sample = (*STORED_KEY, "image_path", *batching.DRAW_COLUMNS)
+    errors = accuracy.error_sums(scoring.score_samples(batch, model, pixels.AUGMENT), sample)
+    return errors.select(*sample, accuracy.mse(), accuracy.mean_distance())

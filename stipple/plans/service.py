@@ -22,6 +22,18 @@ def service_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.service_metrics(monitoring.request_outcomes(_log(spark, data_dir)))
 
 
+def metrics_exposition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each instance's metrics as the text lines that a Prometheus server ingests."""
+    key = ["instance_name"]
+    outcomes = monitoring.request_outcomes(_log(spark, data_dir), key)
+    return monitoring.exposition_lines(monitoring.service_metrics(outcomes, key))
+
+
+def request_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Format the throughput line of every successful request that took a measurable time."""
+    return monitoring.request_report_lines(monitoring.request_outcomes(_log(spark, data_dir)))
+
+
 def metric_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild each instance's counters and latency gauge as they stood after every hour."""
     return monitoring.metric_snapshots(_log(spark, data_dir))

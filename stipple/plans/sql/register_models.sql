@@ -1,4 +1,6 @@
-WITH last_weights AS (SELECT run_id, arg_max(weights, epoch) AS weights FROM epoch_weights GROUP BY 1),
+WITH last_weights AS (
+    SELECT run_id, arg_max(weights, epoch) AS weights FROM epoch_weights GROUP BY run_id
+),
 highest AS (SELECT model_name, max(model_version) AS version FROM model_versions GROUP BY 1),
 afterwards AS (
     SELECT model_name, model_version, run_id, false AS is_new, weights FROM model_versions

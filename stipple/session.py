@@ -17,7 +17,9 @@ DEFAULTS = {
 }
 
 
-def build_session(app_name: str = "stipple", settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    app_name: str = "stipple", settings: dict[str, str] | None = None
+) -> SparkSession:
     """Start or join a session; ``settings`` win over the defaults above."""
     conf = SparkConf().setAll(list({**DEFAULTS, **(settings or {})}.items()))
     return SparkSession.builder.appName(app_name).config(conf=conf).getOrCreate()

@@ -22,8 +22,15 @@ _MARKER = "_COMPLETE"
 _WHOLE, _ADDED = "whole", "added"
 _MERGE_AFTER_PARTS = 16
 
-# Parquet normally looks at its buffers every 100 rows or more, which is too late for pictures.
-_WRITE_OPTIONS = {"parquet.page.size.row.check.min": "1"}
+_WRITE_OPTIONS = {
+    "parquet": {
+        "compression": "zstd",
+        "parquet.compression.codec.zstd.level": "1",
+        # Parquet normally looks at its buffers every 100 rows or more, too late for pictures.
+        "parquet.page.size.row.check.min": "1",
+    },
+    "json": {},
+}
 
 log = logging.getLogger("stipple")
 
@@ -93,7 +100,7 @@ class OutputTable:
     ) -> _Part:
         number = max((int(name[:9]) for name in self._folder_names()), default=0) + 1
         part = _Part(f"{self.path}/{number:09d}-{kind}-{tag or 'rows'}", kind, tag)
-        writer = rows.write.format(self.file_format).options(**_WRITE_OPTIONS)
+        writer = rows.write.format(self.file_format).options(**_WRITE_OPTIONS[self.file_format])
         writer.partitionBy(*partition_by).mode("errorifexists").save(part.path)
         files.write_bytes(self.spark, f"{part.path}/{_MARKER}", rows.schema.json().encode())
         return part

@@ -49,7 +49,7 @@ def stream_images(
 ) -> DataFrame:
     """Decode picture files as they arrive and upsert them into a copy of the picture table.
 
-    In the copy, ``modified_at`` is null for the rows that no file has touched.
+    A path is delivered once. In the copy, ``modified_at`` is null where no file has touched a row.
     """
     job = StreamJob(spark, data_dir, job_folder(spark, "stream_images", out_dir), pace)
     schema = f"{SCHEMAS['face_images']}, modified_at timestamp"

@@ -1,4 +1,4 @@
-"""Streams of the scoring services: uploads to answer, requests to count and outputs to judge."""
+"""Streams of the scoring services: uploads to answer, requests to count and outputs to grade."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -76,10 +76,11 @@ def rotate(picture: np.ndarray, degrees: float) -> np.ndarray:
     y, x = np.indices(picture.shape)
     column = a + (x - a) * math.cos(t) - (y - b) * math.sin(t)
     row = b + (x - a) * math.sin(t) + (y - b) * math.cos(t)
+    above, left = np.floor([row, column]).astype(int)
     level = sum(
-        _levels_at(picture, r.astype(int), c.astype(int)) * (1 - abs(r - row)) * (1 - abs(c - column))
-        for r in (np.floor(row), np.floor(row) + 1)
-        for c in (np.floor(column), np.floor(column) + 1)
+        _levels_at(picture, r, c) * (1 - abs(r - row)) * (1 - abs(c - column))
+        for r in (above, above + 1)
+        for c in (left, left + 1)
     )
     return np.floor(level + 0.5).astype(np.uint8)
 
@@ -167,9 +168,10 @@ def valid_annotations(data_dir: str) -> list[dict]:
     def is_pair(point: list | None) -> bool:
         return len(point or ()) == 2 and None not in point and np.isfinite(point).all()
 
+    stored = table_rows(data_dir, "face_annotations")
     return [
         row
-        for row in sorted(table_rows(data_dir, "face_annotations"), key=lambda r: r["annotation_id"])
+        for row in sorted(stored, key=lambda row: row["annotation_id"])
         if proper_box(row["crops"]) and list(map(is_pair, row["landmarks"])) == [True] * 68
     ]
 
@@ -177,11 +179,11 @@ def valid_annotations(data_dir: str) -> list[dict]:
 @cache
 def samples(data_dir: str) -> list[Sample]:
     """The valid annotations with a readable picture, by id."""
-    stored = pictures(data_dir)
+    whole = pictures(data_dir)
     return [
-        _sample(row["annotation_id"], path, stored[path], proper_box(row["crops"]), row["landmarks"])
+        _sample(row["annotation_id"], path, whole[path], proper_box(row["crops"]), row["landmarks"])
         for row in valid_annotations(data_dir)
-        if (path := row["image_path"]) in stored
+        if (path := row["image_path"]) in whole
     ]
 
 

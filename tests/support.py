@@ -40,6 +40,10 @@ def table_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist(maps_as_pydicts="strict")
 
 
+def picked(row: dict, *names: str) -> dict:
+    return {name: row[name] for name in names}
+
+
 def rows_of(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist(maps_as_pydicts="strict")
 
@@ -87,7 +91,7 @@ def assert_rows(
         place = tuple(row[name] for name in key)
         match = found.pop(place)
         for name, value in row.items():
-            assert _is_close(match[name], value, relative, absolute), (place, name, match[name], value)
+            assert _is_close(match[name], value, relative, absolute), (place, name)
 
 
 def assert_as_stated(frame: DataFrame, job, data_dir: str) -> None:

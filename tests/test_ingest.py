@@ -15,11 +15,16 @@ from stipple.sources.picture_files import decode_pictures
 from stipple.sources.tables import SCHEMAS, literal_rows, read_table
 from tests import by_hand
 from tests.odd_tables import at, box, document, element, levels, points, smooth
-from tests.support import assert_rows, converted, png_chunk, png_file, rows_of, table_rows, written
-
-
-def picked(row: dict, *names: str) -> dict:
-    return {name: row[name] for name in names}
+from tests.support import (
+    assert_rows,
+    converted,
+    picked,
+    png_chunk,
+    png_file,
+    rows_of,
+    table_rows,
+    written,
+)
 
 
 def test_load_annotations(spark, data_dir, tmp_path):
@@ -31,7 +36,8 @@ def test_load_annotations(spark, data_dir, tmp_path):
         }
         for row in by_hand.accepted(data_dir)
     ]
-    assert_rows(ingest.load_annotations(spark, data_dir, str(tmp_path)), wanted, DELIVERED_KEY, 0, 0)
+    loaded = ingest.load_annotations(spark, data_dir, str(tmp_path))
+    assert_rows(loaded, wanted, DELIVERED_KEY, 0, 0)
     crops = [
         {**picked(row, *DELIVERED_KEY), "crops": row["boxes"][0].attrib}
         for row in by_hand.accepted(data_dir)
@@ -107,8 +113,9 @@ def test_load_images(spark, data_dir, tmp_path):
     decoded, wanted = by_hand.grey_pictures(spark, data_dir, "image_files"), []
     names = ("height", "width", "pixels", "mean_level")
     for file in table_rows(data_dir, "image_files"):
-        picture = decoded.get(file["image_path"])
-        facts = [None] * 4 if picture is None else [*picture.shape, picture.tobytes(), picture.mean()]
+        picture, facts = decoded.get(file["image_path"]), [None] * 4
+        if picture is not None:
+            facts = [*picture.shape, picture.tobytes(), picture.mean()]
         known = {"image_path": file["image_path"], "readable": picture is not None}
         wanted.append({**known, **dict(zip(names, facts))})
     assert_rows(ingest.load_images(spark, data_dir, str(tmp_path)), wanted, ["image_path"])
@@ -193,8 +200,9 @@ def test_a_strict_read_fails_on_the_first_fault(spark, odd_dir):
     sound = files.where(F.col("file_path").startswith("y/"))
     assert annotations.read_annotations(sound, strict=True).count() == 152
     for path, reason in (("x/rejected.xml", "no_file"), ("bad/cut.xml", "malformed")):
+        faulty = files.where(F.col("file_path") == path)
         with pytest.raises(Exception, match=f"invalid annotation: {reason} {path}"):
-            annotations.read_annotations(files.where(F.col("file_path") == path), strict=True).count()
+            annotations.read_annotations(faulty, strict=True).count()
 
 
 def test_binding_rows_to_the_annotation_schema(spark):

@@ -15,7 +15,15 @@ from stipple.sources.outputs import read_report
 from stipple.sources.tables import literal_rows
 from tests import by_hand
 from tests.odd_tables import at, box, document, element, levels
-from tests.support import assert_rows, rows_of, table_rows, write_tables, written, written_arrow
+from tests.support import (
+    assert_rows,
+    picked,
+    rows_of,
+    table_rows,
+    write_tables,
+    written,
+    written_arrow,
+)
 
 
 def grey(*rows: list[int]) -> np.ndarray:
@@ -77,7 +85,8 @@ def test_jitter_images(spark, data_dir):
         for setting, factors in {1: (1.25, 0.75, True), 2: (0.75, 1.25, False)}.items():
             result = by_hand.jitter(picture, *factors)
             values = (path, setting, result.tobytes(), result.sum(), (result == 255).sum())
-            wanted.append(dict(zip(("image_path", "setting", "pixels", "pixel_sum", "n_white"), values)))
+            names = ("image_path", "setting", "pixels", "pixel_sum", "n_white")
+            wanted.append(dict(zip(names, values)))
     assert_rows(pictures.jitter_images(spark, data_dir), wanted, ["image_path", "setting"])
 
 
@@ -113,9 +122,10 @@ def test_separate_operators_equal_the_fused_chain(spark):
 def test_a_bright_dot_follows_its_point(spark, tmp_path):
     picture = np.zeros((300, 400), np.uint8)
     picture[88:92, 248:252] = 255
+    bounds = box(60, 40, 250, 200)
     tables = {
         "face_images": [("dot", 300, 400, picture.tobytes())],
-        "face_annotations": [(n, "dot", box(60, 40, 250, 200), [[250, 90]] * 68) for n in range(20)],
+        "face_annotations": [(n, "dot", bounds, [[250, 90]] * 68) for n in range(20)],
     }
     pictured = inputs.pictured_annotations(spark, write_tables(tmp_path, tables))
     for row in samples.prepare_samples(pictured, [pixels.PIXELS], augment=True).collect():
@@ -126,7 +136,7 @@ def test_a_bright_dot_follows_its_point(spark, tmp_path):
 
 def stored_values(spark, folder) -> dict[int, np.ndarray]:
     table = written_arrow(spark, folder / "samples")
-    values = (row.values.to_numpy().reshape(224, 224) for row in table["values"])
+    values = (np.frombuffer(row, "<f4").reshape(224, 224) for row in table["tensor"].to_pylist())
     return dict(zip(table["annotation_id"].to_pylist(), values))
 
 
@@ -198,7 +208,7 @@ def test_preprocess_dataset(spark, data_dir, tmp_path):
     result = preparation.preprocess_dataset(spark, data_dir, str(tmp_path))
     rows = {(row["file_path"], row["element_no"]): row for row in rows_of(result)}
     usable = by_hand.delivered_samples(spark, data_dir)
-    own = [{name: row[name] for name in (*DELIVERED_KEY, "image_path")} for row in by_hand.accepted(data_dir)]
+    own = [picked(row, *DELIVERED_KEY, "image_path") for row in by_hand.accepted(data_dir)]
     assert_rows(result, own, DELIVERED_KEY)
     for split, size in (("train", 64), ("valid", 8)):
         keys = sorted(key for key, row in rows.items() if row["split"] == split)

@@ -81,7 +81,8 @@ def assert_quantiles(result, values, group: list[str], measure: str) -> None:
 
 def test_latency_quantiles(spark, data_dir):
     log = read_table(spark, data_dir, "request_log")
-    requests, group = monitoring.request_outcomes(log, ["instance_name"]), ["instance_name", "status"]
+    requests = monitoring.request_outcomes(log, ["instance_name"])
+    group = ["instance_name", "status"]
     assert_quantiles(service.latency_quantiles(spark, data_dir), requests, group, "elapsed_seconds")
 
 

@@ -126,7 +126,8 @@ def test_python_runs_only_for_pixels_and_only_once(spark, sample_dir, job, pytho
 
 
 def test_top_rows_are_limited_before_the_shuffle(spark, sample_dir):
-    assert re.search("WindowGroupLimit.*Partial", plan_of(logged_outputs.worst_predictions(spark, sample_dir)))
+    plan = plan_of(logged_outputs.worst_predictions(spark, sample_dir))
+    assert re.search("WindowGroupLimit.*Partial", plan)
 
 
 def test_pictures_are_scanned_once(spark, sample_dir):

@@ -14,7 +14,7 @@ from stipple.plans.training_run import TrainingRun
 from stipple.sources.arrays import EpochFiles
 from tests import by_hand, odd_tables
 from tests.odd_tables import at, box, document, element
-from tests.support import assert_rows, png_file, rows_of, write_tables, written
+from tests.support import assert_rows, png_file, rows_of, write_tables, written, written_arrow
 
 
 class Stop(Exception):
@@ -182,7 +182,7 @@ def test_train_and_register_beats_the_mean_shape(spark, learnable_dir, tmp_path)
     assert_recorded_once(spark, tmp_path, rows)
 
 
-def test_resumed_training_gives_the_same_rows_after_a_stop(spark, sample_dir, tmp_path, monkeypatch):
+def test_resumed_training_is_the_same_after_a_stop(spark, sample_dir, tmp_path, monkeypatch):
     whole = rows_of(training.resume_training(spark, sample_dir))
     features, targets = matrices(sample_dir)
     start = by_hand.best_weights(sample_dir).reshape(-1, 136)
@@ -289,13 +289,15 @@ def test_an_exported_network_predicts_the_same():
 
 
 def test_a_trained_deep_network_is_registered_and_can_be_served(spark, sample_dir, tmp_path):
-    (row,) = rows_of(training.train_deep_network(spark, sample_dir, str(tmp_path), epochs=1, width=4))
-    registry = written(spark, tmp_path / "model_versions")
-    versions = [entry["model_version"] for entry in registry if entry["model_name"] == "deep_points"]
+    (row,) = training.train_deep_network(spark, sample_dir, str(tmp_path), width=4).collect()
+    registry = written_arrow(spark, tmp_path / "model_versions").to_pandas()
+    versions = registry.model_version[registry.model_name == "deep_points"]
     assert row["saved"] and row["model_version"] == max(versions) == len(versions)
 
-    scored = scoring.score_deep_network(spark, sample_dir, str(tmp_path / "network.onnx")).toPandas()
-    steps = {r["annotation_id"]: r["step"] for r in written(spark, tmp_path / "batches") if r["split"] == "valid"}
+    network_file = str(tmp_path / "network.onnx")
+    scored = scoring.score_deep_network(spark, sample_dir, network_file).toPandas()
+    batches = written_arrow(spark, tmp_path / "batches").to_pandas()
+    steps = batches[batches.split == "valid"].set_index("annotation_id").step
     squares = (scored.pred_x - scored.true_x) ** 2 + (scored.pred_y - scored.true_y) ** 2
     batch_losses = squares.groupby(scored.annotation_id.map(steps)).mean() / (2 * 224**2)
     assert batch_losses.mean() == pytest.approx(row["valid_loss"], rel=1e-4)
