@@ -30,7 +30,7 @@ _ROWS_PER_BATCH = 64
 
 
 class Step(NamedTuple):
-    """``apply(picture, *inputs)`` gives the next picture; ``inputs`` are SQL expressions."""
+    """``apply(picture, *inputs)`` gives a new picture; ``inputs`` are SQL expressions."""
 
     apply: Callable[..., np.ndarray]
     inputs: tuple[str, ...] = ()
@@ -62,18 +62,50 @@ TENSOR = Output("tensor binary", lambda picture: raster.standardize(picture).tob
 _TRIMMED_BOX = ("box.left", "least(box.top, 0)", "box.width", "box.height")
 
 
-class _Chain:
-    """Applies steps row after row, reusing the leading steps that a row shares with the last one.
+class _PictureStage:
+    """The Python side of ``map_pictures``: batches of kept columns and ``inputs`` go in."""
 
-    A face that is exploded into several epochs or angles is thus cut out and resized only once.
-    """
-
-    def __init__(self, steps: Sequence[Step]):
+    def __init__(self, steps: Sequence[Step], outputs: Sequence[Output], timed: bool):
         load = Step(lambda _, *stored: raster.from_bytes(*stored), ("pixels", "height", "width"))
         self._steps = [load, *steps]
+        self._outputs = [(output, StructType.fromDDL(output.schema)) for output in outputs]
+        self._timed = timed
         self._trail: list[tuple[list, np.ndarray]] = []
 
-    def __call__(self, row: dict[str, object]) -> np.ndarray:
+        self.inputs = [sql for part in (*self._steps, *outputs) for sql in part.inputs]
+        self.added = StructType([field for _, schema in self._outputs for field in schema])
+        if timed:
+            self.added.add("elapsed_seconds", "double")
+
+    def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        arrow_schema = to_arrow_schema(self.added)
+        for batch in batches:
+            n_kept = batch.num_columns - len(self.inputs)
+            names = batch.column_names[:n_kept] + self.added.names
+            for start in range(0, batch.num_rows, _ROWS_PER_BATCH):
+                columns = batch.slice(start, _ROWS_PER_BATCH).columns
+                rows = zip(*(column.to_pylist() for column in columns[n_kept:]))
+                results = [self._results(dict(zip(self.inputs, row))) for row in rows]
+                added = pa.RecordBatch.from_pylist(results, arrow_schema)
+                yield pa.record_batch(columns[:n_kept] + added.columns, names=names)
+
+    def _results(self, row: dict[str, object]) -> dict[str, object]:
+        started = time.perf_counter()
+        results = {}
+        if row["pixels"] is not None:
+            picture = self._after_steps(row)
+            for output, schema in self._outputs:
+                value = output.compute(picture, *(row[sql] for sql in output.inputs))
+                results.update(zip(schema.names, value if len(schema) > 1 else [value]))
+        if self._timed:
+            results["elapsed_seconds"] = time.perf_counter() - started
+        return results
+
+    def _after_steps(self, row: dict[str, object]) -> np.ndarray:
+        """Apply the steps, reusing the leading ones that this row shares with the previous row.
+
+        A face that is exploded into several epochs or angles is thus cut out and resized once.
+        """
         picture = None
         for number, step in enumerate(self._steps):
             arguments = [row[sql] for sql in step.inputs]
@@ -92,42 +124,11 @@ def map_pictures(
     row's processing time as ``elapsed_seconds``. Works on streams too.
     """
     ship_package(pictures.sparkSession)
-    kept = pictures.drop(*PICTURE_COLUMNS).schema
-    declared = [StructType.fromDDL(output.schema) for output in outputs]
-    added = StructType([field for schema in declared for field in schema])
-    n_results = len(added)
-    if timed:
-        added.add("elapsed_seconds", "double")
-    arrow_types = to_arrow_schema(added).types
-    inputs = [*PICTURE_COLUMNS, *(sql for part in (*steps, *outputs) for sql in part.inputs)]
-    chain = _Chain(steps)
-
-    def results_of(row: dict[str, object]) -> list:
-        if row["pixels"] is None:
-            return [None] * n_results
-        picture, results = chain(row), []
-        for output, schema in zip(outputs, declared):
-            value = output.compute(picture, *(row[sql] for sql in output.inputs))
-            results.extend(value if len(schema) > 1 else [value])
-        return results
-
-    def timed_results_of(row: dict[str, object]) -> list:
-        started = time.perf_counter()
-        return [*results_of(row), time.perf_counter() - started]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compute = timed_results_of if timed else results_of
-        for batch in batches:
-            for start in range(0, batch.num_rows, _ROWS_PER_BATCH):
-                columns = batch.slice(start, _ROWS_PER_BATCH).columns
-                rows = zip(*(column.to_pylist() for column in columns[len(kept) :]))
-                results = zip(*(compute(dict(zip(inputs, row))) for row in rows))
-                arrays = [pa.array(values, kind) for values, kind in zip(results, arrow_types)]
-                yield pa.record_batch(columns[: len(kept)] + arrays, names=kept.names + added.names)
-
-    arguments = (F.expr(sql).alias(f"_input{number}") for number, sql in enumerate(inputs))
-    schema = StructType(kept.fields + added.fields)
-    return pictures.select(*kept.names, *arguments).mapInArrow(run, schema)
+    stage = _PictureStage(steps, outputs, timed)
+    kept = [field for field in pictures.schema if field.name not in PICTURE_COLUMNS]
+    inputs = (f"{sql} AS _input{number}" for number, sql in enumerate(stage.inputs))
+    arguments = pictures.selectExpr("*", *inputs).drop(*PICTURE_COLUMNS)
+    return arguments.mapInArrow(stage, StructType(kept + stage.added.fields))
 
 
 @cache
@@ -150,6 +151,20 @@ def map_faces(
     return map_pictures(pictures.withColumns(_rows_of_box()), [face, *steps], outputs, timed)
 
 
+def compact_faces(pictures: DataFrame) -> DataFrame:
+    """Reduce each picture to its face's crop or frame, whichever is smaller, before a shuffle.
+
+    Resizing the result gives the same frame either way.
+    """
+
+    def smaller(picture: np.ndarray, left: int, top: int, width: int, height: int) -> np.ndarray:
+        cut = raster.crop if width * height <= FRAME_SIZE**2 else raster.resize_box
+        return cut(picture, left, top, width, height)
+
+    step = Step(smaller, _TRIMMED_BOX)
+    return map_pictures(pictures.withColumns(_rows_of_box()), [step], [SIZE, PIXELS])
+
+
 def crop_images(pictures: DataFrame, *extra: Output) -> DataFrame:
     """Cut out each row's ``box``, with black beyond the picture's edges."""
     crop = Step(raster.crop, _TRIMMED_BOX)

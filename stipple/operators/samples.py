@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from stipple.cluster import spread, task_count
 from stipple.constants import SEED
+from stipple.functions import raster
 from stipple.functions.boxes import padded_places
 from stipple.functions.numbers import or_zero
 from stipple.functions.paths import folder_of
@@ -157,30 +159,40 @@ def prepare_samples(
     return frames.drop("box")
 
 
+def _stacked(step: int, batch: pa.Table) -> dict[str, pa.Array]:
+    """One batch of faces as the columns of a single row."""
+    faces = batch.select(["pixels", "height", "width"]).to_pylist()
+    frames = np.stack([raster.resize(raster.from_bytes(**face)) for face in faces])[:, None]
+    pairs = pa.FixedSizeListArray.from_arrays(batch["target"].combine_chunks().flatten(), 2)
+    lists = {
+        "targets": pa.FixedSizeListArray.from_arrays(pairs, len(pairs) // len(batch)),
+        "keys": batch["key"].combine_chunks(),
+    }
+    sizes = dict(zip(("n_samples", "channels", "height", "width"), frames.shape))
+    scalars = {"step": step, **sizes, "pixels": frames.tobytes()}
+    return {
+        **{name: pa.array([value]) for name, value in scalars.items()},
+        **{name: pa.ListArray.from_arrays([0, len(batch)], items) for name, items in lists.items()},
+    }
+
+
 def stack_batches(pictured: DataFrame, key: Sequence[str] = STORED_KEY) -> DataFrame:
     """One row per ``step`` with the ``keys``, frames and targets of its samples in ``slot`` order.
 
     ``pixels`` has the layout (sample, channel, row, column). It keeps the levels, which take a
     quarter of the space of the floats that ``raster.standardize`` makes of them.
     """
-    in_order = pictured.repartitionById(task_count(pictured), "step")
-    in_order = in_order.sortWithinPartitions("step", "slot").withColumn("_key", F.struct(*key))
-    samples = prepare_samples(in_order, [pixels.SIZE, pixels.PIXELS])
-    schema = StructType.fromDDL(_BATCH_SCHEMA)
-    schema.add("keys", ArrayType(samples.schema["_key"].dataType))
+    faces = (
+        pixels.compact_faces(with_target(pictured))
+        .select("step", "slot", F.struct(*key).alias("key"), "target", *pixels.PICTURE_COLUMNS)
+        .repartitionById(task_count(pictured), "step")
+        .sortWithinPartitions("step", "slot")
+    )
+    schema = StructType.fromDDL(_BATCH_SCHEMA).add("keys", ArrayType(faces.schema["key"].dataType))
     arrow_schema = to_arrow_schema(schema)
 
     def stack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for step, batch in whole_steps(batches):
-            levels = b"".join(batch["pixels"].to_pylist())
-            height, width = batch["height"][0].as_py(), batch["width"][0].as_py()
-            pairs = pa.FixedSizeListArray.from_arrays(batch["target"].combine_chunks().flatten(), 2)
-            targets = pa.FixedSizeListArray.from_arrays(pairs, len(pairs) // len(batch))
-            shape = (len(batch), len(levels) // (len(batch) * height * width), height, width)
-            lists = (targets, batch["_key"].combine_chunks())
-            columns = [pa.array([value]) for value in (step, *shape, levels)]
-            columns += [pa.ListArray.from_arrays([0, len(batch)], items) for items in lists]
-            yield pa.record_batch(columns, names=schema.names).cast(arrow_schema)
-
-    stackable = samples.select("step", "_key", "target", *pixels.PICTURE_COLUMNS)
-    return stackable.mapInArrow(stack, schema)
+            yield pa.record_batch(_stacked(step, batch)).cast(arrow_schema)
+
+    return faces.mapInArrow(stack, schema)

@@ -9,7 +9,6 @@ A table takes one writer at a time.
 import json
 import logging
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -35,12 +34,6 @@ _WRITE_OPTIONS = {
 log = logging.getLogger("stipple")
 
 
-class _Part(NamedTuple):
-    path: str
-    kind: str
-    tag: str
-
-
 class OutputTable:
     """A folder of writes. The table is its last whole version plus the rows added since."""
 
@@ -55,9 +48,13 @@ class OutputTable:
         """The table's rows as of now; later writes do not change the returned DataFrame."""
         return self._scan(self._parts())
 
+    def read_tagged(self, tag: str) -> DataFrame:
+        """The rows that were appended under a tag."""
+        return self._scan(self._parts(tag))
+
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole table and return them as read back, with their lineage cut."""
-        part = self._write(rows, _WHOLE, "", partition_by)
+        part = self._write(rows, _WHOLE, partition_by=partition_by)
         return self._scan([part], rows.schema)
 
     def build_once(
@@ -68,7 +65,7 @@ class OutputTable:
 
     def append(self, rows: DataFrame, tag: str) -> bool:
         """Add rows; or return False if a write with this tag, such as a replay, has finished."""
-        is_new = all(part.tag != tag for part in self._parts())
+        is_new = not self._parts(tag)
         if is_new:
             self._write(rows, _ADDED, tag)
         return is_new
@@ -78,16 +75,17 @@ class OutputTable:
         if self.exists():
             known = self.read().select(*keys)
             rows = rows.join(known, list(keys), "left_anti").select(*rows.columns)
-        self._write(rows, _ADDED, "")
+        self._write(rows, _ADDED)
         return self.read()
 
-    def _parts(self) -> list[_Part]:
-        """The finished writes that make up the table, oldest first."""
+    def _parts(self, only_tag: str | None = None) -> list[str]:
+        """The folders of the finished writes that make up the table, oldest first."""
         parts = []
         for name in reversed(self._folder_names()):
             _, kind, tag = name.split("-", 2)
-            if files.exists(self.spark, f"{self.path}/{name}/{_MARKER}"):
-                parts.append(_Part(f"{self.path}/{name}", kind, tag))
+            part = f"{self.path}/{name}"
+            if only_tag in (None, tag) and files.exists(self.spark, f"{part}/{_MARKER}"):
+                parts.append(part)
                 if kind == _WHOLE:
                     break
         return parts[::-1]
@@ -96,23 +94,23 @@ class OutputTable:
         return [name for name in files.list_names(self.spark, self.path) if name[:9].isdigit()]
 
     def _write(
-        self, rows: DataFrame, kind: str, tag: str, partition_by: Sequence[str] = ()
-    ) -> _Part:
+        self, rows: DataFrame, kind: str, tag: str = "rows", partition_by: Sequence[str] = ()
+    ) -> str:
         number = max((int(name[:9]) for name in self._folder_names()), default=0) + 1
-        part = _Part(f"{self.path}/{number:09d}-{kind}-{tag or 'rows'}", kind, tag)
+        part = f"{self.path}/{number:09d}-{kind}-{tag}"
         writer = rows.write.format(self.file_format).options(**_WRITE_OPTIONS[self.file_format])
-        writer.partitionBy(*partition_by).mode("errorifexists").save(part.path)
-        files.write_bytes(self.spark, f"{part.path}/{_MARKER}", rows.schema.json().encode())
+        writer.partitionBy(*partition_by).mode("errorifexists").save(part)
+        files.write_bytes(self.spark, f"{part}/{_MARKER}", rows.schema.json().encode())
         return part
 
-    def _scan(self, parts: list[_Part], schema: StructType | None = None) -> DataFrame:
+    def _scan(self, parts: list[str], schema: StructType | None = None) -> DataFrame:
         if not parts:
             raise FileNotFoundError(f"no finished table at {self.path}")
         if schema is None:
-            marker = files.read_bytes(self.spark, f"{parts[-1].path}/{_MARKER}")
+            marker = files.read_bytes(self.spark, f"{parts[-1]}/{_MARKER}")
             schema = StructType.fromJson(json.loads(marker))
         reader = self.spark.read.format(self.file_format).schema(schema)
-        return reader.load([part.path for part in parts]).select(*schema.names)
+        return reader.load(parts).select(*schema.names)
 
 
 class KeyedTable(OutputTable):
@@ -151,12 +149,12 @@ class KeyedTable(OutputTable):
         return changes.unionByName(untouched)
 
     def upsert(self, rows: DataFrame, tag: str) -> bool:
-        """Insert or override rows, at most one per key; or return False if the tag is the last."""
+        """Insert or override rows, at most one per key; or return False if the tag was used."""
         is_new = self.append(rows.select(*self.schema.names), tag)
         oldest, *changes = self._parts()
         if len(changes) >= _MERGE_AFTER_PARTS:
-            changed_bytes = sum(files.total_bytes(self.spark, part.path) for part in changes)
-            if 2 * changed_bytes >= files.total_bytes(self.spark, oldest.path):
+            changed_bytes = sum(files.total_bytes(self.spark, part) for part in changes)
+            if 2 * changed_bytes >= files.total_bytes(self.spark, oldest):
                 self._write(self.read(), _WHOLE, tag)
         return is_new
 
