@@ -8,7 +8,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stipple.cluster import fits_broadcast, widest_stage
@@ -50,16 +50,17 @@ def salted_join(
     superset of ``rows`` that is cheaper to scan.
     """
     hot = F.broadcast(_hot_keys(rows if census is None else census, key))
-    is_hot = F.col(key).eqNullSafe(F.col("_hot"))
-    one_share = F.pmod(F.xxhash64(*row_key), F.expr("coalesce(_shares, 1)"))
-    every_share = F.expr("explode(sequence(0L, coalesce(_shares, 1) - 1))")
-    rows, lookup = (
-        side.join(hot, is_hot, "left").withColumn("_share", share).drop("_hot", "_shares")
-        for side, share in ((rows, one_share), (lookup, every_share))
-    )
-    if tasks:
-        rows, lookup = (side.repartition(tasks, key, "_share") for side in (rows, lookup))
-    return rows.join(lookup.hint("merge"), [key, "_share"], how).drop("_share")
+
+    def salted(side: DataFrame, share: Column) -> DataFrame:
+        marked = side.join(hot, F.col(key).eqNullSafe(F.col("_hot")), "left")
+        shared = marked.withColumn("_share", share).drop("_hot", "_shares")
+        return shared.repartition(tasks, key, "_share") if tasks else shared
+
+    rows = salted(rows, F.pmod(F.xxhash64(*row_key), F.expr("coalesce(_shares, 1)")))
+    lookup = salted(lookup, F.expr("explode(sequence(0L, coalesce(_shares, 1) - 1))"))
+    joined = rows.join(lookup.hint("merge"), [key, "_share"], how).drop("_share")
+    # Spark never joins on fewer partitions than the session's setting, however few were asked for.
+    return joined.coalesce(tasks) if tasks and tasks < widest_stage(rows.sparkSession) else joined
 
 
 def look_up(

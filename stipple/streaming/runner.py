@@ -4,7 +4,9 @@ Late rows always count, however late, so no stream has a watermark and the ids o
 are remembered for good. That state is kept in RocksDB, on disk rather than on the heap.
 """
 
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -25,6 +27,8 @@ _STATE_SETTINGS = {
 }
 _MAX_BROADCAST_KEYS = 200_000
 
+_settings_lock = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -54,6 +58,19 @@ class MicroBatch(NamedTuple):
         return stored.join(touched, list(keys), "left_semi")
 
 
+@contextmanager
+def _defaults_set(spark: SparkSession, defaults: dict[str, str | int]) -> Iterator[None]:
+    with _settings_lock:
+        missing = [name for name in defaults if spark.conf.get(name, None) is None]
+        try:
+            for name in missing:
+                spark.conf.set(name, defaults[name])
+            yield
+        finally:
+            for name in missing:
+                spark.conf.unset(name)
+
+
 def _tag(batch_number: int) -> str:
     return f"batch{batch_number}"
 
@@ -82,19 +99,13 @@ class StreamJob:
 
     def run(self, writer: DataStreamWriter) -> None:
         """Start the query, or restart it from its checkpoint, and wait until it ends."""
-        interval, conf = self.pace.interval, self.spark.conf
+        interval = self.pace.interval
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = writer.trigger(**trigger).option("checkpointLocation", f"{self.folder}/checkpoint")
         defaults = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": task_count(*self._backlog)}
-        unset = [name for name in defaults if conf.get(name, None) is None]
         # A query copies the session's settings when it starts, so they can be put back at once.
-        try:
-            for name in unset:
-                conf.set(name, defaults[name])
+        with _defaults_set(self.spark, defaults):
             query = writer.start()
-        finally:
-            for name in unset:
-                conf.unset(name)
         try:
             query.awaitTermination()
         finally:

@@ -58,11 +58,3 @@ def empty_dir(spark, tmp_path_factory) -> str:
 @pytest.fixture(scope="session", params=["sample", "odd", "empty"])
 def data_dir(request) -> str:
     return request.getfixturevalue(f"{request.param}_dir")
-
-
-@pytest.fixture
-def no_broadcasts(spark):
-    """Joins take the paths that they take on large tables."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

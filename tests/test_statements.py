@@ -1,5 +1,7 @@
 """Every job that has an SQL statement returns exactly what the statement says."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from stipple.jobs import JOBS
@@ -7,18 +9,28 @@ from stipple.statements import statement_of
 from tests.support import assert_as_stated
 
 STATED = [name for name, job in JOBS.items() if statement_of(job)]
+BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(spark, sample_dir, name):
-    assert_as_stated(JOBS[name](spark, sample_dir), JOBS[name], sample_dir)
+@pytest.fixture(scope="module", params=["sample", "odd", "empty"])
+def comparisons(request, spark) -> dict[str, Future]:
+    """All comparisons on one data set, run side by side since each is too small to fill a core.
 
+    The odd rows go without broadcasts, so that joins take the paths they take on large tables.
+    """
+    data_dir = request.getfixturevalue(f"{request.param}_dir")
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_odd_rows_with_shuffled_joins(spark, odd_dir, no_broadcasts, name):
-    assert_as_stated(JOBS[name](spark, odd_dir), JOBS[name], odd_dir)
+    def compare(name: str) -> None:
+        assert_as_stated(JOBS[name](spark, data_dir), JOBS[name], data_dir)
+
+    if request.param == "odd":
+        spark.conf.set(BROADCAST_LIMIT, "-1")
+    with ThreadPoolExecutor(4) as pool:
+        outcomes = {name: pool.submit(compare, name) for name in STATED}
+    spark.conf.unset(BROADCAST_LIMIT)
+    return outcomes
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_as_stated(JOBS[name](spark, empty_dir), JOBS[name], empty_dir)
+def test_job_equals_its_statement(comparisons, name):
+    comparisons[name].result()

@@ -2,12 +2,23 @@
 
 import pytest
 
+from stipple.operators.scoring import score_uploads
+from stipple.plans import inputs
+from stipple.sources import folders
 from stipple.sources.outputs import KeyedTable
 from stipple.streaming import deliveries, runs, serving
 from stipple.streaming.runner import Pace
 from tests import by_hand, odd_tables
 from tests.odd_tables import NAN, at
-from tests.support import assert_as_stated, assert_rows, deliver, table_rows, write_tables, written
+from tests.support import (
+    assert_as_stated,
+    assert_rows,
+    deliver,
+    png_file,
+    table_rows,
+    write_tables,
+    written,
+)
 
 FILE_BY_FILE = Pace(max_files=1)
 
@@ -114,6 +125,23 @@ def test_file_streams_restart(spark, odd_dir, tmp_path, monkeypatch, job, stream
         assert len(written(spark, tmp_path / "out/picture_rejects")) == 7
 
 
+def test_pictures_dropped_into_a_folder_are_answered_once(spark, odd_dir, tmp_path):
+    inbox, answers = tmp_path / "inbox", str(tmp_path / "answers")
+    inbox.mkdir()
+    model = inputs.registered_model(spark, odd_dir, "keypoint_net", 1)
+    scored = score_uploads(folders.uploads(spark, str(inbox), stream=True), model)
+    writer = scored.writeStream.option("checkpointLocation", str(tmp_path / "checkpoint"))
+    picture = odd_tables.levels(1, 20, 30)
+    for name, content in (("face.png", png_file(picture)), ("junk.png", b"junk")):
+        (inbox / name).write_bytes(content)
+        writer.trigger(availableNow=True).start(answers).awaitTermination()
+
+    face, junk = spark.read.parquet(answers).orderBy("filename").collect()
+    wanted = (by_hand.predict(model.weights, by_hand.resize(picture)) + 0.5) * 224
+    assert [value for point in face.landmarks for value in point] == pytest.approx(wanted)
+    assert junk.error and junk.landmarks is None
+
+
 def test_late_rows_change_the_best_checkpoint(spark, tmp_path):
     data_dir = write_tables(tmp_path, {})
 
