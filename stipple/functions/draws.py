@@ -20,6 +20,11 @@ def _number(digits: Column, start: int, count: int) -> Column:
     return F.conv(F.substring(digits, start + 1, count), 16, 10).cast("long")
 
 
+def leading(digits: Column, count: int) -> Column:
+    """The value of the first digits, which rises with the digest as a whole."""
+    return _number(digits, 0, count)
+
+
 def uniform(digits: Column, draw: int = 0, low: float = 0.0, high: float = 1.0) -> Column:
     """A number from ``low`` up to ``high``. A digest holds four independent draws, 0 to 3."""
     return low + (high - low) * (_number(digits, 8 * draw, 8) / float(1 << 32))
@@ -27,4 +32,4 @@ def uniform(digits: Column, draw: int = 0, low: float = 0.0, high: float = 1.0)
 
 def below(digits: Column, limit: Column) -> Column:
     """A whole number from 0 up to, but without, ``limit``."""
-    return _number(digits, 0, 15) % limit
+    return leading(digits, 15) % limit

@@ -1,7 +1,8 @@
 """The jobs of this package by name, for the command line and for schedulers."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -38,15 +39,13 @@ _MODULES = (
 )
 
 
-def _is_job(name: str, member: object) -> bool:
-    if name.startswith("_") or not inspect.isfunction(member):
-        return False
-    return list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
+def _jobs_of(module: ModuleType) -> Iterator[Callable[..., DataFrame]]:
+    """The public functions of ``(spark, data_dir, ...)`` that a module itself defines."""
+    for name, member in vars(module).items():
+        is_own = inspect.isfunction(member) and member.__module__ == module.__name__
+        if is_own and not name.startswith("_"):
+            if list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]:
+                yield member
 
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: member
-    for module in _MODULES
-    for name, member in vars(module).items()
-    if _is_job(name, member)
-}
+JOBS = {job.__name__: job for module in _MODULES for job in _jobs_of(module)}

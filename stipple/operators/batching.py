@@ -117,12 +117,12 @@ def shuffle_rows(
 ) -> DataFrame:
     """Add ``place``, from 0 without gaps: a random order of each group, new for every ``epoch``."""
     # Digests are uniform, so their leading digits cut any group into even blocks.
-    digits_per_block = 1 + math.ceil(math.log(task_count(rows), 16))
+    n_digits = min(1 + math.ceil(math.log(task_count(rows), 16)), 5)
     return accumulate(
         _with_lot(rows, key, seed),
         group,
         ["_lot", *key],
-        F.substring("_lot", 1, min(digits_per_block, 5)),
+        draws.leading(F.col("_lot"), n_digits),
         {"place": running_count()},
         include_current=False,
     ).drop("_lot")

@@ -109,7 +109,7 @@ def anomalous_steps(step_log: DataFrame) -> DataFrame:
         "last_sound": ordered.running_max(F.when(is_finite(loss), F.struct(*order, loss))),
     }
     steps = step_log.where(F.col("phase") == TRAIN).drop("phase").distinct()
-    blocks = F.shiftleft(F.col("epoch").cast("long"), 24) + counter_blocks("step")
+    blocks = counter_blocks("step", within="epoch")
     return (
         accumulate(steps, ["run_id"], order, blocks, so_far)
         .where(F.isnan(loss))

@@ -49,9 +49,10 @@ def running_max(value: Column) -> Running:
     return Running(value, F.max, F.greatest)
 
 
-def counter_blocks(counter: str) -> Column:
-    """Blocks of 1,024 consecutive values of a step or epoch number."""
-    return F.shiftright(counter, _COUNTER_BLOCK_BITS)
+def counter_blocks(counter: str, within: str | None = None) -> Column:
+    """Blocks of 1,024 consecutive values of a counter, which may restart ``within`` another."""
+    number = F.shiftright(counter, _COUNTER_BLOCK_BITS)
+    return F.shiftleft(F.col(within).cast("long"), 32) + number if within else number
 
 
 def range_blocks(sample_from: DataFrame, *order: Column | str) -> Column:
@@ -67,16 +68,15 @@ def range_blocks(sample_from: DataFrame, *order: Column | str) -> Column:
     sample = keys.sample(min(1.0, wanted / max(keys.count(), 1)), seed=0)
     in_order = sample.orderBy("key").limit(2 * wanted).collect()
     cuts = [row.key.asDict() for row in in_order[_SAMPLES_PER_BLOCK::_SAMPLES_PER_BLOCK]]
-
-    # A binary search for the number of cuts at or below the key, in a constant array.
     cut_array = F.from_json(F.lit(json.dumps(cuts)), ArrayType(keys.schema["key"].dataType))
-    strides = F.lit([1 << bit for bit in reversed(range(max(len(cuts), 1).bit_length()))])
 
     def advance(passed: Column, stride: Column) -> Column:
         further = passed + stride
         return F.when(F.get(cut_array, further - 1) <= key, further).otherwise(passed)
 
-    return or_zero(F.aggregate(strides, F.lit(0), advance))
+    # A binary search for the number of cuts at or below the row's key.
+    strides = [1 << bit for bit in reversed(range(max(len(cuts), 1).bit_length()))]
+    return F.aggregate(F.lit(strides), F.lit(0), advance)
 
 
 def accumulate(
@@ -92,7 +92,7 @@ def accumulate(
 ) -> DataFrame:
     """Add one column per measure, accumulated within ``group`` along ``order``.
 
-    ``blocks`` must not decrease along ``order``, and neither it nor a group column may be null.
+    ``blocks`` is a whole number that never decreases along ``order``. No group may be null.
     ``with_totals`` also adds each measure over its whole group, as ``<name>_total``.
     """
     direction = F.desc if backwards else F.asc
@@ -115,9 +115,10 @@ def accumulate(
         local[name] = aggregate(value).over(within_block)
         combined[name] = combine(F.col(f"_before_{name}"), F.col(name))
 
-    rows = rows.withColumn("_block", blocks)
+    rows = rows.withColumn("_block", or_zero(blocks))
     carry = rows.groupBy(*block_key).agg(*per_block).select(*block_key, *carried)
-    # An inner join infers the same filters on both sides, so they can share an earlier shuffle.
+    # An inner join on a non-null block infers the same filters on both sides, which lets them
+    # share an earlier scan and shuffle.
     return (
         rows.withColumns(local)
         .join(carry, block_key)

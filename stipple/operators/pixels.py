@@ -49,6 +49,8 @@ RESIZE = Step(raster.resize)
 JITTER = Step(raster.jitter, ("brightness", "contrast", "brightness_first"))
 ROTATE = Step(raster.rotate, ("angle",))
 AUGMENT = (JITTER, ROTATE)
+# A picture that has no box is brought to the model's frame as a whole.
+WHOLE_FRAME = (GREY, RESIZE)
 
 SIZE = Output("height int, width int", lambda picture: picture.shape[:2])
 PIXELS = Output("pixels binary", lambda picture: picture.tobytes())

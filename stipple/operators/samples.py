@@ -23,6 +23,7 @@ from stipple.operators.geometry import with_target
 from stipple.operators.ordered import accumulate, range_blocks, running_min
 from stipple.operators.pixels import Output
 from stipple.operators.skew import look_up, salted_join
+from stipple.sources.picture_files import decode_pictures
 
 _BATCH_SCHEMA = """
     step int, n_samples int, channels int, height int, width int,
@@ -159,6 +160,11 @@ def prepare_samples(
     return frames.drop("box")
 
 
+def prepare_uploads(uploads: DataFrame, outputs: Sequence[Output] = (pixels.TENSOR,)) -> DataFrame:
+    """Replace ``file_bytes`` by ``outputs`` of the whole picture as a frame; null if unreadable."""
+    return pixels.map_pictures(decode_pictures(uploads), pixels.WHOLE_FRAME, outputs)
+
+
 def _stacked(step: int, batch: pa.Table) -> dict[str, pa.Array]:
     """One batch of faces as the columns of a single row."""
     faces = batch.select(["pixels", "height", "width"]).to_pylist()

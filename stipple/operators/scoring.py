@@ -26,9 +26,6 @@ from stipple.sources.tables import literal_rows
 
 RED, GREEN = (255, 0, 0), (0, 255, 0)
 
-# Uploads have no box, so the whole picture is brought to the model's frame.
-PREPARE_UPLOAD = (pixels.GREY, pixels.RESIZE)
-
 # Weights compared in one pass over the samples. A larger registry takes further passes.
 MAX_BYTES_PER_PASS = 128 << 20
 
@@ -43,7 +40,7 @@ def _raw_output(spark: SparkSession, model: Scorer) -> Output:
 def apply_model(pictures: DataFrame, model: Scorer, timed: bool = False) -> DataFrame:
     """Replace each whole picture, grey or in colour, by the model's ``raw_output`` for it."""
     outputs = [_raw_output(pictures.sparkSession, model)]
-    return pixels.map_pictures(pictures, PREPARE_UPLOAD, outputs, timed)
+    return pixels.map_pictures(pictures, pixels.WHOLE_FRAME, outputs, timed)
 
 
 def score_samples(

@@ -52,7 +52,14 @@ def assign_batches(
 
 
 def draw_batches(
-    spark: SparkSession, data_dir: str, epochs: int = NUM_EPOCHS, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    epochs: int = NUM_EPOCHS,
+    seed: int = SEED,
 ) -> DataFrame:
     """Draw each step's batch independently, so an epoch repeats some samples and misses others."""
-    return batching.draw_batches(_ids(spark, data_dir), STORED_KEY, epochs=epochs, seed=seed)
+    # The ids are counted, numbered and joined, and should be checked for validity only once.
+    table = OutputTable(spark, f"{job_folder(spark, 'draw_batches', out_dir)}/valid_ids")
+    ids = table.replace(_ids(spark, data_dir))
+    return batching.draw_batches(ids, STORED_KEY, epochs=epochs, seed=seed)

@@ -170,6 +170,7 @@ def test_jpeg_levels_come_back_nearly(spark, progressive):
 
 
 def test_no_cut_off_file_decodes(spark):
+    # These files are made up for the test and cut off on purpose, at every possible length.
     png = png_file(smooth(16, 16))
     wholes = (png, converted(spark, png, "jpeg"), converted(spark, png, "jpeg", progressive=True))
     cut = [whole[:length] for whole in wholes for length in range(len(whole))]

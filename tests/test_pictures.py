@@ -12,7 +12,7 @@ from stipple.operators import pixels, samples
 from stipple.operators.annotations import DELIVERED_KEY
 from stipple.plans import inputs, pictures, preparation
 from stipple.sources.outputs import read_report
-from stipple.sources.tables import literal_rows
+from stipple.sources.tables import literal_rows, read_table
 from tests import by_hand
 from tests.odd_tables import at, box, document, element, levels
 from tests.support import (
@@ -186,6 +186,16 @@ def test_prepare_augmented_samples(spark, data_dir, tmp_path):
         assert_augmented(row, sample)
 
 
+def test_prepare_uploads(spark, odd_dir):
+    decoded = by_hand.grey_pictures(spark, odd_dir, "uploads")
+    for row in samples.prepare_uploads(read_table(spark, odd_dir, "uploads")).collect():
+        if row.upload_id in decoded:
+            values = by_hand.resize(decoded[row.upload_id]).ravel() / 127.5 - 1
+            assert np.allclose(np.frombuffer(row.tensor, "<f4"), values, atol=1e-6)
+        else:
+            assert row.tensor is None
+
+
 def assert_full_batches(steps: list[int], size: int) -> None:
     assert sorted(steps) == [place // size + 1 for place in range(len(steps))]
 

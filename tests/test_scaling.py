@@ -125,6 +125,15 @@ def test_python_runs_only_for_pixels_and_only_once(spark, sample_dir, job, pytho
     assert not re.search("Cartesian|NestedLoop", plan)
 
 
+@pytest.mark.parametrize(
+    "job", [tracking.running_loss, tracking.anomalous_steps, service.failure_streaks]
+)
+def test_blocks_and_their_carries_share_one_scan(spark, sample_dir, job):
+    result = job(spark, sample_dir)
+    result.collect()
+    assert plan_of(result).split("Initial Plan")[0].count("FileScan") == 1
+
+
 def test_top_rows_are_limited_before_the_shuffle(spark, sample_dir):
     plan = plan_of(logged_outputs.worst_predictions(spark, sample_dir))
     assert re.search("WindowGroupLimit.*Partial", plan)
