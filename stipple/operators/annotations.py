@@ -22,6 +22,7 @@ STORED_KEY = ("annotation_id",)
 DELIVERED_KEY = ("file_path", "element_no")
 
 ANNOTATION_COLUMNS = ("image_path", "crops", "landmarks")
+_DELIVERED_COLUMNS = (*DELIVERED_KEY, "modified_at", *ANNOTATION_COLUMNS)
 
 _ID_LANES = 4096
 
@@ -79,6 +80,7 @@ def as_annotations(rows: DataFrame) -> DataFrame:
 
 
 def _insist_on_no(fault: Column, *place: str) -> Column:
+    """True for a row without a fault; any other row fails the query, naming its ``place``."""
     message = F.concat_ws(" ", F.lit("invalid annotation:"), fault, *place)
     return F.assert_true(fault.isNull(), message).isNull()
 
@@ -121,7 +123,7 @@ def _is_accepted() -> Column:
 
 def accepted_elements(elements: DataFrame) -> DataFrame:
     """The elements that load, as annotations that remember where they came from."""
-    return elements.where(_is_accepted()).select(*DELIVERED_KEY, "modified_at", *ANNOTATION_COLUMNS)
+    return elements.where(_is_accepted()).select(*_DELIVERED_COLUMNS)
 
 
 def rejected_elements(elements: DataFrame) -> DataFrame:
@@ -135,16 +137,19 @@ def read_annotations(
 ) -> DataFrame:
     """The annotations in XML files. Bad files and elements are left out, or fail a strict read."""
     elements = check_elements(annotation_files, root)
-    if strict:
-        judged = F.when(_insist_on_no(F.col("reason"), *DELIVERED_KEY), F.col("element_no"))
-        elements = elements.withColumns({"element_no": judged, "reason": F.lit(None)})
-    return accepted_elements(elements)
+    if not strict:
+        return accepted_elements(elements)
+    # One condition, so that a file's own row cannot be dropped before it has been checked.
+    is_element = F.when(_insist_on_no(F.col("reason"), *DELIVERED_KEY), F.col("element_no") > 0)
+    return elements.where(is_element).select(*_DELIVERED_COLUMNS)
 
 
 def summarize_files(elements: DataFrame) -> DataFrame:
     """Per file, how many elements load and what reading them by position ignores."""
-    accepted, xml_box = _is_accepted(), boxes.first_box(F.col("boxes"))
+    accepted = _is_accepted()
+    xml_box = boxes.first_box(F.col("boxes"))
     usual_names = F.split(F.lit(" ".join(f"{no:02d}" for no in range(NUM_POINTS))), " ")
+    misnamed = boxes.box_parts(xml_box)["name"] != usual_names
 
     def beyond(items: Column, used: int) -> Column:
         return or_zero(F.sum(F.when(accepted, F.array_size(items) - used)))
@@ -154,9 +159,7 @@ def summarize_files(elements: DataFrame) -> DataFrame:
         F.count_if(accepted).alias("n_accepted"),
         beyond(F.col("boxes"), 1).alias("n_extra_boxes"),
         beyond(xml_box["parts"], NUM_POINTS).alias("n_extra_points"),
-        F.count_if(accepted & (boxes.box_parts(xml_box)["name"] != usual_names)).alias(
-            "n_misnamed"
-        ),
+        F.count_if(accepted & misnamed).alias("n_misnamed"),
     )
 
 

@@ -21,8 +21,8 @@ from stipple.operators.registry import VERSION_KEY
 from stipple.operators.samples import with_pictures
 from stipple.operators.skew import drop_copies, look_up
 from stipple.operators.vectors import broadcast_model
+from stipple.sources.literals import literal_rows
 from stipple.sources.picture_files import decode_pictures
-from stipple.sources.tables import literal_rows
 
 RED, GREEN = (255, 0, 0), (0, 255, 0)
 

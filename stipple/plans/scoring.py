@@ -16,8 +16,9 @@ from stipple.operators.annotations import STORED_KEY
 from stipple.operators.geometry import for_angles
 from stipple.plans import inputs
 from stipple.sources import files
+from stipple.sources.literals import literal_rows
 from stipple.sources.outputs import OutputTable, write_report
-from stipple.sources.tables import literal_rows, read_table
+from stipple.sources.tables import read_table
 
 
 def _score_and_report(spark: SparkSession, data_dir: str, model: Scorer, folder: str) -> DataFrame:
@@ -71,7 +72,12 @@ def score_monitored(
     model = inputs.if_available(inputs.best_model, spark, data_dir, name, version)
     names = ("scoring_requests", "face_annotations", "face_images")
     outcomes = scoring.score_requests(*(read_table(spark, data_dir, t) for t in names), model)
-    logged = OutputTable(spark, f"{folder}/request_log").replace(outcomes)
+    served_by = {
+        "instance_name": F.lit(spark.sparkContext.applicationId),
+        "model_name": F.lit(name),
+        "model_version": F.lit(version),
+    }
+    logged = OutputTable(spark, f"{folder}/request_log").replace(outcomes.withColumns(served_by))
     OutputTable(spark, f"{folder}/metrics").replace(monitoring.service_metrics(logged))
     return logged.select(
         "request_id",

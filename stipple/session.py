@@ -3,23 +3,30 @@
 Every job also runs on a session of the caller's own making.
 """
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-DEFAULTS = {
+# Settings that are fixed when the session starts.
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Recording the Python call site of every column operation doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Settings that give way to those of the caller or the cluster.
+_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    # A row may hold megabytes of pixels, so readers and caches buffer fewer rows than usual.
+    # A row may hold megabytes of pixels, so the reader buffers fewer rows than usual.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
-    "spark.sql.inMemoryColumnarStorage.batchSize": "512",
-    # Recording the Python call site of every column operation triples the time to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(
     app_name: str = "stipple", settings: dict[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session; ``settings`` win over the defaults above."""
-    conf = SparkConf().setAll(list({**DEFAULTS, **(settings or {})}.items()))
-    return SparkSession.builder.appName(app_name).config(conf=conf).getOrCreate()
+    """Start or join a session; ``settings`` win over all of the above."""
+    builder = SparkSession.builder.appName(app_name)
+    spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for name, value in _DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark

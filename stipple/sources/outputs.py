@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stipple.sources import files
-from stipple.sources.tables import literal_rows
+from stipple.sources.literals import literal_rows
 
 _MARKER = "_COMPLETE"
 _WHOLE, _ADDED = "whole", "added"

@@ -1,12 +1,13 @@
 """The input tables, read as batches or streams with declared schemas.
 
-A table named ``t`` is the Parquet file or folder ``<data_dir>/t.parquet``.
+A table named ``t`` is the Parquet file or folder ``<data_dir>/t.parquet``. Jobs never change it.
+To build on what earlier jobs wrote, list their output folders after it, oldest first and separated
+by commas: with ``"/data,/runs/a"``, a scoring job finds the model that run ``a`` registered.
 """
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+
+from stipple.sources.outputs import OutputTable
 
 SCHEMAS = {
     "annotation_files": "file_path string, modified_at timestamp, xml_text string",
@@ -40,26 +41,38 @@ SCHEMAS = {
     ),
 }
 
+# The output tables that carry on an input table. Logs gain their rows; the others are replaced.
+_WRITTEN_AS = {
+    "face_annotations": "face_annotations",
+    "model_versions": "model_versions",
+    "step_log": "step_log",
+    "epoch_weights": "checkpoints",
+}
+_LOG_KEYS = {"step_log": ["run_id", "epoch", "phase", "step"], "epoch_weights": ["run_id", "epoch"]}
+
+
+def _with_output(table: DataFrame, name: str, out_dir: str) -> DataFrame:
+    """An input table as the job that wrote ``out_dir`` has left it."""
+    output = OutputTable(table.sparkSession, f"{out_dir}/{_WRITTEN_AS.get(name)}")
+    if name not in _WRITTEN_AS or not output.exists():
+        return table
+    if name not in _LOG_KEYS:
+        return output.read().select(*table.columns)
+    longer = table.unionByName(output.read(), allowMissingColumns=True)
+    return longer.select(*table.columns).dropDuplicates(_LOG_KEYS[name])
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan a whole input table."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    folder, *out_dirs = str(data_dir).split(",")
+    table = spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    for out_dir in out_dirs:
+        table = _with_output(table, name, out_dir)
+    return table
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, **options: int) -> DataFrame:
     """Follow an input table as files are added; ``options`` go to Spark's file source."""
     # The source refuses a plain file, but takes a pattern whether it matches a file or a folder.
-    pattern = f"{data_dir}/{{{name}.parquet}}"
+    pattern = f"{str(data_dir).split(',')[0]}/{{{name}.parquet}}"
     return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(pattern)
-
-
-def literal_rows(
-    spark: SparkSession, rows: list[tuple | dict], schema: StructType | str
-) -> DataFrame:
-    """A few rows as a DataFrame that Spark can use without starting Python workers.
-
-    A row is a tuple in the schema's order, or a dict in which absent columns are null.
-    """
-    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = [row if isinstance(row, dict) else dict(zip(struct.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

@@ -26,7 +26,9 @@ def deliver(folder: Path | str, name: str, rows: list) -> None:
     table = Path(folder) / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
     file = table / f"{len(list(table.iterdir())):03d}.parquet"
-    pq.write_table(pa.Table.from_pylist(records, schema), file)
+    # A running stream must never see half a file.
+    pq.write_table(pa.Table.from_pylist(records, schema), table / "_draft")
+    (table / "_draft").rename(file)
 
 
 def write_tables(folder: Path, tables: dict[str, list]) -> str:

@@ -10,9 +10,10 @@ from stipple.operators import annotations, pixels
 from stipple.operators.annotations import DELIVERED_KEY
 from stipple.plans import ingest
 from stipple.sources import folders
+from stipple.sources.literals import literal_rows
 from stipple.sources.outputs import OutputTable
 from stipple.sources.picture_files import decode_pictures
-from stipple.sources.tables import SCHEMAS, literal_rows, read_table
+from stipple.sources.tables import SCHEMAS, read_table
 from tests import by_hand
 from tests.odd_tables import at, box, document, element, levels, points, smooth
 from tests.support import (

@@ -1,5 +1,8 @@
 """Streams give the same result however their rows are ordered, cut up, repeated or replayed."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from stipple.operators.scoring import score_uploads
@@ -160,6 +163,29 @@ def test_late_rows_change_the_best_checkpoint(spark, tmp_path):
     assert best_after("step_log", step(1, 2, NAN), step(2, 3, NAN)) == []
 
 
+def test_a_stream_with_an_interval_keeps_following_its_table(spark, tmp_path):
+    data_dir, out_dir = write_tables(tmp_path, {}), tmp_path / "out"
+
+    def await_batch(number: int) -> None:
+        deadline = time.monotonic() + 120
+        while not (out_dir / f"checkpoint/commits/{number}").exists():
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.1)
+
+    with ThreadPoolExecutor(1) as pool:
+        arguments = (spark, data_dir, str(out_dir), Pace("200 milliseconds"))
+        running = pool.submit(runs.stream_epoch_losses, *arguments)
+        try:
+            for step in (1, 2):
+                await_batch(step - 1)
+                deliver(data_dir, "step_log", [("run", 1, "train", step, step / 2, at(0))])
+            await_batch(2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert running.result().collect() == [("run", 1, "train", 2, 2, 1.0, 0.75, None)]
+
+
 def test_a_stream_leaves_the_session_settings_alone(spark, odd_dir):
     before = spark.conf.getAll
     serving.stream_metrics(spark, odd_dir)

@@ -210,6 +210,18 @@ def test_an_earlier_best_epoch_can_be_registered(spark, sample_dir, tmp_path):
     assert entry.weights == checkpoint["weights"]
 
 
+def test_later_jobs_can_build_on_a_run(spark, sample_dir, tmp_path):
+    run = open_run(spark, sample_dir, tmp_path, Settings(epochs=2, learning_rate=-0.001))
+    run.fit()
+    version = run.register(read_table(spark, sample_dir, "model_versions"), "keypoint_net")
+    afterwards = f"{sample_dir},{tmp_path}"
+    for load, best in ((inputs.best_model, True), (inputs.registered_model, False)):
+        loaded = load(spark, afterwards, "keypoint_net", version)
+        assert np.array_equal(loaded.weights, run.model(best).weights.astype(np.float32))
+    served = inputs.best_model(spark, afterwards, "keypoint_net", 1)
+    assert np.array_equal(served.weights, by_hand.best_weights(sample_dir))
+
+
 def test_training_without_samples_has_no_losses(spark, empty_dir):
     losses = dict.fromkeys(("train_loss", "valid_loss", "baseline_loss"))
     facts = {"n_samples": 0, "n_train": 0, **losses, "saved": False, "model_version": 5}
@@ -239,7 +251,7 @@ def test_preprocess_train_score(spark, learnable_dir, empty_dir, tmp_path, monke
     rows = result.orderBy("element_no").toPandas()
     features, targets = matrices(learnable_dir)
     held_out = (rows.split == "valid").to_numpy()
-    best = max(written(spark, tmp_path / "training/checkpoints"), key=lambda row: row["epoch"])
+    best = max(written(spark, tmp_path / "checkpoints"), key=lambda row: row["epoch"])
     guesses = {
         "sample_mse": features[held_out] @ np.reshape(best["weights"], (-1, 136)),
         "baseline_mse": targets[~held_out].mean(axis=0),
