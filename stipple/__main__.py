@@ -15,7 +15,8 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     command.add_argument("data_dir", help="the folder that holds the input tables")
     command.add_argument("--result", help="a new folder for the result; else its head is shown")
     for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
-        option, default = f"--{name.replace('_', '-')}", parameter.default
+        option = f"--{name.replace('_', '-')}"
+        default = parameter.default
         if isinstance(default, Pace):
             hint = 'keep running, with a batch this often, such as "30 seconds"'
             command.add_argument("--interval", dest=name, type=Pace, default=default, help=hint)
@@ -39,7 +40,8 @@ def parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and write or show its result."""
     options = vars(parser().parse_args(arguments))
-    name, result_dir = options.pop("job"), options.pop("result")
+    name = options.pop("job")
+    result_dir = options.pop("result")
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("stipple").setLevel(logging.INFO)
     result = JOBS[name](build_session(f"stipple {name}"), **options)

@@ -96,7 +96,8 @@ def widest_stage(spark: SparkSession) -> int:
 
 def task_count(*frames: DataFrame) -> int:
     """How many tasks heavy work on these inputs gets: one per core at least, more as they grow."""
-    spark, size = frames[0].sparkSession, input_bytes(*frames)
+    spark = frames[0].sparkSession
+    size = input_bytes(*frames)
     if size is None:
         return widest_stage(spark)
     by_size = min(math.ceil(size / BYTES_PER_TASK), MAX_TASKS)

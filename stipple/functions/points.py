@@ -32,7 +32,8 @@ class Point(NamedTuple):
 
 def point_at(coordinates: Column, point_no: Column | int = 0) -> Point:
     """One point of an array x0, y0, x1, y1 and so on, in double precision."""
-    x, y = F.get(coordinates, 2 * point_no), F.get(coordinates, 2 * point_no + 1)
+    x = F.get(coordinates, 2 * point_no)
+    y = F.get(coordinates, 2 * point_no + 1)
     return Point(x.cast("double"), y.cast("double"))
 
 

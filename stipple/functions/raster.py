@@ -63,7 +63,8 @@ def overlap(start: int, length: int, limit: int) -> tuple[slice, slice]:
 
     The first slice counts along the picture and the second along the box.
     """
-    first, last = max(start, 0), min(start + length, limit)
+    first = max(start, 0)
+    last = min(start + length, limit)
     if first >= last:
         return slice(0, 0), slice(0, 0)
     return slice(first, last), slice(first - start, last - start)
@@ -163,8 +164,10 @@ def _blend(low: np.ndarray, high: np.ndarray, share: np.ndarray) -> np.ndarray:
 
 def _interpolate(bordered: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
     """Bilinear levels at positions in a picture with a black border; uses up ``x`` and ``y``."""
-    (rows, stride), flat = bordered.shape, bordered.ravel()
-    column, row = np.floor(x.clip(0, stride - 2, out=x)), np.floor(y.clip(0, rows - 2, out=y))
+    rows, stride = bordered.shape
+    flat = bordered.ravel()
+    column = np.floor(x.clip(0, stride - 2, out=x))
+    row = np.floor(y.clip(0, rows - 2, out=y))
     x -= column
     y -= row
     corner = (row * stride + column).astype(np.intp)
@@ -183,10 +186,14 @@ def rotate(picture: np.ndarray, degrees: float) -> np.ndarray:
     bordered = np.zeros((height + 3, width + 3), real)
     bordered[1:-2, 1:-2] = picture
 
-    cos, sin = math.cos(math.radians(degrees)), math.sin(math.radians(degrees))
-    dx, dy = np.arange(width) - width // 2, np.arange(height, dtype=real)[:, None] - height // 2
-    x, y = (dx * cos + width // 2 + 1).astype(real), (dx * sin + height // 2 + 1).astype(real)
-    turned, rows = np.empty_like(picture), max(_PIXELS_PER_STRIP // width, 1)
+    cos = math.cos(math.radians(degrees))
+    sin = math.sin(math.radians(degrees))
+    dx = np.arange(width) - width // 2
+    dy = np.arange(height, dtype=real)[:, None] - height // 2
+    x = (dx * cos + width // 2 + 1).astype(real)
+    y = (dx * sin + height // 2 + 1).astype(real)
+    turned = np.empty_like(picture)
+    rows = max(_PIXELS_PER_STRIP // width, 1)
     for strip in (slice(top, top + rows) for top in range(0, height, rows)):
         turned[strip] = _interpolate(bordered, x - dy[strip] * sin, y + dy[strip] * cos) + 0.5
     return turned

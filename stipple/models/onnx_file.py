@@ -61,7 +61,8 @@ class Graph:
         return _message((1, _IR_VERSION), (7, graph), (8, _message((2, _OPERATOR_SET))))
 
     def _constant(self, values: np.ndarray) -> str:
-        name, content = f"constant{len(self._fields)}", values.astype("<f4").tobytes()
+        name = f"constant{len(self._fields)}"
+        content = values.astype("<f4").tobytes()
         sizes = ((1, size) for size in values.shape)
         self._fields.append((5, _message(*sizes, (2, _FLOAT_TENSOR), (8, name), (9, content))))
         return name
@@ -73,8 +74,10 @@ def residual_file(layers: Layers) -> bytes:
 
     def convolve(source: str, unit: Unit) -> str:
         gain = unit.scale / np.sqrt(unit.variance + NORM_EPSILON)
-        kernel, bias = (unit.kernel * gain).transpose(3, 2, 0, 1), unit.shift - unit.mean * gain
-        strides, pads = [unit.stride] * 2, [len(unit.kernel) // 2] * 4
+        kernel = (unit.kernel * gain).transpose(3, 2, 0, 1)
+        bias = unit.shift - unit.mean * gain
+        strides = [unit.stride] * 2
+        pads = [len(unit.kernel) // 2] * 4
         return graph.add("Conv", source, kernel, bias, strides=strides, pads=pads)
 
     x = graph.add("Relu", convolve(Graph.INPUT, layers.stem))

@@ -66,7 +66,8 @@ def _windows(x: np.ndarray, size: int, stride: int) -> tuple[np.ndarray, Backwar
 def _unit(x: np.ndarray, unit: Unit, slopes: Unit | None) -> tuple[np.ndarray, Backward]:
     """With ``slopes`` to add gradients to, this trains and so updates the running statistics."""
     windows, unwindow = _windows(x, len(unit.kernel), unit.stride)
-    kernel, shape = unit.kernel.reshape(-1, len(unit.scale)), windows.shape
+    kernel = unit.kernel.reshape(-1, len(unit.scale))
+    shape = windows.shape
     patches = windows.reshape(-1, len(kernel))
     normal = patches @ kernel
     mean = normal.mean(axis=0) if slopes else unit.mean
@@ -80,7 +81,8 @@ def _unit(x: np.ndarray, unit: Unit, slopes: Unit | None) -> tuple[np.ndarray, B
 
     def backward(slope: np.ndarray, further: bool = True) -> np.ndarray | None:
         slope = slope.reshape(normal.shape)
-        by_shift, by_scale = slope.sum(axis=0), np.einsum("ij,ij->j", slope, normal)
+        by_shift = slope.sum(axis=0)
+        by_scale = np.einsum("ij,ij->j", slope, normal)
         slopes.shift[:] += by_shift
         slopes.scale[:] += by_scale
         slope = slope - normal * (by_scale / len(slope))
@@ -98,7 +100,8 @@ def _stem(x: np.ndarray, unit: Unit, slopes: Unit | None) -> tuple[np.ndarray, B
     pooled = windows.max(axis=(3, 4))
 
     def backward(slope: np.ndarray) -> None:
-        routed, unclaimed = np.empty((3, 3, *pooled.shape), slope.dtype), pooled > 0
+        routed = np.empty((3, 3, *pooled.shape), slope.dtype)
+        unclaimed = pooled > 0
         for down, across in np.ndindex(3, 3):
             winner = unclaimed & (windows[:, :, :, down, across] == pooled)
             np.multiply(slope, winner, out=routed[down, across])
@@ -196,7 +199,8 @@ class ResidualNetwork:
     ) -> tuple[float, np.ndarray]:
         """Also moves the running statistics inside ``weights``; their gradient is zero."""
         loss, gradient = 0.0, np.zeros_like(weights)
-        layers, slopes = self.layers(weights), self.layers(gradient)
+        layers = self.layers(weights)
+        slopes = self.layers(gradient)
         for start in range(0, len(inputs), _SLICE):
             x, way_back = self._trunk(layers, inputs[start : start + _SLICE], slopes)
             pooled = x.mean(axis=(1, 2))

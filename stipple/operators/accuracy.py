@@ -82,7 +82,8 @@ def error_sums(scored: DataFrame, group: Sequence[str], *further: Column) -> Dat
     Rows that lack an output or an annotation are counted in ``n_skipped`` instead. ``further``
     aggregates see every row once per point.
     """
-    once, counts = F.col("point_no") == 0, F.col("_error").isNotNull()
+    once = F.col("point_no") == 0
+    counts = F.col("_error").isNotNull()
     return (
         point_rows(scored)
         .withColumn("_error", _squared_error())

@@ -34,13 +34,15 @@ def _computed_once(*columns: Column) -> Column:
 
 @cache
 def _geometry() -> tuple[Column, Column]:
-    box, coordinates = boxes.typed_box(F.col("crops")), flatten_points(F.col("landmarks"))
+    box = boxes.typed_box(F.col("crops"))
+    coordinates = flatten_points(F.col("landmarks"))
     return box.alias("box"), coordinates.alias("coordinates")
 
 
 @cache
 def _row_fault() -> Column:
-    box, landmarks = F.col("box"), F.col("landmarks")
+    box = F.col("box")
+    landmarks = F.col("landmarks")
     all_pairs = F.forall(landmarks, lambda point: F.array_size(point).eqNullSafe(2))
     return (
         F.when(boxes.lacks_field(box), "bad_box_field")

@@ -66,7 +66,8 @@ def for_both_splits(per_split: DataFrame) -> DataFrame:
 
 def split_counts(rows: DataFrame) -> DataFrame:
     """Each split's size, its number of batches and the size of its last batch."""
-    n_rows, batch_size = F.col("n_rows"), batch_size_of_split()
+    n_rows = F.col("n_rows")
+    batch_size = batch_size_of_split()
     last_batch_size = F.when(n_rows > 0, (n_rows - 1) % batch_size + 1).otherwise(0)
     return for_both_splits(rows.groupBy("split").agg(F.count("*").alias("n_rows"))).withColumns(
         {
@@ -88,7 +89,8 @@ def _epoch_of(rows: DataFrame) -> Column:
 
 @cache
 def _draws_from_digits() -> dict[str, Column]:
-    digits, factors = F.col("_digits"), (1 - MAX_JITTER, 1 + MAX_JITTER)
+    digits = F.col("_digits")
+    factors = (1 - MAX_JITTER, 1 + MAX_JITTER)
     return {
         "angle": draws.uniform(digits, 0, -MAX_ANGLE, MAX_ANGLE),
         "brightness": draws.uniform(digits, 1, *factors),
@@ -129,7 +131,8 @@ def shuffle_rows(
 
 
 def _cut_into_batches(placed: DataFrame, batch_size: Column | int) -> DataFrame:
-    step, slot = floor_div(F.col("place"), batch_size) + 1, F.col("place") % batch_size
+    step = floor_div(F.col("place"), batch_size) + 1
+    slot = F.col("place") % batch_size
     return placed.withColumns({"step": step.cast("int"), "slot": slot.cast("int")}).drop("place")
 
 
@@ -146,7 +149,8 @@ def assign_batches(
 
 def batches_in_order(rows: DataFrame, key: Sequence[str], batch_size: int) -> DataFrame:
     """Cut rows into batches in the order of their keys: ``step`` from 1 and ``slot`` from 0."""
-    blocks, place = range_blocks(rows, *key), {"place": running_count()}
+    blocks = range_blocks(rows, *key)
+    place = {"place": running_count()}
     placed = accumulate(rows, (), key, blocks, place, include_current=False)
     return _cut_into_batches(placed, batch_size)
 
@@ -164,7 +168,8 @@ def draw_batches(
     the rows there, so the work grows with the rows drawn rather than with rows times steps.
     """
     n_rows = rows.count()
-    size, n_steps = min(batch_size, n_rows), math.ceil(n_rows / batch_size)
+    size = min(batch_size, n_rows)
+    n_steps = math.ceil(n_rows / batch_size)
 
     def pick(chosen: Column, last: Column) -> Column:
         place = draws.below(draws.digest("batch", "epoch", "step", last, seed=seed), last + 1)

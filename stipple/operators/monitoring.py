@@ -219,7 +219,8 @@ def failure_streaks(request_log: DataFrame, min_length: int = 2) -> DataFrame:
 
     The failures of one streak are those with the same number of successes before them.
     """
-    order, succeeded = ["ended_at", "request_id"], F.col("error_message").isNull()
+    order = ["ended_at", "request_id"]
+    succeeded = F.col("error_message").isNull()
     requests = request_log.select("instance_name", *order, "error_message").distinct()
     blocks = range_blocks(request_log, "instance_name", F.unix_micros("ended_at"), "request_id")
     successes = {"successes": running_count(succeeded)}

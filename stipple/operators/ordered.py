@@ -106,7 +106,10 @@ def accumulate(
     earlier_blocks = by_block.rowsBetween(Window.unboundedPreceding, -1)
     all_blocks = by_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
-    per_block, carried, local, combined = [], [], {}, {}
+    per_block = []
+    carried = []
+    local = {}
+    combined = {}
     for name, (value, aggregate, combine) in measures.items():
         per_block.append(aggregate(value).alias(name))
         carried.append(aggregate(F.col(name)).over(earlier_blocks).alias(f"_before_{name}"))

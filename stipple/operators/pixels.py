@@ -25,8 +25,10 @@ from stipple.sources.picture_files import decode_pictures
 
 PICTURE_COLUMNS = ("height", "width", "pixels")
 
-# A small picture can grow to 200 KB of floats, and Python workers cannot spill.
-_ROWS_PER_BATCH = 64
+# A small picture can grow to 200 KB of floats and Python workers cannot spill, so results leave
+# in batches that are sized by the bytes per row of the batch before.
+_BYTES_PER_BATCH = 2 << 20
+_FIRST_BATCH_ROWS, _MAX_BATCH_ROWS = 8, 256
 
 
 class Step(NamedTuple):
@@ -81,15 +83,17 @@ class _PictureStage:
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         arrow_schema = to_arrow_schema(self.added)
+        size = _FIRST_BATCH_ROWS
         for batch in batches:
             n_kept = batch.num_columns - len(self.inputs)
             names = batch.column_names[:n_kept] + self.added.names
-            for start in range(0, batch.num_rows, _ROWS_PER_BATCH):
-                columns = batch.slice(start, _ROWS_PER_BATCH).columns
+            while batch.num_rows:
+                columns, batch = batch[:size].columns, batch[size:]
                 rows = zip(*(column.to_pylist() for column in columns[n_kept:]))
                 results = [self._results(dict(zip(self.inputs, row))) for row in rows]
                 added = pa.RecordBatch.from_pylist(results, arrow_schema)
                 yield pa.record_batch(columns[:n_kept] + added.columns, names=names)
+                size = min(_BYTES_PER_BATCH * len(added) // added.nbytes + 1, _MAX_BATCH_ROWS)
 
     def _results(self, row: dict[str, object]) -> dict[str, object]:
         started = time.perf_counter()

@@ -54,7 +54,8 @@ def with_pictures(
     The rows come out evenly spread for pixel work, however many share one picture; ``census`` is
     as in ``salted_join``.
     """
-    pictures, tasks = readable_pictures(images), task_count(annotations, images)
+    pictures = readable_pictures(images)
+    tasks = task_count(annotations, images)
     return salted_join(annotations, pictures, "image_path", key, tasks=tasks, census=census)
 
 

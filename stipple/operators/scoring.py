@@ -135,10 +135,12 @@ def render_overlays(pictured: DataFrame, model: Scorer, steps: Sequence[Step] =
             (np.reshape(centred, (-1, 2)) + 0.5) * FRAME_SIZE
             for centred in (shared.value(frame), target)
         )
-        n_predicted, n_true = raster.mark(canvas, predicted, RED), raster.mark(canvas, true, GREEN)
+        n_predicted = raster.mark(canvas, predicted, RED)
+        n_true = raster.mark(canvas, true, GREEN)
         # Red and green are equal wherever the picture is still grey.
         red, green = canvas[:, :, 0], canvas[:, :, 1]
-        n_red, n_green = np.count_nonzero(red > green), np.count_nonzero(green > red)
+        n_red = np.count_nonzero(red > green)
+        n_green = np.count_nonzero(green > red)
         return *canvas.shape, canvas.tobytes(), n_true, n_predicted, n_green, n_red
 
     overlay = Output(

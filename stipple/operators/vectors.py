@@ -5,7 +5,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+from pyspark import Broadcast, TaskContext, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,12 +20,22 @@ _FAN_IN = 64
 _MAX_COLLECTED_BYTES = 32 << 20
 
 
+class _Portable:
+    """Unpickles as the object it wraps, even one whose class was defined in a notebook."""
+
+    def __init__(self, wrapped: object):
+        self._wrapped = wrapped
+
+    def __reduce__(self) -> tuple:
+        return cloudpickle.loads, (cloudpickle.dumps(self._wrapped),)
+
+
 def broadcast_model(spark: SparkSession, model: object, nbytes: int) -> Broadcast:
     """Send a model to the executors, after checking that it is small enough."""
     if nbytes > MAX_BROADCAST_BYTES:
         raise ValueError(f"a model of {nbytes} bytes is too large to copy into every worker")
     ship_package(spark)
-    return spark.sparkContext.broadcast(model)
+    return spark.sparkContext.broadcast(_Portable(model))
 
 
 def as_matrix(column: pa.Array | pa.ChunkedArray, kind: type[np.generic]) -> np.ndarray:

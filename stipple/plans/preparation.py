@@ -117,7 +117,8 @@ def preprocess_deliveries(
     An annotation without a readable picture borrows the next usable sample of its split, so the
     splits keep their sizes. If its split has no such sample, its row has no sample columns.
     """
-    spark, key = annotation_files.sparkSession, DELIVERED_KEY
+    spark = annotation_files.sparkSession
+    key = DELIVERED_KEY
     annotations = with_geometry(store_annotations(annotation_files, folder, root))
     pictures, _ = store_pictures(image_files, folder)
 

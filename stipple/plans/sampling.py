@@ -46,7 +46,8 @@ def assign_batches(
 ) -> DataFrame:
     """Shuffle each split anew in every epoch and cut it into numbered batches."""
     split = batching.split_rows(_ids(spark, data_dir), STORED_KEY, seed=seed)
-    visits, batch_size = batching.for_epochs(split, epochs), batching.batch_size_of_split()
+    visits = batching.for_epochs(split, epochs)
+    batch_size = batching.batch_size_of_split()
     assigned = batching.assign_batches(visits, STORED_KEY, batch_size, ["epoch", "split"], seed)
     return assigned.select(*STORED_KEY, "epoch", "split", "step", "slot")
 

@@ -38,7 +38,9 @@ class OutputTable:
     """A folder of writes. The table is its last whole version plus the rows added since."""
 
     def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
-        self.spark, self.path, self.file_format = spark, path, file_format
+        self.spark = spark
+        self.path = path
+        self.file_format = file_format
 
     def exists(self) -> bool:
         """Whether any write has finished."""

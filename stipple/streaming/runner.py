@@ -83,7 +83,10 @@ class StreamJob:
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, folder: str, pace: Pace):
-        self.spark, self.data_dir, self.folder, self.pace = spark, data_dir, folder, pace
+        self.spark = spark
+        self.data_dir = data_dir
+        self.folder = folder
+        self.pace = pace
         self._backlog: list[DataFrame] = []
 
     def source(self, table: str, spread_by: str | None = None) -> DataFrame:

@@ -31,7 +31,8 @@ def stream_best_checkpoints(
     A run that loses its last candidate keeps a row with a null epoch.
     """
     job = StreamJob(spark, data_dir, job_folder(spark, "stream_best_checkpoints", out_dir), pace)
-    loss, weights = "valid_loss double", "weights array<float>"
+    loss = "valid_loss double"
+    weights = "weights array<float>"
     epoch_losses, epoch_weights, best = (
         KeyedTable(spark, f"{job.folder}/{name}", key, f"run_id string, epoch int, {columns}")
         for name, key, columns in (

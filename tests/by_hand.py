@@ -65,14 +65,16 @@ def resize(picture: np.ndarray) -> np.ndarray:
 
 def jitter(picture: np.ndarray, brightness: float, contrast: float, brightness_first: bool):
     for brightens in (brightness_first, not brightness_first):
-        p, m = picture.astype(float), math.floor(picture.mean() + 0.5)
+        p = picture.astype(float)
+        m = math.floor(picture.mean() + 0.5)
         changed = brightness * p if brightens else m + contrast * (p - m)
         picture = changed.clip(0, 255).astype(np.uint8)
     return picture
 
 
 def rotate(picture: np.ndarray, degrees: float) -> np.ndarray:
-    (b, a), t = np.array(picture.shape) // 2, math.radians(degrees)
+    b, a = np.array(picture.shape) // 2
+    t = math.radians(degrees)
     y, x = np.indices(picture.shape)
     column = a + (x - a) * math.cos(t) - (y - b) * math.sin(t)
     row = b + (x - a) * math.sin(t) + (y - b) * math.cos(t)
@@ -188,7 +190,8 @@ def samples(data_dir: str) -> list[Sample]:
 
 
 def _judged(image: ElementTree.Element) -> dict:
-    file, boxes = image.get("file"), image.findall("box")
+    file = image.get("file")
+    boxes = image.findall("box")
     parts = boxes[0].findall("part") if boxes else []
     points = [[decimal(part.get("x")), decimal(part.get("y"))] for part in parts[:68]]
     faults = {
@@ -266,9 +269,11 @@ def grey_pictures(spark, data_dir: str, table: str) -> dict:
 
 def delivered_samples(spark, data_dir: str) -> dict[tuple, Sample]:
     """The accepted elements whose picture file decodes, by file and number."""
-    decoded, found = grey_pictures(spark, data_dir, "image_files"), {}
+    decoded = grey_pictures(spark, data_dir, "image_files")
+    found = {}
     for row in accepted(data_dir):
-        key, path = (row["file_path"], row["element_no"]), row["image_path"]
+        key = (row["file_path"], row["element_no"])
+        path = row["image_path"]
         if path in decoded:
             box = proper_box(row["boxes"][0].attrib)
             found[key] = _sample(key, path, decoded[path], box, row["landmarks"])
@@ -282,6 +287,7 @@ def adam_steps(weights: np.ndarray, batches: list[tuple[np.ndarray, np.ndarray]]
         errors = inputs @ weights - targets
         gradient = 2 * inputs.T @ errors / errors.size
         yield weights, np.mean(errors**2), gradient
-        first, second = 0.9 * first + 0.1 * gradient, 0.999 * second + 0.001 * gradient**2
+        first = 0.9 * first + 0.1 * gradient
+        second = 0.999 * second + 0.001 * gradient**2
         spread = np.sqrt(second / (1 - 0.999**step)) + 1e-8
         weights = weights - 0.0001 * first / (1 - 0.9**step) / spread

@@ -98,7 +98,8 @@ def assert_rows(
 
 def assert_as_stated(frame: DataFrame, job, data_dir: str) -> None:
     """A job's result has the columns, types and rows of its SQL statement."""
-    wanted, got = stated_result(job, data_dir), frame.toArrow()
+    wanted = stated_result(job, data_dir)
+    got = frame.toArrow()
 
     def described(table: pa.Table) -> list:
         return [(field.name, field.type.id) for field in table.schema]
@@ -134,10 +135,12 @@ def png_file(levels: np.ndarray, palette: np.ndarray | None = None, extra: bytes
 
 def converted(spark, png: bytes, file_format: str, progressive: bool = False) -> bytes:
     """A PNG file in another format, written by the JDK."""
-    java, imageio = spark._jvm.java, spark._jvm.javax.imageio
+    java = spark._jvm.java
+    imageio = spark._jvm.javax.imageio
     picture = imageio.ImageIO.read(java.io.ByteArrayInputStream(png))
     writer = imageio.ImageIO.getImageWritersByFormatName(file_format).next()
-    options, content = writer.getDefaultWriteParam(), java.io.ByteArrayOutputStream()
+    options = writer.getDefaultWriteParam()
+    content = java.io.ByteArrayOutputStream()
     if progressive:
         options.setProgressiveMode(imageio.ImageWriteParam.MODE_DEFAULT)
     stream = imageio.stream.MemoryCacheImageOutputStream(content)

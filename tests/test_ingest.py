@@ -61,7 +61,8 @@ def test_annotation_rejects(spark, data_dir):
 
 
 def test_annotation_file_summary(spark, data_dir):
-    usual_names, wanted = [f"{number:02d}" for number in range(68)], []
+    usual_names = [f"{number:02d}" for number in range(68)]
+    wanted = []
     for file in table_rows(data_dir, "annotation_files"):
         own = [row for row in by_hand.elements(data_dir) if row["file_path"] == file["file_path"]]
         loaded = [row for row in own if row["reason"] is None]
@@ -111,10 +112,12 @@ def test_merging_again_changes_nothing(spark, odd_dir, tmp_path):
 
 
 def test_load_images(spark, data_dir, tmp_path):
-    decoded, wanted = by_hand.grey_pictures(spark, data_dir, "image_files"), []
+    decoded = by_hand.grey_pictures(spark, data_dir, "image_files")
+    wanted = []
     names = ("height", "width", "pixels", "mean_level")
     for file in table_rows(data_dir, "image_files"):
-        picture, facts = decoded.get(file["image_path"]), [None] * 4
+        picture = decoded.get(file["image_path"])
+        facts = [None] * 4
         if picture is not None:
             facts = [*picture.shape, picture.tobytes(), picture.mean()]
         known = {"image_path": file["image_path"], "readable": picture is not None}
@@ -124,7 +127,8 @@ def test_load_images(spark, data_dir, tmp_path):
 
 
 def test_read_uploads(spark, data_dir):
-    decoded, wanted = by_hand.colour_pictures(spark, data_dir, "uploads"), {}
+    decoded = by_hand.colour_pictures(spark, data_dir, "uploads")
+    wanted = {}
     names = ("height", "width", "mean_red", "mean_green", "mean_blue")
     for upload in table_rows(data_dir, "uploads"):
         picture = decoded.get(upload["upload_id"])
@@ -148,7 +152,9 @@ def decode(spark, *contents: bytes) -> list[bytes | None]:
 
 
 def test_png_levels_come_back_exactly(spark):
-    grey, colour, palette = levels(1, 5, 7), levels(2, 6, 4, 4), levels(3, 256, 3)
+    grey = levels(1, 5, 7)
+    colour = levels(2, 6, 4, 4)
+    palette = levels(3, 256, 3)
     gamma = png_chunk(b"gAMA", (100_000).to_bytes(4))
     cases = {
         png_file(grey, extra=gamma): grey,
@@ -218,7 +224,8 @@ def test_binding_rows_to_the_annotation_schema(spark):
 
 
 def test_a_folder_of_files_reads_like_the_tables(spark, tmp_path):
-    folder, picture = tmp_path / "data set", levels(1, 9, 8)
+    folder = tmp_path / "data set"
+    picture = levels(1, 9, 8)
     (folder / "r&d 100%").mkdir(parents=True)
     (folder / "r&d 100%" / "a+b.png").write_bytes(png_file(picture))
     text = document(element("r&amp;d 100%/a+b.png", box(label="côté")))

@@ -44,7 +44,8 @@ def test_writes_touch_nothing_that_was_there(spark, tmp_path):
 
 
 def test_upserts_stay_right_across_a_merge(spark, tmp_path):
-    table, wanted = KeyedTable(spark, str(tmp_path), ["id"], "id bigint, batch int"), {}
+    table = KeyedTable(spark, str(tmp_path), ["id"], "id bigint, batch int")
+    wanted = {}
     assert table.read().count() == 0
     for batch in range(20):
         changed = range(batch * 7 % 11, 15, 3)
@@ -69,7 +70,8 @@ def test_reruns_append_nothing_twice(spark, odd_dir, tmp_path):
 
 
 def test_a_run_that_ended_earlier_but_shows_up_later_takes_no_used_version(spark, tmp_path):
-    data_dir, out_dir = write_tables(tmp_path, odd_tables.build(spark)), str(tmp_path / "out")
+    data_dir = write_tables(tmp_path, odd_tables.build(spark))
+    out_dir = str(tmp_path / "out")
     before = rows_of(tracking.register_models(spark, data_dir, out_dir))
     late = ("late", "e", None, "keypoint_net", 5, "FINISHED", at(0), at(1))
     deliver(data_dir, "training_runs", [late])

@@ -40,7 +40,8 @@ def test_hand_worked_pixels():
     assert raster.standardize(grey([0, 255])).tolist() == [[-1, 1]]
 
 
-SIDE, CORNER = st.integers(1, 40) | st.integers(200, 1500), st.integers(-50, 50)
+SIDE = st.integers(1, 40) | st.integers(200, 1500)
+CORNER = st.integers(-50, 50)
 
 
 @settings(max_examples=60, deadline=None, database=None, derandomize=True)
@@ -92,7 +93,8 @@ def test_jitter_images(spark, data_dir):
 
 
 def test_rotate_images(spark, data_dir):
-    stored, rows = by_hand.pictures(data_dir), rows_of(pictures.rotate_images(spark, data_dir))
+    stored = by_hand.pictures(data_dir)
+    rows = rows_of(pictures.rotate_images(spark, data_dir))
     keys = sorted((row["image_path"], row["angle"]) for row in rows)
     assert keys == [(path, angle) for path in sorted(stored) for angle in (-10, 10)]
     for row in rows:
@@ -105,7 +107,8 @@ def test_rotate_images(spark, data_dir):
 
 
 def test_separate_operators_equal_the_fused_chain(spark):
-    picture, draws = levels(1, 30, 40), (1.2, 0.8, False, -7.0)
+    picture = levels(1, 30, 40)
+    draws = (1.2, 0.8, False, -7.0)
     schema = (
         "height int, width int, pixels binary, box struct<left:int,top:int,width:int,height:int>, "
         "brightness double, contrast double, brightness_first boolean, angle double"
@@ -142,7 +145,8 @@ def stored_values(spark, folder) -> dict[int, np.ndarray]:
 
 
 def test_prepare_plain_samples(spark, data_dir, tmp_path):
-    result, wanted = preparation.prepare_plain_samples(spark, data_dir, str(tmp_path)), []
+    result = preparation.prepare_plain_samples(spark, data_dir, str(tmp_path))
+    wanted = []
     stored = stored_values(spark, tmp_path)
     for sample in by_hand.samples(data_dir):
         values = (sample.frame / 255 - 0.5) / 0.5
@@ -180,7 +184,8 @@ def assert_augmented(row: dict, sample: by_hand.Sample) -> None:
 
 def test_prepare_augmented_samples(spark, data_dir, tmp_path):
     result = preparation.prepare_augmented_samples(spark, data_dir, str(tmp_path))
-    rows, stored = rows_of(result.orderBy("annotation_id")), stored_values(spark, tmp_path)
+    rows = rows_of(result.orderBy("annotation_id"))
+    stored = stored_values(spark, tmp_path)
     for row, sample in zip(rows, by_hand.samples(data_dir), strict=True):
         assert (row["annotation_id"], row["n_values"]) == (sample.id, 50_176)
         assert (stored[sample.id].mean() + 1) * 127.5 == pytest.approx(row["mean_level"], abs=0.01)

@@ -60,7 +60,8 @@ def test_only_a_lookup_of_checked_size_is_broadcast(spark, skewed):
 
 @pytest.mark.parametrize("include_current, backwards", [(True, False), (False, True)])
 def test_accumulating_in_blocks_equals_one_window(skewed, include_current, backwards):
-    rows, value = skewed.fillna(-1), F.when(F.col("value") % 5 != 0, F.col("value"))
+    rows = skewed.fillna(-1)
+    value = F.when(F.col("value") % 5 != 0, F.col("value"))
     measures = {"total": ordered.running_sum(value), "lowest": ordered.running_min(value)}
     options = {"include_current": include_current, "backwards": backwards, "with_totals": True}
     blocks = ordered.range_blocks(rows, "key", "id")
@@ -101,7 +102,8 @@ def test_large_vectors_are_summed_in_a_tree(spark):
 
 
 def test_task_counts_follow_the_input(spark):
-    small, terabyte = spark.range(100), spark.range(2**37)
+    small = spark.range(100)
+    terabyte = spark.range(2**37)
     assert cluster.task_count(small) == spark.sparkContext.defaultParallelism
     assert cluster.task_count(terabyte) == 2**40 // cluster.BYTES_PER_TASK
     assert cluster.spread(terabyte, "id") is terabyte

@@ -28,7 +28,8 @@ FILE_BY_FILE = Pace(max_files=1)
 
 def in_instalments(spark, job, streamed: list[str], folder, monkeypatch):
     """Deliver the odd tables in thirds. The job stops after each, once just after a write."""
-    tables, out_dir = odd_tables.build(spark), str(folder / "out")
+    tables = odd_tables.build(spark)
+    out_dir = str(folder / "out")
     thirds = {name: [tables[name][start::3] for start in range(3)] for name in streamed}
     data_dir = write_tables(folder, {**tables, **{name: thirds[name][0] for name in streamed}})
     job(spark, data_dir, out_dir)
@@ -79,7 +80,8 @@ def newest_annotations(spark, data_dir: str) -> list[dict]:
 def upserted_pictures(spark, data_dir: str) -> list[dict]:
     stored = {row["image_path"] for row in table_rows(data_dir, "face_images")}
     arrived = by_hand.grey_pictures(spark, data_dir, "image_files")
-    readable, wanted = by_hand.pictures(data_dir) | arrived, []
+    readable = by_hand.pictures(data_dir) | arrived
+    wanted = []
     for path in stored | set(arrived):
         action = "kept" if path not in arrived else "replaced" if path in stored else "inserted"
         facts = (*readable[path].shape, readable[path].mean()) if path in readable else [None] * 3
@@ -89,10 +91,12 @@ def upserted_pictures(spark, data_dir: str) -> list[dict]:
 
 
 def responses(spark, data_dir: str) -> list[dict]:
-    decoded, wanted = by_hand.grey_pictures(spark, data_dir, "uploads"), {}
+    decoded = by_hand.grey_pictures(spark, data_dir, "uploads")
+    wanted = {}
     weights = by_hand.registered_weights(data_dir)
     for upload in table_rows(data_dir, "uploads"):
-        number, facts = upload["upload_id"], ("failed", 0, None, None, None, None)
+        number = upload["upload_id"]
+        facts = ("failed", 0, None, None, None, None)
         if number in decoded:
             outputs = by_hand.predict(weights, by_hand.resize(decoded[number]))
             points = (outputs.reshape(68, 2) + 0.5) * 224
@@ -129,7 +133,8 @@ def test_file_streams_restart(spark, odd_dir, tmp_path, monkeypatch, job, stream
 
 
 def test_pictures_dropped_into_a_folder_are_answered_once(spark, odd_dir, tmp_path):
-    inbox, answers = tmp_path / "inbox", str(tmp_path / "answers")
+    inbox = tmp_path / "inbox"
+    answers = str(tmp_path / "answers")
     inbox.mkdir()
     model = inputs.registered_model(spark, odd_dir, "keypoint_net", 1)
     scored = score_uploads(folders.uploads(spark, str(inbox), stream=True), model)
@@ -164,7 +169,8 @@ def test_late_rows_change_the_best_checkpoint(spark, tmp_path):
 
 
 def test_a_stream_with_an_interval_keeps_following_its_table(spark, tmp_path):
-    data_dir, out_dir = write_tables(tmp_path, {}), tmp_path / "out"
+    data_dir = write_tables(tmp_path, {})
+    out_dir = tmp_path / "out"
 
     def await_batch(number: int) -> None:
         deadline = time.monotonic() + 120
