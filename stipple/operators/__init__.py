@@ -1 +1,14 @@
-"""Transformations from DataFrames to DataFrames, which know nothing of where tables lie."""
+"""Transformations from DataFrames to DataFrames, which know nothing of where tables lie.
+
+Their arguments are named for the columns they must have; other columns pass through.
+
+* ``annotations``: stored rows with ``crops`` and ``landmarks``, or, once checked, with ``box`` and
+  ``coordinates``;
+* ``images``: stored pictures, readable or not, and ``pictures``: only readable ones, both as
+  ``height``, ``width`` and ``pixels``;
+* ``pictured``: checked annotations, each with its picture;
+* ``scored``: checked annotations, each with a model's ``raw_output``.
+
+Two optional columns change what operators do: ``angle`` turns a row's target points, and ``epoch``
+selects its random draws.
+"""

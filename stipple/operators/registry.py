@@ -33,7 +33,15 @@ def mark_current(saved: DataFrame) -> DataFrame:
 
 
 def combine(registry: DataFrame, written: DataFrame) -> DataFrame:
-    """An earlier copy of a registry with its additions, plus the versions it has not seen yet."""
+    """An earlier copy of a registry with its additions, plus the versions it has not seen yet.
+
+    Raises ``ValueError`` if the two have meanwhile given the same version to different runs.
+    """
+    own = written.select(*VERSION_KEY, F.col("run_id").alias("own_run_id"))
+    differs = ~F.col("run_id").eqNullSafe(F.col("own_run_id"))
+    clash = registry.join(own, list(VERSION_KEY)).where(differs).select(*VERSION_KEY).first()
+    if clash:
+        raise ValueError(f"version {clash.model_version} of {clash.model_name} is taken twice")
     unseen = registry.join(written, list(VERSION_KEY), "left_anti")
     return written.select(*REGISTRY_COLUMNS).unionByName(unseen)
 

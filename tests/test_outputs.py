@@ -80,6 +80,10 @@ def test_a_run_that_ended_earlier_but_shows_up_later_takes_no_used_version(spark
     after = tracking.register_models(spark, data_dir, out_dir)
     assert_rows(after, [*before, added], ["model_name", "model_version"])
 
+    deliver(data_dir, "model_versions", [("keypoint_net", 8, "another run", at(2), None)])
+    with pytest.raises(ValueError, match="version 8 of keypoint_net is taken twice"):
+        tracking.register_models(spark, data_dir, out_dir)
+
 
 def test_jobs_write_to_the_shared_folder(spark, odd_dir):
     (first, *_) = tracking.log_run_metrics(spark, odd_dir).inputFiles()
