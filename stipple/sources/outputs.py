@@ -37,10 +37,17 @@ log = logging.getLogger("stipple")
 class OutputTable:
     """A folder of writes. The table is its last whole version plus the rows added since."""
 
-    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        file_format: str = "parquet",
+        write_options: dict[str, str] | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.file_format = file_format
+        self._write_options = {**_WRITE_OPTIONS[file_format], **(write_options or {})}
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -100,7 +107,7 @@ class OutputTable:
     ) -> str:
         number = max((int(name[:9]) for name in self._folder_names()), default=0) + 1
         part = f"{self.path}/{number:09d}-{kind}-{tag}"
-        writer = rows.write.format(self.file_format).options(**_WRITE_OPTIONS[self.file_format])
+        writer = rows.write.format(self.file_format).options(**self._write_options)
         writer.partitionBy(*partition_by).mode("errorifexists").save(part)
         files.write_bytes(self.spark, f"{part}/{_MARKER}", rows.schema.json().encode())
         return part

@@ -333,7 +333,7 @@ def test_an_exported_network_predicts_the_same():
 
 
 def test_a_trained_deep_network_is_registered_and_can_be_served(spark, sample_dir, tmp_path):
-    (row,) = training.train_deep_network(spark, sample_dir, str(tmp_path), width=4).collect()
+    (row,) = training.train_deep_network(spark, sample_dir, str(tmp_path), width=8).collect()
     registry = written_arrow(spark, tmp_path / "model_versions").to_pandas()
     versions = registry.model_version[registry.model_name == "deep_points"]
     assert row["saved"] and row["model_version"] == max(versions) == len(versions)
