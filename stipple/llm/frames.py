@@ -24,21 +24,27 @@ def column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def whole_row(frame: DataFrame) -> Column:
-    """All columns as the one struct ``row``, so that none can clash with a working column."""
-    return F.struct(*map(column, frame.columns)).alias("row")
+def set_aside(frame: DataFrame, **working: Column) -> DataFrame:
+    """The ``working`` columns, beside the frame's own under numbers, so that no names clash."""
+    numbers = [f"_{number}" for number in range(len(frame.columns))]
+    return frame.select("*", *working.values()).toDF(*numbers, *working)
 
 
-def unpack_row(frame: DataFrame, **results: Column) -> DataFrame:
-    """The columns that ``whole_row`` packed, then ``results``, which replace their namesakes."""
+def put_back(worked: DataFrame, original: DataFrame, **results: Column) -> DataFrame:
+    """The columns that ``set_aside`` numbered, then ``results``, which replace their namesakes."""
     replaced = {name.lower() for name in results}
-    kept = [name for name in frame.schema["row"].dataType.names if name.lower() not in replaced]
-    return frame.select(
-        *(F.col("row")[name].alias(name) for name in kept),
+    numbered = enumerate(original.columns)
+    return worked.select(
+        *(F.col(f"_{n}").alias(name) for n, name in numbered if name.lower() not in replaced),
         *(value.alias(name) for name, value in results.items()),
     )
 
 
+def readable(text: Column) -> Column:
+    """A text as valid UTF-8, and empty if null."""
+    return F.make_valid_utf8(F.coalesce(text.cast("string"), F.lit("")))
+
+
 @contextmanager
 def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     before = spark.conf.get(name)
@@ -95,8 +101,8 @@ def with_computed(
 
     # The results are repeatable; the flag only keeps Spark from computing them once per use.
     function = F.arrow_udf(of_batch, struct).asNondeterministic()
-    computed = frame.select(whole_row(frame), function(source).alias("result"))
-    return unpack_row(computed, **{name: F.col("result")[name] for name in struct.names})
+    computed = set_aside(frame, result=function(source))
+    return put_back(computed, frame, **{name: F.col("result")[name] for name in struct.names})
 
 
 def sample_by_hash(frame: DataFrame, rows: int, *keys: Column | str) -> DataFrame:

@@ -14,10 +14,10 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stipple.llm.frames import column, with_computed
+from stipple.llm.frames import column, readable, with_computed
 from stipple.llm.html_blocks import HEADINGS, Block, Region, read_blocks
 from stipple.llm.min_cut import source_side
 
@@ -100,10 +100,6 @@ def main_text(html: str, weights: Sequence[float] = PRIOR_WEIGHTS) -> str:
     return "\n".join(block.text for block, keep in zip(blocks, is_content) if keep)
 
 
-def _readable(html: Column) -> Column:
-    return F.make_valid_utf8(F.coalesce(html.cast("string"), F.lit("")))
-
-
 def _examples(pages: pa.Array) -> dict[str, list]:
     """Per page, the look of each block whose markup leaves no doubt, followed by its label."""
     examples = []
@@ -126,7 +122,7 @@ def fit_block_classifier(
     one_in = math.ceil(max(pages.count(), 1) / sample_pages)
     sample = pages.where(F.pmod(F.xxhash64(html), F.lit(one_in)) == 0).select(html.alias("html"))
     schema = "examples array<array<double>>"
-    examples = with_computed(sample, _readable(F.col("html")), _examples, schema)
+    examples = with_computed(sample, readable(F.col("html")), _examples, schema)
     counted = examples.select(F.explode("examples").alias("example")).groupBy("example").count()
     table = np.array(sorted([*example, count] for example, count in counted.collect()))
     if not len(table):
@@ -157,4 +153,4 @@ def extract_main_text(
     def extract(values: pa.Array) -> dict[str, list[str]]:
         return {"text": [main_text(html, weights) for html in values.to_pylist()]}
 
-    return with_computed(pages, _readable(column(html_column)), extract, "text string")
+    return with_computed(pages, readable(column(html_column)), extract, "text string")

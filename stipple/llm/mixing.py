@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stipple.llm.frames import column, stored, unpack_row, whole_row
+from stipple.llm.frames import column, put_back, set_aside, stored
 from stipple.llm.texts import WORD_PATTERN
 from stipple.operators.ordered import accumulate, range_blocks, running_count
 
@@ -102,12 +102,12 @@ def plan_mix(
     """
     lanes = min(max(math.ceil(docs.count() / _ROWS_PER_LANE), 1), _MAX_LANES)
     text, doc_id = column(text_column), column(id_column)
-    placed = docs.select(
-        whole_row(docs),
-        doc_id.alias("id"),
-        _source_key(column(source_column)).alias("source"),
-        word_count(text).alias("size"),
-        F.xxhash64(F.lit(seed), doc_id, text).alias("draw"),
+    placed = set_aside(
+        docs,
+        id=doc_id,
+        source=_source_key(column(source_column)),
+        size=word_count(text),
+        draw=F.xxhash64(F.lit(seed), doc_id, text),
     )
     size_class = F.coalesce(F.floor(F.log2("size") * _CLASSES_PER_DOUBLING), F.lit(-1))
     lane = F.coalesce(F.pmod("draw", F.lit(lanes)), F.lit(0))
@@ -124,10 +124,10 @@ def plan_mix(
 
     in_cell = Window.partitionBy(*_CELL).orderBy("size", "draw", "id")
     so_far = F.sum("expected").over(in_cell.rowsBetween(Window.unboundedPreceding, 0))
-    lined_up = placed.join(starts, _CELL).withColumn("end", F.col("start") + so_far)
+    lined_up = placed.join(starts.hint("merge"), _CELL).withColumn("end", F.col("start") + so_far)
     crossed = F.floor("end") - F.floor(F.col("end") - F.col("expected"))
     figures = {name: F.col(name) for name in ("size", "source_size", "target")}
-    return unpack_row(lined_up, **figures, copies=crossed.cast("int"))
+    return put_back(lined_up, docs, **figures, copies=crossed.cast("int"))
 
 
 def mix_sources(
@@ -141,6 +141,6 @@ def mix_sources(
 ) -> DataFrame:
     """The mix itself: every row of ``docs``, unchanged, as many times as ``plan_mix`` says."""
     roles = {"doc_id": id_column, "text": text_column, "source": source_column}
-    named = (column(name).alias(role) for role, name in roles.items())
-    planned = plan_mix(docs.select(whole_row(docs), *named), weights, **settings)
-    return unpack_row(planned.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))))
+    named = set_aside(docs, **{role: column(name) for role, name in roles.items()})
+    planned = plan_mix(named, weights, **settings)
+    return put_back(planned.select("*", F.explode(F.array_repeat(F.lit(0), "copies"))), docs)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stipple.cluster import task_count, widest_stage
-from stipple.llm.frames import column, stored, unpack_row, whole_row
+from stipple.llm.frames import column, put_back, set_aside, stored
 
 # A key's high bits come from the text and its low bits from the id, so equal texts are
 # neighbours, yet a splitter can fall between them.
@@ -136,11 +136,11 @@ def assign_shards(
     text, doc_id = F.coalesce(column(text_column), F.lit("")), column(id_column)
     text_bits = F.shiftrightunsigned(F.xxhash64(text), 64 - _KEY_BITS + _ID_BITS)
     id_bits = F.shiftrightunsigned(F.xxhash64(doc_id), 64 - _ID_BITS)
-    keyed = docs.select(
-        whole_row(docs),
-        doc_id.alias("id"),
-        (F.shiftleft(text_bits, _ID_BITS) + id_bits).alias("key"),
-        (F.octet_length(text).cast("long") + 1).alias("size"),
+    keyed = set_aside(
+        docs,
+        id=doc_id,
+        key=F.shiftleft(text_bits, _ID_BITS) + id_bits,
+        size=F.octet_length(text).cast("long") + 1,
     )
     keys = stored(keyed.select("key", "size"))
     shard_starts = _splitters(keys, shards, max(4096, 4 * shards), tolerance, group_tolerance)
@@ -157,8 +157,9 @@ def assign_shards(
 
     part = _count_at_or_below([key for key, _ in part_starts], F.col("key"))
     place = F.row_number().over(Window.partitionBy("part").orderBy("key", "id")) - 1
-    return unpack_row(
+    return put_back(
         keyed.withColumn("part", part),
+        docs,
         size=F.col("size"),
         shard=F.get(_constant(shard_of_part), "part").cast("int"),
         slot=F.get(_constant(first_slots), "part") + place,

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from stipple.cluster import ship_package
 from stipple.llm.arrays import as_lists, bounds_of, mix, owners_of, ranges, run_heads
-from stipple.llm.frames import column, sample_by_hash, stored, value_slices, with_computed
+from stipple.llm.frames import column, readable, sample_by_hash, stored, value_slices, with_computed
 from stipple.llm.texts import Texts
 
 # Words for groups of people, by the place they take in a sentence. The first of each is neutral.
@@ -225,10 +225,6 @@ def _minimise(
     return point[:-1], float(point[-1])
 
 
-def _readable(text: Column) -> Column:
-    return F.make_valid_utf8(F.coalesce(text.cast("string"), F.lit("")))
-
-
 def _training_rows(texts: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     """One text and label for each of at most ``max_rows`` labelled ids that have a document."""
     known = labels.where(F.col("label").isin(0, 1)).groupBy("id").agg(F.max("label").alias("label"))
@@ -263,7 +259,7 @@ def fit_toxicity(
     """
     ship_package(docs.sparkSession)
     doc_id = column(id_column).alias("id")
-    texts = docs.select(doc_id, _readable(column(text_column)).alias("text"))
+    texts = docs.select(doc_id, readable(column(text_column)).alias("text"))
     labels = labels.select(doc_id, column(label_column).cast("int").alias("label"))
     sample = stored(_training_rows(texts, labels, max_rows))
     toxic_share = sample.agg(F.avg("label")).first()[0]
@@ -281,5 +277,5 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "te
     The score depends on the text alone, so repeated rows score alike. A null text scores like an
     empty one, and an empty table gives no rows. An input column ``score`` is replaced.
     """
-    text = _readable(column(text_column))
+    text = readable(column(text_column))
     return with_computed(docs, text, lambda texts: {"score": model.scores(texts)}, "score double")
