@@ -75,12 +75,12 @@ def _markup_odds(blocks: Sequence[Block]) -> list[float]:
 
 
 def _smoothness(blocks: Sequence[Block]) -> Iterator[tuple[int, int, int]]:
-    """Edges from each block to the one before it, and to the last one below each near ancestor."""
+    """Edges from each block to the one before it, and to its nearest earlier relative."""
     last_below: dict[int, int] = {}
     for number, block in enumerate(blocks):
         own, parent, grandparent = block.path
         sibling = last_below.get(own, last_below.get(parent, -1))
-        cousin = last_below.get(grandparent, -1)
+        cousin = last_below.get(grandparent, -1) if sibling < 0 else -1
         ties = (number - 1, _NEIGHBOUR_COST), (sibling, _SIBLING_COST), (cousin, _COUSIN_COST)
         for other, cost in ties:
             if other >= 0:
