@@ -1,9 +1,9 @@
 """A toxicity classifier that is trained not to react to mentions of groups.
 
-It is a logistic model on whether a text holds certain words and word beginnings. Weights are
-never negative, so no amount of harmless text hides an insult. In training, the identity terms of
-each labelled text are swapped for others, and any change of the score is penalised
-(counterfactual logit pairing; Garg and others, 2019).
+It is a logistic model on how often a text holds certain words and word beginnings, against the
+square root of its length. Weights are never negative, so no kind word makes up for an insult. In
+training, the identity terms of each labelled text are swapped for others, and any change of the
+score is penalised (counterfactual logit pairing; Garg and others, 2019).
 """
 
 import random
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stipple.cluster import ship_package
-from stipple.llm.arrays import as_lists, bounds_of, mix, owners_of, ranges, run_heads
+from stipple.llm.arrays import as_lists, bounds_of, mix, owners_of, ranges
 from stipple.llm.frames import column, readable, sample_by_hash, stored, value_slices, with_computed
 from stipple.llm.texts import Texts
 
@@ -33,7 +33,11 @@ IDENTITY_TERMS = (
 )
 
 _STEM_BYTES = range(4, 11)
-_STEPS = 600
+# One occurrence counts 1 in a text of 100 words, and never more than it does in one of 0.
+_USUAL_WORDS, _PADDING_WORDS = 100, 50
+# A feature is telling if it is this much likelier in toxic texts, by this log-likelihood ratio.
+_LEAST_LEAN, _LEAST_SURPRISE = 4.0, 5.0
+_STEPS = 400
 
 
 class _Features(NamedTuple):
@@ -44,16 +48,38 @@ class _Features(NamedTuple):
     word_at: np.ndarray
     text_at: np.ndarray
 
-    def presence(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs of text and feature number, in order; -1 leaves a feature out."""
+    def tally(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Text, feature number and count, in that order; the number -1 leaves a feature out."""
         wanted = np.flatnonzero(numbers >= 0)
         wanted = wanted[np.argsort(self.word_of_hash[wanted], kind="stable")]
         per_word = np.bincount(self.word_of_hash[wanted], minlength=len(self.word_at))
-        counts = per_word[self.word_at]
-        found = numbers[wanted][ranges(bounds_of(per_word)[self.word_at], counts)]
-        pairs = np.sort(np.repeat(self.text_at, counts) << 32 | found)
-        pairs = pairs[run_heads(pairs)]
-        return pairs >> 32, pairs & 0xFFFFFFFF
+        sizes = per_word[self.word_at]
+        found = numbers[wanted][ranges(bounds_of(per_word)[self.word_at], sizes)]
+        pairs, counts = np.unique(np.repeat(self.text_at, sizes) << 32 | found, return_counts=True)
+        return pairs >> 32, pairs & 0xFFFFFFFF, counts
+
+
+class _Sparse(NamedTuple):
+    """The entries of a matrix that are not zero, row by row."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def from_lists(cls, lists: pa.ListArray) -> "_Sparse":
+        fields = (field.to_numpy() for field in lists.flatten().flatten())
+        return cls(owners_of(lists.value_lengths().to_numpy()), *fields)
+
+    def to_lists(self, height: int) -> pa.ListArray:
+        entries = pa.StructArray.from_arrays([self.columns, self.values], ["feature", "value"])
+        return as_lists(entries, np.searchsorted(self.rows, np.arange(height + 1)))
+
+    def times(self, vector: np.ndarray, height: int) -> np.ndarray:
+        return np.bincount(self.rows, self.values * vector[self.columns], height)
+
+    def transposed(self) -> "_Sparse":
+        return _Sparse(self.columns, self.rows, self.values)
 
 
 def _is_alphanumeric(content: np.ndarray) -> np.ndarray:
@@ -83,11 +109,13 @@ def _features(values: pa.Array) -> _Features:
     return _Features(all_hashes, np.concatenate(word_of_hash), word_at, owners_of(words.counts))
 
 
-def _present(values: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which entries of the vocabulary each text holds."""
+def _densities(values: pa.Array, vocabulary: np.ndarray) -> _Sparse:
+    """The model's input: one row per text, and one column per entry of the vocabulary."""
     features = _features(values)
     numbers = pc.index_in(pa.array(features.hashes), pa.array(vocabulary)).fill_null(-1)
-    return features.presence(numbers.to_numpy())
+    rows, columns, counts = features.tally(numbers.to_numpy())
+    lengths = np.bincount(features.text_at)[rows] + _PADDING_WORDS
+    return _Sparse(rows, columns, counts * np.sqrt((_USUAL_WORDS + _PADDING_WORDS) / lengths))
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -103,8 +131,8 @@ class ToxicityModel(NamedTuple):
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic."""
-        rows, features = _present(texts, self.vocabulary)
-        return _sigmoid(self.intercept + np.bincount(rows, self.weights[features], len(texts)))
+        evidence = _densities(texts, self.vocabulary).times(self.weights, len(texts))
+        return _sigmoid(self.intercept + evidence)
 
 
 class IdentitySwapper:
@@ -125,104 +153,92 @@ class IdentitySwapper:
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for label in (0, 1):
-            for values in value_slices(batch["text"].filter(pc.equal(batch["label"], label))):
-                features = _features(values)
-                distinct, numbers = np.unique(features.hashes, return_inverse=True)
-                counts = np.bincount(features.presence(numbers)[1], minlength=len(distinct))
-                yield pa.record_batch({"hash": distinct, "toxic": label * counts, "all": counts})
-
-
-def _telling_features(sample: DataFrame, toxic_share: float, count: int) -> np.ndarray:
-    """The features that lean to toxic texts most surely, by their log-likelihood ratio."""
-    toxic, seen = F.col("toxic"), F.col("all")
-
-    def surprise(observed: Column, share: float) -> Column:
-        return F.coalesce(observed * F.log(F.try_divide(observed, seen * share)), F.lit(0.0))
-
-    ratio = surprise(toxic, toxic_share) + surprise(seen - toxic, 1 - toxic_share)
-    best = (
-        sample.mapInArrow(_count_features, "hash long, toxic long, all long")
+    """Per batch, the number of toxic and of clean texts that hold each feature."""
+
+    def counted(values: pa.Array, label: int) -> pa.Table:
+        features = _features(values)
+        distinct, numbers = np.unique(features.hashes, return_inverse=True)
+        texts = np.bincount(features.tally(numbers)[1], minlength=len(distinct))
+        return pa.table({"hash": distinct, "toxic": label * texts, "clean": (1 - label) * texts})
+
+    for batch in filter(len, batches):
+        by_label = {n: batch["text"].filter(pc.equal(batch["label"], n)) for n in (0, 1)}
+        parts = [counted(part, n) for n, texts in by_label.items() for part in value_slices(texts)]
+        grouped = pa.concat_tables(parts).group_by("hash", use_threads=False)
+        sums = grouped.aggregate([("toxic", "sum"), ("clean", "sum")])
+        yield from sums.rename_columns(["hash", "toxic", "clean"]).to_batches()
+
+
+def _telling_features(sample: DataFrame, share: float, count: int) -> pa.Table:
+    """The features that most surely lean to the toxic ``share`` of texts, and how far to trust each."""
+    toxic, clean = F.col("toxic"), F.col("clean")
+
+    def part(observed: Column, rate: float) -> Column:
+        excess = F.try_divide(observed, (toxic + clean) * rate)
+        return F.coalesce(observed * F.log(excess), F.lit(0.0))
+
+    surprise = part(toxic, share) + part(clean, 1 - share)
+    lean = F.try_divide((toxic + share) * (1 - share), (clean + 1 - share) * share)
+    return (
+        sample.mapInArrow(_count_features, "hash long, toxic long, clean long")
         .groupBy("hash")
-        .agg(F.sum(toxic).alias("toxic"), F.sum(seen).alias("all"))
-        .where((toxic >= 2) & (toxic > seen * toxic_share))
-        .orderBy(ratio.desc(), "hash")
+        .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
+        .where((toxic >= 2) & (lean > _LEAST_LEAN) & (surprise > _LEAST_SURPRISE))
+        .orderBy(surprise.desc(), "hash")
         .limit(count)
+        .select("hash", (F.sqrt(surprise) * F.log(lean) / 10).alias("trust"))
+        .toArrow()
     )
-    return np.array([row.hash for row in best.collect()], np.int64)
-
-
-class _Entries(NamedTuple):
-    """A sparse matrix."""
-
-    rows: np.ndarray
-    columns: np.ndarray
-    values: np.ndarray
 
-    @classmethod
-    def of(cls, lists: pa.ListArray) -> "_Entries":
-        """From lists of column numbers, in which ``n`` stands for a 1 and ``~n`` for a -1."""
-        signed = lists.flatten().to_numpy()
-        rows = owners_of(lists.value_lengths().to_numpy())
-        return cls(rows, np.maximum(signed, ~signed), np.where(signed < 0, -1.0, 1.0))
 
-    def times(self, vector: np.ndarray, height: int = 0) -> np.ndarray:
-        return np.bincount(self.rows, self.values * vector[self.columns], height)
-
-    def transposed(self) -> "_Entries":
-        return _Entries(self.columns, self.rows, self.values)
-
-
-def _encoded(sample: DataFrame, vocabulary: np.ndarray, swapper: IdentitySwapper, swaps: int):
-    """Per text, its features and, for each counterfactual, the features gained and lost."""
+def _encoded(
+    sample: DataFrame, vocabulary: np.ndarray, swapper: IdentitySwapper, swaps: int
+) -> pa.Table:
+    """Per text, its label, its input to the model, and how each counterfactual changes that."""
+
+    def encode(values: pa.Array) -> dict[str, pa.Array]:
+        mentions = np.array(pc.match_substring_regex(values, swapper.pattern))
+        changes = []
+        for text in values.filter(mentions).to_pylist():
+            versions = _densities(pa.array([text, *swapper.variants(text, swaps)]), vocabulary)
+            dense = np.zeros((swaps + 2, len(vocabulary)))
+            dense[versions.rows, versions.columns] = versions.values
+            for change in dense[1:] - dense[0]:
+                changes.append(list(zip(np.flatnonzero(change), change[change != 0])))
+        inputs = _densities(values, vocabulary).to_lists(len(values))
+        by_text = as_lists(pa.array(changes, inputs.type), bounds_of(mentions * (swaps + 1)))
+        return {"inputs": inputs, "changes": by_text}
+
+    entries = "array<struct<feature: long, value: double>>"
+    schema = f"inputs {entries}, changes array<{entries}>"
+    encoded = with_computed(sample, F.col("text"), encode, schema)
+    return encoded.drop("text").toArrow().sort_by("id")
 
-    def features_of(values: pa.Array) -> pa.ListArray:
-        rows, features = _present(values, vocabulary)
-        return as_lists(features, np.searchsorted(rows, np.arange(len(values) + 1)))
 
-    def changes_of(text: str) -> list[list[int]]:
-        versions = features_of(pa.array([text, *swapper.variants(text, swaps)])).to_pylist()
-        own, *others = map(set, versions)
-        return [sorted([*(other - own), *(~lost for lost in own - other)]) for other in others]
+def _minimise(examples: pa.Table, stiffness: np.ndarray, pairing: float) -> np.ndarray:
+    """Projected Adam on log loss, squared weights and squared counterfactual changes of logit.
 
-    def encode(values: pa.Array) -> dict:
-        changes = [[]] * len(values)
-        for row in np.flatnonzero(pc.match_substring_regex(values, swapper.pattern)):
-            changes[row] = changes_of(values[row].as_py())
-        return {"features": features_of(values), "changes": changes}
+    Gives the weights and then the intercept.
+    """
+    labels, width = examples["label"].to_numpy(), len(stiffness)
+    inputs = _Sparse.from_lists(examples["inputs"].combine_chunks())
+    by_text = examples["changes"].combine_chunks()
+    changes, variants = _Sparse.from_lists(by_text.flatten()), by_text.value_lengths().to_numpy()
+    pair_weights = 2 * pairing / np.repeat(variants, variants)
 
-    schema = "features array<int>, changes array<array<int>>"
-    encoded = with_computed(sample, F.col("text"), encode, schema)
-    alike = encoded.groupBy("label", "features", "changes").count()
-    return alike.withColumn("order", F.xxhash64("*")).toArrow().sort_by("order")
-
-
-def _minimise(
-    examples: pa.Table, width: int, pairing: float, sparsity: float
-) -> tuple[np.ndarray, float]:
-    """Projected Adam on log loss, plus ``sparsity`` times the weights, plus the pairing penalty."""
-    labels, counts = examples["label"].to_numpy(), examples["count"].to_numpy()
-    present = _Entries.of(examples["features"].combine_chunks())
-    by_example = examples["changes"].combine_chunks()
-    changes = _Entries.of(by_example.flatten())
-    variants = by_example.value_lengths().to_numpy()
-    pair_weights = 2 * pairing * np.repeat(counts / np.maximum(variants, 1), variants)
-
-    toxic = counts @ labels
-    point = np.append(np.zeros(width), np.log((toxic + 0.5) / (counts.sum() - toxic + 0.5)))
+    point = np.append(np.zeros(width), np.log((labels.sum() + 0.5) / ((1 - labels).sum() + 0.5)))
     mean, square = np.zeros(width + 1), np.zeros(width + 1)
-    for step in range(1, _STEPS + 1):
+    for step in range(_STEPS):
         weights, intercept = point[:-1], point[-1]
-        errors = counts * (_sigmoid(intercept + present.times(weights, len(labels))) - labels)
-        slopes = present.transposed().times(errors, width) + sparsity
-        slopes = slopes + changes.transposed().times(pair_weights * changes.times(weights), width)
-        gradient = np.append(slopes, errors.sum())
+        errors = _sigmoid(intercept + inputs.times(weights, len(labels))) - labels
+        gaps = pair_weights * changes.times(weights, len(pair_weights))
+        slopes = inputs.transposed().times(errors, width) + changes.transposed().times(gaps, width)
+        gradient = np.append(slopes + stiffness * weights, errors.sum())
         mean = 0.9 * mean + 0.1 * gradient
         square = 0.95 * square + 0.05 * gradient**2
         point = point - 0.2 * (1 - step / _STEPS) * mean / (np.sqrt(square) + 1e-3)
         point[:-1] = np.maximum(point[:-1], 0)
-    return point[:-1], float(point[-1])
+    return point
 
 
 def _training_rows(texts: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
@@ -230,7 +246,7 @@ def _training_rows(texts: DataFrame, labels: DataFrame, max_rows: int) -> DataFr
     known = labels.where(F.col("label").isin(0, 1)).groupBy("id").agg(F.max("label").alias("label"))
     chosen = sample_by_hash(known.join(texts.select("id").distinct(), "id"), max_rows, "id")
     paired = texts.join(F.broadcast(chosen), "id")
-    return paired.groupBy("id", "label").agg(F.max("text").alias("text")).drop("id")
+    return paired.groupBy("id", "label").agg(F.max("text").alias("text"))
 
 
 def fit_toxicity(
@@ -239,9 +255,9 @@ def fit_toxicity(
     *,
     max_rows: int = 30_000,
     max_features: int = 4096,
-    pairing: float = 1.0,
+    pairing: float = 4.0,
     swaps: int = 3,
-    sparsity: float = 0.3,
+    shrinkage: float = 0.5,
     identity_terms: Sequence[str] = IDENTITY_TERMS,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -249,9 +265,10 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Train on the whole texts of an even sample of at most ``max_rows`` labelled documents.
 
-    Spark counts features and makes the counterfactuals; only the numbers of the
-    ``max_features`` most telling features are gathered. ``pairing`` weighs a text's mean squared
-    change of logit against its log loss, and 0 turns the penalty off.
+    Spark counts features and makes the counterfactuals; only the counts of the ``max_features``
+    most telling features are gathered. ``pairing`` weighs a text's mean squared change of logit
+    against its log loss, and 0 turns that penalty off. ``shrinkage`` pulls weights towards 0, the
+    more so the less evidence there is for them.
 
     ``labels`` holds ids and a label, 1 for toxic and 0 for clean. Other labels, null ids and
     unknown ids are ignored. Of a repeated id, the highest label and the greatest text stand. A
@@ -265,10 +282,12 @@ def fit_toxicity(
     toxic_share = sample.agg(F.avg("label")).first()[0]
     if not toxic_share:
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), -np.inf)
-    vocabulary = _telling_features(sample, toxic_share, max_features)
+    telling = _telling_features(sample, toxic_share, max_features)
+    vocabulary, trust = telling["hash"].to_numpy(), telling["trust"].to_numpy()
     examples = _encoded(sample, vocabulary, IdentitySwapper(identity_terms), swaps)
-    weights, intercept = _minimise(examples, len(vocabulary), pairing, sparsity)
-    return ToxicityModel(vocabulary[weights > 0], weights[weights > 0], intercept)
+    point = _minimise(examples, shrinkage / trust**2, pairing)
+    used = np.flatnonzero(point[:-1])
+    return ToxicityModel(vocabulary[used], point[used], float(point[-1]))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
