@@ -193,6 +193,18 @@ def encode_texts(docs: DataFrame, tokenizer: Tokenizer, text_column: str = "text
     )
 
 
+def round_trip(docs: DataFrame, tokenizer: Tokenizer, text_column: str = "text") -> DataFrame:
+    """``encode_texts`` and then ``decode_ids``, in one pass."""
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+
+    def both_ways(texts: pa.Array) -> dict[str, pa.Array]:
+        ids = shared.value.encode(texts)
+        return {"token_ids": ids, "decoded": shared.value.decode(ids)}
+
+    text = column(text_column).cast("string")
+    return with_computed(docs, text, both_ways, "token_ids array<int>, decoded binary")
+
+
 def decode_ids(rows: DataFrame, tokenizer: Tokenizer, ids_column: str = "token_ids") -> DataFrame:
     """Add ``decoded``, the bytes that the ids stand for.
 

@@ -1,8 +1,9 @@
 """Quality filtering: plain rules first, then an isolation forest on the rules' statistics.
 
 Random splits isolate an odd document in few steps and an ordinary one in many (Liu, Ting and
-Zhou, 2008). The forest needs no labels. Labels only decide where its score is cut, and every
-labelled row has a say in that. Texts are read once, and only their statistics are kept.
+Zhou, 2008). Wording and repetition each have a forest, since being rare in one way may be harmless
+and in the other not. The forests need no labels. Labels only decide where their scores are cut, and
+every labelled row has a say in that. Texts are read once, and only their statistics are kept.
 """
 
 import math
@@ -31,9 +32,21 @@ STATISTICS = (
     "n_short_words",
 )
 
+# Each score, and the rates that its forest sees, as a part and its whole.
+RATIOS = {
+    "wording_anomaly": (
+        ("word_chars", "n_words"),
+        ("n_symbols", "word_chars"),
+        ("n_capitals", "word_chars"),
+        ("n_non_letters", "word_chars"),
+        ("n_short_words", "n_words"),
+    ),
+    "repetition_anomaly": (("n_repeat_words", "n_words"), ("n_dup_lines", "n_lines")),
+}
+
 _REPEAT_WIDTH = 3
 _SHORT_WORD_BYTES = 3
-_SCORE_STEPS = 10_000
+_SCORE_STEPS = 500
 
 
 def _distinct_per_text(hashes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -100,18 +113,8 @@ def rule_statistics(docs: DataFrame, text_column: str = "text") -> DataFrame:
     return with_computed(docs, column(text_column).cast("string"), _statistics, schema)
 
 
-def _ratios() -> Column:
-    """What the forest sees: rates that do not depend on a document's length."""
-    pairs = [
-        ("word_chars", "n_words"),
-        ("n_symbols", "word_chars"),
-        ("n_capitals", "word_chars"),
-        ("n_non_letters", "word_chars"),
-        ("n_short_words", "n_words"),
-        ("n_repeat_words", "n_words"),
-        ("n_dup_lines", "n_lines"),
-    ]
-    return F.array(*(F.col(part) / F.greatest(whole, F.lit(1)) for part, whole in pairs))
+def _ratios(score: str) -> Column:
+    return F.array(*(F.col(part) / F.greatest(whole, F.lit(1)) for part, whole in RATIOS[score]))
 
 
 def _usual_depth(rows: int) -> float:
@@ -169,21 +172,32 @@ class IsolationForest(NamedTuple):
         return 2 ** -(total / len(self.cuts))
 
 
-def calibrate(scores: DataFrame, fallback: float) -> float:
-    """The cut on ``anomaly_score`` that misjudges the fewest rows, given their ``is_good``.
+def _with_scores(counted: DataFrame, forests: dict[str, IsolationForest]) -> DataFrame:
+    def score(ratios: pa.ListArray) -> dict[str, np.ndarray]:
+        points = ratios.flatten().to_numpy().reshape(len(ratios), -1)
+        parts = np.split(points, np.cumsum([len(RATIOS[name]) for name in forests]), axis=1)
+        return {name: forests[name].scores(part) for name, part in zip(forests, parts)}
+
+    schema = ", ".join(f"{name} double" for name in forests)
+    return with_computed(counted, F.concat(*map(_ratios, forests)), score, schema)
+
 
-    Rows below the cut count as good. It is the middle one of the best cuts, in steps of 1/10,000,
-    or ``fallback`` unless both good and bad rows are present.
+def calibrate(scores: DataFrame, fallback: float) -> dict[str, float]:
+    """The cuts on the two scores that misjudge the fewest rows, given their ``is_good``.
+
+    A row below both cuts counts as good. Cuts lie on steps of 1/500, and of equally good pairs the
+    most central stands. Both are ``fallback`` unless good and bad rows are present.
     """
-    step = F.least(F.floor(F.col("anomaly_score") * _SCORE_STEPS), F.lit(_SCORE_STEPS - 1))
-    counts = np.zeros((2, _SCORE_STEPS + 1), np.int64)
-    for place, is_good, rows in scores.groupBy(step, "is_good").count().collect():
-        counts[int(is_good), place + 1] = rows
-    bad_kept, good_kept = counts.cumsum(axis=1)
-    if not bad_kept[-1] or not good_kept[-1]:
-        return fallback
-    best = np.flatnonzero(bad_kept - good_kept == (bad_kept - good_kept).min())
-    return float(best[len(best) // 2] / _SCORE_STEPS)
+    steps = [F.least(F.floor(F.col(name) * _SCORE_STEPS), F.lit(_SCORE_STEPS - 1)) for name in RATIOS]
+    counts = np.zeros((2, _SCORE_STEPS + 1, _SCORE_STEPS + 1), np.int64)
+    for first, second, is_good, rows in scores.groupBy(*steps, "is_good").count().collect():
+        counts[int(is_good), first + 1, second + 1] = rows
+    if not counts.any(axis=(1, 2)).all():
+        return dict.fromkeys(RATIOS, fallback)
+    bad_kept, good_kept = counts.cumsum(axis=1).cumsum(axis=2)
+    best = np.argwhere(bad_kept - good_kept == (bad_kept - good_kept).min())
+    central = best[np.abs(best - best.mean(axis=0)).sum(axis=1).argmin()]
+    return dict(zip(RATIOS, (central / _SCORE_STEPS).tolist()))
 
 
 def judge_quality(
@@ -192,19 +206,19 @@ def judge_quality(
     *,
     min_words: int = 50,
     max_repeat_percent: int = 50,
-    trees: int = 200,
+    trees: int = 128,
     rows_per_tree: int = 256,
     sample_rows: int = 16_384,
-    fallback_threshold: float = 0.6,
+    fallback_threshold: float = 0.65,
     seed: int = 0,
     id_column: str = "doc_id",
     text_column: str = "text",
     label_column: str = "quality",
 ) -> DataFrame:
-    """Per document: its id, ``STATISTICS``, ``base_failed``, ``anomaly_score`` and ``kept``.
+    """Per document: its id, ``STATISTICS``, ``base_failed``, the ``RATIOS`` scores and ``kept``.
 
     The base rules fail a text of under ``min_words`` words, or with over ``max_repeat_percent``
-    of them repeated. Any other is kept if its score is below the calibrated cut. Each tree draws
+    of them repeated. Any other is kept if its scores are below the calibrated cuts. Each tree draws
     its rows from one even sample of at most ``sample_rows`` documents that pass the base rules.
     ``labels`` holds ids and a label, 1 for good and 0 for bad.
 
@@ -218,17 +232,18 @@ def judge_quality(
     counted = stored(rule_statistics(named).drop("text").withColumn("base_failed", base_failed))
     passing = counted.where(~F.col("base_failed"))
 
-    sample = sample_by_hash(passing, sample_rows, "id", *STATISTICS).select(_ratios()).collect()
-    forest = IsolationForest.grow(np.array([row[0] for row in sample]), trees, rows_per_tree, seed)
-
-    def score(ratios: pa.ListArray) -> dict[str, np.ndarray]:
-        points = ratios.flatten().to_numpy().reshape(len(ratios), -1)
-        return {"anomaly_score": forest.scores(points)}
+    sample = sample_by_hash(passing, sample_rows, "id", *STATISTICS)
+    sample = sample.select(*(_ratios(name).alias(name) for name in RATIOS)).toArrow()
+    forests = {
+        name: IsolationForest.grow(np.array(sample[name].to_pylist()), trees, rows_per_tree, seed)
+        for name in RATIOS
+    }
+    scored = stored(_with_scores(counted, forests))
 
-    scored = stored(with_computed(counted, _ratios(), score, "anomaly_score double"))
     label = column(label_column).cast("int")
     verdicts = labels.where(label.isin(0, 1)).groupBy(column(id_column).alias("id"))
     labelled = scored.join(verdicts.agg((F.min(label) == 1).alias("is_good")), "id")
-    threshold = calibrate(labelled.where(~F.col("base_failed")), fallback_threshold)
-    kept = ~F.col("base_failed") & (F.col("anomaly_score") < threshold)
+    kept = ~F.col("base_failed")
+    for name, threshold in calibrate(labelled.where(kept), fallback_threshold).items():
+        kept &= F.col(name) < threshold
     return scored.withColumn("kept", kept).withColumnRenamed("id", id_column)

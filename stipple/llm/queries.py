@@ -3,7 +3,19 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stipple.llm import bpe, main_text, mixing, quality, sharding, toxicity
+from stipple.cluster import job_folder
+from stipple.llm import (
+    bpe,
+    jaccard,
+    main_text,
+    mixing,
+    neighbours,
+    quality,
+    sharding,
+    suffix_dedup,
+    toxicity,
+    warc,
+)
 from stipple.llm.tables import read_for_all_cores, read_table
 
 SHARDS = 8
@@ -11,6 +23,18 @@ TOXIC_FROM = 0.3
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 MIX_PATTERN = (5, 2, 1)
 MIX_SETTINGS = {"total_share": 1.5, "max_copies": 2}
+NEIGHBOURS = 20
+QUERY_EVERY = 20
+
+
+def archive_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write all pages as WARC archives, read those back, and describe each page's record."""
+    folder = job_folder(spark, "archives", out_dir)
+    warc.write_archives(read_for_all_cores(spark, data_dir, "pages", "page_id"), folder)
+    size = F.length("payload").cast("long").alias("payload_bytes")
+    records = warc.read_archives(spark, folder)
+    described = records.select("page_id", size, "payload_digest", "record_type", "headers")
+    return warc.resolve_revisits(described, inherited=("payload_bytes", "payload_digest"))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,7 +42,21 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_for_all_cores(spark, data_dir, "documents", "doc_id")
     judged = quality.judge_quality(docs, read_table(spark, data_dir, "labels"))
     base, further = quality.STATISTICS[:5], quality.STATISTICS[5:]
-    return judged.select("doc_id", *base, "base_failed", "kept", "anomaly_score", *further)
+    return judged.select("doc_id", *base, "base_failed", "kept", *quality.RATIOS, *further)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats 100 bytes that occur earlier, and a digest of the rest."""
+    found = suffix_dedup.find_repeats(read_table(spark, data_dir, "documents"))
+    nothing = F.lit(0).cast("long")
+    removed = F.aggregate("spans", nothing, lambda total, span: total + span["end"] - span["start"])
+    return found.withColumn("n_removed", removed).select(
+        "doc_id",
+        (F.length("kept_bytes") + F.col("n_removed")).alias("n_bytes"),
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
 
 
 def shard_placements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +95,11 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, linked by a Jaccard similarity of 0.8 on five-word shingles."""
+    return jaccard.duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
 def token_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -79,6 +122,13 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return planned.select("doc_id", "size", "source_size", "target", taken, "copies", "source")
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings, by inner product, of every twentieth one."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    asked = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return neighbours.nearest_neighbours(vectors, asked, NEIGHBOURS)
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each page, and its length in code points."""
     pages = read_for_all_cores(spark, data_dir, "pages", "page_id")
