@@ -1,6 +1,7 @@
 """Loss curves and best epochs, from the log of training and validation steps.
 
 NaN and infinite losses carry through every mean, and an epoch with such a mean is never the best.
+Epoch means are exact, so epochs with equal losses tie whatever the order of their rows.
 """
 
 import math
@@ -8,7 +9,9 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stipple.cluster import ship_package
 from stipple.constants import TRAIN, VALID, VALIDATION_METRIC
+from stipple.functions import means
 from stipple.functions.numbers import if_finite, is_finite, or_zero
 from stipple.functions.text import fixed_point
 from stipple.functions.times import elapsed_seconds
@@ -55,27 +58,36 @@ def curve_progress(step_log: DataFrame) -> DataFrame:
     )
 
 
-def per_epoch(step_log: DataFrame) -> DataFrame:
-    """One row per logged epoch: its steps in all, and the steps and mean loss of both phases."""
-    losses = {phase: F.when(F.col("phase") == phase, F.col("loss")) for phase in (TRAIN, VALID)}
-    return (
-        distinct_steps(step_log)
-        .groupBy("run_id", "epoch")
-        .agg(
-            F.count("*").alias("n_steps"),
-            *(F.count(loss).alias(f"{phase}_steps") for phase, loss in losses.items()),
-            *(F.avg(loss).alias(f"{phase}_loss") for phase, loss in losses.items()),
-        )
+def loss_sums(step_log: DataFrame) -> DataFrame:
+    """The exact ``sums`` of the losses of each curve and ``scale``; works on streams too."""
+    by_scale = distinct_steps(step_log).groupBy(*CURVE_KEY, means.scale_of("loss"))
+    return by_scale.agg(means.exact_sums("loss"))
+
+
+def epochs_of(sums: DataFrame) -> DataFrame:
+    """From ``loss_sums``, each epoch's steps in all, and the steps and mean loss of both phases."""
+    ship_package(sums.sparkSession)
+    steps = F.col("sums.n_values")
+    phases = {phase: F.col("phase") == phase for phase in (TRAIN, VALID)}
+    return sums.groupBy("run_id", "epoch").agg(
+        F.sum(steps).alias("n_steps"),
+        *(or_zero(F.sum(F.when(of, steps))).alias(f"{name}_steps") for name, of in phases.items()),
+        *(means.exact_mean(of).alias(f"{name}_loss") for name, of in phases.items()),
     )
 
 
+def per_epoch(step_log: DataFrame) -> DataFrame:
+    """One row of ``epochs_of`` per logged epoch."""
+    return epochs_of(loss_sums(step_log))
+
+
 def epoch_losses(step_log: DataFrame) -> DataFrame:
     """The training and validation loss, side by side, of each epoch that has either."""
     return per_epoch(step_log.where(F.col("phase").isin(TRAIN, VALID))).drop("n_steps")
 
 
 def validation_losses(step_log: DataFrame) -> DataFrame:
-    """The ``valid_loss`` of each epoch that has one; works on streams too."""
+    """The ``valid_loss`` of each epoch that has one."""
     epochs = per_epoch(step_log.where(F.col("phase") == VALID))
     return epochs.select("run_id", "epoch", "valid_loss")
 

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stipple.cluster import job_folder
+from stipple.constants import VALID
+from stipple.functions import means
 from stipple.functions.weights import weight_facts
 from stipple.operators import losses
 from stipple.operators.losses import CURVE_KEY
@@ -31,28 +33,29 @@ def stream_best_checkpoints(
     A run that loses its last candidate keeps a row with a null epoch.
     """
     job = StreamJob(spark, data_dir, job_folder(spark, "stream_best_checkpoints", out_dir), pace)
-    loss = "valid_loss double"
+    sums = f"phase string, scale int, sums {means.SUMS_TYPE}"
     weights = "weights array<float>"
-    epoch_losses, epoch_weights, best = (
+    loss_sums, epoch_weights, best = (
         KeyedTable(spark, f"{job.folder}/{name}", key, f"run_id string, epoch int, {columns}")
         for name, key, columns in (
-            ("epoch_losses", EPOCH_KEY, loss),
+            ("loss_sums", [*EPOCH_KEY, "scale"], sums),
             ("epoch_weights", EPOCH_KEY, weights),
-            ("best_checkpoints", ["run_id"], f"{loss}, {weights}"),
+            ("best_checkpoints", ["run_id"], f"valid_loss double, {weights}"),
         )
     )
 
     def choose_again(batch: MicroBatch) -> None:
-        epoch_losses.upsert(batch.rows.where(F.col("valid_loss").isNotNull()), batch.tag)
+        loss_sums.upsert(batch.rows.where(F.col("sums").isNotNull()), batch.tag)
         epoch_weights.upsert(batch.rows.where(F.col("weights").isNotNull()), batch.tag)
-        validated, saved = (
-            batch.matching(table.read(), ["run_id"]) for table in (epoch_losses, epoch_weights)
+        summed, saved = (
+            batch.matching(table.read(), ["run_id"]) for table in (loss_sums, epoch_weights)
         )
+        validated = losses.epochs_of(summed)
         chosen = losses.best_epoch(validated.join(saved, list(EPOCH_KEY), "left_semi"))
         chosen = chosen.withColumnsRenamed({"best_epoch": "epoch", "best_loss": "valid_loss"})
         best.upsert(chosen.join(saved, list(EPOCH_KEY), "left"), batch.tag)
 
-    changes = losses.validation_losses(job.source("step_log")).unionByName(
+    changes = losses.loss_sums(job.source("step_log").where(F.col("phase") == VALID)).unionByName(
         job.source("epoch_weights").drop("saved_at"), allowMissingColumns=True
     )
     job.for_each_batch(changes, choose_again)
