@@ -15,8 +15,8 @@ def parse_int(text: Column) -> Column:
 
 
 def parse_float(text: Column) -> Column:
-    """A decimal number, with or without an exponent, as a 32-bit float, else null."""
-    return F.when(text.rlike(_DECIMAL), text.try_cast("double").cast("float"))
+    """A finite decimal number, with or without an exponent, narrowed to 32 bits; else null."""
+    return F.when(text.rlike(_DECIMAL), if_finite(text.try_cast("double")).cast("float"))
 
 
 def is_finite(number: Column) -> Column:

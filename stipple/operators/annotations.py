@@ -106,7 +106,7 @@ def _element_fault() -> Column:
         .when(F.array_size("boxes") == 0, "no_box")
         .when(boxes.lacks_field(box) | boxes.is_empty(box), "bad_box")
         .when(F.array_size("landmarks") < NUM_POINTS, "few_points")
-        .when(~all_finite(flatten_points(F.col("landmarks"))), "bad_point")
+        .when(F.exists(flatten_points(F.col("landmarks")), F.isnull), "bad_point")
     )
 
 

@@ -35,7 +35,8 @@ def decimal(text: str | None) -> float | None:
         value = float(text)
     except (TypeError, ValueError):
         return None
-    return float(np.float32(value)) if abs(value) < 3e38 else None
+    with np.errstate(over="ignore"):
+        return float(np.float32(value)) if math.isfinite(value) else None
 
 
 def proper_box(attributes: dict) -> tuple | None:

@@ -77,7 +77,7 @@ def annotation_files() -> list[tuple]:
         element(attributes={"left": 1, "top": 1, "Width": 5, "height": 5}),
         *(element(attributes=box(width=bad)) for bad in (0, -4, "7.0", "", 2**31, "٣")),
         element(marks=tail),
-        *(element(marks=[[bad, 1], *tail]) for bad in ("", "NaN", "inf", "1,5", "1d", "1e99")),
+        *(element(marks=[[bad, 1], *tail]) for bad in ("", "NaN", "inf", "1,5", "1d", "1e999")),
     )
     paths = [row[0].removeprefix("faces/") for row in _picture_files(b"", b"")]
     bulk = document(*(element(paths[n % 14], box(n % 5, -1), points(n)) for n in range(150)))

@@ -203,6 +203,22 @@ def test_entities_from_outside_the_file_are_refused(spark):
     assert [row.reason for row in elements.collect()] == ["malformed", "malformed"]
 
 
+def loaded_from(spark, text: str) -> list:
+    files = literal_rows(spark, [("a.xml", at(0), text)], SCHEMAS["annotation_files"])
+    return annotations.read_annotations(files, strict=True).collect()
+
+
+def test_namespaces_hide_no_element(spark):
+    text = document(element(attributes=box(**{"t:pose": 1})))
+    (row,) = loaded_from(spark, text.replace("<dataset>", "<dataset xmlns='urn:x'>"))
+    assert row.crops == box(**{"t:pose": 1})
+
+
+def test_a_coordinate_beyond_32_bits_is_still_a_finite_decimal(spark):
+    (row,) = loaded_from(spark, document(element(marks=[["1e99", 1], *points(1, 67)])))
+    assert row.landmarks[0] == [float("inf"), 1]
+
+
 def test_a_strict_read_fails_on_the_first_fault(spark, odd_dir):
     files = read_table(spark, odd_dir, "annotation_files")
     sound = files.where(F.col("file_path").startswith("y/"))
