@@ -70,6 +70,13 @@ def overlap(start: int, length: int, limit: int) -> tuple[slice, slice]:
     return slice(first, last), slice(first - start, last - start)
 
 
+def visible_part(picture: np.ndarray, left: int, top: int, width: int, height: int) -> np.ndarray:
+    """The part of a picture that a box covers."""
+    rows, _ = overlap(top, height, picture.shape[0])
+    columns, _ = overlap(left, width, picture.shape[1])
+    return picture[rows, columns]
+
+
 def crop(picture: np.ndarray, left: int, top: int, width: int, height: int) -> np.ndarray:
     """Cut a box out of a picture; places beyond its edges are black."""
     rows, box_rows = overlap(top, height, picture.shape[0])

@@ -24,6 +24,8 @@ from stipple.functions.boxes import visible_span
 from stipple.sources.picture_files import decode_pictures
 
 PICTURE_COLUMNS = ("height", "width", "pixels")
+# About the most that one binary value holds.
+MAX_VALUE_BYTES = 2_147_000_000
 
 # A small picture can grow to 200 KB of floats and Python workers cannot spill, so results leave
 # in batches that are sized by the bytes per row of the batch before.
@@ -172,9 +174,21 @@ def compact_faces(pictures: DataFrame) -> DataFrame:
 
 
 def crop_images(pictures: DataFrame, *extra: Output) -> DataFrame:
-    """Cut out each row's ``box``, with black beyond the picture's edges."""
-    crop = Step(raster.crop, _TRIMMED_BOX)
-    return map_pictures(pictures.withColumns(_rows_of_box()), [crop], [SIZE, PIXELS, *extra])
+    """Cut out each row's ``box``, with black beyond the picture's edges.
+
+    A box of more places than a binary value holds keeps its row and size, with null ``pixels``.
+    Its ``extra`` outputs see only the part that lies on the picture.
+    """
+
+    def cut(picture: np.ndarray, left: int, top: int, width: int, height: int) -> np.ndarray:
+        whole = raster.crop if width * height <= MAX_VALUE_BYTES else raster.visible_part
+        return whole(picture, left, top, width, height)
+
+    trimmed = pictures.withColumns(_rows_of_box())
+    crops = map_pictures(trimmed, [Step(cut, _TRIMMED_BOX)], [SIZE, PIXELS, *extra])
+    height, width = F.col("box.height"), F.col("box.width")
+    held = F.when(height.cast("long") * width <= MAX_VALUE_BYTES, F.col("pixels"))
+    return crops.withColumns({"height": height, "width": width, "pixels": held})
 
 
 def resize_images(pictures: DataFrame, *extra: Output, size: int = FRAME_SIZE) -> DataFrame:
@@ -200,10 +214,10 @@ def to_tensor(pictures: DataFrame, standardize: bool = True) -> DataFrame:
 
 
 def read_images(picture_files: DataFrame, *extra: Output) -> DataFrame:
-    """Replace ``file_bytes`` by a grey picture, which is null if the file does not decode."""
-    return map_pictures(decode_pictures(picture_files), [GREY], [SIZE, PIXELS, *extra])
+    """Replace ``file_bytes`` by a grey picture, or by nulls and the ``fault`` of a bad file."""
+    return map_pictures(decode_pictures(picture_files, "fault"), [GREY], [SIZE, PIXELS, *extra])
 
 
-def as_picture_rejects(picture_files: DataFrame) -> DataFrame:
-    """Files that did not decode, as rows of the quarantine table."""
-    return picture_files.select("image_path", "modified_at", F.lit("undecodable").alias("reason"))
+def as_picture_rejects(faulty: DataFrame) -> DataFrame:
+    """Files with a ``fault``, as rows of the quarantine table."""
+    return faulty.select("image_path", "modified_at", F.col("fault").alias("reason"))

@@ -1,5 +1,6 @@
 """Loading XML and picture deliveries."""
 
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -191,6 +192,31 @@ def test_a_header_that_claims_billions_of_pixels_is_not_believed(spark):
     assert decode(spark, png[:8] + header + png[33:]) == [None]
 
 
+def decoded_facts(spark, content: bytes) -> tuple:
+    files = literal_rows(spark, [(content,)], "file_bytes binary").repartition(1)
+    return decode_pictures(files, "fault").select("height", F.crc32("pixels"), "fault").collect()[0]
+
+
+def test_a_picture_of_hundreds_of_megapixels_decodes(spark):
+    side = 16_385
+    picture = np.broadcast_to((np.arange(side) % 251).astype(np.uint8)[:, None], (side, side))
+    assert decoded_facts(spark, png_file(picture)) == (side, zlib.crc32(picture.copy()), None)
+
+
+def forged_png(side: int) -> bytes:
+    """A file made up for the test, long enough that its false size could be true."""
+    png = png_file(levels(1, 700, 700))
+    return png[:8] + png_chunk(b"IHDR", side.to_bytes(4) * 2 + bytes([8, 0, 0, 0, 0])) + png[33:]
+
+
+def test_only_a_picture_beyond_two_gigabytes_is_refused_for_its_size(spark, tmp_path):
+    files = [(str(side), at(0), forged_png(side)) for side in (46_000, 47_000)]
+    ingest.store_pictures(literal_rows(spark, files, SCHEMAS["image_files"]), str(tmp_path))
+    rejects = written(spark, tmp_path / "picture_rejects")
+    reasons = {row["image_path"]: row["reason"] for row in rejects}
+    assert reasons == {"46000": "undecodable", "47000": "too_large"}
+
+
 def test_entities_from_outside_the_file_are_refused(spark):
     # These hostile documents are made up for the test.
     body = document(element()).replace("<comment/>", "<comment>&outside;</comment>")

@@ -14,7 +14,7 @@ from stipple.plans import inputs, pictures, preparation
 from stipple.sources.literals import literal_rows
 from stipple.sources.outputs import read_report
 from stipple.sources.tables import read_table
-from tests import by_hand
+from tests import by_hand, odd_tables
 from tests.odd_tables import at, box, document, element, levels
 from tests.support import (
     assert_rows,
@@ -241,3 +241,16 @@ def test_a_split_without_pictures_keeps_its_rows(spark, tmp_path):
     rows = rows_of(preparation.preprocess_dataset(spark, write_tables(tmp_path, tables)))
     assert [row["readable"] for row in rows] == [False, False]
     assert {value for row in rows for value in list(row.values())[5:]} == {None}
+
+
+def test_a_giant_box_keeps_its_row_beside_the_others(spark, tmp_path):
+    side = 2_000_000_000
+    boxes = [odd_tables.box(-5, 10, side, side), odd_tables.box(0, 0, 2, 3)]
+    tables = {
+        "face_annotations": [(n, "white", box, odd_tables.points(0)) for n, box in enumerate(boxes)],
+        "face_images": odd_tables.face_images(),
+    }
+    assert sorted(pictures.crop_images(spark, write_tables(tmp_path, tables)).collect()) == [
+        (0, side, side, None, 600 * 255, side * side - 600),
+        (1, 3, 2, b"\xff" * 6, 6 * 255, 0),
+    ]
