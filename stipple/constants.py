@@ -28,6 +28,10 @@ VALIDATION_METRIC = "MSE_Validation_loss"
 SERVED_NAME = "keypoint_net"
 SERVED_VERSION = 1
 
+# The exported network that is tried beside it.
+CANDIDATE_NAME = "deep_points"
+CANDIDATE_VERSION = 1
+
 # Tokens booked per scored picture: one per 16 by 16 patch going in, one per point coming out.
 INPUT_TOKENS = 196
 OUTPUT_TOKENS = 68

@@ -216,11 +216,12 @@ def standardize(picture: np.ndarray) -> np.ndarray:
     return (to_unit(picture) - np.float32(0.5)) / np.float32(0.5)
 
 
-def cell_means(frame: np.ndarray, grid: int) -> np.ndarray:
-    """The standardised mean of each cell of a ``grid`` by ``grid`` tiling, row by row."""
-    side = len(frame) // grid
-    strips = frame.reshape(grid, side, -1).sum(axis=1, dtype=np.uint32)
-    return strips.reshape(grid * grid, side).sum(axis=1) / (side * side * 127.5) - 1
+def cell_means(frames: np.ndarray, grid: int) -> np.ndarray:
+    """The standardised mean of each cell of a square tiling, row by row, for a frame or a stack."""
+    *stack, _, size = frames.shape
+    side = size // grid
+    strips = frames.reshape(-1, side, size).sum(axis=1, dtype=np.uint16 if side <= 257 else None)
+    return strips.reshape(*stack, grid * grid, side).sum(axis=-1) / (side * side * 127.5) - 1
 
 
 def mark(canvas: np.ndarray, points: np.ndarray, colour: tuple[int, int, int]) -> int:

@@ -14,10 +14,9 @@ class Network(Protocol):
     """An architecture without its weights, which are always handed in as one flat vector."""
 
     input_type: type[np.generic]
-    weights_in_registry: bool
 
-    def encode(self, frame: np.ndarray) -> np.ndarray:
-        """Reduce a frame to a flat input. No weights are involved, so inputs can be stored."""
+    def encode(self, frames: np.ndarray) -> np.ndarray:
+        """Reduce a frame, or each of a stack, to a flat input that no weight has touched."""
 
     def initial_weights(self, mean_target: np.ndarray, seed: int) -> np.ndarray:
         """Weights to start training from, which predict the mean target."""
@@ -38,8 +37,8 @@ class Scorer(Protocol):
     def nbytes(self) -> int:
         """Its size, which is checked before it is broadcast."""
 
-    def __call__(self, frame: np.ndarray) -> np.ndarray:
-        """The outputs x0, y0, x1, y1 and so on for one 8-bit frame."""
+    def __call__(self, frames: np.ndarray) -> np.ndarray:
+        """One row of outputs x0, y0, x1, y1 and so on for each of a stack of 8-bit frames."""
 
 
 @dataclass(frozen=True, eq=False)
@@ -53,5 +52,5 @@ class Model:
     def nbytes(self) -> int:
         return self.weights.nbytes
 
-    def __call__(self, frame: np.ndarray) -> np.ndarray:
-        return self.network.predict(self.weights, self.network.encode(frame)[None])[0]
+    def __call__(self, frames: np.ndarray) -> np.ndarray:
+        return self.network.predict(self.weights, self.network.encode(frames))

@@ -33,17 +33,20 @@ class ExportedNetwork:
         options.intra_op_num_threads = 1
         return onnxruntime.InferenceSession(self.content, options, ["CPUExecutionProvider"])
 
-    def __call__(self, frame: np.ndarray) -> np.ndarray:
-        feed = {self._session.get_inputs()[0].name: raster.standardize(frame)[None, None]}
-        return self._session.run(None, feed)[0].ravel()
+    def __call__(self, frames: np.ndarray) -> np.ndarray:
+        feed = {self._session.get_inputs()[0].name: raster.standardize(frames)[:, None]}
+        (outputs,) = self._session.run(None, feed)
+        return outputs
 
 
 def exported_network(content: bytes) -> ExportedNetwork:
-    """Try a file on one blank frame, so that a wrong one fails before any task starts."""
-    try:
-        outputs = ExportedNetwork(content)(np.zeros((FRAME_SIZE, FRAME_SIZE), np.uint8))
-    except Exception as error:
-        raise ModelUnavailable(f"the exported network does not run: {error}") from error
-    if len(outputs) != NUM_OUTPUTS:
-        raise ModelUnavailable(f"the exported network has {len(outputs)} outputs")
+    """Try a file on blank frames, so that a wrong one fails before any task starts."""
+    trial = ExportedNetwork(content)
+    for count in (1, 2):
+        try:
+            outputs = trial(np.zeros((count, FRAME_SIZE, FRAME_SIZE), np.uint8))
+        except Exception as error:
+            raise ModelUnavailable(f"the exported network does not run: {error}") from error
+        if outputs.shape != (count, NUM_OUTPUTS) or outputs.dtype != np.float32:
+            raise ModelUnavailable(f"the exported network gives {outputs.dtype} {outputs.shape}")
     return ExportedNetwork(content)

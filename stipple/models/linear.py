@@ -27,14 +27,15 @@ class LinearNetwork:
     grid: int = 14
 
     input_type = np.float32
-    weights_in_registry = True
 
     @property
     def n_features(self) -> int:
         return self.grid * self.grid + 1
 
-    def encode(self, frame: np.ndarray) -> np.ndarray:
-        return np.append(raster.cell_means(frame, self.grid), 1.0)
+    def encode(self, frames: np.ndarray) -> np.ndarray:
+        features = np.ones((*frames.shape[:-2], self.n_features))
+        features[..., :-1] = raster.cell_means(frames, self.grid)
+        return features
 
     def initial_weights(self, mean_target: np.ndarray, seed: int) -> np.ndarray:
         return np.append(np.zeros((self.n_features - 1) * NUM_OUTPUTS), mean_target)

@@ -19,7 +19,7 @@ from stipple.functions.quantiles import tail_quantiles
 from stipple.operators import ordered
 from stipple.operators.annotations import valid_annotations
 from stipple.operators.batching import batches_in_order
-from stipple.operators.geometry import point_rows, target_point
+from stipple.operators.geometry import point_rows, target_of, target_point, with_turn
 from stipple.operators.registry import VERSION_KEY
 from stipple.operators.skew import drop_copies, look_up
 
@@ -76,11 +76,10 @@ def source_points(scored: DataFrame) -> DataFrame:
     return turned_back.select("*", *points.to_source_pixels(upright, F.col("box")).named("source"))
 
 
-def error_sums(scored: DataFrame, group: Sequence[str], *further: Column) -> DataFrame:
+def error_sums(scored: DataFrame, group: Sequence[str]) -> DataFrame:
     """Per group, ``n_samples`` and the sums of ``squared_error`` and ``distance`` of their points.
 
-    Rows that lack an output or an annotation are counted in ``n_skipped`` instead. ``further``
-    aggregates see every row once per point.
+    Rows that lack an output or an annotation are counted in ``n_skipped`` instead.
     """
     once = F.col("point_no") == 0
     counts = F.col("_error").isNotNull()
@@ -93,11 +92,27 @@ def error_sums(scored: DataFrame, group: Sequence[str], *further: Column) -> Dat
             F.count_if(once & ~counts).alias("n_skipped"),
             F.sum("_error").alias("squared_error"),
             (F.sum(F.sqrt("_error")) * FRAME_SIZE).alias("distance"),
-            *further,
         )
     )
 
 
+@cache
+def _squares() -> Column:
+    def square(number: Column) -> Column:
+        true = target_of(points.point_at(F.col("coordinates"), number))
+        return points.squared_distance(points.point_at(F.col("raw_output"), number), true)
+
+    return F.transform(points.point_numbers(), square)
+
+
+def with_sample_errors(scored: DataFrame) -> DataFrame:
+    """Add to each scored row its own ``error_sums``, without exploding or shuffling it."""
+    squared_error = F.aggregate(_squares(), F.lit(0.0), lambda total, one: total + one)
+    distance = F.aggregate(_squares(), F.lit(0.0), lambda total, one: total + F.sqrt(one))
+    sums = {"squared_error": squared_error, "distance": distance * FRAME_SIZE}
+    return with_turn(scored).withColumns({"n_samples": F.lit(1), **sums}).drop("turn")
+
+
 def mse() -> Column:
     """The mean squared error per centred coordinate, from a row of ``error_sums``."""
     return F.try_divide("squared_error", F.col("n_samples") * NUM_OUTPUTS).alias("mse")
@@ -193,7 +208,7 @@ def errors_by_folder(folder_sums: DataFrame) -> DataFrame:
 def worst_predictions(scored: DataFrame, count: int = PREVIEW_SIZE) -> DataFrame:
     """Each model version's logged samples with the highest error."""
     sample = (*OUTPUT_KEY, "annotation_id", "image_path")
-    errors = error_sums(scored, [*VERSION_KEY, *sample]).select(*VERSION_KEY, *sample, mse())
+    errors = with_sample_errors(scored).select(*VERSION_KEY, *sample, mse())
     worst = ordered.top_rows(errors, VERSION_KEY, [F.desc("mse"), *OUTPUT_KEY], count)
     return worst.select(*VERSION_KEY, "place", *sample, "mse")
 

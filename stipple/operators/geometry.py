@@ -23,13 +23,14 @@ def _turn(has_angle: bool) -> Column:
     return points.turn_of(F.col("angle") if has_angle else F.lit(0))
 
 
-def _with_turn(rows: DataFrame) -> DataFrame:
+def with_turn(rows: DataFrame) -> DataFrame:
+    """Add ``turn``, the working form of each row's ``angle``; no turn without that column."""
     return rows.withColumn("turn", _turn("angle" in rows.columns))
 
 
 def point_rows(annotations: DataFrame) -> DataFrame:
     """One row per annotation and ``point_no``, for ``unit_point`` and ``target_point``."""
-    return _with_turn(annotations).select("*", points.explode_points())
+    return with_turn(annotations).select("*", points.explode_points())
 
 
 @cache
@@ -38,10 +39,15 @@ def unit_point() -> Point:
     return points.normalize(points.point_at(F.col("coordinates"), F.col("point_no")), F.col("box"))
 
 
+def target_of(point: Point) -> Point:
+    """What a model should return for an annotated point: it centred, then turned by ``turn``."""
+    return points.rotate(points.center(points.normalize(point, F.col("box"))), F.col("turn"))
+
+
 @cache
 def target_point() -> Point:
-    """What a model should return for a point row: the centred point, turned by any ``angle``."""
-    return points.rotate(points.center(unit_point()), F.col("turn"))
+    """The ``target_of`` a point row's annotated point."""
+    return target_of(points.point_at(F.col("coordinates"), F.col("point_no")))
 
 
 @cache
@@ -56,7 +62,7 @@ def _whole_target(has_angle: bool) -> Column:
 def with_target(annotations: DataFrame, element_type: str = "float") -> DataFrame:
     """Replace ``coordinates`` by ``target``: all of a row's target points as one flat array."""
     target = _whole_target("angle" in annotations.columns).cast(f"array<{element_type}>")
-    return _with_turn(annotations).withColumn("target", target).drop("coordinates", "turn")
+    return with_turn(annotations).withColumn("target", target).drop("coordinates", "turn")
 
 
 def _is_outside(point: Point) -> Column:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from stipple.cluster import ship_package
 from stipple.constants import FRAME_SIZE
@@ -31,6 +31,7 @@ MAX_VALUE_BYTES = 2_147_000_000
 # in batches that are sized by the bytes per row of the batch before.
 _BYTES_PER_BATCH = 2 << 20
 _FIRST_BATCH_ROWS, _MAX_BATCH_ROWS = 8, 256
+_FRAMES_PER_CALL = 32
 
 
 class Step(NamedTuple):
@@ -48,6 +49,16 @@ class Output(NamedTuple):
     inputs: tuple[str, ...] = ()
 
 
+class Prediction(NamedTuple):
+    """``predict(frames)`` gives a row of the column ``name`` for each of a stack of frames.
+
+    An ``Output`` may take that name as one of its inputs.
+    """
+
+    name: str
+    predict: Callable[[np.ndarray], np.ndarray]
+
+
 GREY = Step(raster.to_grey)
 RESIZE = Step(raster.resize)
 JITTER = Step(raster.jitter, ("brightness", "contrast", "brightness_first"))
@@ -68,46 +79,79 @@ TENSOR = Output("tensor binary", lambda picture: raster.standardize(picture).tob
 _TRIMMED_BOX = ("box.left", "least(box.top, 0)", "box.width", "box.height")
 
 
+def _as_list_column(matrix: np.ndarray, places: list[int], length: int) -> pa.Array:
+    """A column that holds the matrix's rows at ``places`` and null elsewhere, without a copy."""
+    sizes = np.zeros(length + 1, np.int32)
+    sizes[1:][places] = matrix.shape[1]
+    offsets = sizes.cumsum(dtype=np.int32)
+    return pa.ListArray.from_arrays(offsets, matrix.ravel(), mask=pa.array(sizes[1:] == 0))
+
+
 class _PictureStage:
     """The Python side of ``map_pictures``: batches of kept columns and ``inputs`` go in."""
 
-    def __init__(self, steps: Sequence[Step], outputs: Sequence[Output], timed: bool):
+    def __init__(self, steps: Sequence[Step], outputs: Sequence[Output | Prediction], timed: bool):
         load = Step(lambda _, *stored: raster.from_bytes(*stored), ("pixels", "height", "width"))
         self._steps = [load, *steps]
-        self._outputs = [(output, StructType.fromDDL(output.schema)) for output in outputs]
+        self._predictions = [output for output in outputs if isinstance(output, Prediction)]
+        per_row = [output for output in outputs if isinstance(output, Output)]
+        self._outputs = [(output, StructType.fromDDL(output.schema)) for output in per_row]
         self._timed = timed
         self._trail: list[tuple[list, np.ndarray]] = []
 
-        self.inputs = [sql for part in (*self._steps, *outputs) for sql in part.inputs]
-        self.added = StructType([field for _, schema in self._outputs for field in schema])
+        predicted = [prediction.name for prediction in self._predictions]
+        needed = (sql for part in (*self._steps, *per_row) for sql in part.inputs)
+        self.inputs = [sql for sql in needed if sql not in predicted]
+        fields = [StructField(name, ArrayType(DoubleType())) for name in predicted]
+        self.added = StructType(fields + [field for _, schema in self._outputs for field in schema])
         if timed:
             self.added.add("elapsed_seconds", "double")
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         arrow_schema = to_arrow_schema(self.added)
-        size = _FIRST_BATCH_ROWS
+        size, most = _FIRST_BATCH_ROWS, _FRAMES_PER_CALL if self._predictions else _MAX_BATCH_ROWS
         for batch in batches:
             n_kept = batch.num_columns - len(self.inputs)
             names = batch.column_names[:n_kept] + self.added.names
             while batch.num_rows:
                 columns, batch = batch[:size].columns, batch[size:]
-                rows = zip(*(column.to_pylist() for column in columns[n_kept:]))
-                results = [self._results(dict(zip(self.inputs, row))) for row in rows]
-                added = pa.RecordBatch.from_pylist(results, arrow_schema)
+                values = zip(*(column.to_pylist() for column in columns[n_kept:]))
+                results = self._results([dict(zip(self.inputs, row)) for row in values])
+                added = pa.record_batch(results, schema=arrow_schema)
                 yield pa.record_batch(columns[:n_kept] + added.columns, names=names)
-                size = min(_BYTES_PER_BATCH * len(added) // added.nbytes + 1, _MAX_BATCH_ROWS)
-
-    def _results(self, row: dict[str, object]) -> dict[str, object]:
-        started = time.perf_counter()
-        results = {}
-        if row["pixels"] is not None:
-            picture = self._after_steps(row)
+                size = min(_BYTES_PER_BATCH * len(added) // added.nbytes + 1, most)
+
+    def _results(self, rows: list[dict[str, object]]) -> dict[str, Sequence]:
+        """The added columns. Pictures are held together only if a model needs them stacked."""
+        seconds = np.zeros(len(rows))
+        results = {name: [None] * len(rows) for name in self.added.names}
+        pictures = self._prepared(rows, seconds)
+        if self._predictions and (pictures := list(pictures)):
+            started = time.perf_counter()
+            places, frames = map(list, zip(*pictures))
+            stack = np.stack(frames)
+            for name, predict in self._predictions:
+                matrix = np.asarray(predict(stack), np.float64)
+                results[name] = _as_list_column(matrix, places, len(rows))
+                for place, outputs in zip(places, matrix):
+                    rows[place][name] = outputs
+            seconds[places] += (time.perf_counter() - started) / len(places)
+        for place, picture in pictures:
             for output, schema in self._outputs:
-                value = output.compute(picture, *(row[sql] for sql in output.inputs))
-                results.update(zip(schema.names, value if len(schema) > 1 else [value]))
-        if self._timed:
-            results["elapsed_seconds"] = time.perf_counter() - started
-        return results
+                value = output.compute(picture, *(rows[place][sql] for sql in output.inputs))
+                for name, part in zip(schema.names, value if len(schema) > 1 else [value]):
+                    results[name][place] = part
+        return {**results, "elapsed_seconds": seconds} if self._timed else results
+
+    def _prepared(
+        self, rows: list[dict[str, object]], seconds: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        for place, row in enumerate(rows):
+            started = time.perf_counter()
+            picture = None if row["pixels"] is None else self._after_steps(row)
+            seconds[place] = time.perf_counter() - started
+            if picture is not None:
+                yield place, picture
 
     def _after_steps(self, row: dict[str, object]) -> np.ndarray:
         """Apply the steps, reusing the leading ones that this row shares with the previous row.
@@ -124,12 +168,16 @@ class _PictureStage:
 
 
 def map_pictures(
-    pictures: DataFrame, steps: Sequence[Step], outputs: Sequence[Output], timed: bool = False
+    pictures: DataFrame,
+    steps: Sequence[Step],
+    outputs: Sequence[Output | Prediction],
+    timed: bool = False,
 ) -> DataFrame:
     """Replace each row's picture by ``outputs`` of the picture after ``steps``.
 
-    Other columns pass through, and a row without pixels gets null outputs. ``timed`` adds the
-    row's processing time as ``elapsed_seconds``. Works on streams too.
+    Other columns pass through, and a row without pixels gets null outputs. ``timed`` adds
+    ``elapsed_seconds``: the time of the row's own steps, plus its share of the call to a model.
+    Works on streams too.
     """
     ship_package(pictures.sparkSession)
     stage = _PictureStage(steps, outputs, timed)
@@ -150,7 +198,7 @@ def _rows_of_box() -> dict[str, Column]:
 def map_faces(
     pictures: DataFrame,
     steps: Sequence[Step],
-    outputs: Sequence[Output],
+    outputs: Sequence[Output | Prediction],
     timed: bool = False,
     size: int = FRAME_SIZE,
 ) -> DataFrame:

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from stipple.functions.numbers import or_zero
 from stipple.functions.paths import model_uri
-from stipple.models.base import Model, ModelUnavailable
-from stipple.models.linear import linear_model
+from stipple.models.base import ModelUnavailable, Scorer
+from stipple.models.exported import exported_network
 from stipple.operators import losses
 from stipple.operators.ordered import accumulate, range_blocks, running_count
 from stipple.operators.skew import look_up
@@ -105,29 +105,31 @@ def resolve_models(registry: DataFrame, step_log: DataFrame, epoch_weights: Data
     )
 
 
-def _entry(registry: DataFrame, name: str, version: int) -> Row:
-    wanted = (F.col("model_name") == name) & (F.col("model_version") == version)
-    entry = registry.where(wanted).select("run_id", "weights").first()
-    if entry is None:
+def _of_version(table: DataFrame, name: str, version: int) -> Row | None:
+    return table.where((F.col("model_name") == name) & (F.col("model_version") == version)).first()
+
+
+def find_entry(registry: DataFrame, name: str, version: int) -> Row:
+    """One version's registry row; raises ``ModelUnavailable`` if there is none."""
+    if (entry := _of_version(registry, name, version)) is None:
         raise ModelUnavailable(f"the registry has no version {version} of {name}")
     return entry
 
 
-def load_registered(registry: DataFrame, name: str, version: int) -> Model:
-    """One model with its registered weights; raises ``ModelUnavailable`` if they do not load."""
-    return linear_model(_entry(registry, name, version).weights)
+def load_exported(exported_networks: DataFrame, name: str, version: int) -> Scorer:
+    """One version's exported network; raises ``ModelUnavailable`` unless it has one that runs."""
+    if (file := _of_version(exported_networks, name, version)) is None:
+        raise ModelUnavailable(f"version {version} of {name} has neither weights nor a network")
+    return exported_network(bytes(file.network_bytes))
 
 
-def load_best(
-    registry: DataFrame, step_log: DataFrame, epoch_weights: DataFrame, name: str, version: int
-) -> Model:
-    """One model with the weights that ``resolve_models`` gives it.
+def best_weights(entry: Row, step_log: DataFrame, epoch_weights: DataFrame) -> list[float] | None:
+    """The weights that ``resolve_models`` gives a registry row.
 
-    Looking the run up first turns the joins into filters that reach the scans of both logs.
+    Knowing the run turns the joins into filters that reach the scans of both logs.
     """
-    entry = _entry(registry, name, version)
     of_run = F.col("run_id") == F.lit(entry.run_id)
     best = losses.best_epoch(losses.validation_losses(step_log.where(of_run))).first()
     of_best_epoch = F.col("epoch") == F.lit(best and best.best_epoch)
     saved = epoch_weights.where(of_run & of_best_epoch).select("weights").first()
-    return linear_model((saved or entry).weights)
+    return (saved or entry).weights

@@ -4,9 +4,11 @@ from collections.abc import Iterator, Sequence
 from functools import reduce
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stipple.cluster import job_folder, task_count
 from stipple.constants import FRAME_SIZE, NUM_POINTS
 from stipple.functions import points, raster
 from stipple.functions.numbers import or_zero
@@ -16,12 +18,13 @@ from stipple.models.linear import linear_model
 from stipple.operators import accuracy, monitoring, pixels
 from stipple.operators.annotations import valid_annotations
 from stipple.operators.geometry import with_target
-from stipple.operators.pixels import Output, Step
+from stipple.operators.pixels import Output, Prediction, Step
 from stipple.operators.registry import VERSION_KEY
-from stipple.operators.samples import with_pictures
-from stipple.operators.skew import drop_copies, look_up
+from stipple.operators.samples import readable_pictures
+from stipple.operators.skew import drop_copies, look_up, narrowed_to, salted_join
 from stipple.operators.vectors import broadcast_model
 from stipple.sources.literals import literal_rows
+from stipple.sources.outputs import OutputTable
 from stipple.sources.picture_files import decode_pictures
 
 RED, GREEN = (255, 0, 0), (0, 255, 0)
@@ -29,12 +32,13 @@ RED, GREEN = (255, 0, 0), (0, 255, 0)
 # Weights compared in one pass over the samples. A larger registry takes further passes.
 MAX_BYTES_PER_PASS = 128 << 20
 
+_SLOT_KEY = ("request_id", "slot")
 _NO_MODEL = "the model is not available"
 
 
-def _raw_output(spark: SparkSession, model: Scorer) -> Output:
+def _raw_output(spark: SparkSession, model: Scorer, name: str = "raw_output") -> Prediction:
     shared = broadcast_model(spark, model, model.nbytes)
-    return Output("raw_output array<double>", lambda frame: shared.value(frame).astype(np.float64))
+    return Prediction(name, lambda frames: shared.value(frames))
 
 
 def apply_model(pictures: DataFrame, model: Scorer, timed: bool = False) -> DataFrame:
@@ -51,54 +55,69 @@ def score_samples(
 
 
 def distinct_uploads(uploads: DataFrame) -> DataFrame:
-    """Each upload once, however often it was delivered; works on streams too."""
-    return drop_copies(uploads.select("upload_id", "filename", "file_bytes"), ["upload_id"])
+    """Each upload once, however often it was delivered; works on streams too.
 
+    Batch jobs apply it to their results, which are far smaller than the files.
+    """
+    return drop_copies(uploads.drop("received_at"), ["upload_id"])
 
-def score_uploads(uploads: DataFrame, model: Scorer | None) -> DataFrame:
-    """Replace ``file_bytes`` by a response; works on streams too.
 
-    A response has ``landmarks`` in frame pixels and ``elapsed_time_seconds``, or else an
-    ``error``. Without a model every upload gets an error, so senders are still answered.
+def answer_uploads(uploads: DataFrame, models: dict[str, Scorer | None]) -> DataFrame:
+    """Replace ``file_bytes`` by one response per model, under its name; works on streams too.
+
+    A response has ``landmarks`` in frame pixels and ``elapsed_time_seconds``, decoding included,
+    or else an ``error``. A model that is None answers every upload with an error, so senders are
+    still answered. Each file is decoded and prepared once for all models.
     """
-    if model is None:
-        nothing = {"raw_output": "array<double>", "elapsed_seconds": "double"}
-        scored = uploads.withColumns({name: F.lit(None).cast(to) for name, to in nothing.items()})
-        error = _NO_MODEL
-    else:
-        scored = apply_model(decode_pictures(uploads), model, timed=True)
-        error = "the file is not a readable PNG or JPEG picture"
-    answered = F.col("raw_output").isNotNull()
-    landmarks = points.unflatten_points(F.col("raw_output"), points.to_frame_pixels)
-    return scored.select(
-        *uploads.drop("file_bytes").columns,
-        landmarks.alias("landmarks"),
-        F.when(answered, F.col("elapsed_seconds")).alias("elapsed_time_seconds"),
-        F.when(~answered, error).alias("error"),
-    )
+    spark, scored = uploads.sparkSession, uploads
+    outputs = [_raw_output(spark, model, name) for name, model in models.items() if model]
+    if outputs:
+        decoded = decode_pictures(uploads, "decode_seconds")
+        scored = pixels.map_pictures(decoded, pixels.WHOLE_FRAME, outputs, timed=True)
+
+    def response(name: str) -> Column:
+        if models[name] is None:
+            output, seconds, error = F.lit(None).cast("array<double>"), F.lit(0.0), _NO_MODEL
+        else:
+            output, seconds = F.col(name), F.col("decode_seconds") + F.col("elapsed_seconds")
+            error = "the file is not a readable PNG or JPEG picture"
+        return F.struct(
+            points.unflatten_points(output, points.to_frame_pixels).alias("landmarks"),
+            F.when(output.isNotNull(), seconds).alias("elapsed_time_seconds"),
+            F.when(output.isNull(), error).alias("error"),
+        ).alias(name)
+
+    return scored.select(*uploads.drop("file_bytes").columns, *map(response, models))
 
 
-def score_requests(
-    requests: DataFrame, annotations: DataFrame, images: DataFrame, model: Scorer | None
-) -> DataFrame:
+def score_uploads(uploads: DataFrame, model: Scorer | None) -> DataFrame:
+    """Replace ``file_bytes`` by the columns of one model's response in ``answer_uploads``."""
+    answered = answer_uploads(uploads, {"response": model})
+    return answered.select("*", "response.*").drop("response")
+
+
+def request_slots(requests: DataFrame, annotations: DataFrame) -> DataFrame:
+    """Each slot once, with the path and geometry of its annotation if that is valid."""
+    slots = requests.select(*_SLOT_KEY, "annotation_id", "received_at").distinct()
+    wanted = narrowed_to(annotations, requests, ["annotation_id"], requests.count())
+    return look_up(slots, valid_annotations(wanted), "annotation_id", _SLOT_KEY, "left")
+
+
+def score_requests(slots: DataFrame, images: DataFrame, model: Scorer | None) -> DataFrame:
     """One outcome per request, which fails if any slot cannot be scored or there is no model.
 
-    A request is never gathered in one task. Each wanted annotation is scored once, wherever its
-    picture is, and a request's ``elapsed_seconds`` is the sum of the times measured for its slots.
+    ``slots`` are rows of ``request_slots`` that are cheap to read again. Only the pictures that
+    they name are shuffled. A request is never gathered in one task: each slot is scored and timed
+    where its picture is, and a request's ``elapsed_seconds`` is the sum of those times.
     """
-    slots = requests.select("request_id", "slot", "annotation_id", "received_at").distinct()
     if model is None:
         unknown = F.lit(None).cast("double")
         answered = slots.withColumns({"distance": unknown, "elapsed_seconds": unknown})
         problem = F.lit(_NO_MODEL)
     else:
-        wanted = requests.select("annotation_id").distinct()
-        valid = valid_annotations(annotations).join(wanted, "annotation_id", "left_semi")
-        scored = score_samples(with_pictures(valid, images, census=annotations), model, timed=True)
-        # A measured time differs when a task is retried, so it must not be a shuffle key.
-        elapsed = F.max("elapsed_seconds").alias("elapsed_seconds")
-        errors = accuracy.error_sums(scored, ["annotation_id"], elapsed)
-        answered = look_up(slots, errors, "annotation_id", ["request_id", "slot"], "left")
+        wanted = readable_pictures(narrowed_to(images, slots, ["image_path"], slots.count()))
+        pictured = salted_join(slots, wanted, "image_path", _SLOT_KEY, "left", task_count(slots))
+        answered = accuracy.with_sample_errors(score_samples(pictured, model, timed=True))
         problem = F.format_string(
             "slot %s has no valid annotation with a readable picture", "first_bad_slot"
         )
@@ -126,14 +145,15 @@ def score_requests(
 
 
 def render_overlays(pictured: DataFrame, model: Scorer, steps: Sequence[Step] = ()) -> DataFrame:
-    """Each face after ``steps`` in RGB, with predicted points in red under true points in green."""
-    shared = broadcast_model(pictured.sparkSession, model, model.nbytes)
+    """Each face after ``steps`` in RGB, with predicted points in red under true points in green.
 
-    def draw(frame: np.ndarray, target: list[float]) -> tuple:
+    The centred points stay as ``raw_output`` and ``target``.
+    """
+
+    def draw(frame: np.ndarray, raw_output: np.ndarray, target: list[float]) -> tuple:
         canvas = np.stack([frame] * 3, axis=-1)
         predicted, true = (
-            (np.reshape(centred, (-1, 2)) + 0.5) * FRAME_SIZE
-            for centred in (shared.value(frame), target)
+            (np.reshape(centred, (-1, 2)) + 0.5) * FRAME_SIZE for centred in (raw_output, target)
         )
         n_predicted = raster.mark(canvas, predicted, RED)
         n_true = raster.mark(canvas, true, GREEN)
@@ -147,10 +167,10 @@ def render_overlays(pictured: DataFrame, model: Scorer, steps: Sequence[Step] =
         "height int, width int, channels int, pixels binary, "
         "n_true_marks int, n_pred_marks int, n_green int, n_red int",
         draw,
-        ("target",),
+        ("raw_output", "target"),
     )
-    drawn = pixels.map_faces(with_target(pictured, "double"), steps, [overlay, pixels.MEAN_LEVEL])
-    return drawn.drop("box", "target")
+    outputs = [_raw_output(pictured.sparkSession, model), overlay, pixels.MEAN_LEVEL]
+    return pixels.map_faces(with_target(pictured, "double"), steps, outputs).drop("box")
 
 
 def _passes(registry: DataFrame, max_bytes: int) -> Iterator[dict[tuple[str, int], Model]]:
@@ -166,7 +186,9 @@ def _passes(registry: DataFrame, max_bytes: int) -> Iterator[dict[tuple[str, int
     yield models
 
 
-def _compare(pictured: DataFrame, models: dict[tuple[str, int], Model]) -> DataFrame:
+def _compare(
+    pictured: DataFrame, models: dict[tuple[str, int], Model]
+) -> tuple[DataFrame, Broadcast]:
     spark = pictured.sparkSession
     listed = list(models.values())
     shared = broadcast_model(spark, listed, sum(model.nbytes for model in listed))
@@ -193,18 +215,28 @@ def _compare(pictured: DataFrame, models: dict[tuple[str, int], Model]) -> DataF
         [(no, *key, model.network.grid) for no, (key, model) in enumerate(models.items())],
         "model_no int, model_name string, model_version int, grid_size int",
     )
-    return versions.join(sums, "model_no", "left").select(
+    compared = versions.join(sums, "model_no", "left").select(
         *VERSION_KEY,
         "grid_size",
         or_zero("n_samples").alias("n_samples"),
         accuracy.mse(),
         accuracy.mean_distance(),
     )
+    return compared, shared
 
 
 def compare_models(
     pictured: DataFrame, registry: DataFrame, max_bytes_per_pass: int = MAX_BYTES_PER_PASS
 ) -> DataFrame:
-    """The error of every loadable registry version; a pass prepares each face once for all."""
-    parts = (_compare(pictured, models) for models in _passes(registry, max_bytes_per_pass))
-    return reduce(DataFrame.union, parts)
+    """The error of every loadable registry version; a pass prepares each face once for all.
+
+    A pass is written and its models are released before those of the next are sent out.
+    """
+    spark, written = pictured.sparkSession, []
+    passes = _passes(registry, max_bytes_per_pass)
+    compared, shared = _compare(pictured, next(passes))
+    for models in passes:
+        written.append(OutputTable(spark, job_folder(spark, "compared")).replace(compared))
+        shared.destroy()
+        compared, shared = _compare(pictured, models)
+    return reduce(DataFrame.union, written, compared)

@@ -17,6 +17,8 @@ from stipple.cluster import fits_broadcast, widest_stage
 # joined unsalted, so no row is lost.
 MAX_HOT_KEYS = 10_000
 ROWS_PER_SHARE = 256
+# Bounds the broadcast of ``narrowed_to``, which takes eight bytes for each key.
+MAX_WANTED_KEYS = 2_000_000
 
 
 def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
@@ -46,7 +48,8 @@ def salted_join(
 
     The rows of a hot key are dealt into shares by ``row_key``, and only that key's lookup row is
     copied, once per share. ``tasks`` fixes the number of partitions, for callers that follow the
-    join with heavy work on few bytes. Keys are counted in ``census``, if that is given as a
+    join with heavy work on few bytes. A task's share of ``rows`` is then small enough to be hashed,
+    and the lookup streams past it unsorted. Keys are counted in ``census``, if that is given as a
     superset of ``rows`` that is cheaper to scan.
     """
     hot = F.broadcast(_hot_keys(rows if census is None else census, key))
@@ -58,7 +61,8 @@ def salted_join(
 
     rows = salted(rows, F.pmod(F.xxhash64(*row_key), F.expr("coalesce(_shares, 1)")))
     lookup = salted(lookup, F.expr("explode(sequence(0L, coalesce(_shares, 1) - 1))"))
-    joined = rows.join(lookup.hint("merge"), [key, "_share"], how).drop("_share")
+    sides = (rows.hint("shuffle_hash"), lookup) if tasks else (rows, lookup.hint("merge"))
+    joined = sides[0].join(sides[1], [key, "_share"], how).drop("_share")
     # Spark never joins on fewer partitions than the session's setting, however few were asked for.
     return joined.coalesce(tasks) if tasks and tasks < widest_stage(rows.sparkSession) else joined
 
@@ -72,6 +76,18 @@ def look_up(
     return salted_join(rows, lookup, key, row_key, how)
 
 
+def narrowed_to(table: DataFrame, wanted: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+    """At least the rows of ``table`` whose keys occur in ``wanted``, which has ``size`` rows.
+
+    The others are dropped at the scan, by a broadcast of the keys' hashes, so a join that follows
+    does not shuffle them. If the keys are too many for that, the table stays as it is.
+    """
+    if size > MAX_WANTED_KEYS:
+        return table
+    hashes = wanted.select(F.xxhash64(*keys).alias("_wanted"))
+    return table.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
+
+
 def drop_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per key, of rows that are copies if their keys are equal; works on streams too.
 

@@ -3,14 +3,15 @@
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from stipple.cluster import spread
-from stipple.models.base import Model, ModelUnavailable
+from stipple.models.base import Model, ModelUnavailable, Scorer
+from stipple.models.linear import linear_model
 from stipple.operators import registry
 from stipple.operators.annotations import valid_annotations
 from stipple.operators.samples import readable_pictures, with_pictures
-from stipple.sources.tables import read_table
+from stipple.sources.tables import read_optional_table, read_table
 
 log = logging.getLogger("stipple")
 
@@ -31,18 +32,34 @@ def pictured_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_pictures(valid_annotations(stored), images, census=stored)
 
 
-def registered_model(spark: SparkSession, data_dir: str, name: str, version: int) -> Model:
-    """A model version with the weights in the registry."""
-    return registry.load_registered(read_table(spark, data_dir, "model_versions"), name, version)
+def _load(spark: SparkSession, data_dir: str, entry: Row, weights: list[float] | None) -> Scorer:
+    if weights is not None:
+        return linear_model(weights)
+    networks = read_optional_table(spark, data_dir, "exported_networks")
+    return registry.load_exported(networks, entry.model_name, entry.model_version)
 
 
-def best_model(spark: SparkSession, data_dir: str, name: str, version: int) -> Model:
-    """A model version with its run's best checkpoint, if that was saved."""
-    tables = ("model_versions", "step_log", "epoch_weights")
-    return registry.load_best(*(read_table(spark, data_dir, t) for t in tables), name, version)
+def registered_model(spark: SparkSession, data_dir: str, name: str, version: int) -> Scorer:
+    """A model version with the weights in the registry or, without any, its exported network."""
+    entry = registry.find_entry(read_table(spark, data_dir, "model_versions"), name, version)
+    return _load(spark, data_dir, entry, entry.weights)
 
 
-def if_available(load: Callable[..., Model], *arguments: object) -> Model | None:
+def best_model(spark: SparkSession, data_dir: str, name: str, version: int) -> Scorer:
+    """A model version with its run's best checkpoint if that was saved, or else as registered."""
+    entry = registry.find_entry(read_table(spark, data_dir, "model_versions"), name, version)
+    logs = (read_table(spark, data_dir, table) for table in ("step_log", "epoch_weights"))
+    return _load(spark, data_dir, entry, registry.best_weights(entry, *logs))
+
+
+def trainable(model: Scorer) -> Model:
+    """The model itself; raises ``ModelUnavailable`` for an exported network, which only scores."""
+    if not isinstance(model, Model):
+        raise ModelUnavailable("an exported network cannot be trained here")
+    return model
+
+
+def if_available(load: Callable[..., Scorer], *arguments: object) -> Scorer | None:
     """The loaded model, or None for services that must answer even when it does not load."""
     try:
         return load(*arguments)

@@ -6,7 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stipple.cluster import job_folder, spread
-from stipple.constants import BATCH_SIZES, MAX_ANGLE, SEED, SERVED_NAME, SERVED_VERSION, VALID
+from stipple.constants import (
+    BATCH_SIZES,
+    CANDIDATE_NAME,
+    CANDIDATE_VERSION,
+    MAX_ANGLE,
+    SEED,
+    SERVED_NAME,
+    SERVED_VERSION,
+    VALID,
+)
 from stipple.functions import points
 from stipple.functions.numbers import or_zero
 from stipple.models.base import Scorer
@@ -52,10 +61,21 @@ def score_samples(
 
 
 def score_deep_network(
-    spark: SparkSession, data_dir: str, network_file: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    name: str = CANDIDATE_NAME,
+    version: int = CANDIDATE_VERSION,
+    network_file: str | None = None,
 ) -> DataFrame:
-    """Score every sample with a network exported as ONNX; give predicted beside true points."""
-    model = exported_network(files.read_bytes(spark, network_file))
+    """Score every sample with a network exported as ONNX; give predicted beside true points.
+
+    It is the registered version's network, unless ``network_file`` names a file to try instead.
+    """
+    if network_file:
+        model = exported_network(files.read_bytes(spark, network_file))
+    else:
+        model = inputs.registered_model(spark, data_dir, name, version)
     folder = job_folder(spark, "score_deep_network", out_dir)
     return _score_and_report(spark, data_dir, model, folder)
 
@@ -71,7 +91,11 @@ def score_monitored(
     folder = job_folder(spark, "score_monitored", out_dir)
     model = inputs.if_available(inputs.best_model, spark, data_dir, name, version)
     names = ("scoring_requests", "face_annotations", "face_images")
-    outcomes = scoring.score_requests(*(read_table(spark, data_dir, t) for t in names), model)
+    requests, annotations, images = (read_table(spark, data_dir, table) for table in names)
+    slots = OutputTable(spark, f"{folder}/slots").replace(
+        scoring.request_slots(requests, annotations)
+    )
+    outcomes = scoring.score_requests(slots, images, model)
     served_by = {
         "instance_name": F.lit(spark.sparkContext.applicationId),
         "model_name": F.lit(name),
@@ -105,9 +129,9 @@ def score_uploads(
     """
     folder = job_folder(spark, "score_uploads", out_dir)
     model = inputs.if_available(inputs.registered_model, spark, data_dir, name, version)
-    uploads = spread(scoring.distinct_uploads(read_table(spark, data_dir, "uploads")), "upload_id")
+    uploads = spread(read_table(spark, data_dir, "uploads"), "upload_id")
     responses = OutputTable(spark, f"{folder}/responses", "json")
-    written = responses.replace(scoring.score_uploads(uploads, model))
+    written = responses.replace(scoring.distinct_uploads(scoring.score_uploads(uploads, model)))
     point = points.point_at(F.col("point"))
     return written.select("*", F.posexplode_outer("landmarks").alias("point_no", "point")).select(
         "upload_id",
@@ -144,7 +168,7 @@ def evaluate_model(
     """Run a validation pass over all samples: each batch's loss and the running mean."""
     model = inputs.registered_model(spark, data_dir, name, version)
     scored = scoring.score_samples(inputs.pictured_annotations(spark, data_dir), model)
-    errors = accuracy.error_sums(scored, ["annotation_id"]).select("annotation_id", accuracy.mse())
+    errors = accuracy.with_sample_errors(scored).select("annotation_id", accuracy.mse())
     table = OutputTable(spark, f"{job_folder(spark, 'evaluate_model', out_dir)}/sample_errors")
     return accuracy.validation_curve(table.replace(errors), "annotation_id")
 
@@ -212,5 +236,5 @@ def preview_validation_batch(
     overlays = scoring.render_overlays(batch, model, pixels.AUGMENT)
     OutputTable(spark, f"{folder}/overlays").replace(overlays)
     sample = (*STORED_KEY, "image_path", *batching.DRAW_COLUMNS)
-    errors = accuracy.error_sums(scoring.score_samples(batch, model, pixels.AUGMENT), sample)
+    errors = accuracy.with_sample_errors(scoring.score_samples(batch, model, pixels.AUGMENT))
     return errors.select(*sample, accuracy.mse(), accuracy.mean_distance())

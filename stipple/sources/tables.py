@@ -7,6 +7,8 @@ by commas: with ``"/data,/runs/a"``, a scoring job finds the model that run ``a`
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stipple.sources import files
+from stipple.sources.literals import literal_rows
 from stipple.sources.outputs import OutputTable
 
 SCHEMAS = {
@@ -30,6 +32,9 @@ SCHEMAS = {
         "model_name string, model_version int, run_id string, registered_at timestamp, "
         "weights array<float>"
     ),
+    "exported_networks": (
+        "model_name string, model_version int, exported_at timestamp, network_bytes binary"
+    ),
     "model_outputs": (
         "batch_id bigint, slot int, model_name string, model_version int, annotation_id bigint, "
         "angle double, raw_output array<float>, scored_at timestamp"
@@ -71,6 +76,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return table
 
 
+def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Scan a table that a folder need not have; no rows if it does not."""
+    if files.exists(spark, f"{str(data_dir).split(',')[0]}/{name}.parquet"):
+        return read_table(spark, data_dir, name)
+    return literal_rows(spark, [], SCHEMAS[name])
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, **options: int) -> DataFrame:
     """Follow an input table as files are added; ``options`` go to Spark's file source."""
     # The source refuses a plain file, but takes a pattern whether it matches a file or a folder.

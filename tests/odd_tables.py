@@ -8,6 +8,7 @@ from datetime import UTC, datetime, timedelta
 
 import numpy as np
 
+from tests import tiny_network
 from tests.support import converted, png_file
 
 START = datetime(2025, 3, 30, 22, 30, tzinfo=UTC)
@@ -216,10 +217,17 @@ def model_versions() -> list[tuple]:
         ("other", 3, "gone", weights(13, 3)),
         ("other", 5, None, [None, *weights(14, 1)[1:]]),
         ("déep", 1, None, None),
+        *(("deep_points", version, None, None) for version in (1, 2, 3, 4)),
     ]
     return [(name, version, run, at(version), values) for name, version, run, values in rows]
 
 
+def exported_networks() -> list[tuple]:
+    sound = tiny_network.onnx_file()
+    files = {1: sound, 2: b"", 3: sound[:-50], 4: tiny_network.onnx_file(outputs=10), 9: sound}
+    return [("deep_points", version, at(0), content) for version, content in files.items()]
+
+
 def model_outputs() -> list[tuple]:
     random = np.random.default_rng(2)
     ids = [None, 1, *(row[0] for row in face_annotations())]
@@ -278,6 +286,7 @@ def build(spark) -> dict[str, list]:
         step_log,
         epoch_weights,
         model_versions,
+        exported_networks,
         model_outputs,
         scoring_requests,
         request_log,

@@ -3,7 +3,7 @@
 import math
 import struct
 import zlib
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from pathlib import Path
 
 import duckdb
@@ -59,6 +59,35 @@ def written(spark, path: Path | str) -> list[dict]:
     return written_arrow(spark, path).to_pylist(maps_as_pydicts="strict")
 
 
+def _plan_nodes(node) -> Iterator:
+    yield node
+    if node.nodeName() == "AdaptiveSparkPlan":
+        below = [node.executedPlan()]
+    elif node.nodeName().endswith("QueryStage"):
+        below = [node.plan()]
+    else:
+        below = [node.children().apply(place) for place in range(node.children().size())]
+    for child in below:
+        yield from _plan_nodes(child)
+
+
+def _metric(frame: DataFrame, kind: str, column: str, name: str) -> int:
+    nodes = _plan_nodes(frame._jdf.queryExecution().executedPlan())
+    of_kind = (node for node in nodes if node.nodeName().startswith(kind))
+    carrying = (node for node in of_kind if column in node.schema().fieldNames())
+    return sum(node.metrics().apply(name).value() for node in carrying)
+
+
+def shuffled_rows(collected: DataFrame, column: str) -> int:
+    """How many rows with a column went through shuffles when a DataFrame was collected."""
+    return _metric(collected, "Exchange", column, "shuffleRecordsWritten")
+
+
+def scanned_rows(collected: DataFrame, column: str) -> int:
+    """How many rows with a column were read from files when a DataFrame was collected."""
+    return _metric(collected, "Scan parquet", column, "numOutputRows")
+
+
 def stated_result(job, data_dir: str) -> pa.Table:
     """What DuckDB makes of a job's SQL statement."""
     with duckdb.connect() as database:

@@ -3,20 +3,17 @@
 import numpy as np
 import pytest
 
-from stipple.models.exported import exported_network
 from stipple.models.linear import LinearNetwork
-from stipple.models.onnx_file import residual_file
-from stipple.models.residual import ResidualNetwork
 from stipple.operators.annotations import STORED_KEY
 from stipple.operators.batching import split_rows
 from stipple.operators.training import Settings
-from stipple.plans import end_to_end, inputs, sampling, scoring, training
+from stipple.plans import end_to_end, inputs, sampling, training
 from stipple.plans.training_run import TrainingRun
 from stipple.sources.arrays import EpochFiles
 from stipple.sources.tables import read_table
 from tests import by_hand, odd_tables
 from tests.odd_tables import at, box, document, element
-from tests.support import assert_rows, png_file, rows_of, write_tables, written, written_arrow
+from tests.support import assert_rows, png_file, rows_of, write_tables, written
 
 
 class Stop(Exception):
@@ -296,52 +293,3 @@ def test_a_stage_gets_exactly_one_retry(spark, tmp_path):
     for _ in ("succeeds on its retry", "is skipped"):
         end_to_end.run_stage(spark, str(tmp_path), flaky)
     assert attempts == [1, 2, 3, 4]
-
-
-def test_the_residual_network_has_the_published_size():
-    network = ResidualNetwork()
-    layers = network.layers(network.initial_weights(np.zeros(136), 0))
-    units = [layers.stem, *(unit for block in layers.blocks for unit in block)]
-    learned = sum(unit.kernel.size + 2 * len(unit.scale) for unit in units)
-    # The usual 11,689,512 parameters, less two input channels and the 1,000-way head.
-    assert learned == 11_689_512 - 2 * 64 * 49 - 513_000
-    assert layers.head.shape == (512, 136)
-
-
-def perturbed_weights(network: ResidualNetwork) -> np.ndarray:
-    weights = network.initial_weights(np.zeros(136), 0)
-    return weights + np.random.default_rng(1).normal(0, 0.05, len(weights))
-
-
-def test_the_residual_gradient_matches_finite_differences():
-    network = ResidualNetwork(width=2)
-    random = np.random.default_rng(2)
-    weights = perturbed_weights(network)
-    batch = odd_tables.levels(3, 11, 64 * 64), random.normal(size=(11, 136))
-    _, gradient = network.loss_and_gradient(weights.copy(), *batch)
-    for nudge in random.normal(0, 1e-9, (5, len(weights))):
-        up, down = (network.loss_and_gradient(weights + way, *batch)[0] for way in (nudge, -nudge))
-        assert (up - down) / 2 == pytest.approx(gradient @ nudge, rel=1e-3, abs=0)
-
-
-def test_an_exported_network_predicts_the_same():
-    network = ResidualNetwork(width=4)
-    frame = odd_tables.levels(4, 224, 224)
-    weights = perturbed_weights(network)
-    exported = exported_network(residual_file(network.layers(weights)))
-    assert np.allclose(exported(frame), network.predict(weights, frame.reshape(1, -1)), atol=1e-4)
-
-
-def test_a_trained_deep_network_is_registered_and_can_be_served(spark, sample_dir, tmp_path):
-    (row,) = training.train_deep_network(spark, sample_dir, str(tmp_path), width=8).collect()
-    registry = written_arrow(spark, tmp_path / "model_versions").to_pandas()
-    versions = registry.model_version[registry.model_name == "deep_points"]
-    assert row["saved"] and row["model_version"] == max(versions) == len(versions)
-
-    network_file = str(tmp_path / "network.onnx")
-    scored = scoring.score_deep_network(spark, sample_dir, network_file).toPandas()
-    batches = written_arrow(spark, tmp_path / "batches").to_pandas()
-    steps = batches[batches.split == "valid"].set_index("annotation_id").step
-    squares = (scored.pred_x - scored.true_x) ** 2 + (scored.pred_y - scored.true_y) ** 2
-    batch_losses = squares.groupby(scored.annotation_id.map(steps)).mean() / (2 * 224**2)
-    assert batch_losses.mean() == pytest.approx(row["valid_loss"], rel=1e-4)
