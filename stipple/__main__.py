@@ -9,6 +9,8 @@ from stipple.jobs import JOBS
 from stipple.session import build_session
 from stipple.streaming.runner import Pace
 
+_PACE_OPTIONS = ("interval", "state_partitions", "buckets")
+
 
 def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     """One option for each parameter of the job after ``spark`` and ``data_dir``."""
@@ -19,7 +21,9 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
         default = parameter.default
         if isinstance(default, Pace):
             hint = 'keep running, with a batch this often, such as "30 seconds"'
-            command.add_argument("--interval", dest=name, type=Pace, default=default, help=hint)
+            command.add_argument("--interval", help=hint)
+            command.add_argument("--state-partitions", type=int, help="fixed by the first start")
+            command.add_argument("--buckets", type=int, default=default.buckets, help="likewise")
         elif default is None or default is parameter.empty:
             command.add_argument(option, required=default is not None)
         else:
@@ -42,6 +46,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(parser().parse_args(arguments))
     name = options.pop("job")
     result_dir = options.pop("result")
+    if "interval" in options:
+        options["pace"] = Pace(**{field: options.pop(field) for field in _PACE_OPTIONS})
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("stipple").setLevel(logging.INFO)
     result = JOBS[name](build_session(f"stipple {name}"), **options)

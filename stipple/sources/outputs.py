@@ -9,8 +9,9 @@ A table takes one writer at a time.
 import json
 import logging
 from collections.abc import Callable, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,7 +19,9 @@ from stipple.sources import files
 from stipple.sources.literals import literal_rows
 
 _MARKER = "_COMPLETE"
-_WHOLE, _ADDED = "whole", "added"
+# A write holds the whole table, all changes since the last whole one, or just further rows.
+_WHOLE, _CHANGES, _ADDED = "whole", "changes", "added"
+_BUCKET = "key_bucket"
 _MERGE_AFTER_PARTS = 16
 
 _WRITE_OPTIONS = {
@@ -89,24 +92,26 @@ class OutputTable:
 
     def _parts(self, only_tag: str | None = None) -> list[str]:
         """The folders of the finished writes that make up the table, oldest first."""
-        parts = []
+        parts, needed = [], (_WHOLE, _CHANGES, _ADDED)
         for name in reversed(self._folder_names()):
             _, kind, tag = name.split("-", 2)
             part = f"{self.path}/{name}"
-            if only_tag in (None, tag) and files.exists(self.spark, f"{part}/{_MARKER}"):
+            is_wanted = kind in needed and only_tag in (None, tag)
+            if is_wanted and files.exists(self.spark, f"{part}/{_MARKER}"):
                 parts.append(part)
-                if kind == _WHOLE:
-                    break
+                needed = {_WHOLE: (), _CHANGES: (_WHOLE,)}.get(kind, needed)
         return parts[::-1]
 
     def _folder_names(self) -> list[str]:
         return [name for name in files.list_names(self.spark, self.path) if name[:9].isdigit()]
 
+    def _next_number(self) -> int:
+        return max((int(name[:9]) for name in self._folder_names()), default=0) + 1
+
     def _write(
         self, rows: DataFrame, kind: str, tag: str = "rows", partition_by: Sequence[str] = ()
     ) -> str:
-        number = max((int(name[:9]) for name in self._folder_names()), default=0) + 1
-        part = f"{self.path}/{number:09d}-{kind}-{tag}"
+        part = f"{self.path}/{self._next_number():09d}-{kind}-{tag}"
         writer = rows.write.format(self.file_format).options(**self._write_options)
         writer.partitionBy(*partition_by).mode("errorifexists").save(part)
         files.write_bytes(self.spark, f"{part}/{_MARKER}", rows.schema.json().encode())
@@ -125,47 +130,93 @@ class OutputTable:
 class KeyedTable(OutputTable):
     """An output table with one row per key, in which a later write overrides an earlier one.
 
-    An upsert writes only the changed rows. They are merged into a new whole version once they
-    are both many and half as large as the rest, so the cost of merging stays in proportion to
-    what arrives.
+    An upsert writes only the changed rows. When those writes are many they are merged: with the
+    rest if they are half as large, so that the cost stays in proportion to what arrives, and else
+    with each other. With ``buckets``, every write is partitioned by a hash of the first key, so
+    that ``read_around`` opens only the files that can hold the wanted keys.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], schema: StructType | str
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        schema: StructType | str,
+        buckets: int | None = None,
     ):
         super().__init__(spark, path)
         self.keys = list(keys)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._buckets = buckets and remembered(spark, f"{path}/_BUCKETS", buckets)
+        # The only writer of a table knows its parts without asking the file system again.
+        self._own_parts: list[str] | None = None
+        self._number = 0
 
     def read(self) -> DataFrame:
         """The newest row of every key; no rows before the first write."""
-        parts = self._parts()
-        if not parts:
-            return literal_rows(self.spark, [], self.schema)
-        oldest = self._scan(parts[:1], self.schema)
-        if len(parts) == 1:
-            return oldest
-        changes = self._scan(parts[1:], self.schema)
-        untouched = oldest.join(changes.select(*self.keys), self.keys, "left_anti")
-        if len(parts) > 2:
-            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_file"))
-            changes = (
-                changes.withColumn("_file", F.input_file_name())
-                .withColumn("_age", F.row_number().over(newest_first))
-                .where(F.col("_age") == 1)
-                .drop("_file", "_age")
-            )
-        return changes.unionByName(untouched)
+        return self._newest(self._parts())
+
+    def read_around(self, wanted: DataFrame) -> DataFrame:
+        """The rows of ``read`` that share a bucket with a row of ``wanted``."""
+        touched = [row[0] for row in wanted.select(self._bucket()).distinct().collect()]
+        return self._newest(self._parts(), F.col(_BUCKET).isin(touched))
 
     def upsert(self, rows: DataFrame, tag: str) -> bool:
-        """Insert or override rows, at most one per key; or return False if the tag was used."""
-        is_new = self.append(rows.select(*self.schema.names), tag)
-        oldest, *changes = self._parts()
+        """Insert or override rows, at most one per key; False if the last write had this tag."""
+        self._own_parts = parts = self._parts()
+        if parts and parts[-1].endswith(f"-{tag}"):
+            return False
+        parts.append(self._write_keyed(rows, _ADDED if parts else _WHOLE, tag))
+        oldest, *changes = parts
         if len(changes) >= _MERGE_AFTER_PARTS:
             changed_bytes = sum(files.total_bytes(self.spark, part) for part in changes)
             if 2 * changed_bytes >= files.total_bytes(self.spark, oldest):
-                self._write(self.read(), _WHOLE, tag)
-        return is_new
+                parts[:] = [self._write_keyed(self._newest(parts), _WHOLE, tag)]
+            else:
+                parts[1:] = [self._write_keyed(self._newest(changes), _CHANGES, tag)]
+        return True
+
+    def _parts(self, only_tag: str | None = None) -> list[str]:
+        return self._own_parts if self._own_parts and not only_tag else super()._parts(only_tag)
+
+    def _next_number(self) -> int:
+        self._number = self._number + 1 if self._number else super()._next_number()
+        return self._number
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.keys[0]), F.lit(self._buckets)).cast("int")
+
+    def _write_keyed(self, rows: DataFrame, kind: str, tag: str) -> str:
+        rows = rows.select(*self.schema.names)
+        if not self._buckets:
+            return self._write(rows, kind, tag)
+        dealt = rows.withColumn(_BUCKET, self._bucket()).hint("rebalance", _BUCKET)
+        return self._write(dealt, kind, tag, [_BUCKET])
+
+    def _newest(self, parts: list[str], condition: Column | bool = True) -> DataFrame:
+        if not parts:
+            return literal_rows(self.spark, [], self.schema)
+        reader = self.spark.read.schema(StructType([*self.schema]).add(_BUCKET, "integer"))
+        oldest, *later = (
+            reader.parquet(part).where(F.lit(condition)).drop(_BUCKET) for part in parts
+        )
+        if not later:
+            return oldest
+        numbered = (rows.withColumn("_write", F.lit(number)) for number, rows in enumerate(later))
+        changes = reduce(DataFrame.union, numbered)
+        untouched = oldest.join(changes.select(*self.keys), self.keys, "left_anti")
+        if len(later) > 1:
+            age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_write")))
+            changes = changes.withColumn("_age", age).where(F.col("_age") == 1)
+        return changes.drop("_write", "_age").unionByName(untouched)
+
+
+def remembered[T](spark: SparkSession, path: str, value: T) -> T:
+    """What a JSON file holds. If there is none yet, it is created with ``value``."""
+    if files.exists(spark, path):
+        return json.loads(files.read_bytes(spark, path))
+    files.write_bytes(spark, path, json.dumps(value).encode())
+    return value
 
 
 def write_report(spark: SparkSession, folder: str, **figures: object) -> None:

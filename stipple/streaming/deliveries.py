@@ -24,13 +24,13 @@ def stream_annotations(
 ) -> DataFrame:
     """Load XML files as they arrive, and keep the newest annotation of every picture."""
     job = StreamJob(spark, data_dir, job_folder(spark, "stream_annotations", out_dir), pace)
-    newest = KeyedTable(spark, f"{job.folder}/annotations", _PATH_KEY, _NEWEST_SCHEMA)
+    newest = job.keyed_table("annotations", _PATH_KEY, _NEWEST_SCHEMA)
     quarantine = OutputTable(spark, f"{job.folder}/annotation_rejects")
 
     def merge(batch: MicroBatch) -> None:
         quarantine.append(annotations.rejected_elements(batch.rows), batch.tag)
         arrived = annotations.accepted_elements(batch.rows).withColumn("n_elements", F.lit(1))
-        rivals = arrived.unionByName(batch.matching(newest.read(), _PATH_KEY))
+        rivals = arrived.unionByName(batch.matching(newest, _PATH_KEY))
         newest.upsert(annotations.newest_per_picture(rivals), batch.tag)
 
     elements = annotations.check_elements(job.source("annotation_files", spread_by="file_path"))

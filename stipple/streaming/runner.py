@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from stipple.cluster import cached, spread, task_count
+from stipple.cluster import cached, spread
+from stipple.operators.skew import narrowed_to
 from stipple.sources.outputs import KeyedTable
 from stipple.sources.tables import read_table, stream_table
 
@@ -25,7 +26,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-_MAX_BROADCAST_KEYS = 200_000
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 _settings_lock = threading.Lock()
 
@@ -36,11 +37,17 @@ class Pace:
 
     Without an ``interval`` such as "30 seconds", a job works off what has arrived and returns.
     With one it keeps running. ``max_files``, if given, limits a batch instead of ``max_bytes``.
+
+    The first start fixes two numbers for good. ``state_partitions`` is that of the state stores;
+    by default the session's shuffle partitions if they were set, or else its cores. ``buckets`` is
+    that of the parts of each table that batches look up; give it one per 100 MB of such a table.
     """
 
     interval: str | None = None
     max_bytes: int = 64 << 30
     max_files: int | None = None
+    state_partitions: int | None = None
+    buckets: int = 16
 
 
 class MicroBatch(NamedTuple):
@@ -50,25 +57,29 @@ class MicroBatch(NamedTuple):
     size: int
     tag: str
 
-    def matching(self, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The stored rows whose keys occur in this batch."""
-        touched = self.rows.select(*keys).distinct()
-        if self.size <= _MAX_BROADCAST_KEYS:
-            touched = F.broadcast(touched)
-        return stored.join(touched, list(keys), "left_semi")
+    def narrow(self, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """At least the rows of a table whose keys occur in this batch, found without a shuffle."""
+        return narrowed_to(table, self.rows, keys, self.size)
+
+    def matching(self, table: KeyedTable, keys: Sequence[str]) -> DataFrame:
+        """Exactly the rows whose keys occur in this batch, read from just their buckets."""
+        nearby = self.narrow(table.read_around(self.rows), keys)
+        return nearby.join(self.rows.select(*keys).distinct(), list(keys), "left_semi")
 
 
 @contextmanager
-def _defaults_set(spark: SparkSession, defaults: dict[str, str | int]) -> Iterator[None]:
-    with _settings_lock:
-        missing = [name for name in defaults if spark.conf.get(name, None) is None]
-        try:
-            for name in missing:
-                spark.conf.set(name, defaults[name])
-            yield
-        finally:
-            for name in missing:
+def _settings_applied(spark: SparkSession, settings: dict[str, str | int]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
                 spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def _tag(batch_number: int) -> str:
@@ -87,12 +98,10 @@ class StreamJob:
         self.data_dir = data_dir
         self.folder = folder
         self.pace = pace
-        self._backlog: list[DataFrame] = []
 
     def source(self, table: str, spread_by: str | None = None) -> DataFrame:
         """An input table as a stream; ``spread_by`` is a key for ``cluster.spread``."""
         backlog = read_table(self.spark, self.data_dir, table)
-        self._backlog.append(backlog)
         if self.pace.max_files:
             limit = {"maxFilesPerTrigger": self.pace.max_files}
         else:
@@ -100,14 +109,22 @@ class StreamJob:
         stream = stream_table(self.spark, self.data_dir, table, **limit)
         return spread(stream, spread_by, sized_like=backlog) if spread_by else stream
 
+    def keyed_table(self, name: str, keys: Sequence[str], schema: str) -> KeyedTable:
+        """An output table in which batches look up rows by the first of ``keys``."""
+        return KeyedTable(self.spark, f"{self.folder}/{name}", keys, schema, self.pace.buckets)
+
+    def _settings(self) -> dict[str, str | int]:
+        defaults = {**_STATE_SETTINGS, _PARTITIONS: self.spark.sparkContext.defaultParallelism}
+        settings = {name: self.spark.conf.get(name, None) or defaults[name] for name in defaults}
+        return {**settings, _PARTITIONS: self.pace.state_partitions or settings[_PARTITIONS]}
+
     def run(self, writer: DataStreamWriter) -> None:
         """Start the query, or restart it from its checkpoint, and wait until it ends."""
         interval = self.pace.interval
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = writer.trigger(**trigger).option("checkpointLocation", f"{self.folder}/checkpoint")
-        defaults = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": task_count(*self._backlog)}
         # A query copies the session's settings when it starts, so they can be put back at once.
-        with _defaults_set(self.spark, defaults):
+        with _settings_lock, _settings_applied(self.spark, self._settings()):
             query = writer.start()
         try:
             query.awaitTermination()

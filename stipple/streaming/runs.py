@@ -10,7 +10,6 @@ from stipple.functions.weights import weight_facts
 from stipple.operators import losses
 from stipple.operators.losses import CURVE_KEY
 from stipple.operators.registry import EPOCH_KEY
-from stipple.sources.outputs import KeyedTable
 from stipple.streaming.runner import MicroBatch, Pace, StreamJob
 
 
@@ -36,7 +35,7 @@ def stream_best_checkpoints(
     sums = f"phase string, scale int, sums {means.SUMS_TYPE}"
     weights = "weights array<float>"
     loss_sums, epoch_weights, best = (
-        KeyedTable(spark, f"{job.folder}/{name}", key, f"run_id string, epoch int, {columns}")
+        job.keyed_table(name, key, f"run_id string, epoch int, {columns}")
         for name, key, columns in (
             ("loss_sums", [*EPOCH_KEY, "scale"], sums),
             ("epoch_weights", EPOCH_KEY, weights),
@@ -47,9 +46,7 @@ def stream_best_checkpoints(
     def choose_again(batch: MicroBatch) -> None:
         loss_sums.upsert(batch.rows.where(F.col("sums").isNotNull()), batch.tag)
         epoch_weights.upsert(batch.rows.where(F.col("weights").isNotNull()), batch.tag)
-        summed, saved = (
-            batch.matching(table.read(), ["run_id"]) for table in (loss_sums, epoch_weights)
-        )
+        summed, saved = (batch.matching(table, ["run_id"]) for table in (loss_sums, epoch_weights))
         validated = losses.epochs_of(summed)
         chosen = losses.best_epoch(validated.join(saved, list(EPOCH_KEY), "left_semi"))
         chosen = chosen.withColumnsRenamed({"best_epoch": "epoch", "best_loss": "valid_loss"})

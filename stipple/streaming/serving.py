@@ -11,7 +11,6 @@ from stipple.functions.times import utc_date
 from stipple.operators import accuracy, monitoring, scoring
 from stipple.operators.registry import VERSION_KEY
 from stipple.plans import inputs
-from stipple.sources.outputs import KeyedTable
 from stipple.sources.tables import read_table
 from stipple.streaming.runner import MicroBatch, Pace, StreamJob
 
@@ -74,15 +73,16 @@ def stream_model_errors(
 ) -> DataFrame:
     """Keep each model version's daily error current as its outputs arrive.
 
-    Annotations are joined per micro-batch, where one that is scored very often can be salted.
+    Each micro-batch checks and joins only the annotations it names, and salts any hot one.
     """
     job = StreamJob(spark, data_dir, job_folder(spark, "stream_model_errors", out_dir), pace)
     annotations = read_table(spark, data_dir, "face_annotations")
-    days = KeyedTable(spark, f"{job.folder}/daily_errors", _DAY_KEY, _DAY_SCHEMA)
+    days = job.keyed_table("daily_errors", _DAY_KEY, _DAY_SCHEMA)
 
     def add_to_days(batch: MicroBatch) -> None:
-        added = accuracy.logged_error_sums(batch.rows, annotations, _DAY_KEY).drop("distance")
-        terms = added.unionByName(batch.matching(days.read(), _DAY_KEY))
+        wanted = batch.narrow(annotations, ["annotation_id"])
+        added = accuracy.logged_error_sums(batch.rows, wanted, _DAY_KEY).drop("distance")
+        terms = added.unionByName(batch.matching(days, _DAY_KEY))
         totals = terms.groupBy(*_DAY_KEY).agg(*(F.sum(name).alias(name) for name in _DAY_SUMS))
         days.upsert(totals, batch.tag)
 

@@ -8,12 +8,20 @@ from pyspark.sql import functions as F
 from stipple import __main__ as command_line
 from stipple import cluster
 from stipple.plans import sampling, tracking
-from stipple.sources import files
+from stipple.sources import files, outputs
 from stipple.sources.outputs import KeyedTable, OutputTable
-from stipple.streaming.runner import Pace
+from stipple.streaming.runner import MicroBatch, Pace
 from tests import odd_tables
 from tests.odd_tables import at
-from tests.support import assert_rows, deliver, rows_of, write_tables, written
+from tests.support import (
+    assert_rows,
+    deliver,
+    rows_of,
+    scanned_rows,
+    shuffled_rows,
+    write_tables,
+    written,
+)
 
 
 def ids(table: OutputTable) -> list[int]:
@@ -57,6 +65,28 @@ def test_upserts_stay_right_across_a_merge(spark, tmp_path):
     assert len(table.read().inputFiles()) < 16
 
 
+def test_small_changes_to_a_large_table_are_merged_with_each_other(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(outputs, "_MERGE_AFTER_PARTS", 3)
+    arguments = spark, str(tmp_path), ["id"], "id bigint, value bigint"
+    table = KeyedTable(*arguments, buckets=2)
+    table.upsert(spark.range(20_000).withColumn("value", F.xxhash64("id")), "first")
+    for number in range(7):
+        table.upsert(spark.range(number, 7).withColumn("value", F.col("id") * number), f"b{number}")
+    reopened = KeyedTable(*arguments).read()
+    assert sorted(reopened.where("id < 7").collect()) == [(n, n * n) for n in range(7)]
+    folders = {file.split("/")[-3] for file in reopened.inputFiles()}
+    assert reopened.count() == 20_000 and "000000001-whole-first" in folders and len(folders) <= 3
+
+
+def test_a_small_batch_reads_and_shuffles_little_of_a_keyed_table(spark, tmp_path):
+    arguments = spark, str(tmp_path), ["id"], "id bigint, value bigint"
+    KeyedTable(*arguments, 50).upsert(spark.range(10_000).withColumn("value", -F.col("id")), "all")
+    reopened_with_another_count = KeyedTable(*arguments, buckets=7)
+    found = MicroBatch(spark.range(5, 7), 2, "next").matching(reopened_with_another_count, ["id"])
+    assert sorted(found.collect()) == [(5, -5), (6, -6)]
+    assert 2 <= scanned_rows(found, "value") < 600 and shuffled_rows(found, "value") <= 2
+
+
 def test_reruns_append_nothing_twice(spark, odd_dir, tmp_path):
     jobs = {
         tracking.log_run_metrics: "run_metrics",
@@ -101,6 +131,15 @@ def test_the_command_line_runs_a_job_with_its_options(spark, odd_dir, tmp_path,
     result = str(tmp_path / "result")
     command_line.main(["run_leaderboard", odd_dir, "--places", "1", "--result", result])
     assert sorted(row.run_id for row in spark.read.parquet(result).collect()) == ["Ties", "digits"]
-    parser = command_line.parser()
-    assert parser.parse_args(["stream_metrics", "x", "--interval", "1 hour"]).pace == Pace("1 hour")
-    assert "split_annotations" in parser.format_help()
+    assert "split_annotations" in command_line.parser().format_help()
+
+
+def test_the_command_line_sets_the_pace_of_a_stream(spark, monkeypatch):
+    def job(spark, data_dir: str, pace: Pace = Pace()):
+        """Checks what it is given."""
+        assert pace == Pace("1 hour", state_partitions=3)
+        return spark.range(0)
+
+    monkeypatch.setattr(command_line, "build_session", lambda name: spark)
+    monkeypatch.setattr(command_line, "JOBS", {"job": job})
+    command_line.main(["job", "x", "--interval", "1 hour", "--state-partitions", "3"])

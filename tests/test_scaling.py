@@ -58,6 +58,14 @@ def test_only_a_lookup_of_checked_size_is_broadcast(spark, skewed):
     assert not cluster.fits_broadcast(unknown_size)
 
 
+def test_a_table_is_narrowed_without_a_shuffle_unless_the_keys_are_too_many(spark, skewed):
+    wanted = spark.range(1, 4).toDF("key")
+    narrowed = skew.narrowed_to(skewed, wanted, ["key"], 3)
+    assert same_rows(narrowed, skewed.where("key BETWEEN 1 AND 3"))
+    assert "hashpartitioning" not in plan_of(narrowed)
+    assert skew.narrowed_to(skewed, wanted, ["key"], skew.MAX_WANTED_KEYS + 1) is skewed
+
+
 @pytest.mark.parametrize("include_current, backwards", [(True, False), (False, True)])
 def test_accumulating_in_blocks_equals_one_window(skewed, include_current, backwards):
     rows = skewed.fillna(-1)

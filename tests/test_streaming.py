@@ -196,3 +196,10 @@ def test_a_stream_leaves_the_session_settings_alone(spark, odd_dir):
     before = spark.conf.getAll
     serving.stream_metrics(spark, odd_dir)
     assert spark.conf.getAll == before
+
+
+def test_the_number_of_state_partitions_is_a_parameter(spark, odd_dir, tmp_path):
+    before = spark.conf.getAll
+    serving.stream_metrics(spark, odd_dir, str(tmp_path), Pace(state_partitions=3))
+    stores = {path.name for path in (tmp_path / "checkpoint/state/0").glob("[0-9]*")}
+    assert stores == {"0", "1", "2"} and spark.conf.getAll == before
