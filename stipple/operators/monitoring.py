@@ -13,7 +13,6 @@ from stipple.constants import INPUT_TOKENS, OUTPUT_TOKENS
 from stipple.functions import times
 from stipple.functions.numbers import or_zero
 from stipple.functions.quantiles import tail_quantiles
-from stipple.functions.text import fixed_point
 from stipple.operators.ordered import accumulate, range_blocks, running_count
 from stipple.operators.registry import VERSION_KEY
 from stipple.operators.skew import drop_copies
@@ -132,7 +131,8 @@ def exposition_lines(metrics: DataFrame) -> DataFrame:
 
 def request_report_lines(outcomes: DataFrame) -> DataFrame:
     """The line that a scoring process prints after each request that has a throughput."""
-    line = F.format_string("Throughput: %s images/sec", fixed_point("throughput", 2))
+    rounded = F.expr("format_number(throughput, '0.00')")
+    line = F.format_string("Throughput: %s images/sec", rounded)
     return outcomes.where(F.col("throughput").isNotNull()).select("request_id", line.alias("line"))
 
 

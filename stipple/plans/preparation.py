@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stipple.cluster import job_folder
-from stipple.constants import BATCH_SIZES, FRAME_SIZE, NUM_POINTS, PICTURE_ROOT, SEED, TRAIN
+from stipple.constants import BATCH_SIZES, FRAME_SIZE, PICTURE_ROOT, SEED, TRAIN
 from stipple.functions import raster
 from stipple.operators import batching, pixels, samples
 from stipple.operators.annotations import DELIVERED_KEY, STORED_KEY, with_geometry
@@ -92,16 +92,23 @@ def batch_shapes(
 
 
 def _report_splits(written: DataFrame, folder: str) -> None:
-    splits = {}
-    for split in batching.split_counts(written).collect():
-        first_batch = min(split.batch_size, split.n_rows)
-        splits[split.split] = {
-            "samples": split.n_rows,
-            "batches": split.n_steps,
-            "last_batch_size": split.last_batch_size,
-            "pictures_shape": [first_batch, 1, FRAME_SIZE, FRAME_SIZE],
-            "targets_shape": [first_batch, NUM_POINTS, 2],
+    """Report each split's size and the dimensions of its first batch, as they were written."""
+    is_first = F.col("step") == 1
+    sizes = F.col("height"), F.col("width"), F.array_size("target")
+    first_batches = written.where(is_first).groupBy("split").agg(F.count("*"), *map(F.max, sizes))
+    shapes = {
+        split: {"pictures_shape": [count, 1, height, width], "targets_shape": [count, values // 2, 2]}
+        for split, count, height, width, values in first_batches.collect()
+    }
+    splits = {
+        row.split: {
+            "samples": row.n_rows,
+            "batches": row.n_steps,
+            "last_batch_size": row.last_batch_size,
+            **shapes.get(row.split, {}),
         }
+        for row in batching.split_counts(written).collect()
+    }
     write_report(written.sparkSession, folder, **splits)
 
 
@@ -123,20 +130,22 @@ def preprocess_deliveries(
     pictures, _ = store_pictures(image_files, folder)
 
     decoded = pictures.select("image_path", F.lit(True).alias("readable"))
-    flagged = look_up(annotations, decoded, "image_path", key, "left").fillna({"readable": False})
-    carried = ("image_path", "box", "coordinates")
-    lent = samples.substitute_unreadable(
-        batching.split_rows(flagged, key, seed=seed), F.col("readable"), key, carried, ["split"]
-    )
+    flagged = look_up(annotations.select(*key, "image_path"), decoded, "image_path", key, "left")
+    split = batching.split_rows(flagged.fillna({"readable": False}), key, seed=seed)
+    lent = samples.substitute_unreadable(split, F.col("readable"), key, ["image_path"], ["split"])
     own = (*key, "image_path", "readable", "split")
     chosen = OutputTable(spark, f"{folder}/chosen").replace(lent.select(*own, "source"))
 
+    # Rows are substituted and numbered as bare keys. Only then do they fetch their geometry.
     has_source = F.col("source").isNotNull()
     sources = chosen.where(has_source).withColumnRenamed("image_path", "own_path")
-    sources = sources.select("*", *(f"source.{name}" for name in carried)).drop("source")
     batched = batching.assign_batches(sources, key, batching.batch_size_of_split(), ["split"], seed)
+    source = F.struct(*key, "image_path").alias("source")
+    geometry = annotations.select(source, "image_path", "box", "coordinates")
+    placed = look_up(batched, geometry, "source", key).drop("source")
     outputs = [pixels.SIZE, pixels.PIXELS, pixels.MEAN_LEVEL]
-    pictured = samples.with_pictures(batched, pictures, key, census=sources)
+    census = sources.select("source.image_path")
+    pictured = samples.with_pictures(placed, pictures, key, census=census)
     prepared = samples.prepare_samples(pictured, outputs, augment=True, key=key, seed=seed)
     prepared = prepared.withColumnsRenamed({"image_path": "sample_path", "own_path": "image_path"})
     written = OutputTable(spark, f"{folder}/samples").replace(prepared, partition_by=["split"])

@@ -15,6 +15,11 @@ def _ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.annotations(spark, data_dir).select(*STORED_KEY)
 
 
+def _written_ids(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """The ids as a table, for jobs that read them several times but should check them only once."""
+    return OutputTable(spark, f"{folder}/valid_ids").replace(_ids(spark, data_dir))
+
+
 def split_annotations(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = SEED
 ) -> DataFrame:
@@ -42,10 +47,15 @@ def draw_augmentation(
 
 
 def assign_batches(
-    spark: SparkSession, data_dir: str, epochs: int = NUM_EPOCHS, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    epochs: int = NUM_EPOCHS,
+    seed: int = SEED,
 ) -> DataFrame:
     """Shuffle each split anew in every epoch and cut it into numbered batches."""
-    split = batching.split_rows(_ids(spark, data_dir), STORED_KEY, seed=seed)
+    ids = _written_ids(spark, data_dir, job_folder(spark, "assign_batches", out_dir))
+    split = batching.split_rows(ids, STORED_KEY, seed=seed)
     visits = batching.for_epochs(split, epochs)
     batch_size = batching.batch_size_of_split()
     assigned = batching.assign_batches(visits, STORED_KEY, batch_size, ["epoch", "split"], seed)
@@ -60,7 +70,5 @@ def draw_batches(
     seed: int = SEED,
 ) -> DataFrame:
     """Draw each step's batch independently, so an epoch repeats some samples and misses others."""
-    # The ids are counted, numbered and joined, and should be checked for validity only once.
-    table = OutputTable(spark, f"{job_folder(spark, 'draw_batches', out_dir)}/valid_ids")
-    ids = table.replace(_ids(spark, data_dir))
+    ids = _written_ids(spark, data_dir, job_folder(spark, "draw_batches", out_dir))
     return batching.draw_batches(ids, STORED_KEY, epochs=epochs, seed=seed)

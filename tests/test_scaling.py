@@ -9,7 +9,16 @@ from pyspark.sql import functions as F
 
 from stipple import cluster
 from stipple.operators import ordered, skew, vectors
-from stipple.plans import inputs, logged_outputs, pictures, points, scoring, service, tracking
+from stipple.plans import (
+    inputs,
+    logged_outputs,
+    pictures,
+    points,
+    sampling,
+    scoring,
+    service,
+    tracking,
+)
 from stipple.sources.tables import read_table
 
 N = 30_000
@@ -124,6 +133,7 @@ def test_task_counts_follow_the_input(spark):
         (logged_outputs.point_errors, 0),
         (tracking.running_loss, 0),
         (service.failure_streaks, 0),
+        (service.request_report_lines, 0),
         (pictures.resize_crops, 1),
         (scoring.evaluate_under_rotation, 1),
         (scoring.compare_model_versions, 1),
@@ -149,7 +159,12 @@ def test_top_rows_are_limited_before_the_shuffle(spark, sample_dir):
     assert re.search("WindowGroupLimit.*Partial", plan)
 
 
-def test_pictures_are_scanned_once(spark, sample_dir):
+def test_batches_are_assigned_without_scanning_the_annotations_again(spark, sample_dir):
+    assert all("valid_ids" in file for file in sampling.assign_batches(spark, sample_dir).inputFiles())
+
+
+def test_pictures_are_scanned_once_and_never_sorted(spark, sample_dir):
     plan = plan_of(inputs.pictured_annotations(spark, sample_dir))
     assert len(re.findall(r"FileScan parquet \[[^\]]*pixels", plan)) == 1
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
     assert cluster.input_bytes(read_table(spark, sample_dir, "face_images")) > 0
