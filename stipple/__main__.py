@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 
 from stipple.jobs import JOBS
 from stipple.session import build_session
+from stipple.sources.tables import with_outputs
 from stipple.streaming.runner import Pace
 
 _PACE_OPTIONS = ("interval", "state_partitions", "buckets")
@@ -15,6 +16,8 @@ _PACE_OPTIONS = ("interval", "state_partitions", "buckets")
 def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     """One option for each parameter of the job after ``spark`` and ``data_dir``."""
     command.add_argument("data_dir", help="the folder that holds the input tables")
+    hint = "the output folder of an earlier job to build on; may be repeated, oldest first"
+    command.add_argument("--after", action="append", default=[], metavar="OUT_DIR", help=hint)
     command.add_argument("--result", help="a new folder for the result; else its head is shown")
     for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
         option = f"--{name.replace('_', '-')}"
@@ -46,6 +49,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(parser().parse_args(arguments))
     name = options.pop("job")
     result_dir = options.pop("result")
+    options["data_dir"] = with_outputs(options["data_dir"], *options.pop("after"))
     if "interval" in options:
         options["pace"] = Pace(**{field: options.pop(field) for field in _PACE_OPTIONS})
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")

@@ -133,3 +133,9 @@ def mean_point(points: Column) -> Point:
         return F.try_divide(total, F.array_size(points))
 
     return Point(mean_along(0), mean_along(1))
+
+
+def mean_gap(points: Column, others: Column) -> Column:
+    """The mean distance between the corresponding points of two arrays of [x, y]."""
+    gaps = F.zip_with(points, others, lambda a, b: F.hypot(a[0] - b[0], a[1] - b[1]))
+    return F.try_divide(F.aggregate(gaps, F.lit(0.0), lambda a, b: a + b), F.array_size(points))

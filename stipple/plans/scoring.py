@@ -23,6 +23,7 @@ from stipple.models.exported import exported_network
 from stipple.operators import accuracy, batching, monitoring, pixels, samples, scoring
 from stipple.operators.annotations import STORED_KEY
 from stipple.operators.geometry import for_angles
+from stipple.operators.skew import narrowed_to
 from stipple.plans import inputs
 from stipple.sources import files
 from stipple.sources.literals import literal_rows
@@ -238,3 +239,46 @@ def preview_validation_batch(
     sample = (*STORED_KEY, "image_path", *batching.DRAW_COLUMNS)
     errors = accuracy.with_sample_errors(scoring.score_samples(batch, model, pixels.AUGMENT))
     return errors.select(*sample, accuracy.mse(), accuracy.mean_distance())
+
+
+def review_validation_split(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    name: str = SERVED_NAME,
+    version: int = SERVED_VERSION,
+    seed: int = SEED,
+) -> DataFrame:
+    """Check a model on the whole validation split, augmented and in shuffled batches.
+
+    Writes the ``overlays`` with their step and slot. Returns every sample with its split, and for
+    held-out ones their draws and their true and predicted points in frame pixels.
+    """
+    model = inputs.best_model(spark, data_dir, name, version)
+    folder, started = job_folder(spark, "review_validation_split", out_dir), time.monotonic()
+    images = read_table(spark, data_dir, "face_images")
+    usable = samples.usable_annotations(inputs.annotations(spark, data_dir), images)
+    split = batching.split_rows(usable, STORED_KEY, seed=seed)
+    split = OutputTable(spark, f"{folder}/usable").replace(split, partition_by=["split"])
+    held_out = split.where(F.col("split") == VALID)
+    size = held_out.count()
+
+    batched = batching.assign_batches(held_out, STORED_KEY, BATCH_SIZES[VALID], seed=seed)
+    wanted = narrowed_to(images, held_out, ["image_path"], size)
+    pictured = samples.with_pictures(batched, wanted, census=held_out)
+    drawn = batching.draw_augmentation(pictured, STORED_KEY, seed)
+    overlays = scoring.render_overlays(drawn, model, pixels.AUGMENT)
+    overlays = OutputTable(spark, f"{folder}/overlays").replace(overlays)
+    write_report(spark, folder, validation_samples=size, elapsed_seconds=time.monotonic() - started)
+
+    in_frame = {
+        f"{kind}_points": points.unflatten_points(F.col(centred), points.to_frame_pixels)
+        for kind, centred in (("true", "target"), ("pred", "raw_output"))
+    }
+    sample = (*STORED_KEY, "image_path", "split")
+    distance = points.mean_gap(*map(F.col, in_frame)).alias("mean_distance")
+    reviewed = overlays.withColumns(in_frame).select(
+        *sample, "step", "slot", *batching.DRAW_COLUMNS, *in_frame, distance, "n_green", "n_red"
+    )
+    others = split.where(F.col("split") != VALID).select(*sample)
+    return reviewed.unionByName(others, allowMissingColumns=True)

@@ -6,13 +6,23 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def literal_rows(
-    spark: SparkSession, rows: list[tuple | dict], schema: StructType | str
-) -> DataFrame:
-    """A few rows as a DataFrame that Spark can use without starting Python workers.
+def _as_struct(schema: StructType | str) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
+def literal_table(rows: list[tuple | dict], schema: StructType | str) -> pa.Table:
+    """A few rows in Arrow form.
 
     A row is a tuple in the schema's order, or a dict in which absent columns are null.
     """
-    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    struct = _as_struct(schema)
     records = [row if isinstance(row, dict) else dict(zip(struct.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return pa.Table.from_pylist(records, to_arrow_schema(struct))
+
+
+def literal_rows(
+    spark: SparkSession, rows: list[tuple | dict], schema: StructType | str
+) -> DataFrame:
+    """A ``literal_table`` as a DataFrame that Spark can use without starting Python workers."""
+    struct = _as_struct(schema)
+    return spark.createDataFrame(literal_table(rows, struct), struct)

@@ -6,15 +6,21 @@ reader sees a table as it was before or after a write, never in between. Nothing
 A table takes one writer at a time.
 """
 
+import hashlib
+import io
 import json
 import logging
 from collections.abc import Callable, Sequence
 from functools import reduce
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from stipple.cluster import input_bytes
 from stipple.sources import files
 from stipple.sources.literals import literal_rows
 
@@ -36,21 +42,21 @@ _WRITE_OPTIONS = {
 
 log = logging.getLogger("stipple")
 
+# A few rows that are at hand in Arrow form are written as Parquet without starting a job.
+type Rows = DataFrame | pa.Table
+
+
+def _schema_of(rows: Rows) -> StructType:
+    return rows.schema if isinstance(rows, DataFrame) else from_arrow_schema(rows.schema)
+
 
 class OutputTable:
     """A folder of writes. The table is its last whole version plus the rows added since."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        file_format: str = "parquet",
-        write_options: dict[str, str] | None = None,
-    ):
+    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
         self.spark = spark
         self.path = path
         self.file_format = file_format
-        self._write_options = {**_WRITE_OPTIONS[file_format], **(write_options or {})}
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -64,10 +70,10 @@ class OutputTable:
         """The rows that were appended under a tag."""
         return self._scan(self._parts(tag))
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def replace(self, rows: Rows, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole table and return them as read back, with their lineage cut."""
         part = self._write(rows, _WHOLE, partition_by=partition_by)
-        return self._scan([part], rows.schema)
+        return self._scan([part], _schema_of(rows))
 
     def build_once(
         self, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()
@@ -75,7 +81,7 @@ class OutputTable:
         """The table as an earlier attempt left it, or else ``build()`` written as the table."""
         return self.read() if self.exists() else self.replace(build(), partition_by)
 
-    def append(self, rows: DataFrame, tag: str) -> bool:
+    def append(self, rows: Rows, tag: str) -> bool:
         """Add rows; or return False if a write with this tag, such as a replay, has finished."""
         is_new = not self._parts(tag)
         if is_new:
@@ -109,12 +115,16 @@ class OutputTable:
         return max((int(name[:9]) for name in self._folder_names()), default=0) + 1
 
     def _write(
-        self, rows: DataFrame, kind: str, tag: str = "rows", partition_by: Sequence[str] = ()
+        self, rows: Rows, kind: str, tag: str = "rows", partition_by: Sequence[str] = ()
     ) -> str:
         part = f"{self.path}/{self._next_number():09d}-{kind}-{tag}"
-        writer = rows.write.format(self.file_format).options(**self._write_options)
-        writer.partitionBy(*partition_by).mode("errorifexists").save(part)
-        files.write_bytes(self.spark, f"{part}/{_MARKER}", rows.schema.json().encode())
+        if isinstance(rows, DataFrame):
+            writer = rows.write.format(self.file_format).options(**_WRITE_OPTIONS[self.file_format])
+            writer.partitionBy(*partition_by).mode("errorifexists").save(part)
+        else:
+            pq.write_table(rows, content := io.BytesIO())
+            files.write_bytes(self.spark, f"{part}/rows.parquet", content.getvalue())
+        files.write_bytes(self.spark, f"{part}/{_MARKER}", _schema_of(rows).json().encode())
         return part
 
     def _scan(self, parts: list[str], schema: StructType | None = None) -> DataFrame:
@@ -219,6 +229,14 @@ def remembered[T](spark: SparkSession, path: str, value: T) -> T:
     return value
 
 
+def insist_on_same_input(path: str, *inputs: DataFrame) -> None:
+    """Note at ``path`` which files a resumable job reads, and refuse others when it resumes."""
+    names = "\n".join(sorted(name for rows in inputs for name in rows.inputFiles()))
+    found = {"files": hashlib.sha256(names.encode()).hexdigest(), "bytes": input_bytes(*inputs)}
+    if remembered(inputs[0].sparkSession, path, found) != found:
+        raise ValueError(f"{path} belongs to a job on other input; give this one a new folder")
+
+
 def write_report(spark: SparkSession, folder: str, **figures: object) -> None:
     """Log a job's key figures and keep them as the next JSON file in ``<folder>/reports``."""
     text = json.dumps(figures)

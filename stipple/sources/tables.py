@@ -1,15 +1,15 @@
 """The input tables, read as batches or streams with declared schemas.
 
 A table named ``t`` is the Parquet file or folder ``<data_dir>/t.parquet``. Jobs never change it.
-To build on what earlier jobs wrote, list their output folders after it, oldest first and separated
-by commas: with ``"/data,/runs/a"``, a scoring job finds the model that run ``a`` registered.
+To build on what earlier jobs wrote, pass ``with_outputs("/data", "/runs/a")`` as the folder: a
+scoring job then finds the model that run ``a`` registered.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stipple.sources import files
 from stipple.sources.literals import literal_rows
-from stipple.sources.outputs import OutputTable
+from stipple.sources.outputs import KeyedTable, OutputTable, read_report, write_report
 
 SCHEMAS = {
     "annotation_files": "file_path string, modified_at timestamp, xml_text string",
@@ -46,39 +46,67 @@ SCHEMAS = {
     ),
 }
 
-# The output tables that carry on an input table. Logs gain their rows; the others are replaced.
-_WRITTEN_AS = {
-    "face_annotations": "face_annotations",
-    "model_versions": "model_versions",
-    "step_log": "step_log",
-    "epoch_weights": "checkpoints",
+# For an input table: the output tables that carry it on, and the key by which their rows are added
+# to it or replace its own. Without a key they replace the whole table.
+_CARRIED_ON_BY = {
+    "face_annotations": (["face_annotations"], None),
+    "face_images": (["pictures"], ["image_path"]),
+    "model_versions": (["model_versions"], None),
+    "training_runs": (["training_runs"], ["run_id"]),
+    "step_log": (["step_log"], ["run_id", "epoch", "phase", "step"]),
+    "epoch_weights": (["checkpoints", "epoch_weights"], ["run_id", "epoch"]),
 }
-_LOG_KEYS = {"step_log": ["run_id", "epoch", "phase", "step"], "epoch_weights": ["run_id", "epoch"]}
 
 
-def _with_output(table: DataFrame, name: str, out_dir: str) -> DataFrame:
-    """An input table as the job that wrote ``out_dir`` has left it."""
-    output = OutputTable(table.sparkSession, f"{out_dir}/{_WRITTEN_AS.get(name)}")
-    if name not in _WRITTEN_AS or not output.exists():
-        return table
-    if name not in _LOG_KEYS:
-        return output.read().select(*table.columns)
-    longer = table.unionByName(output.read(), allowMissingColumns=True)
-    return longer.select(*table.columns).dropDuplicates(_LOG_KEYS[name])
+class _Layered(str):
+    """The path of a data folder, with the output folders that are laid over it."""
+
+    out_dirs: tuple[str, ...] = ()
+
+
+def with_outputs(data_dir: str, *out_dirs: str) -> str:
+    """A data folder as the jobs that wrote ``out_dirs``, oldest first, have left it."""
+    layered = _Layered(data_dir)
+    layered.out_dirs = (*getattr(data_dir, "out_dirs", ()), *map(str, out_dirs))
+    return layered
+
+
+def publish(spark: SparkSession, out_dir: str, subfolder: str) -> None:
+    """In one step, add all the tables in a subfolder to those of their output folder."""
+    write_report(spark, f"{out_dir}/published", subfolder=subfolder)
+
+
+def published(spark: SparkSession, out_dir: str) -> str:
+    """The subfolder that was last published, or else the output folder itself."""
+    report = read_report(spark, f"{out_dir}/published")
+    return f"{out_dir}/{report['subfolder']}" if report else out_dir
+
+
+def _with_output(table: DataFrame, name: str, folder: str) -> DataFrame:
+    spark, (outputs, key) = table.sparkSession, _CARRIED_ON_BY.get(name, ((), None))
+    for path in (f"{folder}/{output}" for output in outputs):
+        is_upserted = name == "face_images"
+        own = KeyedTable(spark, path, key, table.schema) if is_upserted else OutputTable(spark, path)
+        if own.exists():
+            rows = own.read()
+            if key:
+                rows = table.join(rows, key, "left_anti").unionByName(rows, allowMissingColumns=True)
+            table = rows.select(*table.columns)
+    return table
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan a whole input table."""
-    folder, *out_dirs = str(data_dir).split(",")
-    table = spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
-    for out_dir in out_dirs:
-        table = _with_output(table, name, out_dir)
+    table = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    for out_dir in getattr(data_dir, "out_dirs", ()):
+        for folder in dict.fromkeys([published(spark, out_dir), out_dir]):
+            table = _with_output(table, name, folder)
     return table
 
 
 def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan a table that a folder need not have; no rows if it does not."""
-    if files.exists(spark, f"{str(data_dir).split(',')[0]}/{name}.parquet"):
+    if files.exists(spark, f"{data_dir}/{name}.parquet"):
         return read_table(spark, data_dir, name)
     return literal_rows(spark, [], SCHEMAS[name])
 
@@ -86,5 +114,5 @@ def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFr
 def stream_table(spark: SparkSession, data_dir: str, name: str, **options: int) -> DataFrame:
     """Follow an input table as files are added; ``options`` go to Spark's file source."""
     # The source refuses a plain file, but takes a pattern whether it matches a file or a folder.
-    pattern = f"{str(data_dir).split(',')[0]}/{{{name}.parquet}}"
+    pattern = f"{data_dir}/{{{name}.parquet}}"
     return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(pattern)

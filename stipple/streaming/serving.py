@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stipple.cluster import job_folder
-from stipple.constants import SERVED_NAME, SERVED_VERSION
+from stipple.constants import CANDIDATE_NAME, CANDIDATE_VERSION, SERVED_NAME, SERVED_VERSION
 from stipple.functions.numbers import or_zero
-from stipple.functions.points import first_point, flatten_points, mean_point
+from stipple.functions.points import first_point, flatten_points, mean_gap, mean_point
 from stipple.functions.times import utc_date
 from stipple.operators import accuracy, monitoring, scoring
 from stipple.operators.registry import VERSION_KEY
@@ -49,6 +49,43 @@ def stream_predictions(
     )
 
 
+def stream_shadow_predictions(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    pace: Pace = Pace(),
+    name: str = SERVED_NAME,
+    version: int = SERVED_VERSION,
+    candidate_name: str = CANDIDATE_NAME,
+    candidate_version: int = CANDIDATE_VERSION,
+) -> DataFrame:
+    """Answer arriving uploads with a candidate beside the served model, and measure their gap.
+
+    One JSON record per upload and model is appended to ``responses``. A model that does not load
+    fails its own answers and no others.
+    """
+    job = StreamJob(spark, data_dir, job_folder(spark, "stream_shadow_predictions", out_dir), pace)
+    versions = {"served": (name, version), "candidate": (candidate_name, candidate_version)}
+    models = {
+        role: inputs.if_available(inputs.registered_model, spark, data_dir, *which)
+        for role, which in versions.items()
+    }
+    upload = ["upload_id", "filename"]
+    answers = scoring.answer_uploads(scoring.distinct_uploads(job.source("uploads")), models)
+    records = answers.unpivot(upload, list(models), "model", "of").select(*upload, "model", "of.*")
+    path = f"{job.folder}/responses"
+    job.run(records.writeStream.format("json").option("path", path))
+
+    points_of = {role: F.when(F.col("model") == role, F.col("landmarks")) for role in models}
+    written = spark.read.schema(records.schema).json(path).groupBy(*upload)
+    return written.agg(*(F.first(own, True).alias(role) for role, own in points_of.items())).select(
+        *upload,
+        *(monitoring.request_status(F.isnotnull(role)).alias(f"{role}_status") for role in models),
+        *mean_point(F.col("candidate")).named("mean"),
+        mean_gap(*map(F.col, models)).alias("mean_gap"),
+    )
+
+
 def stream_metrics(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:

@@ -14,7 +14,7 @@ from stipple.sources import folders
 from stipple.sources.literals import literal_rows
 from stipple.sources.outputs import OutputTable
 from stipple.sources.picture_files import decode_pictures
-from stipple.sources.tables import SCHEMAS, read_table
+from stipple.sources.tables import SCHEMAS, read_table, with_outputs
 from tests import by_hand
 from tests.odd_tables import at, box, document, element, levels, points, smooth
 from tests.support import (
@@ -282,3 +282,29 @@ def test_a_folder_of_files_reads_like_the_tables(spark, tmp_path):
     ]
     uploads = folders.uploads(spark, str(folder / "r&d 100%"))
     assert [row.filename for row in uploads.collect()] == ["a+b.png"]
+
+
+def test_ingest_deliveries(spark, data_dir):
+    wanted = by_hand.merged_annotations(spark, data_dir)
+    for row in wanted:
+        sample = row.pop("sample")
+        row.update(mean_level=sample and sample.frame.mean(), target=sample and sample.target)
+    rows = rows_of(ingest.ingest_deliveries(spark, data_dir))
+    assert_rows(rows, wanted, ["image_path", "row_no"], 1e-6)
+    assert len({row["annotation_id"] for row in rows}) == len(rows)
+
+
+def test_an_intake_shows_both_tables_or_neither(spark, odd_dir, tmp_path, monkeypatch):
+    def seen(*out_dirs) -> list[list]:
+        names = ("face_annotations", "face_images")
+        tables = (read_table(spark, with_outputs(odd_dir, *out_dirs), name) for name in names)
+        return [sorted(rows.select(F.to_json(F.struct("*"))).collect()) for rows in tables]
+
+    first, again = str(tmp_path / "first"), str(tmp_path / "again")
+    with monkeypatch.context() as patch, pytest.raises(NameError):
+        patch.delattr(ingest, "store_pictures")
+        ingest.take_in_deliveries(spark, odd_dir, first)
+    assert seen(first) == seen()
+    ingest.take_in_deliveries(spark, odd_dir, first)
+    ingest.take_in_deliveries(spark, with_outputs(odd_dir, first), again)
+    assert seen(first, again) == seen(first) != seen()

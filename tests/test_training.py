@@ -3,17 +3,26 @@
 import numpy as np
 import pytest
 
+from stipple.models.adam import Adam
 from stipple.models.linear import LinearNetwork
-from stipple.operators.annotations import STORED_KEY
 from stipple.operators.batching import split_rows
-from stipple.operators.training import Settings
-from stipple.plans import end_to_end, inputs, sampling, training
+from stipple.operators.training import Settings, train_shards
+from stipple.plans import end_to_end, ingest, inputs, sampling, tracking, training
 from stipple.plans.training_run import TrainingRun
 from stipple.sources.arrays import EpochFiles
-from stipple.sources.tables import read_table
+from stipple.sources.tables import read_table, with_outputs
+from stipple.streaming import deliveries
 from tests import by_hand, odd_tables
 from tests.odd_tables import at, box, document, element
-from tests.support import assert_rows, png_file, rows_of, write_tables, written
+from tests.support import (
+    assert_rows,
+    png_file,
+    rows_of,
+    shuffled_rows,
+    write_tables,
+    written,
+    written_arrow,
+)
 
 
 class Stop(Exception):
@@ -88,8 +97,11 @@ def test_full_batch_training_resumes(spark, learnable_dir, empty_dir, tmp_path,
     with monkeypatch.context() as patch, pytest.raises(Stop):
         stop_before_saving(patch, 3)
         training.full_batch_training(spark, learnable_dir, str(tmp_path))
-    # Pointing the restart at empty tables shows that it does not read the pictures again.
-    assert_rows(training.full_batch_training(spark, empty_dir, str(tmp_path)), whole, ["epoch"])
+    with pytest.raises(ValueError, match="other input"):
+        training.full_batch_training(spark, empty_dir, str(tmp_path))
+    # Without this function, a restart that read the pictures again would fail.
+    monkeypatch.delattr("stipple.operators.training.sample_moments")
+    assert_rows(training.full_batch_training(spark, learnable_dir, str(tmp_path)), whole, ["epoch"])
 
 
 def test_fit_linear_model(spark, data_dir, tmp_path):
@@ -108,9 +120,8 @@ def test_fit_linear_model(spark, data_dir, tmp_path):
     assert_rows(result, wanted, ["output_no"], 1e-6)
 
 
-def open_run(spark, data_dir: str, folder, settings: Settings) -> TrainingRun:
-    pictured = inputs.pictured_annotations(spark, data_dir)
-    return TrainingRun(pictured, STORED_KEY, str(folder), LinearNetwork(), settings)
+def open_run(spark, data_dir: str, folder, settings: Settings, name="keypoint_net") -> TrainingRun:
+    return training.open_run(spark, data_dir, str(folder), LinearNetwork(), settings, name)
 
 
 def batches_by_hand(spark, data_dir: str, run: TrainingRun) -> dict[tuple, tuple]:
@@ -129,7 +140,7 @@ def batches_by_hand(spark, data_dir: str, run: TrainingRun) -> dict[tuple, tuple
 
 
 def test_one_shard_equals_plain_adam(spark, sample_dir, tmp_path):
-    run = open_run(spark, sample_dir, tmp_path, Settings(epochs=2, max_shards=1))
+    run = open_run(spark, sample_dir, tmp_path, Settings(epochs=2, steps_per_shard=1000))
     start = by_hand.registered_weights(sample_dir)
     run.fit(start)
     batches = batches_by_hand(spark, sample_dir, run)
@@ -145,7 +156,7 @@ def test_one_shard_equals_plain_adam(spark, sample_dir, tmp_path):
 
 
 def test_shards_are_averaged_by_their_samples(spark, sample_dir, tmp_path):
-    run = open_run(spark, sample_dir, tmp_path, Settings(epochs=1, min_shards=2, max_shards=2))
+    run = open_run(spark, sample_dir, tmp_path, Settings(epochs=1, steps_per_shard=3))
     start = by_hand.registered_weights(sample_dir)
     run.fit(start)
     batches = batches_by_hand(spark, sample_dir, run)
@@ -205,9 +216,9 @@ def test_resumed_training_is_the_same_after_a_stop(spark, sample_dir, tmp_path,
 
 def test_an_earlier_best_epoch_can_be_registered(spark, sample_dir, tmp_path):
     # A negative rate climbs the loss, so only the first epoch counts as improving.
-    run = open_run(spark, sample_dir, tmp_path, Settings(epochs=2, learning_rate=-0.001))
+    run = open_run(spark, sample_dir, tmp_path, Settings(epochs=2, learning_rate=-0.001), "new")
     assert [record["saved"] for record in run.fit()] == [True, False]
-    assert run.register(read_table(spark, sample_dir, "model_versions"), "new", best=True) == 1
+    assert run.register(read_table(spark, sample_dir, "model_versions"), best=True) == 1
     (checkpoint,) = written(spark, tmp_path / "checkpoints")
     entry = run.table("model_versions").read().where("model_name = 'new'").first()
     assert entry.weights == checkpoint["weights"]
@@ -216,8 +227,8 @@ def test_an_earlier_best_epoch_can_be_registered(spark, sample_dir, tmp_path):
 def test_later_jobs_can_build_on_a_run(spark, sample_dir, tmp_path):
     run = open_run(spark, sample_dir, tmp_path, Settings(epochs=2, learning_rate=-0.001))
     run.fit()
-    version = run.register(read_table(spark, sample_dir, "model_versions"), "keypoint_net")
-    afterwards = f"{sample_dir},{tmp_path}"
+    version = run.register(read_table(spark, sample_dir, "model_versions"))
+    afterwards = with_outputs(sample_dir, tmp_path)
     for load, best in ((inputs.best_model, True), (inputs.registered_model, False)):
         loaded = load(spark, afterwards, "keypoint_net", version)
         assert np.array_equal(loaded.weights, run.model(best).weights.astype(np.float32))
@@ -252,6 +263,7 @@ def test_a_nan_gradient_stops_training(spark, odd_dir, tmp_path):
     with pytest.raises(Exception, match="NaN or infinite gradient"):
         run.fit(np.full(197 * 136, np.nan))
     assert not run.table("checkpoints").exists()
+    assert [row["status"] for row in written(spark, tmp_path / "training_runs")] == ["FAILED"]
     with pytest.raises(ValueError, match="other settings"):
         open_run(spark, odd_dir, tmp_path, Settings(epochs=2))
 
@@ -262,8 +274,11 @@ def test_preprocess_train_score(spark, learnable_dir, empty_dir, tmp_path, monke
         end_to_end.preprocess_train_score(spark, learnable_dir, str(tmp_path))
     assert not (tmp_path / "predictions").exists()
 
-    # Pointing the restart at empty deliveries shows that it skips the finished stage.
-    result = end_to_end.preprocess_train_score(spark, empty_dir, str(tmp_path))
+    with pytest.raises(ValueError, match="other input"):
+        end_to_end.preprocess_train_score(spark, empty_dir, str(tmp_path))
+    # Without this function, a restart that repeated the finished stage would fail.
+    monkeypatch.delattr(end_to_end, "store_annotations")
+    result = end_to_end.preprocess_train_score(spark, learnable_dir, str(tmp_path))
     rows = result.orderBy("element_no").toPandas()
     features, targets = matrices(learnable_dir)
     held_out = (rows.split == "valid").to_numpy()
@@ -293,3 +308,75 @@ def test_a_stage_gets_exactly_one_retry(spark, tmp_path):
     for _ in ("succeeds on its retry", "is skipped"):
         end_to_end.run_stage(spark, str(tmp_path), flaky)
     assert attempts == [1, 2, 3, 4]
+
+
+def test_a_hundred_times_the_steps_give_a_hundred_times_the_tasks(spark):
+    start, settings, tasks = Adam.starting_at(np.zeros(272)), Settings(), []
+    for n_steps in (64, 6400):
+        columns = "int(id) AS step", "0 AS slot", "X'' AS inputs", "array(0F) AS target"
+        visits = spark.range(n_steps).selectExpr(*columns)
+        shards = train_shards(visits, LinearNetwork(1), start, 0.1, settings.shards(n_steps))
+        tasks.append(shards.rdd.getNumPartitions())
+    assert tasks == [2, 200]
+
+
+def test_features_are_written_once_and_validation_shuffles_none(spark, odd_dir, tmp_path):
+    run = open_run(spark, odd_dir, tmp_path, Settings(epochs=1))
+    run.fit()
+    holding = [path for path in tmp_path.glob("*/*/_COMPLETE") if b'"inputs"' in path.read_bytes()]
+    assert [path.parent.parent.name for path in holding] == ["batches"]
+    losses = run.evaluate(run.model().weights, "valid")
+    assert losses.collect() and shuffled_rows(losses, "step") and not shuffled_rows(losses, "inputs")
+
+
+def test_deliveries_reach_training_and_the_run_reaches_the_reports(spark, odd_dir, tmp_path):
+    merged, streamed, trained = (str(tmp_path / name) for name in ("a, b", "pictures", "run"))
+    ingest.merge_annotations(spark, odd_dir, merged)
+    deliveries.stream_images(spark, odd_dir, streamed)
+    refreshed = with_outputs(odd_dir, merged, streamed)
+    (row,) = training.train_and_register(spark, refreshed, trained, epochs=1).collect()
+    usable = [row for row in by_hand.merged_annotations(spark, odd_dir) if row["sample"]]
+    assert row.n_samples == len(usable)
+    paths = {row["image_path"] for row in written(spark, f"{trained}/usable")}
+    assert "faces/a/colour.jpg" in paths - set(by_hand.pictures(odd_dir))
+
+    before = {run.run_id for run in tracking.run_summary(spark, odd_dir).collect()}
+    after = tracking.run_summary(spark, with_outputs(refreshed, trained)).collect()
+    (new,) = (run for run in after if run.run_id not in before)
+    assert (new.status, new.last_epoch, new.best_loss) == ("FINISHED", 1, row.valid_loss)
+    with pytest.raises(ValueError, match="other input"):
+        training.train_and_register(spark, odd_dir, trained, epochs=1)
+
+
+def test_retrain_on_deliveries(spark, learnable_dir, tmp_path, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        stop_before_saving(patch, 2)
+        end_to_end.retrain_on_deliveries(spark, learnable_dir, str(tmp_path))
+    rows = rows_of(end_to_end.retrain_on_deliveries(spark, learnable_dir, str(tmp_path)))
+    assert_recorded_once(spark, tmp_path, rows)
+    best = min(rows, key=lambda row: row["valid_loss"])
+    assert best["valid_loss"] < 0.9 * best["baseline_loss"]
+    assert (best["n_samples"], best["n_delivered"]) == (1200, 1200)
+
+    afterwards = with_outputs(learnable_dir, tmp_path)
+    logged = ("run_id", "epoch", "train_steps", "valid_steps", "train_loss", "valid_loss")
+    wanted = [{name: row[name] for name in logged} for row in rows]
+    assert_rows(tracking.epoch_losses(spark, afterwards), wanted, ["epoch"], 0, 0)
+    assert [run.status for run in tracking.run_summary(spark, afterwards).collect()] == ["FINISHED"]
+    resolved = tracking.resolve_models(spark, afterwards).where("model_uri LIKE '%net/5'").first()
+    assert (resolved.best_epoch, resolved.weights_from) == (best["epoch"], "checkpoint")
+    assert read_table(spark, afterwards, "epoch_weights").count() == 5
+
+    visits = written_arrow(spark, tmp_path / "batches").to_pandas()
+    drawn = visits[visits.epoch == best["epoch"]]
+    sizes = drawn.groupby(["split", "step"]).annotation_id.nunique()
+    assert set(sizes["train"]) == {64} and set(sizes["valid"]) == {8}
+    assert 0.55 < drawn.annotation_id.nunique() / 1200 < 0.75
+    mean_target = np.stack(visits[(visits.epoch == 0) & (visits.split == "train")].target).mean(0)
+    errors = np.stack(drawn[drawn.split == "valid"].target) - mean_target
+    assert best["baseline_loss"] == pytest.approx(np.mean(errors**2), rel=1e-4)
+
+
+def test_retraining_on_nothing_still_records_a_run(spark, empty_dir):
+    (row,) = end_to_end.retrain_on_deliveries(spark, empty_dir, epochs=1).collect()
+    assert row[2:] == (0, 0, 0, 0, 0, None, None, None, False, 5)
