@@ -11,8 +11,8 @@ from importlib import resources
 def statement_of(job: Callable) -> str | None:
     """The self-contained SQL for a job, or None if SQL cannot state its result."""
     package = job.__module__.rpartition(".")[0]
-    file = resources.files(package) / "sql" / f"{job.__name__}.sql"
-    if not file.is_file():
+    file = package and resources.files(package) / "sql" / f"{job.__name__}.sql"
+    if not file or not file.is_file():
         return None
     views = (resources.files("stipple.plans") / "sql" / "shared_views.sql").read_text("utf-8")
     return f"{views}SELECT * FROM (\n{file.read_text('utf-8')})"
