@@ -76,13 +76,19 @@ _REGION_OF_TAG = {
 
 
 class Block(NamedTuple):
-    """A run of text between block tags. ``path`` numbers its nearest block ancestors, own first."""
+    """A run of text between block tags.
+
+    ``path`` numbers its nearest block elements, its own first. ``article`` numbers the outermost
+    article around it, or is 0, and ``regions_in_article`` counts only what is announced in there.
+    """
 
     text: str
     linked_share: float
     tag: str
     regions: int
     path: tuple[int, int, int]
+    article: int
+    regions_in_article: int
 
 
 @dataclass(slots=True)
@@ -90,11 +96,13 @@ class _Open:
     """An open element, with all that it inherits."""
 
     tag: str
-    block_tag: str = "body"
-    regions: int = 0
-    path: tuple[int, int, int] = (0, -1, -2)
     is_unseen: bool = False
     is_link: bool = False
+    regions: int = 0
+    regions_in_article: int = 0
+    article: int = 0
+    block_tag: str = "body"
+    path: tuple[int, int, int] = (0, -1, -2)
 
 
 @lru_cache(maxsize=4096)
@@ -118,7 +126,7 @@ class _BlockReader(HTMLParser):
         self._elements = 0
         self._pieces: list[str] = []
         self._linked = 0
-        self._regions = -1
+        self._regions = self._regions_in_article = -1
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
@@ -134,15 +142,24 @@ class _BlockReader(HTMLParser):
     def _child(self, tag: str, attributes: dict[str, str]) -> _Open:
         parent, named = self._stack[-1], attributes.get
         own = _announced(tag, f"{named('class', '')} {named('id', '')} {named('role', '')}")
-        # Some sites wrap a whole page in a form or a layout box; the main element sheds those.
-        regions = own if tag == "main" else own | parent.regions
         is_hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(named("style", "")))
-        is_unseen = parent.is_unseen or is_hidden or tag in _UNSEEN
-        is_link = parent.is_link or tag == "a" and "href" in attributes
-        if tag not in _BLOCKS:
-            return _Open(tag, parent.block_tag, regions, parent.path, is_unseen, is_link)
-        self._elements += 1
-        return _Open(tag, tag, regions, (self._elements, *parent.path[:2]), is_unseen, is_link)
+        child = _Open(
+            tag,
+            parent.is_unseen or is_hidden or tag in _UNSEEN,
+            parent.is_link or tag == "a" and "href" in attributes,
+            # Some sites wrap a whole page in a form or a layout box; the main element sheds those.
+            own if tag == "main" else own | parent.regions,
+            own | parent.regions_in_article,
+            parent.article,
+            parent.block_tag,
+            parent.path,
+        )
+        if tag in _BLOCKS:
+            self._elements += 1
+            child.block_tag, child.path = tag, (self._elements, *parent.path[:2])
+        if tag == "article" and not parent.article:
+            child.article, child.regions_in_article = self._elements, int(Region.ARTICLE)
+        return child
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCKS:
@@ -164,6 +181,7 @@ class _BlockReader(HTMLParser):
             self._pieces.append(data)
             if not data.isspace():
                 self._regions &= inside.regions
+                self._regions_in_article &= inside.regions_in_article
                 self._linked += len(data.strip()) if inside.is_link else 0
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
@@ -176,15 +194,19 @@ class _BlockReader(HTMLParser):
             return
         if text := " ".join("".join(self._pieces).split()):
             inside, linked = self._stack[-1], min(self._linked / len(text), 1.0)
-            self.blocks.append(Block(text, linked, inside.block_tag, self._regions, inside.path))
-        self._pieces, self._linked, self._regions = [], 0, -1
+            place = inside.path, inside.article, self._regions_in_article
+            self.blocks.append(Block(text, linked, inside.block_tag, self._regions, *place))
+        self._pieces, self._linked = [], 0
+        self._regions = self._regions_in_article = -1
 
 
 def read_blocks(html: str) -> list[Block]:
     """The visible blocks in page order, with references decoded and white space collapsed."""
     reader = _BlockReader()
     # Python refuses to read a number of thousands of digits; no such reference is a character.
-    reader.feed(re.sub(r"&#[0-9]{100,};?", "�", html))
-    reader.close()
+    reader.feed(re.sub(r"&#[0-9]{100,};?", "\ufffd", html))
+    # As in a browser, a tag or comment that is still open at the end is not text.
+    if not re.match("<[!/?a-zA-Z]", reader.rawdata):
+        reader.close()
     reader.end_block()
     return reader.blocks

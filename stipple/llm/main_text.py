@@ -10,6 +10,7 @@ says what they are, and so can judge pages whose markup does not.
 """
 
 import math
+from collections import Counter
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -33,31 +34,51 @@ _IN_ARTICLE, _IN_MAIN, _BESIDE_ARTICLE, _IN_FURNITURE = 3.5, 1.5, -5.0, -12.0
 
 # What it costs to part blocks that are neighbours, that share a parent, or a grandparent.
 _NEIGHBOUR_COST, _SIBLING_COST, _COUSIN_COST = 0.4, 1.0, 0.2
+# Where the markup itself draws a line, parting costs only this share.
+_SHARE_ACROSS_REGIONS = 0.25
 _UNITS_PER_COST = 1000
 
-_CONTENT = int(Region.ARTICLE | Region.MAIN)
+_CONTENT, _FURNITURE = int(Region.ARTICLE | Region.MAIN), int(Region.FURNITURE)
 
 
 def _look(block: Block) -> list[float]:
     """A block's features. They take few values, so counts of them stay small for any corpus."""
-    doublings = min(round(2 * math.log2(len(block.text) / 64)) / 2, 4.0)
+    doublings = min(max(round(2 * math.log2(len(block.text) / 64)) / 2, -2.0), 4.0)
     ends_sentence = block.text.rstrip("\"')»”’").endswith((".", "!", "?", "…", "。"))
     flags = ends_sentence, block.tag in ("p", "blockquote", "pre"), block.tag in HEADINGS
     return [1.0, doublings, round(block.linked_share, 1), *map(float, flags)]
 
 
+def _trusted_regions(blocks: Sequence[Block]) -> list[int]:
+    """Each block's regions, once the page's articles have been compared with each other.
+
+    One with under a quarter of the unlinked text of the largest is a mere teaser. One with a main
+    heading counts whatever the boxes around it are called.
+    """
+    titled = {block.article for block in blocks if block.article and block.tag == "h1"}
+    regions = [b.regions_in_article if b.article in titled else b.regions for b in blocks]
+    sizes: Counter[int] = Counter()
+    for block, own in zip(blocks, regions):
+        if block.article and not own & _FURNITURE:
+            sizes[block.article] += len(block.text) * (1 - block.linked_share)
+    least = max(sizes.values(), default=0) / 4
+    return [
+        own & ~_CONTENT if block.article and sizes[block.article] < least else own
+        for block, own in zip(blocks, regions)
+    ]
+
+
 def _markup_odds(blocks: Sequence[Block]) -> list[float]:
     """What each block's ancestors say about it; 0 if nothing."""
-    sizes: dict[int, int] = {}
-    for block in blocks:
-        sizes[block.regions] = sizes.get(block.regions, 0) + len(block.text)
-    unmarked = {Region(bits): size for bits, size in sizes.items() if not bits & Region.FURNITURE}
+    trusted = _trusted_regions(blocks)
+    sizes = [(own, len(block.text)) for block, own in zip(blocks, trusted) if not own & _FURNITURE]
 
-    def share_in(region: Region) -> float:
-        inside = sum(size for regions, size in unmarked.items() if regions & region)
-        return inside / max(sum(unmarked.values()), 1)
+    def share_in(region: int) -> float:
+        inside = sum(size for regions, size in sizes if regions & region)
+        return inside / max(sum(size for _, size in sizes), 1)
 
-    has_article, is_wrapped_in_form = share_in(Region.ARTICLE) > 0.2, share_in(Region.FORM) > 0.9
+    has_article = share_in(int(Region.ARTICLE)) > 0.1
+    is_wrapped_in_form = share_in(int(Region.FORM)) > 0.9
 
     def odds(regions: int, is_heading: bool) -> float:
         if regions & Region.FURNITURE or regions & Region.FORM and not is_wrapped_in_form:
@@ -69,12 +90,12 @@ def _markup_odds(blocks: Sequence[Block]) -> list[float]:
         beside = _BESIDE_ARTICLE if has_article else 0.0
         return beside + (_IN_MAIN if regions & Region.MAIN else 0.0)
 
-    kinds = [(block.regions, block.tag in HEADINGS) for block in blocks]
+    kinds = [(own, block.tag in HEADINGS) for block, own in zip(blocks, trusted)]
     known = {kind: odds(*kind) for kind in set(kinds)}
     return [known[kind] for kind in kinds]
 
 
-def _smoothness(blocks: Sequence[Block]) -> Iterator[tuple[int, int, int]]:
+def _smoothness(blocks: Sequence[Block], markup: Sequence[float]) -> Iterator[tuple[int, int, int]]:
     """Edges from each block to the one before it, and to its nearest earlier relative."""
     last_below: dict[int, int] = {}
     for number, block in enumerate(blocks):
@@ -84,7 +105,8 @@ def _smoothness(blocks: Sequence[Block]) -> Iterator[tuple[int, int, int]]:
         ties = (number - 1, _NEIGHBOUR_COST), (sibling, _SIBLING_COST), (cousin, _COUSIN_COST)
         for other, cost in ties:
             if other >= 0:
-                yield other, number, round(cost * _UNITS_PER_COST)
+                share = 1.0 if markup[other] == markup[number] else _SHARE_ACROSS_REGIONS
+                yield other, number, round(share * cost * _UNITS_PER_COST)
         last_below[own] = last_below[parent] = number
 
 
@@ -93,10 +115,10 @@ def main_text(html: str, weights: Sequence[float] = PRIOR_WEIGHTS) -> str:
     blocks = read_blocks(html)
     if not blocks:
         return ""
-    looks = np.array([_look(block) for block in blocks]) @ weights
-    odds = np.clip(looks, -_MAX_LOOK, _MAX_LOOK) + _markup_odds(blocks)
+    looks, markup = np.array([_look(block) for block in blocks]) @ weights, _markup_odds(blocks)
+    odds = np.clip(looks, -_MAX_LOOK, _MAX_LOOK) + markup
     costs = np.logaddexp(0, np.outer(odds, [1, -1])) * _UNITS_PER_COST
-    is_content = source_side(costs.astype(np.int64).tolist(), _smoothness(blocks))
+    is_content = source_side(costs.astype(np.int64).tolist(), _smoothness(blocks, markup))
     return "\n".join(block.text for block, keep in zip(blocks, is_content) if keep)
 
 
