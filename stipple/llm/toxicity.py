@@ -1,9 +1,9 @@
 """A toxicity classifier that is trained not to react to mentions of groups.
 
-It is a logistic model on how often a text holds certain words and word beginnings, against the
-square root of its length. Weights are never negative, so no kind word makes up for an insult. In
-training, the identity terms of each labelled text are swapped for others, and any change of the
-score is penalised (counterfactual logit pairing; Garg and others, 2019).
+It is a logistic model on certain words and word beginnings: whether a text holds them at all, and
+how often against the square root of its length. Weights are never negative, so no kind word makes
+up for an insult. In training, the identity terms of each labelled text are swapped for others, and
+any change of the score is penalised (counterfactual logit pairing; Garg and others, 2019).
 """
 
 import random
@@ -109,13 +109,15 @@ def _features(values: pa.Array) -> _Features:
     return _Features(all_hashes, np.concatenate(word_of_hash), word_at, owners_of(words.counts))
 
 
-def _densities(values: pa.Array, vocabulary: np.ndarray) -> _Sparse:
-    """The model's input: one row per text, and one column per entry of the vocabulary."""
+def _inputs(values: pa.Array, vocabulary: np.ndarray) -> _Sparse:
+    """One row per text, with the density and then the presence of each entry of the vocabulary."""
     features = _features(values)
     numbers = pc.index_in(pa.array(features.hashes), pa.array(vocabulary)).fill_null(-1)
     rows, columns, counts = features.tally(numbers.to_numpy())
     lengths = np.bincount(features.text_at)[rows] + _PADDING_WORDS
-    return _Sparse(rows, columns, counts * np.sqrt((_USUAL_WORDS + _PADDING_WORDS) / lengths))
+    densities = counts * np.sqrt((_USUAL_WORDS + _PADDING_WORDS) / lengths)
+    both = np.column_stack([densities, np.ones(len(rows))])
+    return _Sparse(rows.repeat(2), (2 * columns[:, None] + [0, 1]).ravel(), both.ravel())
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -123,7 +125,7 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
 
 
 class ToxicityModel(NamedTuple):
-    """The hashes of the telling features, their weights, and the logit of a text without any."""
+    """The hashes of telling features, two weights for each, and the logit of a text with none."""
 
     vocabulary: np.ndarray
     weights: np.ndarray
@@ -131,7 +133,7 @@ class ToxicityModel(NamedTuple):
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic."""
-        evidence = _densities(texts, self.vocabulary).times(self.weights, len(texts))
+        evidence = _inputs(texts, self.vocabulary).times(self.weights, len(texts))
         return _sigmoid(self.intercept + evidence)
 
 
@@ -170,7 +172,7 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _telling_features(sample: DataFrame, share: float, count: int) -> pa.Table:
-    """The features that most surely lean to the toxic ``share`` of texts, and how far to trust each."""
+    """The features that most surely lean to the toxic ``share`` of texts, each with its trust."""
     toxic, clean = F.col("toxic"), F.col("clean")
 
     def part(observed: Column, rate: float) -> Column:
@@ -200,12 +202,12 @@ def _encoded(
         mentions = np.array(pc.match_substring_regex(values, swapper.pattern))
         changes = []
         for text in values.filter(mentions).to_pylist():
-            versions = _densities(pa.array([text, *swapper.variants(text, swaps)]), vocabulary)
-            dense = np.zeros((swaps + 2, len(vocabulary)))
+            versions = _inputs(pa.array([text, *swapper.variants(text, swaps)]), vocabulary)
+            dense = np.zeros((swaps + 2, 2 * len(vocabulary)))
             dense[versions.rows, versions.columns] = versions.values
             for change in dense[1:] - dense[0]:
                 changes.append(list(zip(np.flatnonzero(change), change[change != 0])))
-        inputs = _densities(values, vocabulary).to_lists(len(values))
+        inputs = _inputs(values, vocabulary).to_lists(len(values))
         by_text = as_lists(pa.array(changes, inputs.type), bounds_of(mentions * (swaps + 1)))
         return {"inputs": inputs, "changes": by_text}
 
@@ -285,9 +287,10 @@ def fit_toxicity(
     telling = _telling_features(sample, toxic_share, max_features)
     vocabulary, trust = telling["hash"].to_numpy(), telling["trust"].to_numpy()
     examples = _encoded(sample, vocabulary, IdentitySwapper(identity_terms), swaps)
-    point = _minimise(examples, shrinkage / trust**2, pairing)
-    used = np.flatnonzero(point[:-1])
-    return ToxicityModel(vocabulary[used], point[used], float(point[-1]))
+    point = _minimise(examples, shrinkage / trust.repeat(2) ** 2, pairing)
+    weights = point[:-1].reshape(-1, 2)
+    is_used = weights.any(axis=1)
+    return ToxicityModel(vocabulary[is_used], weights[is_used].ravel(), float(point[-1]))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
