@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from stipple.jobs import JOBS
 from stipple.session import build_session
@@ -33,20 +33,20 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
             command.add_argument(option, type=type(default), default=default, help=f"({default})")
 
 
-def parser() -> argparse.ArgumentParser:
+def parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     """The command line, with one subcommand per job."""
     root = argparse.ArgumentParser(prog="stipple", description="Run one job on a folder of tables.")
     commands = root.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         text = inspect.getdoc(job).replace("``", "")
         summary = text.splitlines()[0].replace("%", "%%")
         _add_options(commands.add_parser(name, help=summary, description=text), job)
     return root
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """Run the job that the arguments name, and write or show its result."""
-    options = vars(parser().parse_args(arguments))
+    options = vars(parser(jobs).parse_args(arguments))
     name = options.pop("job")
     result_dir = options.pop("result")
     options["data_dir"] = with_outputs(options["data_dir"], *options.pop("after"))
@@ -54,7 +54,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options["pace"] = Pace(**{field: options.pop(field) for field in _PACE_OPTIONS})
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("stipple").setLevel(logging.INFO)
-    result = JOBS[name](build_session(f"stipple {name}"), **options)
+    result = jobs[name](build_session(f"stipple {name}"), **options)
     if result_dir:
         result.write.mode("errorifexists").parquet(result_dir)
     else:

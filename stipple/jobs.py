@@ -1,7 +1,7 @@
 """The jobs of this package by name, for the command line and for schedulers."""
 
 import inspect
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from types import ModuleType
 
 from pyspark.sql import DataFrame
@@ -39,13 +39,22 @@ _MODULES = (
 )
 
 
-def _jobs_of(module: ModuleType) -> Iterator[Callable[..., DataFrame]]:
-    """The public functions of ``(spark, data_dir, ...)`` that a module itself defines."""
-    for name, member in vars(module).items():
-        is_own = inspect.isfunction(member) and member.__module__ == module.__name__
-        if is_own and not name.startswith("_"):
-            if list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]:
-                yield member
+def _is_job(member: object, module: ModuleType) -> bool:
+    if not inspect.isfunction(member) or member.__module__ != module.__name__:
+        return False
+    signature = inspect.signature(member)
+    takes_tables = list(signature.parameters)[:2] == ["spark", "data_dir"]
+    return takes_tables and signature.return_annotation is DataFrame
 
 
-JOBS = {job.__name__: job for module in _MODULES for job in _jobs_of(module)}
+def jobs_of(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The modules' own public functions from ``(spark, data_dir, ...)`` to a DataFrame."""
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if not name.startswith("_") and _is_job(member, module)
+    }
+
+
+JOBS = jobs_of(*_MODULES)

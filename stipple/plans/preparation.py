@@ -97,8 +97,8 @@ def _report_splits(written: DataFrame, folder: str) -> None:
     sizes = F.col("height"), F.col("width"), F.array_size("target")
     first_batches = written.where(is_first).groupBy("split").agg(F.count("*"), *map(F.max, sizes))
     shapes = {
-        split: {"pictures_shape": [count, 1, height, width], "targets_shape": [count, values // 2, 2]}
-        for split, count, height, width, values in first_batches.collect()
+        split: {"pictures_shape": [count, 1, *sides], "targets_shape": [count, values // 2, 2]}
+        for split, count, *sides, values in first_batches.collect()
     }
     splits = {
         row.split: {

@@ -84,14 +84,14 @@ def published(spark: SparkSession, out_dir: str) -> str:
 
 def _with_output(table: DataFrame, name: str, folder: str) -> DataFrame:
     spark, (outputs, key) = table.sparkSession, _CARRIED_ON_BY.get(name, ((), None))
-    for path in (f"{folder}/{output}" for output in outputs):
-        is_upserted = name == "face_images"
-        own = KeyedTable(spark, path, key, table.schema) if is_upserted else OutputTable(spark, path)
+    for output in outputs:
+        own = OutputTable(spark, f"{folder}/{output}")
+        if output == "pictures":
+            own = KeyedTable(spark, own.path, key, table.schema)
         if own.exists():
             rows = own.read()
-            if key:
-                rows = table.join(rows, key, "left_anti").unionByName(rows, allowMissingColumns=True)
-            table = rows.select(*table.columns)
+            kept = table.join(rows, key, "left_anti") if key else table.limit(0)
+            table = rows.unionByName(kept, allowMissingColumns=True).select(*table.columns)
     return table
 
 

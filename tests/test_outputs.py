@@ -141,5 +141,4 @@ def test_the_command_line_sets_the_pace_of_a_stream(spark, monkeypatch):
         return spark.range(0)
 
     monkeypatch.setattr(command_line, "build_session", lambda name: spark)
-    monkeypatch.setattr(command_line, "JOBS", {"job": job})
-    command_line.main(["job", "x", "--interval", "1 hour", "--state-partitions", "3"])
+    command_line.main(["job", "x", "--interval", "1 hour", "--state-partitions", "3"], {"job": job})

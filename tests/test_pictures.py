@@ -247,7 +247,7 @@ def test_a_giant_box_keeps_its_row_beside_the_others(spark, tmp_path):
     side = 2_000_000_000
     boxes = [odd_tables.box(-5, 10, side, side), odd_tables.box(0, 0, 2, 3)]
     tables = {
-        "face_annotations": [(n, "white", box, odd_tables.points(0)) for n, box in enumerate(boxes)],
+        "face_annotations": [(n, "white", boxes[n], odd_tables.points(0)) for n in (0, 1)],
         "face_images": odd_tables.face_images(),
     }
     assert sorted(pictures.crop_images(spark, write_tables(tmp_path, tables)).collect()) == [

@@ -160,7 +160,8 @@ def test_top_rows_are_limited_before_the_shuffle(spark, sample_dir):
 
 
 def test_batches_are_assigned_without_scanning_the_annotations_again(spark, sample_dir):
-    assert all("valid_ids" in file for file in sampling.assign_batches(spark, sample_dir).inputFiles())
+    files = sampling.assign_batches(spark, sample_dir).inputFiles()
+    assert files and all("valid_ids" in file for file in files)
 
 
 def test_pictures_are_scanned_once_and_never_sorted(spark, sample_dir):

@@ -326,26 +326,28 @@ def test_features_are_written_once_and_validation_shuffles_none(spark, odd_dir,
     holding = [path for path in tmp_path.glob("*/*/_COMPLETE") if b'"inputs"' in path.read_bytes()]
     assert [path.parent.parent.name for path in holding] == ["batches"]
     losses = run.evaluate(run.model().weights, "valid")
-    assert losses.collect() and shuffled_rows(losses, "step") and not shuffled_rows(losses, "inputs")
+    assert losses.collect() and shuffled_rows(losses, "step")
+    assert shuffled_rows(losses, "inputs") == 0
 
 
-def test_deliveries_reach_training_and_the_run_reaches_the_reports(spark, odd_dir, tmp_path):
+def test_deliveries_reach_training_and_the_run_reaches_the_reports(spark, sample_dir, tmp_path):
     merged, streamed, trained = (str(tmp_path / name) for name in ("a, b", "pictures", "run"))
-    ingest.merge_annotations(spark, odd_dir, merged)
-    deliveries.stream_images(spark, odd_dir, streamed)
-    refreshed = with_outputs(odd_dir, merged, streamed)
+    ingest.merge_annotations(spark, sample_dir, merged)
+    deliveries.stream_images(spark, sample_dir, streamed)
+    refreshed = with_outputs(sample_dir, merged, streamed)
     (row,) = training.train_and_register(spark, refreshed, trained, epochs=1).collect()
-    usable = [row for row in by_hand.merged_annotations(spark, odd_dir) if row["sample"]]
+    usable = [row for row in by_hand.merged_annotations(spark, sample_dir) if row["sample"]]
     assert row.n_samples == len(usable)
     paths = {row["image_path"] for row in written(spark, f"{trained}/usable")}
-    assert "faces/a/colour.jpg" in paths - set(by_hand.pictures(odd_dir))
+    assert paths == {row["image_path"] for row in usable}
+    assert paths - set(by_hand.pictures(sample_dir))
 
-    before = {run.run_id for run in tracking.run_summary(spark, odd_dir).collect()}
+    before = {run.run_id for run in tracking.run_summary(spark, sample_dir).collect()}
     after = tracking.run_summary(spark, with_outputs(refreshed, trained)).collect()
     (new,) = (run for run in after if run.run_id not in before)
     assert (new.status, new.last_epoch, new.best_loss) == ("FINISHED", 1, row.valid_loss)
     with pytest.raises(ValueError, match="other input"):
-        training.train_and_register(spark, odd_dir, trained, epochs=1)
+        training.train_and_register(spark, sample_dir, trained, epochs=1)
 
 
 def test_retrain_on_deliveries(spark, learnable_dir, tmp_path, monkeypatch):
