@@ -108,8 +108,8 @@ def similar_classes(
     """The join in full: each document's ``class_id``, and all similar pairs of classes.
 
     A class is the documents with one set of shingles, named by its least id. Pairs have the
-    columns ``a``, ``b``, ``overlap`` and ``union``. Odd rows are treated as in ``duplicate_groups``,
-    which is the better choice for large families of near copies, as their pairs are many.
+    columns ``a``, ``b``, ``overlap`` and ``union``. Odd rows fare as in ``duplicate_groups``, which
+    is the better choice for large families of near copies, as their pairs are many.
     """
     members, sets = _classes(docs, rule, id_column, text_column)
     membership = _with_class_ids(members, sets, "left").select(

@@ -7,7 +7,7 @@ between two of them.
 
 from collections.abc import Iterator
 from heapq import heappop, heappush
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 
@@ -29,7 +29,7 @@ class Forest(NamedTuple):
     longest: float
 
     @classmethod
-    def grow(cls, sample: np.ndarray, longest: float, trees: int, depth: int, seed: int) -> "Forest":
+    def grow(cls, sample: np.ndarray, longest: float, trees: int, depth: int, seed: int) -> Self:
         """Fit the cuts to a sample of at least ``2 ** depth`` vectors, none over ``longest``."""
         random = np.random.default_rng(seed)
         points = _on_sphere(sample, longest)

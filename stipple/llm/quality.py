@@ -188,7 +188,8 @@ def calibrate(scores: DataFrame, fallback: float) -> dict[str, float]:
     A row below both cuts counts as good. Cuts lie on steps of 1/500, and of equally good pairs the
     most central stands. Both are ``fallback`` unless good and bad rows are present.
     """
-    steps = [F.least(F.floor(F.col(name) * _SCORE_STEPS), F.lit(_SCORE_STEPS - 1)) for name in RATIOS]
+    last = F.lit(_SCORE_STEPS - 1)
+    steps = [F.least(F.floor(F.col(name) * _SCORE_STEPS), last) for name in RATIOS]
     counts = np.zeros((2, _SCORE_STEPS + 1, _SCORE_STEPS + 1), np.int64)
     for first, second, is_good, rows in scores.groupBy(*steps, "is_good").count().collect():
         counts[int(is_good), first + 1, second + 1] = rows

@@ -133,7 +133,8 @@ def _light_candidates(light: DataFrame, percent: int) -> DataFrame:
 
 def _heavy_candidates(prefixes: DataFrame, is_heavy: Column, percent: int) -> DataFrame:
     """Pairs with a heavy set that meet on two inverted lists or more."""
-    entries = prefixes.select("id", "size", "group", is_heavy.alias("is_heavy"), F.inline("entries"))
+    weighed = prefixes.withColumn("is_heavy", is_heavy)
+    entries = weighed.select("id", "size", "group", "is_heavy", F.inline("entries"))
     # A heavy set scans the whole list. A light one scans a second lane of just the heavy sets.
     lanes = F.when(F.col("is_heavy"), F.lit([True, False])).otherwise(F.lit([True]))
     scanning = entries.withColumn("lane", F.col("is_heavy"))
@@ -176,6 +177,7 @@ def spanning_links(sets: DataFrame, percent: int, boundary: int | None = None) -
     crowd = entries.where((F.col("members") > _CROWDED) & (F.col("id") != F.col("centre")))
     spokes = _verified(crowd.select("id", "centre").toDF("a", "b"), sets, percent)
     families = connected_components(spokes)
-    grouped = entries.join(families, "id", "left").withColumn("group", F.coalesce("component", "id"))
+    group = F.coalesce("component", "id")
+    grouped = entries.join(families, "id", "left").withColumn("group", group)
     links = _size_aware_join(grouped, sets, percent, boundary)
     return links.select("a", "b").union(families)

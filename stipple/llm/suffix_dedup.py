@@ -77,7 +77,8 @@ def _outgoing(
     # What is settled travels through any one bucket, so that this step has a single output.
     carrier = pa.array([number % (len(splitters.keys) + 1)], pa.int32())
     own = pa.table({"bucket": carrier, "repeats": [np.concatenate(settled).tobytes()]})
-    return pa.concat_tables([pa.table({"bucket": bucket, **packed}), own], promote_options="default")
+    sent = pa.table({"bucket": bucket, **packed})
+    return pa.concat_tables([sent, own], promote_options="default")
 
 
 def _repeats_in_bucket(bucket: pa.Table, form: SuffixFormat, splitters: Splitters) -> pa.Table:

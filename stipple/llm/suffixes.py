@@ -8,7 +8,7 @@ windows of 100 bytes share one suffix, which is what makes sending them affordab
 """
 
 from collections.abc import Iterator
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -74,7 +74,8 @@ def _repeats(suffixes: np.ndarray, rows: np.ndarray, back: np.ndarray, on: np.nd
     """The byte ranges from ``back`` bytes before to ``on`` bytes after some suffixes' anchors."""
     found = np.empty(len(rows), REPEAT)
     places = suffixes["place"][rows].astype(np.int64)
-    found["block"], found["start"], found["end"] = suffixes["block"][rows], places - back, places + on
+    found["block"] = suffixes["block"][rows]
+    found["start"], found["end"] = places - back, places + on
     return found
 
 
@@ -125,8 +126,8 @@ class SuffixFormat:
         for start in range(0, max(len(anchors.places), 1), at_once):
             some = anchors.take(slice(start, start + at_once))
             suffixes = np.empty(len(some.places), self.record)
-            suffixes["id"], suffixes["block"], suffixes["place"] = ids[some.texts], block, some.places
-            suffixes["lowest"], suffixes["highest"] = some.lowest, some.highest
+            suffixes["id"], suffixes["block"] = ids[some.texts], block
+            suffixes["place"], suffixes["lowest"], suffixes["highest"], _ = some
             needed = distance >= -suffixes["highest"][:, None]
             needed &= distance < self.length - suffixes["lowest"][:, None]
             suffixes["context"] = around[some.places] * needed
@@ -235,7 +236,7 @@ class Splitters(NamedTuple):
     tokens: np.ndarray
 
     @classmethod
-    def choose(cls, form: SuffixFormat, sample: Texts, ids: np.ndarray, buckets: int) -> "Splitters":
+    def choose(cls, form: SuffixFormat, sample: Texts, ids: np.ndarray, buckets: int) -> Self:
         """Evenly spaced windows of a sample, each text of which is one window."""
         suffixes = np.concatenate(list(form.cut(sample, form.anchors(sample), ids, block=-1)))
         keys = form.window_keys(suffixes, np.arange(len(suffixes)), suffixes["lowest"])

@@ -13,7 +13,7 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan a whole table. It needs the columns of ``SCHEMAS`` that a job uses, and may have more."""
+    """Scan a whole table, which may have more columns than those of ``SCHEMAS``."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
