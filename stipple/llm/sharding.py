@@ -1,7 +1,7 @@
 """Shards of nearly equal bytes by histogram sort (Kale and Krishnan, 1993).
 
-Every document gets a key. Rounds of counting find the exact bytes below trial boundaries, and each
-round probes only where a splitter still misses its tolerance. The documents themselves are
+Every document gets a key. Passes over the keys count the exact bytes below trial boundaries, and
+each probes only where a splitter still misses its tolerance. The documents themselves are
 exchanged once, at the end. All of it is Spark SQL.
 """
 
@@ -164,3 +164,9 @@ def assign_shards(
         shard=F.get(_constant(shard_of_part), "part").cast("int"),
         slot=F.get(_constant(first_slots), "part") + place,
     )
+
+
+def write_shards(docs: DataFrame, folder: str, shards: int, **options: float | str) -> None:
+    """Write the rows of ``assign_shards`` into a new folder, one Parquet folder per shard."""
+    placed = assign_shards(docs, shards, **options).sortWithinPartitions("shard", "slot")
+    placed.write.partitionBy("shard").mode("errorifexists").parquet(folder)

@@ -65,3 +65,11 @@ def test_odd_and_repeated_rows(spark, shards):
 
 def test_an_empty_table(spark, tmp_path):
     assert queries.shard_placements(spark, write_tables(tmp_path)).collect() == []
+
+
+def test_shards_are_written_as_folders(spark, tmp_path):
+    texts = [prose(number, 9) for number in range(90)]
+    sharding.write_shards(documents(spark, texts), str(tmp_path / "out"), 3)
+    placed = spark.read.parquet(str(tmp_path / "out")).toPandas()
+    assert sorted(placed.text) == sorted(texts) and len(list(tmp_path.glob("out/shard=*"))) == 3
+    assert_gapless(placed, 3)
