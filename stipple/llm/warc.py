@@ -10,6 +10,7 @@ Executors open the files through Arrow, so they may lie on a shared disk, HDFS,
 
 import gzip
 import io
+import re
 import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
@@ -42,7 +43,7 @@ _BATCH_BYTES = 4 << 20
 
 
 def _file_system(url: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(quote(url, safe=":/@"))
+    return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", url), safe=":/@"))
 
 
 def _open(url: str) -> tuple[io.BufferedReader, bool]:
@@ -55,7 +56,7 @@ def _open(url: str) -> tuple[io.BufferedReader, bool]:
 def _write_archive(
     batches: Iterator[pa.RecordBatch], folder: str, date: str, compress: bool
 ) -> Iterator[pa.RecordBatch]:
-    """One file per task. It gets its name once whole, so a retry replaces it and adds nothing."""
+    """One file per task. It gets its name once whole, from the first attempt to get that far."""
     rows = (row for batch in batches for row in batch.to_pylist())
     if (first := next(rows, None)) is None:
         return
@@ -67,7 +68,10 @@ def _write_archive(
             record = warc_records.page_record(**row, date=date)
             file.write(gzip.compress(record, _GZIP_LEVEL, mtime=0) if compress else record)
             records += 1
-    system.move(draft, f"{path}/{name}")
+    if system.get_file_info(f"{path}/{name}").is_file:
+        system.delete_file(draft)
+    else:
+        system.move(draft, f"{path}/{name}")
     yield pa.record_batch({"path": [f"{folder}/{name}"], "records": [records]})
 
 
@@ -161,7 +165,7 @@ def find_candidates(splits: DataFrame) -> DataFrame:
 
 
 def _true_entries(candidates: DataFrame, most_splits: int) -> DataFrame:
-    """The first real record of each split. Each round doubles how far the pointers lead."""
+    """The first real record of each split. Each step doubles how far the pointers lead."""
     landings = candidates.select("path", F.explode(F.array(F.lit(0), "exit")).alias("offset"))
     hops = candidates.join(landings.distinct(), ["path", "offset"], "left_semi")
     hops = hops.withColumns({"target": F.col("exit"), "reached": F.col("offset") == 0})

@@ -88,3 +88,12 @@ def test_a_broken_chain_is_an_error_unless_allowed(spark, tmp_path):
         warc.read_archives(spark, str(tmp_path))
     found = warc.read_archives(spark, str(tmp_path), allow_damage=True)
     assert [row.page_id for row in found.collect()] == [1]
+
+
+def test_tasks_that_run_twice_write_nothing_twice(spark, tmp_path, monkeypatch):
+    store = warc.stored
+    monkeypatch.setattr(warc, "stored", lambda rows: [store(rows), store(rows)][-1])
+    warc.write_archives(table(spark, "pages", [(n, "u", str(n)) for n in range(9)]), str(tmp_path))
+    monkeypatch.undo()
+    assert warc.read_archives(spark, str(tmp_path)).count() == 9
+    assert not list(tmp_path.glob("_draft*"))
