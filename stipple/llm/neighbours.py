@@ -28,6 +28,7 @@ RESULT_SCHEMA = "query_id long, rank int, vec_id long, score double"
 
 # A leaf with more vectors or more queries than this is scored in several tiles.
 _TILE_ROWS = 1024
+_SAMPLES_PER_LEAF = 16
 _PAIRS_PER_TASK = 1 << 28
 _PARTIAL_SCHEMA = "query_id long, found array<struct<negated: double, vec_id: long>>"
 
@@ -247,9 +248,11 @@ def _build_index(usable: DataFrame, trees: int, sample_rows: int, seed: int) ->
     if (usual := kinds.orderBy(F.desc("rows"), "width").first()) is None:
         return None
     vectors = usable.where(F.size("vector") == usual.width).select("id", "vector")
-    sample = _matrix(sample_by_hash(vectors, sample_rows, "id", "vector").toArrow()["vector"])
-    # Leaves hold about the square root of all rows, and a cut rests on 32 sampled ones at least.
-    depth = max(min(round(math.log2(usual.rows) / 2), len(sample).bit_length() - 5), 0)
+    # Leaves hold about the square root of all rows, and the sample is as large as that needs.
+    most_leaves = max(min(sample_rows, usual.rows) // _SAMPLES_PER_LEAF, 1)
+    depth = min(round(math.log2(usual.rows) / 2), most_leaves.bit_length() - 1)
+    wanted = min(2 * _SAMPLES_PER_LEAF << depth, sample_rows)
+    sample = _matrix(sample_by_hash(vectors, wanted, "id", "vector").toArrow()["vector"])
     grown = Forest.grow(sample, usual.longest, trees, depth, seed)
     forest = usable.sparkSession.sparkContext.broadcast(grown)
 
@@ -268,7 +271,7 @@ def nearest_neighbours(
     *,
     recall: float = 0.96,
     trees: int = 8,
-    sample_rows: int = 32_768,
+    sample_rows: int = 262_144,
     probes: int = 256,
     seed: int = 0,
     id_column: str = "vec_id",
