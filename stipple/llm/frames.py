@@ -76,11 +76,7 @@ def value_slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Arra
 
 
 def with_computed(
-    frame: DataFrame,
-    source: Column,
-    compute: Callable[[pa.Array], dict],
-    schema: str,
-    slice_bytes: int = SLICE_BYTES,
+    frame: DataFrame, source: Column, compute: Callable[[pa.Array], dict], schema: str
 ) -> DataFrame:
     """Add the columns that ``compute`` derives from ``source``, a bounded slice at a time.
 
@@ -95,12 +91,12 @@ def with_computed(
         arrays = [pa.array(found[field.name]).cast(field.type) for field in result_type]
         return pa.StructArray.from_arrays(arrays, fields=list(result_type))
 
-    def of_batch(values: pa.Array) -> pa.Array:
-        parts = map(of_slice, value_slices(values, slice_bytes))
-        return pa.concat_arrays([pa.array([], result_type), *parts])
+    def of_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for values in batches:
+            yield from map(of_slice, value_slices(values))
 
     # The results are repeatable; the flag only keeps Spark from computing them once per use.
-    function = F.arrow_udf(of_batch, struct).asNondeterministic()
+    function = F.arrow_udf(of_batches, struct).asNondeterministic()
     computed = set_aside(frame, result=function(source))
     return put_back(computed, frame, **{name: F.col("result")[name] for name in struct.names})
 

@@ -106,7 +106,7 @@ def token_round_trip(
     """Each document's token count, with digests of its ids and of the bytes they decode to."""
     tokenizer = bpe.Tokenizer.from_file(RANKS_FILE, tokenizer_dir)
     docs = read_for_all_cores(spark, data_dir, "documents", "doc_id")
-    return bpe.decode_ids(bpe.encode_texts(docs, tokenizer), tokenizer).select(
+    return bpe.round_trip(docs, tokenizer).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.btrim(F.to_json("token_ids"), F.lit("[]")), 256).alias("ids_sha256"),
