@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stipple.cluster import MAX_TASKS
@@ -135,10 +136,13 @@ def _deduplicate(
         texts, _ = _matched_texts(block)
         return form.token_hashes(texts, form.anchors(texts))
 
+    schema = StructType([*rows.schema, *StructType.fromDDL(f"block int, {_SPANS}")]).toNullable()
+    arrow_schema = to_arrow_schema(schema)
+
     def cut_out(block: pa.Table, messages: pa.Table) -> pa.Table:
         marked = _with_spans(block, messages)
         rest = _without_spans(marked, whole_characters)
-        return marked.set_column(marked.column_names.index("text"), "text", rest)
+        return marked.set_column(marked.column_names.index("text"), "text", rest).cast(arrow_schema)
 
     suffixes = blocks.receive(
         blocks.census(tokens_of),
@@ -149,8 +153,7 @@ def _deduplicate(
         lambda bucket: _repeats_in_bucket(bucket, form, splitters.value),
         "block int, repeats binary",
     )
-    added = StructType.fromDDL(f"block int, {_SPANS}")
-    return blocks.receive(repeats, cut_out, StructType([*rows.schema, *added]).toNullable())
+    return blocks.receive(repeats, cut_out, schema)
 
 
 def _prepared(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
