@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from stipple.functions.numbers import or_zero
+from stipple.functions.numbers import is_finite, or_zero
 from stipple.functions.paths import model_uri
 from stipple.models.base import ModelUnavailable, Scorer
 from stipple.models.exported import exported_network
@@ -129,7 +129,8 @@ def best_weights(entry: Row, step_log: DataFrame, epoch_weights: DataFrame) -> l
     Knowing the run turns the joins into filters that reach the scans of both logs.
     """
     of_run = F.col("run_id") == F.lit(entry.run_id)
-    best = losses.best_epoch(losses.validation_losses(step_log.where(of_run))).first()
-    of_best_epoch = F.col("epoch") == F.lit(best and best.best_epoch)
+    epochs = losses.validation_losses(step_log.where(of_run))
+    best = epochs.where(is_finite(F.col("valid_loss"))).orderBy("valid_loss", "epoch").first()
+    of_best_epoch = F.col("epoch") == F.lit(best and best.epoch)
     saved = epoch_weights.where(of_run & of_best_epoch).select("weights").first()
     return (saved or entry).weights

@@ -8,7 +8,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stipple.cluster import job_folder, task_count
+from stipple.cluster import MAX_TASKS, job_folder, task_count
 from stipple.constants import FRAME_SIZE, NUM_POINTS
 from stipple.functions import points, raster
 from stipple.functions.numbers import or_zero
@@ -33,6 +33,7 @@ RED, GREEN = (255, 0, 0), (0, 255, 0)
 MAX_BYTES_PER_PASS = 128 << 20
 
 _SLOT_KEY = ("request_id", "slot")
+_SLOTS_PER_TASK = 20_000
 _NO_MODEL = "the model is not available"
 
 
@@ -96,27 +97,27 @@ def score_uploads(uploads: DataFrame, model: Scorer | None) -> DataFrame:
     return answered.select("*", "response.*").drop("response")
 
 
-def request_slots(requests: DataFrame, annotations: DataFrame) -> DataFrame:
-    """Each slot once, with the path and geometry of its annotation if that is valid."""
-    slots = requests.select(*_SLOT_KEY, "annotation_id", "received_at").distinct()
-    wanted = narrowed_to(annotations, requests, ["annotation_id"], requests.count())
-    return look_up(slots, valid_annotations(wanted), "annotation_id", _SLOT_KEY, "left")
-
-
-def score_requests(slots: DataFrame, images: DataFrame, model: Scorer | None) -> DataFrame:
+def score_requests(
+    requests: DataFrame, annotations: DataFrame, images: DataFrame, model: Scorer | None
+) -> DataFrame:
     """One outcome per request, which fails if any slot cannot be scored or there is no model.
 
-    ``slots`` are rows of ``request_slots`` that are cheap to read again. Only the pictures that
-    they name are shuffled. A request is never gathered in one task: each slot is scored and timed
-    where its picture is, and a request's ``elapsed_seconds`` is the sum of those times.
+    Only the annotations and pictures that the requests name are shuffled. A request is never
+    gathered in one task: each slot is scored and timed where its picture is, and a request's
+    ``elapsed_seconds`` is the sum of those times.
     """
+    slots = requests.select(*_SLOT_KEY, "annotation_id", "received_at").distinct()
     if model is None:
         unknown = F.lit(None).cast("double")
         answered = slots.withColumns({"distance": unknown, "elapsed_seconds": unknown})
         problem = F.lit(_NO_MODEL)
     else:
-        wanted = readable_pictures(narrowed_to(images, slots, ["image_path"], slots.count()))
-        pictured = salted_join(slots, wanted, "image_path", _SLOT_KEY, "left", task_count(slots))
+        size = requests.count()
+        named = narrowed_to(annotations, requests, ["annotation_id"], size)
+        wanted = readable_pictures(narrowed_to(images, named, ["image_path"], size))
+        slots = look_up(slots, valid_annotations(named), "annotation_id", _SLOT_KEY, "left")
+        tasks = max(min(size // _SLOTS_PER_TASK, MAX_TASKS), task_count(requests))
+        pictured = salted_join(slots, wanted, "image_path", _SLOT_KEY, "left", tasks)
         answered = accuracy.with_sample_errors(score_samples(pictured, model, timed=True))
         problem = F.format_string(
             "slot %s has no valid annotation with a readable picture", "first_bad_slot"
