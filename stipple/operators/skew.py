@@ -49,7 +49,7 @@ def salted_join(
     The rows of a hot key are dealt into shares by ``row_key``, and only that key's lookup row is
     copied, once per share. ``tasks`` fixes the number of partitions, for callers that follow the
     join with heavy work on few bytes. A task's share of ``rows`` is then small enough to be hashed,
-    and the lookup streams past it unsorted. Keys are counted in ``census``, if that is given as a
+    so a large lookup need not be sorted. Keys are counted in ``census``, if that is given as a
     superset of ``rows`` that is cheaper to scan.
     """
     hot = F.broadcast(_hot_keys(rows if census is None else census, key))
@@ -61,10 +61,13 @@ def salted_join(
 
     rows = salted(rows, F.pmod(F.xxhash64(*row_key), F.expr("coalesce(_shares, 1)")))
     lookup = salted(lookup, F.expr("explode(sequence(0L, coalesce(_shares, 1) - 1))"))
-    sides = (rows.hint("shuffle_hash"), lookup) if tasks else (rows, lookup.hint("merge"))
-    joined = sides[0].join(sides[1], [key, "_share"], how).drop("_share")
-    # Spark never joins on fewer partitions than the session's setting, however few were asked for.
-    return joined.coalesce(tasks) if tasks and tasks < widest_stage(rows.sparkSession) else joined
+    on = [key, "_share"]
+    if tasks and tasks >= widest_stage(rows.sparkSession):
+        return rows.hint("shuffle_hash").join(lookup, on, how).drop("_share")
+    # Spark never joins on fewer partitions than the session's setting, so a task may get several.
+    # It would keep the hash tables of all of them until it ends, which a merge join does not.
+    joined = rows.join(lookup.hint("merge"), on, how).drop("_share")
+    return joined.coalesce(tasks) if tasks else joined
 
 
 def look_up(

@@ -53,6 +53,12 @@ def test_a_salted_join_is_whole_and_balanced(spark, skewed, how):
     assert largest_share(joined, F.spark_partition_id()) < 0.2
 
 
+def test_a_task_that_joins_many_partitions_holds_no_hash_tables(spark, skewed, monkeypatch):
+    monkeypatch.setattr(skew, "widest_stage", lambda _: 200)
+    joined = skew.salted_join(skewed, spark.range(4000).toDF("key"), "key", ["id"], tasks=2)
+    assert "Coalesce" in plan_of(joined) and "ShuffledHashJoin" not in plan_of(joined)
+
+
 def test_keys_beyond_the_hot_list_are_still_joined(spark, skewed, monkeypatch):
     monkeypatch.setattr(skew, "MAX_HOT_KEYS", 1)
     lookup = spark.range(10).toDF("key")
