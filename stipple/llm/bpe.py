@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 
 from stipple.llm.arrays import GOLDEN, as_binaries, as_lists, bounds_of, from_binaries, mix
 from stipple.llm.frames import column, with_computed
+from stipple.llm.pre_tokens import pre_tokens
 from stipple.llm.texts import Texts
 
 # Contractions; letters, digits or other signs after an optional space; white space.
@@ -159,8 +160,8 @@ class Tokenizer:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
         pieces, bounds = [], [0]
-        for text in np.asarray(texts.cast(pa.large_binary()).fill_null(b"")):
-            pieces += self.pattern.findall(text.decode(errors="replace"), concurrent=False)
+        for matches in pre_tokens(texts, self.pattern):
+            pieces += matches
             bounds.append(len(pieces))
         distinct = pa.array(pieces, pa.large_binary()).dictionary_encode()
         ids = self._ids_of_pieces(distinct.dictionary).take(distinct.indices)
