@@ -3,9 +3,10 @@
 1. Splitters are drawn from a sample of the corpus.
 2. Each block of documents cuts its suffixes (see ``suffixes``). A census shows which leading
    tokens occur only once; their suffixes can match nothing and are not sent.
-3. The splitters range-partition the rest by leading token.
+3. The splitters range-partition the rest by leading token. Their number is bounded, so in a corpus
+   of more blocks each range is dealt by token into several buckets, which then stay as small.
 4. Each bucket is sorted by multikey quicksort, and neighbours are compared. The last window of the
-   bucket before is its splitter, so comparing across the boundary needs no further exchange.
+   range before is its splitter, so comparing across the boundary needs no further exchange.
 5. The repeated byte ranges go back to their blocks and are cut out.
 
 Bytes are compared, not hashes, so the result is exact.
@@ -18,16 +19,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from stipple.cluster import MAX_TASKS
 from stipple.llm.arrays import as_binaries, as_lists, bounds_of, from_binaries
 from stipple.llm.blocks import BLOCK_BYTES, Blocks, addressed, dealt, frequency_levels
 from stipple.llm.frames import column, put_back, set_aside
 from stipple.llm.suffixes import REPEAT, Splitters, SuffixFormat
 from stipple.llm.texts import Texts
 
-# The sample holds at most this many windows, and there are fewer than MAX_TASKS splitters.
 _SAMPLES_PER_BUCKET = 64
-_MAX_SAMPLES = 8 * MAX_TASKS
+# These bound the splitters that are broadcast and the sample of windows that is gathered.
+_MAX_RANGES = 200_000
+_MAX_SAMPLES = 8 * _MAX_RANGES
 
 _SPANS = "spans array<struct<start: long, end: long>>"
 
@@ -46,7 +47,8 @@ def _sample_splitters(rows: DataFrame, form: SuffixFormat, total_bytes: int, buc
         .limit(wanted)
         .toArrow()
     )
-    return Splitters.choose(form, Texts(sample["window"]), sample["id"].to_numpy(), buckets)
+    ids, ranges = sample["id"].to_numpy(), min(buckets, _MAX_RANGES)
+    return Splitters.choose(form, Texts(sample["window"]), ids, ranges, -(-buckets // ranges))
 
 
 def _in_corpus_order(block: pa.Table) -> pa.Table:
@@ -76,14 +78,14 @@ def _outgoing(
     buckets, suffixes = map(np.concatenate, zip(*routed))
     bucket, packed = addressed(buckets, suffixes=suffixes)
     # What is settled travels through any one bucket, so that this step has a single output.
-    carrier = pa.array([number % (len(splitters.keys) + 1)], pa.int32())
+    carrier = pa.array([number % splitters.buckets], pa.int32())
     own = pa.table({"bucket": carrier, "repeats": [np.concatenate(settled).tobytes()]})
     sent = pa.table({"bucket": bucket, **packed})
     return pa.concat_tables([sent, own], promote_options="default")
 
 
 def _repeats_in_bucket(bucket: pa.Table, form: SuffixFormat, splitters: Splitters) -> pa.Table:
-    number = bucket["bucket"][0].as_py()
+    number = bucket["bucket"][0].as_py() // splitters.buckets_per_range
     last_before = splitters.suffixes[max(number - 1, 0) : number]
     suffixes = np.concatenate([last_before, from_binaries(bucket["suffixes"], form.record)[0]])
     found = np.concatenate([from_binaries(bucket["repeats"], REPEAT)[0], *form.repeats(suffixes)])
@@ -128,8 +130,8 @@ def _deduplicate(
 ) -> DataFrame:
     """Rows with ``id`` and binary ``text``: add ``spans``, and cut them out of ``text``."""
     form, blocks = SuffixFormat(min_bytes), Blocks(rows, block_bytes)
-    count, buckets = blocks.count, min(blocks.count, MAX_TASKS)
-    sampled = _sample_splitters(rows, form, blocks.total_bytes, buckets)
+    count = blocks.count
+    sampled = _sample_splitters(rows, form, blocks.total_bytes, count)
     splitters = rows.sparkSession.sparkContext.broadcast(sampled)
 
     def tokens_of(block: pa.Table) -> np.ndarray:
@@ -149,7 +151,7 @@ def _deduplicate(
         lambda block, answers: _outgoing(block, answers, form, splitters.value, count),
         "bucket int, suffixes binary, repeats binary",
     )
-    repeats = dealt(suffixes, "bucket", buckets).applyInArrow(
+    repeats = dealt(suffixes, "bucket", count).applyInArrow(
         lambda bucket: _repeats_in_bucket(bucket, form, splitters.value),
         "block int, repeats binary",
     )

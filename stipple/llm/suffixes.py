@@ -16,6 +16,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from stipple.llm.arrays import (
     GOLDEN,
     bounds_of,
+    mix,
     owners_of,
     ranges,
     run_bounds,
@@ -156,24 +157,29 @@ class SuffixFormat:
     def route(
         self, suffixes: np.ndarray, splitters: "Splitters"
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Pairs of bucket numbers and suffixes. A bucket ends with its splitter.
+        """Pairs of bucket numbers and suffixes. A range of buckets ends with its splitter.
 
         The leading token decides, unless splitters fall within that token's suffixes. Those are
-        divided between buckets window by window, so no token is too frequent to be spread.
+        divided between ranges window by window, so no token is too frequent to be spread.
         """
+
+        def in_buckets(numbers: np.ndarray, routed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            turns = mix(_as_words(self._tokens(routed)).sum(axis=1)) % splitters.buckets_per_range
+            return numbers * splitters.buckets_per_range + turns.astype(np.int64), routed
+
         tokens = self.token_keys(suffixes)
-        buckets = np.searchsorted(splitters.tokens, tokens)
-        is_split = buckets < np.searchsorted(splitters.tokens, tokens, "right")
-        yield buckets[~is_split], suffixes[~is_split]
+        numbers = np.searchsorted(splitters.tokens, tokens)
+        is_split = numbers < np.searchsorted(splitters.tokens, tokens, "right")
+        yield in_buckets(numbers[~is_split], suffixes[~is_split])
         split = suffixes[is_split]
         sizes = (split["highest"] - split["lowest"] + 1).astype(np.int64)
         for part in slices_by_weight(sizes, _WINDOWS_PER_SLICE):
             rows, offsets = owners_of(sizes[part]), ranges(split["lowest"][part], sizes[part])
-            buckets = np.searchsorted(splitters.keys, self.window_keys(split[part], rows, offsets))
-            runs = run_bounds(rows, buckets)
+            numbers = np.searchsorted(splitters.keys, self.window_keys(split[part], rows, offsets))
+            runs = run_bounds(rows, numbers)
             pieces = split[part][rows[runs[:-1]]]
             pieces["lowest"], pieces["highest"] = offsets[runs[:-1]], offsets[runs[1:] - 1]
-            yield buckets[runs[:-1]], pieces
+            yield in_buckets(numbers[runs[:-1]], pieces)
 
     def sort(self, suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Sort suffixes, given in corpus order, and set aside those equal to an earlier one.
@@ -229,17 +235,26 @@ class SuffixFormat:
 
 
 class Splitters(NamedTuple):
-    """Windows of the corpus, in order, that each end one bucket."""
+    """Windows of the corpus, in order, that each end one range of buckets."""
 
     suffixes: np.ndarray
     keys: np.ndarray
     tokens: np.ndarray
+    buckets_per_range: int
+
+    @property
+    def buckets(self) -> int:
+        """The number of buckets in all ranges."""
+        return (len(self.keys) + 1) * self.buckets_per_range
 
     @classmethod
-    def choose(cls, form: SuffixFormat, sample: Texts, ids: np.ndarray, buckets: int) -> Self:
-        """Evenly spaced windows of a sample, each text of which is one window."""
+    def choose(
+        cls, form: SuffixFormat, sample: Texts, ids: np.ndarray, count: int, buckets_per_range: int
+    ) -> Self:
+        """Cut a sample, each text of which is one window, into ``count`` even ranges."""
         suffixes = np.concatenate(list(form.cut(sample, form.anchors(sample), ids, block=-1)))
         keys = form.window_keys(suffixes, np.arange(len(suffixes)), suffixes["lowest"])
-        places = np.arange(1, buckets if len(keys) else 1) * len(keys) // buckets
+        places = np.arange(1, count if len(keys) else 1) * len(keys) // count
         chosen = np.argsort(keys)[places]
-        return cls(suffixes[chosen], keys[chosen], form.token_keys(suffixes[chosen]))
+        tokens = form.token_keys(suffixes[chosen])
+        return cls(suffixes[chosen], keys[chosen], tokens, buckets_per_range)
