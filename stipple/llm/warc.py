@@ -183,6 +183,21 @@ def _true_entries(candidates: DataFrame, most_splits: int) -> DataFrame:
     return stored(hops.where("reached").select("path", "start", "offset", "exit"))
 
 
+class _Stretch(io.RawIOBase):
+    """The next bytes of a file, read on demand, since one gzip member may hold a whole archive."""
+
+    def __init__(self, file: io.BufferedReader, size: int):
+        self._file, self._left = file, size
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: bytearray) -> int:
+        count = self._file.readinto(memoryview(buffer)[: self._left])
+        self._left -= count
+        return count
+
+
 def _records_in_split(split: dict) -> Iterator[dict]:
     links = np.array([[link["offset"], link["successor"]] for link in split["links"]])
     reached = links[:, 0] == split["entry"]
@@ -192,7 +207,7 @@ def _records_in_split(split: dict) -> Iterator[dict]:
     with file:
         for offset, successor in links[reached].tolist():
             file.seek(offset)
-            content = io.BytesIO(file.read(successor - offset))
+            content = _Stretch(file, successor - offset)
             stream = gzip.GzipFile(fileobj=content) if is_gzip else io.BufferedReader(content)
             for headers, payload in warc_records.read_records(stream):
                 place = {"path": split["path"], "offset": offset}

@@ -3,6 +3,8 @@
 import base64
 import gzip
 import hashlib
+import random
+import tracemalloc
 
 import pytest
 
@@ -97,3 +99,15 @@ def test_tasks_that_run_twice_write_nothing_twice(spark, tmp_path, monkeypatch):
     monkeypatch.undo()
     assert warc.read_archives(spark, str(tmp_path)).count() == 9
     assert not list(tmp_path.glob("_draft*"))
+
+
+def test_an_archive_compressed_as_one_member_is_not_held_whole(tmp_path):
+    payload, path = random.Random(0).randbytes(200_000), tmp_path / "whole.warc.gz"
+    records = (record(n, payload) for n in range(100))
+    size = path.write_bytes(gzip.compress(b"".join(records), 0))
+    split = {"path": path.as_uri(), "entry": 0, "links": [{"offset": 0, "successor": size}]}
+    tracemalloc.start()
+    intact = sum(record["payload"] == payload for record in warc._records_in_split(split))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert intact == 100 and peak < size / 4
