@@ -138,13 +138,14 @@ def fit_block_classifier(
     """Logistic weights for a block's look, learned from about ``sample_pages`` evenly drawn pages.
 
     Spark counts the examples by their few possible values, and Newton's method runs on those
-    counts. Without pages, or without telling markup in them, the result is ``PRIOR_WEIGHTS``.
+    counts. Equal pages count once, so no flood of copies can swell or sway the sample. Without
+    pages, or without telling markup in them, the result is ``PRIOR_WEIGHTS``.
     """
     html = column(html_column)
     one_in = math.ceil(max(pages.count(), 1) / sample_pages)
     sample = pages.where(F.pmod(F.xxhash64(html), F.lit(one_in)) == 0).select(html.alias("html"))
     schema = "examples array<array<double>>"
-    examples = with_computed(sample, readable(F.col("html")), _examples, schema)
+    examples = with_computed(sample.distinct(), readable(F.col("html")), _examples, schema)
     counted = examples.select(F.explode("examples").alias("example")).groupBy("example").count()
     table = np.array(sorted([*example, count] for example, count in counted.collect()))
     if not len(table):

@@ -136,3 +136,13 @@ def test_the_cut_is_the_cheapest_labelling(data):
 
     cheapest = min(product([False, True], repeat=len(terminals)), key=total)
     assert tuple(source_side(terminals, edges)) == cheapest
+
+
+def test_copies_of_a_page_do_not_sway_the_classifier(spark):
+    usual = "<nav><a href='/'>Home</a></nav><article><p>A whole sentence of text.</p></article>"
+    flood = "<article><a href='/'>Not found</a></article>"
+    once, flooded = (
+        table(spark, "pages", [(-1, None, usual), *((n, None, flood) for n in range(copies))])
+        for copies in (1, 500)
+    )
+    assert fit_block_classifier(once) == fit_block_classifier(flooded)
