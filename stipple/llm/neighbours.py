@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stipple.cluster import MAX_TASKS
+from stipple.cluster import MAX_TASKS, spread
 from stipple.llm.arrays import as_lists, ranges, run_bounds, run_heads
 from stipple.llm.frames import column, sample_by_hash, stored, with_computed
 from stipple.llm.projection_forest import Forest
@@ -170,8 +170,9 @@ class Index(NamedTuple):
     sizes: np.ndarray
 
     def _own_kind(self, queries: DataFrame) -> DataFrame:
+        """The queries of the index's width, once each, since a row's copies would share a tile."""
         width = self.forest.value.planes.shape[2] - 1
-        return queries.where(F.size("vector") == width).select("id", "vector")
+        return queries.where(F.size("vector") == width).select("id", "vector").distinct()
 
     def brute_force(self, queries: pa.Table, k: int) -> DataFrame:
         """The true neighbours of a few queries, from one pass over all vectors."""
@@ -213,8 +214,8 @@ class Index(NamedTuple):
             walked = (_leaves_to_visit(forest.value, sizes, q, leaves, k) for q in _matrix(vectors))
             return {"leaves": list(walked)}
 
-        visits = with_computed(self._own_kind(queries), F.col("vector"), visit, "leaves array<int>")
-        visits = stored(visits)
+        asked = spread(self._own_kind(queries), "id")
+        visits = stored(with_computed(asked, F.col("vector"), visit, "leaves array<int>"))
         visitors = _rows_per_leaf(visits, len(sizes))
         grid = np.column_stack([np.arange(len(sizes)), -(-np.c_[sizes, visitors] // _TILE_ROWS)])
         grid = literal_rows(spark, grid[visitors > 0].tolist(), "leaf int, down int, across int")

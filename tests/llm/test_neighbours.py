@@ -54,6 +54,21 @@ def test_a_very_common_vector_is_tiled_and_ties_go_to_smaller_ids(spark, monkeyp
     assert all(found[query] == truth[query] for query in range(0, 1500, 30))
 
 
+def test_a_row_repeated_many_times_is_filed_and_asked_once(spark, monkeypatch):
+    loads, count = [], neighbours._rows_per_leaf
+
+    def counted(*arguments) -> np.ndarray:
+        loads.append(count(*arguments))
+        return loads[-1]
+
+    monkeypatch.setattr(neighbours, "_rows_per_leaf", counted)
+    vectors = table(spark, "embeddings", [(0, [1, 0])] * 3000 + [(1, [2, 1]), (2, [1, 1])])
+    result = neighbours.nearest_neighbours(vectors, vectors.where("vec_id = 0"), 5, trees=4)
+    filed, asked = loads
+    assert filed.sum() == 3 * 4 and asked.max() == 1
+    assert lists_of(result) == {0: [(1, 2), (2, 1)]}
+
+
 def test_odd_rows_take_no_part_and_few_candidates_are_all_returned(spark):
     bad = [None, [], [0, 0], [1, None], [math.nan, 1], [math.inf, 1], [1, 2, 3]]
     rows = [(0, [1, 0]), (-20, [-1, 0]), (1, [0, 2]), (1, [0, 2]), (2, [0, 1]), (None, [9, 9])]
