@@ -88,6 +88,11 @@ def scanned_rows(collected: DataFrame, column: str) -> int:
     return _metric(collected, "Scan parquet", column, "numOutputRows")
 
 
+def python_rows(collected: DataFrame, column: str) -> int:
+    """How many rows with a column came back from Python when a DataFrame was collected."""
+    return _metric(collected, "MapInArrow", column, "pythonNumRowsReceived")
+
+
 def stated_result(job, data_dir: str) -> pa.Table:
     """What DuckDB makes of a job's SQL statement."""
     with duckdb.connect() as database:

@@ -124,6 +124,12 @@ def test_large_vectors_are_summed_in_a_tree(spark):
         vectors.broadcast_model(spark, None, vectors.MAX_BROADCAST_BYTES + 1)
 
 
+def test_pixel_tasks_leave_no_core_idle_in_their_last_wave(spark, odd_dir, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr("stipple.operators.samples.task_count", lambda *_: cores + 1)
+    assert inputs.pictured_annotations(spark, odd_dir).rdd.getNumPartitions() == 2 * cores
+
+
 def test_task_counts_follow_the_input(spark):
     small = spark.range(100)
     terabyte = spark.range(2**37)

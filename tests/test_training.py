@@ -2,14 +2,17 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from stipple.models.adam import Adam
 from stipple.models.linear import LinearNetwork
 from stipple.operators.batching import split_rows
-from stipple.operators.training import Settings, train_shards
+from stipple.operators.geometry import for_angles, turn_target, with_target, with_target_axes
+from stipple.operators.training import Settings, encode_visits, train_shards
 from stipple.plans import end_to_end, ingest, inputs, sampling, tracking, training
 from stipple.plans.training_run import TrainingRun
 from stipple.sources.arrays import EpochFiles
+from stipple.sources.literals import literal_rows
 from stipple.sources.tables import read_table, with_outputs
 from stipple.streaming import deliveries
 from tests import by_hand, odd_tables
@@ -17,6 +20,7 @@ from tests.odd_tables import at, box, document, element
 from tests.support import (
     assert_rows,
     png_file,
+    python_rows,
     rows_of,
     shuffled_rows,
     write_tables,
@@ -330,6 +334,50 @@ def test_features_are_written_once_and_validation_shuffles_none(spark, odd_dir,
     assert shuffled_rows(losses, "inputs") == 0
 
 
+def visited_noise(spark, n_samples: int, epochs: int):
+    """Pictures of noise, in which a level taken from a wrong place shows, visited every epoch."""
+    noise = np.random.default_rng(0).integers(0, 256, (n_samples, 224, 224), np.uint8)
+    rows = [(number, 224, 224, picture.tobytes()) for number, picture in enumerate(noise)]
+    columns = {
+        "image_path": "string(id)",
+        "split": "'train'",
+        "box": "named_struct('left', -9 * id, 'top', id, 'width', 224, 'height', 224 - id)",
+        "coordinates": "transform(sequence(1, 136), n -> float(n * 1.7 + id))",
+        "visits": f"transform(sequence(0, {epochs}), n -> struct(n epoch, 1 step, id slot))",
+    }
+    pictures = literal_rows(spark, rows, "id int, height int, width int, pixels binary")
+    return pictures.withColumns({name: F.expr(sql) for name, sql in columns.items()})
+
+
+def test_a_sample_passes_through_python_once_however_often_it_is_visited(spark):
+    encoded = encode_visits(visited_noise(spark, 4, 5), ["id"], LinearNetwork(), Settings())
+    assert len({bytes(row.inputs) for row in encoded.collect()}) == 4 * 6
+    assert python_rows(encoded, "id") == 4
+
+
+@pytest.mark.parametrize("grid", [1, 14, 224])
+def test_linear_features_equal_those_of_frames_augmented_in_numpy(spark, grid):
+    class Negated(LinearNetwork):
+        def encode(self, frames):
+            return -LinearNetwork.encode(self, frames)
+
+    pictured = visited_noise(spark, 4, 60)
+    linear, negated = (
+        sorted(encode_visits(pictured, ["id"], network, Settings()).collect())
+        for network in (LinearNetwork(grid), Negated(grid))
+    )
+    assert len(linear) == 4 * 61
+    for one, other in zip(linear, negated, strict=True):
+        assert np.array_equal(np.frombuffer(one.inputs, "<f4"), -np.frombuffer(other.inputs, "<f4"))
+        assert one.target == other.target
+
+
+def test_a_target_turned_from_its_axes_is_the_same(spark):
+    points, angles = visited_noise(spark, 4, 0).select("id", "box", "coordinates"), [-9.7, 0.0, 3.1]
+    turned = turn_target(for_angles(with_target_axes(points), angles))
+    assert_rows(turned, rows_of(with_target(for_angles(points, angles))), ["id", "angle"], 0, 0)
+
+
 def test_deliveries_reach_training_and_the_run_reaches_the_reports(spark, sample_dir, tmp_path):
     merged, streamed, trained = (str(tmp_path / name) for name in ("a, b", "pictures", "run"))
     ingest.merge_annotations(spark, sample_dir, merged)
