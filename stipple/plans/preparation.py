@@ -42,7 +42,7 @@ def prepare_plain_samples(
 
     figures = Output("mean_square double, corner_mean_square double", mean_squares)
     prepared = samples.prepare_samples(
-        inputs.pictured_annotations(spark, data_dir), [pixels.TENSOR, _N_VALUES, figures]
+        inputs.pictured_annotations(spark, data_dir), [pixels.PACKED_TENSOR, _N_VALUES, figures]
     )
     folder = job_folder(spark, "prepare_plain_samples", out_dir)
     return _store_samples(prepared, data_dir, folder).select(
@@ -55,7 +55,7 @@ def prepare_augmented_samples(
 ) -> DataFrame:
     """Write one epoch of augmented ``samples`` with their draws, and the ``skipped`` ones."""
     pictured = inputs.pictured_annotations(spark, data_dir).withColumn("epoch", F.lit(epoch))
-    outputs = [pixels.TENSOR, _N_VALUES, pixels.MEAN_LEVEL]
+    outputs = [pixels.PACKED_TENSOR, _N_VALUES, pixels.MEAN_LEVEL]
     prepared = samples.prepare_samples(pictured, outputs, augment=True, seed=seed)
     folder = job_folder(spark, "prepare_augmented_samples", out_dir)
     return _store_samples(prepared, data_dir, folder).select(

@@ -10,9 +10,9 @@ from hypothesis import strategies as st
 from stipple.functions import raster
 from stipple.operators import pixels, samples
 from stipple.operators.annotations import DELIVERED_KEY
-from stipple.plans import inputs, pictures, preparation
+from stipple.plans import ingest, inputs, pictures, preparation
 from stipple.sources.literals import literal_rows
-from stipple.sources.outputs import read_report
+from stipple.sources.outputs import OutputTable, read_report
 from stipple.sources.tables import read_table
 from tests import by_hand, odd_tables
 from tests.odd_tables import at, box, document, element, levels
@@ -20,6 +20,7 @@ from tests.support import (
     assert_rows,
     picked,
     rows_of,
+    scanned_rows,
     table_rows,
     write_tables,
     written,
@@ -192,6 +193,50 @@ def test_prepare_augmented_samples(spark, data_dir, tmp_path):
         assert_augmented(row, sample)
 
 
+@pytest.mark.parametrize(
+    "job, augment",
+    [
+        (ingest.ingest_deliveries, False),
+        (preparation.prepare_plain_samples, False),
+        (preparation.prepare_augmented_samples, True),
+    ],
+)
+def test_stored_samples_keep_every_value_in_far_less_space(spark, tmp_path, job, augment):
+    noise = np.random.default_rng(0).integers(90, 160, (24, 40, 40), np.uint8)
+    bounds, marks = box(0, 0, 40, 40), odd_tables.points(0)
+    tables = {
+        "face_images": [(str(no), 40, 40, picture.tobytes()) for no, picture in enumerate(noise)],
+        "face_annotations": [(no, str(no), bounds, marks) for no in range(len(noise))],
+    }
+    data_dir = write_tables(tmp_path / "input", tables)
+    result = job(spark, data_dir, str(tmp_path))
+    assert len(result.collect()) == len(noise)
+    assert scanned_rows(result, "packed_tensor") == 0
+
+    floats = samples.prepare_samples(inputs.pictured_annotations(spark, data_dir), augment=augment)
+    OutputTable(spark, str(tmp_path / "floats")).replace(floats)
+    folders = tmp_path / "samples", tmp_path / "floats"
+    stored, wanted = (
+        {row["annotation_id"]: row["tensor"] for row in written(spark, one)} for one in folders
+    )
+    assert stored == wanted
+    sizes = [sum(file.stat().st_size for file in one.rglob("*.parquet")) for one in folders]
+    assert sizes[0] < 0.6 * sizes[1]
+
+
+def test_packed_tensors_survive_extreme_levels_and_nulls(spark, tmp_path):
+    frames = np.random.default_rng(0).integers(0, 256, (40, 224, 224), np.uint8)
+    frames[0, ::2], frames[0, 1::2] = 255, 0
+    rows = [(no, 224, 224, frame.tobytes()) for no, frame in enumerate(frames)]
+    schema = "id int, height int, width int, pixels binary"
+    framed = literal_rows(spark, [*rows, (40, None, None, None)], schema).coalesce(1)
+    table = OutputTable(spark, str(tmp_path))
+    table.replace(pixels.map_pictures(framed, (), [pixels.PACKED_TENSOR]))
+    wanted = [*(raster.standardize(frame).tobytes() for frame in frames), None]
+    assert table.read().columns == ["id", "tensor"]
+    assert sorted(table.read().collect()) == list(enumerate(wanted))
+
+
 def test_prepare_uploads(spark, odd_dir):
     decoded = by_hand.grey_pictures(spark, odd_dir, "uploads")
     for row in samples.prepare_uploads(read_table(spark, odd_dir, "uploads")).collect():
