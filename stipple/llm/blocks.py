@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from stipple.cluster import MAX_TASKS, ship_package
 from stipple.llm.arrays import as_binaries, from_binaries, run_bounds
+from stipple.llm.frames import finished
 
 BLOCK_BYTES = 8 << 20
 
@@ -27,6 +28,11 @@ def dealt(frame: DataFrame, number: str, count: int) -> GroupedData:
     return frame.repartitionById(min(count, MAX_TASKS), number).groupBy(number)
 
 
+def map_groups(groups: GroupedData, function: Callable[[pa.Table], pa.Table], schema) -> DataFrame:
+    """Call ``function`` with each group's rows, and release its working memory afterwards."""
+    return groups.applyInArrow(lambda rows: finished(function(rows)), schema)
+
+
 def addressed(addresses: np.ndarray, **records: np.ndarray) -> tuple[pa.Array, dict[str, pa.Array]]:
     """Records packed into one binary value per address; gives the addresses and the values."""
     order = np.argsort(addresses, kind="stable")
@@ -75,8 +81,8 @@ class Blocks:
         self, messages: DataFrame, function: Callable[[pa.Table, pa.Table], pa.Table], schema
     ) -> DataFrame:
         """Call ``function`` with each block's rows and the messages whose ``block`` names it."""
-        inbox = dealt(messages, "block", self.count)
-        return self._grouped.cogroup(inbox).applyInArrow(function, schema)
+        paired = self._grouped.cogroup(dealt(messages, "block", self.count))
+        return paired.applyInArrow(lambda block, inbox: finished(function(block, inbox)), schema)
 
     def census(self, hashes_of: Callable[[pa.Table], np.ndarray]) -> DataFrame:
         """Count every block's hashes over the corpus; gives messages for ``frequency_levels``.
@@ -92,6 +98,6 @@ class Blocks:
             sender = pa.repeat(block["block"][0], len(bucket))
             return pa.table({"block": sender, "bucket": bucket, **packed})
 
-        asked = self._grouped.applyInArrow(ask, "block int, bucket int, tags binary, counts binary")
+        asked = map_groups(self._grouped, ask, "block int, bucket int, tags binary, counts binary")
         answers = "block int, bucket int, levels binary"
-        return dealt(asked, "bucket", buckets).applyInArrow(_answer_census, answers)
+        return map_groups(dealt(asked, "bucket", buckets), _answer_census, answers)

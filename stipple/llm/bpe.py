@@ -26,10 +26,14 @@ from stipple.llm.texts import Texts
 # Contractions; letters, digits or other signs after an optional space; white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# A worker remembers the merges of this many short pre-tokens, in some tens of megabytes.
+# A worker remembers the merges of this many short pre-tokens, in Arrow columns to save memory.
 _REMEMBERED_PIECES = 400_000
 _REMEMBERED_BYTES = 48
+_REMEMBERED_CHUNKS = 256
+_MERGES = pa.schema({"piece": pa.large_binary(), "ids": pa.list_(pa.int32())})
 _DISPLACEMENTS_PER_TRY = 64
+# Pre-tokens are moved to Arrow whenever this many are waiting, as each Python string is large.
+_LOOSE_PIECES = 1 << 14
 
 
 def _hashes(pieces: pa.Array) -> np.ndarray:
@@ -95,7 +99,7 @@ class Tokenizer:
         self.index = PerfectHash(keys)
         self.id_of_slot = np.empty(len(ranks), np.int32)
         self.id_of_slot[self.index.slots(keys)] = list(ranks.values())
-        self._remembered: dict[bytes, bytes] = {}
+        self._remembered = _MERGES.empty_table()
 
     @classmethod
     def from_file(
@@ -136,22 +140,30 @@ class Tokenizer:
                 heappush(heap, (rank, start, end, right))
         return [rank_of(piece[start:end]) for start, end in enumerate(after) if end]
 
-    def _merge_and_remember(self, piece: bytes) -> bytes:
-        packed = array("i", self.merge(piece)).tobytes()
-        if len(piece) <= _REMEMBERED_BYTES:
-            if len(self._remembered) >= _REMEMBERED_PIECES:
-                # Frequent pieces come early, so the latest arrivals make room.
-                for _ in range(_REMEMBERED_PIECES // 8):
-                    self._remembered.popitem()
-            self._remembered[piece] = packed
-        return packed
+    def _remember(self, merges: pa.Table) -> None:
+        short = merges.filter(pc.less_equal(pc.binary_length(merges["piece"]), _REMEMBERED_BYTES))
+        kept = self._remembered
+        if len(kept) >= _REMEMBERED_PIECES:
+            # Frequent pieces come early, so the latest arrivals make room.
+            kept = kept[: _REMEMBERED_PIECES * 7 // 8]
+        kept = pa.concat_tables([kept, short])[:_REMEMBERED_PIECES]
+        is_scattered = kept["piece"].num_chunks > _REMEMBERED_CHUNKS
+        self._remembered = kept.combine_chunks() if is_scattered else kept
+
+    def _merge_and_remember(self, pieces: pa.Array) -> pa.ListArray:
+        recalled = self._remembered.filter(pc.is_in(self._remembered["piece"], pieces))
+        new = pieces.filter(pc.invert(pc.is_in(pieces, recalled["piece"])))
+        packed = [array("i", self.merge(piece)).tobytes() for piece in np.asarray(new)]
+        ids = as_lists(*from_binaries(pa.array(packed, pa.large_binary()), np.int32))
+        merges = pa.table([new, ids], schema=_MERGES)
+        self._remember(merges)
+        known = pa.concat_tables([recalled, merges])
+        return known["ids"].combine_chunks().take(pc.index_in(pieces, known["piece"]))
 
     def _ids_of_pieces(self, pieces: pa.Array) -> pa.ListArray:
         whole = self.whole_ids(pieces)
         missed = np.flatnonzero(whole < 0)
-        recall, merge = self._remembered.get, self._merge_and_remember
-        packed = [recall(piece) or merge(piece) for piece in np.asarray(pieces.take(missed))]
-        merged = as_lists(*from_binaries(pa.array(packed, pa.large_binary()), np.int32))
+        merged = self._merge_and_remember(pieces.take(missed))
         both_tiers = pa.concat_arrays([as_lists(whole, np.arange(len(whole) + 1)), merged])
         places = np.arange(len(whole))
         places[missed] = len(whole) + np.arange(len(missed))
@@ -159,11 +171,15 @@ class Tokenizer:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
-        pieces, bounds = [], [0]
+        parts, loose, bounds = [], [], [0]
         for matches in pre_tokens(texts, self.pattern):
-            pieces += matches
-            bounds.append(len(pieces))
-        distinct = pa.array(pieces, pa.large_binary()).dictionary_encode()
+            loose += matches
+            bounds.append(bounds[-1] + len(matches))
+            if len(loose) >= _LOOSE_PIECES:
+                parts.append(pa.array(loose, pa.large_binary()))
+                loose = []
+        parts.append(pa.array(loose, pa.large_binary()))
+        distinct = pa.concat_arrays(parts).dictionary_encode()
         ids = self._ids_of_pieces(distinct.dictionary).take(distinct.indices)
         return as_lists(ids.values, ids.offsets.to_numpy()[bounds])
 

@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stipple.llm.arrays import as_binaries, as_lists, bounds_of, from_binaries
-from stipple.llm.blocks import BLOCK_BYTES, Blocks, addressed, dealt, frequency_levels
+from stipple.llm.blocks import BLOCK_BYTES, Blocks, addressed, dealt, frequency_levels, map_groups
 from stipple.llm.frames import column, put_back, set_aside
 from stipple.llm.suffixes import REPEAT, Splitters, SuffixFormat
 from stipple.llm.texts import Texts
@@ -151,7 +151,8 @@ def _deduplicate(
         lambda block, answers: _outgoing(block, answers, form, splitters.value, count),
         "bucket int, suffixes binary, repeats binary",
     )
-    repeats = dealt(suffixes, "bucket", count).applyInArrow(
+    repeats = map_groups(
+        dealt(suffixes, "bucket", count),
         lambda bucket: _repeats_in_bucket(bucket, form, splitters.value),
         "block int, repeats binary",
     )

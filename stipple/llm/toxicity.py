@@ -19,7 +19,15 @@ from pyspark.sql import functions as F
 
 from stipple.cluster import ship_package
 from stipple.llm.arrays import as_lists, bounds_of, mix, owners_of, ranges
-from stipple.llm.frames import column, readable, sample_by_hash, stored, value_slices, with_computed
+from stipple.llm.frames import (
+    column,
+    readable,
+    release_memory,
+    sample_by_hash,
+    stored,
+    value_slices,
+    with_computed,
+)
 from stipple.llm.texts import Texts
 
 # Words for groups of people, by the place they take in a sentence. The first of each is neutral.
@@ -155,7 +163,10 @@ class IdentitySwapper:
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per batch, the number of toxic and of clean texts that hold each feature."""
+    """Per slice of bounded size, the number of toxic and of clean texts that hold each feature.
+
+    The slices are left for Spark to add up, since it can spill and a Python worker cannot.
+    """
 
     def counted(values: pa.Array, label: int) -> pa.Table:
         features = _features(values)
@@ -164,11 +175,10 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         return pa.table({"hash": distinct, "toxic": label * texts, "clean": (1 - label) * texts})
 
     for batch in filter(len, batches):
-        by_label = {n: batch["text"].filter(pc.equal(batch["label"], n)) for n in (0, 1)}
-        parts = [counted(part, n) for n, texts in by_label.items() for part in value_slices(texts)]
-        grouped = pa.concat_tables(parts).group_by("hash", use_threads=False)
-        sums = grouped.aggregate([("toxic", "sum"), ("clean", "sum")])
-        yield from sums.rename_columns(["hash", "toxic", "clean"]).to_batches()
+        for label in (0, 1):
+            for part in value_slices(batch["text"].filter(pc.equal(batch["label"], label))):
+                yield from counted(part, label).to_batches()
+        release_memory()
 
 
 def _telling_features(sample: DataFrame, share: float, count: int) -> pa.Table:
