@@ -33,6 +33,14 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def no_broadcasts(spark):
+    """Joins take the paths that they take on large tables."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     if "TEST_DATA_DIR" not in os.environ:
