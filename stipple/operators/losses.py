Shuffle each step once in running_loss

Symptom: running_loss wrote 41 MB and read 54 MB of shuffle for an 8 MB step log.
Evidence: Dropping repeated rows scattered each curve over all partitions, so the steps were shuffled again for the running sum and the block totals hardly shrank before their own shuffle.
Fix: Shuffle once by curve and block of 1,024 steps, and take distinct steps, running sums and block totals from that order. Rows per block are counted first, so a flood of copies is still merged before it reaches one task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 190 -> 168 s, shuffle 0.58 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.05 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 126 -> 118 MB; at 6 GB of input CPU 490 -> 288 s, shuffle 3.77 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.33 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 436 -> 377 MB; with hot keys, at 1 GB of input CPU 197 -> 148 s, shuffle 0.58 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.05 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 126 -> 118 MB.

@@ -23,9 +23,14 @@ CURVE_KEY = ("run_id", "epoch", "phase")
 METRIC_KEY = ("run_id", "metric_key")
 
 
-def distinct_steps(step_log: DataFrame) -> DataFrame:
-    """Each step's loss once, however often it was delivered; works on streams too."""
-    return drop_copies(step_log.drop("logged_at"), [*CURVE_KEY, "step"])
+def distinct_steps(step_log: DataFrame, in_blocks: bool = False) -> DataFrame:
+    """Each step's loss once, however often it was delivered; works on streams too.
+
+    In a batch, ``in_blocks`` keeps neighbouring steps of a curve in one task and adds their
+    ``block``. That takes one more scan of the keys, and saves shuffling the steps again by curve.
+    """
+    blocks = or_zero(counter_blocks("step")) if in_blocks else None
+    return drop_copies(step_log.drop("logged_at"), [*CURVE_KEY, "step"], blocks)
 
 
 def finished_runs(training_runs: DataFrame) -> DataFrame:
@@ -36,9 +41,9 @@ def finished_runs(training_runs: DataFrame) -> DataFrame:
 def running_loss(step_log: DataFrame) -> DataFrame:
     """Each step with the mean loss of its run, epoch and phase up to there."""
     so_far = {"n_steps": ordered.running_count(), "total": ordered.running_sum(F.col("loss"))}
-    steps = distinct_steps(step_log)
+    steps = distinct_steps(step_log, in_blocks=True)
     mean = (F.col("total") / F.col("n_steps")).alias("running_loss")
-    return accumulate(steps, CURVE_KEY, ["step"], counter_blocks("step"), so_far).select(
+    return accumulate(steps, CURVE_KEY, ["step"], F.col("block"), so_far, partitioned=True).select(
         *CURVE_KEY, "step", "loss", "n_steps", mean
     )
 

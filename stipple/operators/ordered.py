@@ -89,29 +89,30 @@ def accumulate(
     include_current: bool = True,
     backwards: bool = False,
     with_totals: bool = False,
+    partitioned: bool = False,
 ) -> DataFrame:
     """Add one column per measure, accumulated within ``group`` along ``order``.
 
     ``blocks`` is a whole number that never decreases along ``order``. No group may be null.
     ``with_totals`` also adds each measure over its whole group, as ``<name>_total``.
+    ``partitioned`` is for rows that come partitioned by group and block and sorted by ``order``:
+    each block is then summed up as it passes, without the memory of a hash aggregate.
     """
     direction = F.desc if backwards else F.asc
     block_key = [*group, "_block"]
-    within_block = (
-        Window.partitionBy(*block_key)
-        .orderBy(*map(direction, order))
-        .rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
-    )
+    in_block = Window.partitionBy(*block_key).orderBy(*map(direction, order))
+    within_block = in_block.rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
+    whole_block = in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     by_block = Window.partitionBy(*group).orderBy(direction("_block"))
     earlier_blocks = by_block.rowsBetween(Window.unboundedPreceding, -1)
     all_blocks = by_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
-    per_block = []
+    per_block = {}
     carried = []
     local = {}
     combined = {}
     for name, (value, aggregate, combine) in measures.items():
-        per_block.append(aggregate(value).alias(name))
+        per_block[name] = aggregate(value)
         carried.append(aggregate(F.col(name)).over(earlier_blocks).alias(f"_before_{name}"))
         if with_totals:
             carried.append(aggregate(F.col(name)).over(all_blocks).alias(f"{name}_total"))
@@ -119,7 +120,14 @@ def accumulate(
         combined[name] = combine(F.col(f"_before_{name}"), F.col(name))
 
     rows = rows.withColumn("_block", or_zero(blocks))
-    carry = rows.groupBy(*block_key).agg(*per_block).select(*block_key, *carried)
+    if partitioned:
+        totals = [total.over(whole_block).alias(name) for name, total in per_block.items()]
+        place = F.row_number().over(in_block).alias("_place")
+        summaries = rows.select(*block_key, *totals, place).where(F.col("_place") == 1)
+    else:
+        totals = [total.alias(name) for name, total in per_block.items()]
+        summaries = rows.groupBy(*block_key).agg(*totals)
+    carry = summaries.select(*block_key, *carried)
     # An inner join on a non-null block infers the same filters on both sides, which lets them
     # share an earlier scan and shuffle.
     return (

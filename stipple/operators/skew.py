@@ -8,7 +8,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stipple.cluster import fits_broadcast, widest_stage
@@ -19,6 +19,8 @@ MAX_HOT_KEYS = 10_000
 ROWS_PER_SHARE = 256
 # Bounds the broadcast of ``narrowed_to``, which takes eight bytes for each key.
 MAX_WANTED_KEYS = 2_000_000
+# Bounds a block that ``drop_copies`` sends to one task with all its copies.
+MAX_BLOCK_ROWS = 16_384
 
 
 def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
@@ -91,11 +93,30 @@ def narrowed_to(table: DataFrame, wanted: DataFrame, keys: Sequence[str], size:
     return table.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
 
 
-def drop_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+def _drop_copies_in_blocks(rows: DataFrame, key: list[str], blocks: Column) -> DataFrame:
+    *group, counter = key
+    sizes = rows.groupBy(F.xxhash64(*group, blocks)).count()
+    if not sizes.where(F.col("count") > MAX_BLOCK_ROWS).isEmpty():
+        # A window gets every copy, so a flood of them is merged in a shuffle of its own first.
+        rows = rows.dropDuplicates(key)
+    in_block = Window.partitionBy(*group, "block").orderBy(counter)
+    return (
+        rows.withColumn("block", blocks)
+        .withColumn("_is_first", F.row_number().over(in_block) == F.rank().over(in_block))
+        .where("_is_first")
+        .drop("_is_first")
+    )
+
+
+def drop_copies(rows: DataFrame, key: Sequence[str], blocks: Column | None = None) -> DataFrame:
     """One row per key, of rows that are copies if their keys are equal; works on streams too.
 
     In a batch, Spark merges copies before its shuffle. In a stream it does not, so every task
     first thins out its own, and a row that is sent over and over cannot flood one partition.
+
+    For a batch, ``blocks`` may cut the key's last column into short ranges. Rows then come back
+    partitioned by the rest of the key and that ``block``, so work on blocks needs no further
+    shuffle. The call itself scans the keys once, to see whether copies flood a block.
     """
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,4 +128,6 @@ def drop_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     key = list(key)
     if rows.isStreaming:
         rows = rows.mapInArrow(thin_out, rows.schema)
+    elif blocks is not None:
+        return _drop_copies_in_blocks(rows, key, blocks)
     return rows.dropDuplicates(key)

@@ -81,12 +81,14 @@ def test_a_table_is_narrowed_without_a_shuffle_unless_the_keys_are_too_many(spar
     assert skew.narrowed_to(skewed, wanted, ["key"], skew.MAX_WANTED_KEYS + 1) is skewed
 
 
+@pytest.mark.parametrize("partitioned", [False, True])
 @pytest.mark.parametrize("include_current, backwards", [(True, False), (False, True)])
-def test_accumulating_in_blocks_equals_one_window(skewed, include_current, backwards):
+def test_accumulating_in_blocks_equals_one_window(skewed, include_current, backwards, partitioned):
     rows = skewed.fillna(-1)
     value = F.when(F.col("value") % 5 != 0, F.col("value"))
     measures = {"total": ordered.running_sum(value), "lowest": ordered.running_min(value)}
     options = {"include_current": include_current, "backwards": backwards, "with_totals": True}
+    options["partitioned"] = partitioned
     blocks = ordered.range_blocks(rows, "key", "id")
     got = ordered.accumulate(rows, ["key"], ["id"], blocks, measures, **options)
 
@@ -166,6 +168,10 @@ def test_blocks_and_their_carries_share_one_scan(spark, sample_dir, job):
     assert plan_of(result).split("Initial Plan")[0].count("FileScan") == 1
 
 
+def test_running_loss_holds_no_hash_table_beside_its_sorted_steps(spark, sample_dir):
+    assert "HashAggregate" not in plan_of(tracking.running_loss(spark, sample_dir))
+
+
 def test_top_rows_are_limited_before_the_shuffle(spark, sample_dir):
     plan = plan_of(logged_outputs.worst_predictions(spark, sample_dir))
     assert re.search("WindowGroupLimit.*Partial", plan)
