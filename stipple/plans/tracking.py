@@ -66,9 +66,9 @@ def write_checkpoints(spark: SparkSession, data_dir: str, out_dir: str | None =
     tables = (read_table(spark, data_dir, name) for name in ("step_log", "epoch_weights"))
     kept = registry.checkpoints(*tables).sortWithinPartitions(*EPOCH_KEY)
     saved = OutputTable(spark, f"{folder}/checkpoints").replace(kept)
-    return registry.mark_current(saved).select(
-        *EPOCH_KEY, "valid_loss", *weight_facts(F.col("weights")), "is_current"
-    )
+    # Marking takes a join, which should not have to shuffle the weights.
+    described = saved.select(*EPOCH_KEY, "valid_loss", *weight_facts(F.col("weights")))
+    return registry.mark_current(described)
 
 
 def register_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

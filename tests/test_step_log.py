@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stipple.operators import losses, skew
 from stipple.operators.losses import CURVE_KEY
 from stipple.plans import tracking
-from tests.support import assert_rows, scanned_rows, shuffled_rows, write_tables
+from tests.support import assert_rows, scanned_rows, shuffled_rows, write_tables, written
 
 
 def test_running_loss_shuffles_each_step_once(spark, sample_dir, no_broadcasts):
@@ -45,3 +45,28 @@ def test_running_loss_of_null_and_repeated_rows(spark, tmp_path, monkeypatch, bl
     data_dir = write_tables(tmp_path, {"step_log": 3 * (steps + of_no_curve)})
     wanted = [dict(zip(names, row)) for row in curve]
     assert_rows(tracking.running_loss(spark, data_dir), wanted, ["step"])
+
+
+def test_checkpoints_are_marked_without_shuffling_their_weights(spark, sample_dir, no_broadcasts):
+    result = tracking.write_checkpoints(spark, sample_dir)
+    assert result.collect()
+    assert shuffled_rows(result, "weights") == 0
+
+
+def test_checkpoints_of_null_and_repeated_rows(spark, tmp_path, no_broadcasts):
+    kept = [(1, None), (2, []), (3, [1.0, None, -2.0]), (3, [1.0, None, -2.0])]
+    epochs = [("run", 1), ("run", 2), ("run", 3), ("run", 4), ("run", None), (None, 1)]
+    weights = [("run", epoch, None, values) for epoch, values in kept]
+    tables = {
+        "step_log": 2 * [(run, epoch, "valid", 1, 9.0 - (epoch or 0)) for run, epoch in epochs],
+        "epoch_weights": [*weights, ("run", None, None, [5.0]), (None, 1, None, [6.0])],
+    }
+    result = tracking.write_checkpoints(spark, write_tables(tmp_path, tables), str(tmp_path))
+    assert [tuple(row) for row in result.orderBy("epoch").collect()] == [
+        ("run", 1, 8.0, None, None, False),
+        ("run", 2, 7.0, 0, 0.0, False),
+        ("run", 3, 6.0, 3, 3.0, True),
+        ("run", 3, 6.0, 3, 3.0, True),
+    ]
+    saved = sorted(written(spark, tmp_path / "checkpoints"), key=lambda row: row["epoch"])
+    assert [(row["epoch"], row["weights"]) for row in saved] == kept
